@@ -1,0 +1,51 @@
+"""Small-file access on whichever Hadoop file system a path belongs to."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, on HDFS or in an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._to_path(f"{self.path}/{name}")
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def names(self, subfolder: str) -> list[str]:
+        """The entries of a subfolder, without hidden and bookkeeping files."""
+        if not self.has(subfolder):
+            return []
+        found = (entry.getPath().getName() for entry in self._fs.listStatus(self._child(subfolder)))
+        return sorted(name for name in found if not name.startswith((".", "_")))
+
+    def size(self, name: str) -> int:
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
+    def read(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish(self, name: str, text: str) -> None:
+        """Make a new file appear complete or not at all; refuse a name that is taken."""
+        target = self._child(name)
+        draft = self._to_path(target.getParent(), f".{uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name} was written by someone else")

@@ -1,0 +1,63 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+from tempfile import TemporaryDirectory
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+@cache
+def _process_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="rowtide-", ignore_cleanup_errors=True)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a single-machine session may go without one."""
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    return _process_folder().name
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path under the shared folder."""
+    return f"{shared_root(spark).rstrip('/')}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage with a reliable checkpoint."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder and read them back.
+
+    Loops use this rather than `materialize`: a checkpoint inherits the size estimate of its plan,
+    which squares with every self-join, whereas files give the next pass their true size.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` cached while several outputs are written; lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

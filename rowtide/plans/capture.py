@@ -1,0 +1,106 @@
+"""Capturing: full reads of source tables and the streams that follow them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowtide.operators import envelopes, offsets, snapshots
+from rowtide.plans.common import command_log, output_folder, raw_stream
+from rowtide.sources.files import read_table, stream_table
+from rowtide.sources.live import capture_plan
+from rowtide.storage.scratch import materialize
+from rowtide.storage.table import Table
+from rowtide.streaming.capture import ChangeLog, RunningCaptures, TableCapture
+from rowtide.streaming.job import drain_to_parquet
+
+# 2025-03-03 00:00 UTC.
+SNAPSHOT_TIME_MS = 1_740_960_000_000
+SHOP_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "events")
+
+
+def capture_change_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the raw feed into a log with one labelled entry per handled record."""
+    out = output_folder(spark, out)
+    log = ChangeLog(spark, out)
+    log.catch_up(raw_stream(spark, data_dir), f"{out}/progress")
+    return log.entries.read()
+
+
+def capture_running_configs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the raw feed to all running configurations; each gets the events of its own table."""
+    out = output_folder(spark, out)
+    captures = RunningCaptures(spark, out)
+    configs = command_log(spark, data_dir).applied()
+    captures.start_all(configs, raw_stream(spark, data_dir), f"{out}/progress").awaitTermination()
+    return captures.events.read().select("config_id", "record_id", "uid", "op", "ts_ms")
+
+
+def snapshot_then_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Capture the invoices from scratch: one log with the full load and then every change."""
+    out = output_folder(spark, out)
+    capture = TableCapture(spark, out, "invoice_id")
+    capture.load_snapshot(read_table(spark, data_dir, "invoices"))
+    capture.catch_up(stream_table(spark, data_dir, "invoice_changes"), f"{out}/progress")
+    return capture.events()
+
+
+def resume_from_offset(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Deliver the records that lie beyond each connector's stored offset."""
+    out = output_folder(spark, out)
+    points = materialize(offsets.resume_points(read_table(spark, data_dir, "offset_commits")))
+    due = offsets.due_records(raw_stream(spark, data_dir), points)
+    delivered = drain_to_parquet(due, f"{out}/due", f"{out}/progress")
+    return delivered.select("record_id", "connector", "pos", "mode", "resume_pos")
+
+
+def schema_change_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep the DDL statements that pass by in the raw stream as a history table."""
+    out = output_folder(spark, out)
+    statements = envelopes.schema_changes(raw_stream(spark, data_dir))
+    return drain_to_parquet(statements, f"{out}/statements", f"{out}/progress")
+
+
+def live_source_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run of `LiveCapture`: the database and topic it would read for each configuration."""
+    return capture_plan(read_table(spark, data_dir, "cdc_config"))
+
+
+def snapshot_scan(
+    spark: SparkSession, data_dir: str, out: str | None = None, ts_ms: int = SNAPSHOT_TIME_MS
+) -> DataFrame:
+    """Export the invoices as lines of snapshot envelopes and read them back as a consumer would."""
+    invoices = read_table(spark, data_dir, "invoices")
+    feed = Table(spark, f"{output_folder(spark, out)}/envelopes", file_format="text")
+    written = feed.replace(snapshots.to_envelopes(invoices, "billing", "invoices", ts_ms))
+    return snapshots.from_envelopes(written, invoices.schema).select(
+        "after.invoice_id",
+        "op",
+        "source.db",
+        F.col("source.table").alias("tbl"),
+        "source.ts_ms",
+        F.col("before").isNotNull().alias("has_before"),
+        *[f"after.{column}" for column in invoices.drop("invoice_id").columns],
+    )
+
+
+def snapshot_database(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    db: str = "shop",
+    tables: Sequence[str] = SHOP_TABLES,
+    ts_ms: int = SNAPSHOT_TIME_MS,
+) -> DataFrame:
+    """Export several tables into one snapshot feed and report what it holds, column by column."""
+    snapshot = snapshots.DatabaseSnapshot(spark, output_folder(spark, out), db, tables)
+    snapshot.take(partial(read_table, spark, data_dir), ts_ms)
+    return snapshot.profile()
+
+
+def snapshot_split_points(spark: SparkSession, data_dir: str, chunks: int = 16) -> DataFrame:
+    """Key ranges of nearly equal size in which the invoices can be read in parallel."""
+    return snapshots.split_ranges(read_table(spark, data_dir, "invoices"), "invoice_id", chunks)

@@ -1,0 +1,96 @@
+"""The control plane: configurations, start and stop calls, and statuses."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowtide.operators import configs, run_control
+from rowtide.plans.common import command_log, output_folder
+from rowtide.sources.files import read_table, read_tables, stream_table
+from rowtide.storage.scratch import materialize
+from rowtide.storage.table import Table
+from rowtide.streaming.monitors import StatusTransitions
+from rowtide.toolkit.parallel import run_together
+
+
+def config_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every configuration with the status that its calls left it in, and without its password."""
+    log = command_log(spark, data_dir)
+    return configs.without_secret(log.applied().select(log.configs.drop("deleted_at").columns))
+
+
+def config_echo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The editable form of every configuration that some call refers to."""
+    stored, commands = read_tables(spark, data_dir, "cdc_config", "run_commands")
+    return configs.editable_forms(stored, commands.select("config_id").toDF("id"))
+
+
+def connector_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The handler, unique name, topics and include list with which each configuration is deployed."""
+    return configs.deployment_settings(read_table(spark, data_dir, "cdc_config"))
+
+
+def validate_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of a submitted configuration that is missing, blank or unknown."""
+    return configs.violations(read_table(spark, data_dir, "config_requests"))
+
+
+def config_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored configurations that repeat the name or the location of an earlier one."""
+    return configs.conflicts(read_table(spark, data_dir, "cdc_config"))
+
+
+def config_save(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Save submitted configurations in bulk, with the verdicts they would get one at a time."""
+    out = output_folder(spark, out)
+    stored, requests = read_tables(spark, data_dir, "cdc_config", "config_requests")
+    table = Table(spark, f"{out}/configs")
+    table.seed(configs.as_saved(stored))
+    return configs.save_requests(requests, table, Table(spark, f"{out}/refused"))
+
+
+def run_status(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all start and stop calls and store the configurations with their resulting status."""
+    out = output_folder(spark, out)
+    log = command_log(spark, data_dir)
+    applied = materialize(log.applied())
+    run_together(
+        lambda: Table(spark, f"{out}/configs").replace(applied.select(log.configs.columns)),
+        lambda: Table(spark, f"{out}/unaddressed").replace(log.unaddressed()),
+    )
+    return applied.select("id", "running_status", "msg", "effective", "last_seq")
+
+
+def status_update(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the workers' reports into the configurations; the last valid report wins."""
+    out = output_folder(spark, out)
+    stored, updates = read_tables(spark, data_dir, "cdc_config", "status_updates")
+    merged = materialize(run_control.merge_reports(stored, updates))
+    run_together(
+        lambda: Table(spark, f"{out}/configs").replace(merged.select(stored.columns)),
+        lambda: Table(spark, f"{out}/unusable").replace(run_control.unusable_reports(stored, updates)),
+    )
+    return merged.select("id", "running_status", "msg", "updated_at", "updates")
+
+
+def command_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An audit of every call: the status it met, and whether it was let through or why not."""
+    return command_log(spark, data_dir).verdicts()
+
+
+def dup_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starts aimed at a connector that was already live, also through another configuration."""
+    return run_control.duplicate_starts(*read_tables(spark, data_dir, "run_commands", "cdc_config"))
+
+
+def status_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures whose workers report another status than their calls imply."""
+    return run_control.drifted_statuses(command_log(spark, data_dir), read_table(spark, data_dir, "status_updates"))
+
+
+def status_transitions_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Follow the calls as a stream and publish each change of status."""
+    out = output_folder(spark, out)
+    follower = StatusTransitions(spark, out, read_table(spark, data_dir, "cdc_config"))
+    follower.catch_up(stream_table(spark, data_dir, "run_commands"), f"{out}/progress")
+    return follower.transitions.read()

@@ -1,0 +1,71 @@
+"""The schemas of captured tables: their history, and how the captured rows relate to it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowtide.operators import catalog, images, routing
+from rowtide.plans.common import command_log, output_folder, raw_records, raw_stream
+from rowtide.sources.files import read_table, read_tables
+from rowtide.storage.scratch import materialize
+from rowtide.storage.table import Table
+from rowtide.streaming.typed_mirror import TypedMirror
+
+
+def schema_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store a catalogue of every table's versions, with columns, key and the log range of each."""
+    versions = catalog.versions(_history(spark, data_dir)).drop("replaced", "previous_tbl", "ddl")
+    stored = Table(spark, f"{output_folder(spark, out)}/versions").replace(versions)
+    return stored.drop("column_defs", "key_columns")
+
+
+def schema_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each schema change did to the columns, and whether it breaks consumers."""
+    return catalog.column_changes(_history(spark, data_dir))
+
+
+def shard_schema_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns on which the shards of a logical table disagree; worth a look before merging them."""
+    return catalog.shard_disagreements(_history(spark, data_dir))
+
+
+def table_rename_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every table that was ever created."""
+    return catalog.rename_lineage(_history(spark, data_dir))
+
+
+def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which existing source tables are captured once, more than once or not at all."""
+    tables = materialize(catalog.current_versions(_history(spark, data_dir)).select("db", "tbl"))
+    return routing.coverage(tables, command_log(spark, data_dir).applied())
+
+
+def infer_image_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each captured table's fields and their types, from the row images alone."""
+    return images.inferred_fields(raw_records(spark, data_dir))
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where captured rows disagree with the schema that was in force at their position."""
+    return images.drift(*read_tables(spark, data_dir, "cdc_records", "schema_history"))
+
+
+def decode_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real values behind the encoded decimals, dates and local times in the feed."""
+    return images.typed_values(*read_tables(spark, data_dir, "cdc_records", "schema_history"))
+
+
+def evolving_typed_mirror(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream all captured tables into typed copies that follow their schemas, and list their rows.
+
+    `TypedMirror(spark, out).table(db, tbl)` then reads any one of them with its own columns.
+    """
+    out = output_folder(spark, out)
+    mirror = TypedMirror(spark, out)
+    mirror.load_schemas(_history(spark, data_dir))
+    mirror.catch_up(raw_stream(spark, data_dir), f"{out}/progress")
+    return mirror.all_rows()
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "schema_history")

@@ -1,0 +1,33 @@
+"""What the jobs return, stated a second time in plain DuckDB SQL for the tests to compare with.
+
+`<job>.sql` favours the obvious over the scalable. A first line `-- uses: a, b` names other files,
+here or in `shared/`, that it reads as tables.
+"""
+
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent
+_USES = "-- uses:"
+
+
+def names() -> list[str]:
+    """The jobs that have a statement."""
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+
+
+def statement(name: str) -> str:
+    """A job's SQL as one statement, with everything it uses as common table expressions."""
+    *used, (_, body) = _with_dependencies(name).items()
+    if not used:
+        return body
+    tables = ",\n".join(f"{table} AS (\n{text})" for table, text in used)
+    return f"WITH {tables}\nSELECT * FROM (\n{body})"
+
+
+def _with_dependencies(name: str) -> dict[str, str]:
+    text = next(_FOLDER.rglob(f"{name}.sql")).read_text(encoding="utf-8")
+    texts: dict[str, str] = {}
+    if text.startswith(_USES):
+        for used in text.splitlines()[0].removeprefix(_USES).split(","):
+            texts |= _with_dependencies(used.strip())
+    return texts | {name: text}

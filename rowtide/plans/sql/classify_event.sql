@@ -1,0 +1,2 @@
+-- uses: classified
+SELECT record_id, outcome FROM classified

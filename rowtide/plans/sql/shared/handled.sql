@@ -1,0 +1,2 @@
+-- uses: classified
+SELECT * FROM classified WHERE outcome = 'HANDLED'

@@ -8,6 +8,7 @@ builds stricter expressions out of them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ _NEXT_FRAGILE_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)([-\d][\d.eE+-]*+)'
 )
 _MAYBE_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+# A key that no text can be expected to contain.
+_SEAL = uuid4().hex[:16]
 # Made of Unicode noncharacters, which are reserved for a program's own use.
 _MARK = chr(0xFDD0) + "#" + chr(0xFDEF)
 
@@ -103,9 +106,9 @@ def parse(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add `text`, parsed, as column `name`, for use with `root` and `is_well_formed`.
 
     The parser stops at the end of the first value and ignores whatever follows. So the text is put
-    into an array together with its own hash, which is only reached if the text is exactly one value.
+    into an array with a seal behind it, which comes second only if the text is exactly one value.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), text, F.lit(',{"' + _SEAL + '":{}}]'))
     return rows.withColumn(name, once(F.try_parse_json(sealed)))
 
 
@@ -113,8 +116,8 @@ def root(name: str) -> Node:
     return Node(F.col(name), "$[0]")
 
 
-def is_well_formed(text: Column, name: str) -> Column:
-    return Node(F.col(name), "$[1]").cast("bigint").eqNullSafe(F.xxhash64(text))
+def is_well_formed(name: str) -> Column:
+    return Node(F.col(name), "$[1]")[_SEAL].is_object()
 
 
 def may_contain(text: Column, *words: str) -> Column:

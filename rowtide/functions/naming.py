@@ -22,8 +22,8 @@ OFFSET_TOPIC_PREFIX = "debezium-offsets-"
 UNSUPPORTED = "UNSUPPORTED"
 
 _SHARD_ENDING = r"_[0-9]+\z"
-# Kafka's rules for topic names.
-_NOT_IN_TOPIC_NAME, _MAX_TOPIC_LENGTH = "[^A-Za-z0-9._-]", 249
+# What Kafka does not allow in a topic name.
+_NOT_IN_TOPIC_NAME = "[^A-Za-z0-9._-]"
 
 
 def operation_label(op: Column) -> Column:
@@ -41,12 +41,10 @@ def topic_prefix() -> Column:
 
 
 def data_topic() -> Column:
-    """The topic of a single configured table, with what brokers do not allow replaced as connectors do."""
-    return F.regexp_replace(F.concat_ws(".", topic_prefix(), include_list()), _NOT_IN_TOPIC_NAME, "_")
-
-
-def is_legal_topic(name: Column) -> Column:
-    return ~name.rlike(_NOT_IN_TOPIC_NAME) & (F.length(name) <= _MAX_TOPIC_LENGTH)
+    """The topic on which a connector publishes the changes of a single configured table."""
+    return F.regexp_replace(
+        F.concat_ws(".", topic_prefix(), include_list()), _NOT_IN_TOPIC_NAME, "_"
+    )
 
 
 def offset_topic() -> Column:

@@ -23,7 +23,9 @@ _DECIMAL_SCALES = (6, 18, 30, 0)
 def spark_type(column: Column) -> Column:
     """The DDL name of the Spark type for a source column."""
     decimal = F.format_string("decimal(38,%d)", F.zeroifnull(column["scale"]))
-    named = [F.when(_is(column, name), decimal if name == "decimal" else name) for name in _SOURCE_TYPES]
+    named = [
+        F.when(_is(column, name), decimal if name == "decimal" else name) for name in _SOURCE_TYPES
+    ]
     return F.coalesce(*named, F.lit("string"))
 
 
@@ -32,7 +34,9 @@ def decode(raw: Node, column: Column) -> Column:
 
     def exact_decimal(digits: Column) -> Column:
         scale = F.zeroifnull(column["scale"])
-        return F.coalesce(*[wire.scaled_decimal(digits, scale, s).cast("variant") for s in _DECIMAL_SCALES])
+        return F.coalesce(
+            *[wire.scaled_decimal(digits, scale, s).cast("variant") for s in _DECIMAL_SCALES]
+        )
 
     readers = {
         "bigint": raw.integer(),

@@ -25,7 +25,9 @@ def wire_date(days: Column) -> Column:
 def wire_datetime(millis: Column, utc_offset_hours: int = SOURCE_UTC_OFFSET_HOURS) -> Column:
     """Milliseconds on the source's wall clock as a UTC timestamp."""
     utc = F.try_subtract(millis, F.lit(utc_offset_hours * HOUR_MS))
-    return from_millis(F.when(utc.between(_FIRST_DAY * _DAY_MS, (_LAST_DAY + 1) * _DAY_MS - 1), utc))
+    return from_millis(
+        F.when(utc.between(_FIRST_DAY * _DAY_MS, (_LAST_DAY + 1) * _DAY_MS - 1), utc)
+    )
 
 
 def unscaled_digits(text: Column) -> Column:
@@ -76,7 +78,9 @@ def _wide_digits(hex_digits: Column, plus: int) -> Column:
 
     def spell(total: Column) -> Column:
         low = total[1].cast("string")
-        return F.when(total[0] == 0, low).otherwise(F.concat(total[0], F.lpad(low, _LOW_DIGITS, "0")))
+        return F.when(total[0] == 0, low).otherwise(
+            F.concat(total[0], F.lpad(low, _LOW_DIGITS, "0"))
+        )
 
     starts = F.sequence(F.lit(1), last, F.lit(2))
     return F.aggregate(starts, halves(F.lit(0), F.lit(0)), push_byte, spell)

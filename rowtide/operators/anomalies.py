@@ -7,18 +7,18 @@ from rowtide.functions.search import array_literal
 from rowtide.functions.times import HOUR_MS, HOUR_US, epoch_micros, floor_div, from_millis
 from rowtide.model import CREATE, DELETE, EDIT_OPS, UPDATE
 from rowtide.operators.envelopes import events
-from rowtide.storage.scratch import materialize
+from rowtide.toolkit.scratch import materialize
 
 _TABLE = ["db", "tbl"]
 _COUNTS = {CREATE: "creates", UPDATE: "updates", DELETE: "deletes"}
-# An hour above this multiple of a table's median busy hour, plus the slack, is not learned from in full.
+# An hour above this multiple of a table's median busy hour, plus the slack, counts as a burst.
 _BURST_FACTOR, _BURST_SLACK = 4, 4
 # How many records' worth of belief in the fleet's daily rhythm a table starts with.
 _RHYTHM_PRIOR_RECORDS = 200
 
 
 def unusual_hours(records: DataFrame, threshold: float = 4.0, min_records: int = 10) -> DataFrame:
-    """Flag each hour of arrival that is a SURGE, a DROP or has an unusual operation MIX for its table.
+    """Flag each hour of arrival in which a table had a SURGE, a DROP or an odd operation MIX.
 
     Every table learns its hourly level, its rhythm over the day, its burstiness and its operation
     mix, with bursts clipped so that they do not pass for normal. `score` says by roughly how many
@@ -28,7 +28,10 @@ def unusual_hours(records: DataFrame, threshold: float = 4.0, min_records: int =
     hourly = materialize(
         events(records, EDIT_OPS, _TABLE)
         .groupBy(*_TABLE, floor_div(epoch_micros(F.col("received_at")), HOUR_US).alias("hour"))
-        .agg(F.count("*").alias("records"), *[F.count_if(F.col("op") == op).alias(n) for op, n in _COUNTS.items()])
+        .agg(
+            F.count("*").alias("records"),
+            *[F.count_if(F.col("op") == op).alias(n) for op, n in _COUNTS.items()],
+        )
     )
     last_hour = F.lit(hourly.agg(F.max("hour")).first()[0]).cast("bigint")
     norms = materialize(_norms(hourly, last_hour))
@@ -45,7 +48,11 @@ def unusual_hours(records: DataFrame, threshold: float = 4.0, min_records: int =
     # The Anscombe transform gives a count of any size a variance of one.
     volume = 2 * (F.sqrt(seen + 3 / 8) - F.sqrt(expected + 3 / 8)) / F.sqrt("dispersion")
     mix = F.sqrt(F.greatest(_mix_deviance(), F.lit(0.0)) / F.col("dispersion"))
-    kind = F.when(volume >= threshold, "SURGE").when(volume <= -threshold, "DROP").when(mix >= threshold, "MIX")
+    kind = (
+        F.when(volume >= threshold, "SURGE")
+        .when(volume <= -threshold, "DROP")
+        .when(mix >= threshold, "MIX")
+    )
     return hours.where((F.greatest(seen, expected) >= min_records) & kind.isNotNull()).select(
         *_TABLE,
         from_millis(F.col("hour") * HOUR_MS).alias("hour_start"),
@@ -58,7 +65,7 @@ def unusual_hours(records: DataFrame, threshold: float = 4.0, min_records: int =
 
 
 def _norms(hourly: DataFrame, last_hour: Column) -> DataFrame:
-    """Per table: the expected records by hour of day, their over-dispersion and the operation shares."""
+    """Per table: expected records by hour of day, their over-dispersion and operation shares."""
     ceiling = F.percentile_approx("records", 0.5) * _BURST_FACTOR + _BURST_SLACK
     usual = F.least("records", "ceiling")
     sums = materialize(
@@ -68,32 +75,53 @@ def _norms(hourly: DataFrame, last_hour: Column) -> DataFrame:
             F.min("hour").alias("first_hour"),
             F.sum(usual).alias("total"),
             F.sum(F.pow(usual, 2)).alias("squares"),
-            F.array(*[F.sum(F.when(_hour_of_day() == hour, usual).otherwise(0)) for hour in range(24)]).alias("by_hour"),
-            *[F.sum(F.col(name) / F.col("records") * usual).alias(name) for name in _COUNTS.values()],
+            F.array(
+                *[F.sum(F.when(_hour_of_day() == hour, usual).otherwise(0)) for hour in range(24)]
+            ).alias("by_hour"),
+            *[
+                F.sum(F.col(name) / F.col("records") * usual).alias(name)
+                for name in _COUNTS.values()
+            ],
         )
     )
-    fleet = [(count or 0) + 1 for count in sums.agg(*[F.sum(F.col("by_hour")[h]) for h in range(24)]).first()]
+    fleet = [
+        (count or 0) + 1
+        for count in sums.agg(*[F.sum(F.col("by_hour")[h]) for h in range(24)]).first()
+    ]
     fleet_shares = array_literal([count / sum(fleet) for count in fleet], "double")
 
     total = F.col("total")
     days = F.greatest((last_hour - F.col("first_hour") + 1) / 24, F.lit(1.0))
 
     def expect(own: Column, fleet_share: Column) -> Column:
-        return total / days * (own + _RHYTHM_PRIOR_RECORDS * fleet_share) / (total + _RHYTHM_PRIOR_RECORDS)
+        return (
+            total
+            / days
+            * (own + _RHYTHM_PRIOR_RECORDS * fleet_share)
+            / (total + _RHYTHM_PRIOR_RECORDS)
+        )
 
-    explained = days * F.aggregate("expected_by_hour", F.lit(0.0), lambda so_far, mean: so_far + mean * mean)
+    explained = days * F.aggregate(
+        "expected_by_hour", F.lit(0.0), lambda so_far, mean: so_far + mean * mean
+    )
     return sums.withColumn("expected_by_hour", F.zip_with("by_hour", fleet_shares, expect)).select(
         *_TABLE,
         "first_hour",
         "expected_by_hour",
         F.greatest((F.col("squares") - explained) / total, F.lit(1.0)).alias("dispersion"),
-        *[((F.col(name) + 1) / (total + len(_COUNTS))).alias(f"{name}_share") for name in _COUNTS.values()],
+        *[
+            ((F.col(name) + 1) / (total + len(_COUNTS))).alias(f"{name}_share")
+            for name in _COUNTS.values()
+        ],
     )
 
 
 def _mix_deviance() -> Column:
     """The G statistic of an hour's operations against the table's usual shares."""
-    terms = [F.col(n) * F.log(F.try_divide(n, F.col("records") * F.col(f"{n}_share"))) for n in _COUNTS.values()]
+    terms = [
+        F.col(n) * F.log(F.try_divide(n, F.col("records") * F.col(f"{n}_share")))
+        for n in _COUNTS.values()
+    ]
     return 2 * sum(map(F.zeroifnull, terms))
 
 

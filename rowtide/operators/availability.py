@@ -10,8 +10,16 @@ from rowtide.functions.text import message_template
 from rowtide.functions.times import DAY_US, SECOND_US, epoch_micros, floor_div, seconds_between
 from rowtide.model import FAILED, RUNNING, START_FAIL
 from rowtide.operators.run_control import CommandLog, stored_status
-from rowtide.storage.scratch import materialize
-from rowtide.toolkit.timeline import Timeline, earlier_max, following, previous, running_max, running_sum
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
+from rowtide.toolkit.timeline import (
+    Timeline,
+    earlier_max,
+    following,
+    previous,
+    running_max,
+    running_sum,
+)
 
 _TIMED_STATUSES = {"running": RUNNING, "error": FAILED}
 
@@ -23,7 +31,9 @@ def uptime_by_day(log: CommandLog, first_day: date, last_day: date) -> DataFrame
     leaves. That reduces any number of commands to one row per day before the days are chained.
     """
     moves = log.timeline.scan(
-        log.effective(), from_status=previous(F.col("to_status")), at=running_max(F.col("issued_at"))
+        log.effective(),
+        from_status=previous(F.col("to_status")),
+        at=running_max(F.col("issued_at"))
     ).withColumn("from_status", F.coalesce("from_status", "stored_status"))
     opening = F.lit(datetime.combine(first_day, time()).isoformat()).cast("timestamp_ntz")
     at = F.greatest("at", opening)
@@ -31,7 +41,9 @@ def uptime_by_day(log: CommandLog, first_day: date, last_day: date) -> DataFrame
     totals = [F.count_if(F.col("at") >= opening).alias("transitions")]
     for name, status in _TIMED_STATUSES.items():
         step = _is("to_status", status) - _is("from_status", status)
-        totals += [F.sum(step).alias(f"{name}_step"), F.sum(step * rest_of_day).alias(f"{name}_shift")]
+        totals += [
+            F.sum(step).alias(f"{name}_step"), F.sum(step * rest_of_day).alias(f"{name}_shift")
+        ]
     by_day = moves.groupBy("config_id", at.cast("date").alias("day")).agg(*totals)
 
     calendar = log.configs.select(
@@ -39,11 +51,17 @@ def uptime_by_day(log: CommandLog, first_day: date, last_day: date) -> DataFrame
         stored_status().alias("stored_status"),
         F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"),
     )
-    days_before = Window.partitionBy("config_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days_before = (
+        Window.partitionBy("config_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    )
 
     def seconds_in(name: str, status: str) -> Column:
-        at_midnight = _is("stored_status", status) + F.zeroifnull(F.sum(f"{name}_step").over(days_before))
-        return floor_div(at_midnight * DAY_US + F.col(f"{name}_shift"), SECOND_US).alias(f"{name}_seconds")
+        at_midnight = (
+            _is("stored_status", status) + F.zeroifnull(F.sum(f"{name}_step").over(days_before))
+        )
+        return floor_div(at_midnight * DAY_US + F.col(f"{name}_shift"), SECOND_US).alias(
+            f"{name}_seconds"
+        )
 
     seconds = [seconds_in(name, status) for name, status in _TIMED_STATUSES.items()]
     days = calendar.join(by_day, ["config_id", "day"], "left").fillna(0)
@@ -67,13 +85,17 @@ def episodes(log: CommandLog) -> DataFrame:
     )
     recovered_at = F.col("recovery.issued_at")
     repair = seconds_between(F.least("began_at", recovered_at), recovered_at)
-    return runs.withColumns({"recovered_at": recovered_at, "repair_seconds": repair}).drop("recovery")
+    return runs.withColumns({"recovered_at": recovered_at, "repair_seconds": repair}).drop(
+        "recovery"
+    )
 
 
 def causes(commands: DataFrame, updates: DataFrame) -> DataFrame:
-    """Failure messages from commands and from workers, counted by what is left without specifics."""
+    """Failure messages of commands and workers, counted by what is left without specifics."""
     starts = commands.where(F.col("cmd") == START_FAIL).select("config_id", "msg")
-    errors = updates.where(F.col("running_status") == FAILED).select("config_id", "msg", "update_id")
+    errors = updates.where(F.col("running_status") == FAILED).select(
+        "config_id", "msg", "update_id"
+    )
     reports = starts.unionByName(errors.distinct(), allowMissingColumns=True)
     return reports.groupBy(message_template(F.col("msg")).alias("cause")).agg(
         F.count_if(F.col("update_id").isNull()).alias("failed_starts"),
@@ -101,13 +123,15 @@ def unexpected_records(records: DataFrame, log: CommandLog) -> DataFrame:
 
 
 def _live_steps(log: CommandLog) -> DataFrame:
-    """By how much a connector's number of running configurations moves at each time (null: at first).
+    """How a connector's number of running configurations moves `at` each time (null: at first).
 
     Clocks step back, so the status at a time is that of the highest `seq` issued by then.
     """
     effect = F.struct("seq", _is("to_status", RUNNING).alias("running"))
     at = epoch_micros(F.col("issued_at")).alias("at")
-    commands = log.effective().select("config_id", "seq", "stored_status", at, effect.alias("effect"))
+    commands = log.effective().select(
+        "config_id", "seq", "stored_status", at, effect.alias("effect")
+    )
     by_time = Timeline.of(log.commands.select("config_id", "seq", at), ["config_id"], "at", "seq")
     was_running = F.coalesce("overtaken.running", _is("stored_status", RUNNING))
     steps = (
@@ -120,8 +144,9 @@ def _live_steps(log: CommandLog) -> DataFrame:
         capture_uid().alias("connector"),
         (stored_status() == RUNNING).cast("bigint").alias("step"),
     )
-    steps = named.unionByName(steps.join(named.drop("step"), "config_id"), allowMissingColumns=True)
-    return steps.groupBy("connector", "at").agg(F.sum("step").alias("step"))
+    later = skew_join(steps, named.drop("step"), ["config_id"], like=log.commands)
+    moves = named.unionByName(later, allowMissingColumns=True)
+    return moves.groupBy("connector", "at").agg(F.sum("step").alias("step"))
 
 
 def _is(column: str, status: str) -> Column:

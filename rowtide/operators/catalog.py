@@ -1,39 +1,46 @@
-"""What the schema history says about source tables: versions, column changes, renames and shards."""
+"""What the schema history says about tables: versions, column changes, renames and shards."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.naming import is_shard, logical_table
-from rowtide.storage.scratch import materialize
 from rowtide.toolkit.asof import join_nearest
 from rowtide.toolkit.chains import follow_chains
-from rowtide.toolkit.keyed import earliest_by
+from rowtide.toolkit.keyed import earliest_by, latest_by
+from rowtide.toolkit.scratch import materialize
 from rowtide.toolkit.timeline import Timeline, following, previous, running_count
 
 CREATE, ALTER, RENAME, DROP = "CREATE", "ALTER", "RENAME", "DROP"
 
+_MOMENT = ["db", "tbl", "pos"]
+
 
-def statements(history: DataFrame) -> DataFrame:
-    """The statements that were understood, each once even if it was stored twice."""
+def statements(history: DataFrame, *details: str) -> DataFrame:
+    """The statements that were understood, each once even if it was stored twice.
+
+    Of the bulky columns, only the `details` asked for are kept.
+    """
     understood = F.col("tbl").isNotNull() & F.col("change_type").isin(CREATE, ALTER, RENAME, DROP)
-    return earliest_by(history.where(understood), ["db", "tbl", "pos"], "history_id")
+    columns = [*_MOMENT, "history_id", "change_type", "previous_tbl", *details]
+    return earliest_by(history.where(understood).select(columns), _MOMENT, "history_id")
 
 
-def versions(history: DataFrame) -> DataFrame:
+def versions(history: DataFrame, *details: str) -> DataFrame:
     """Every version of every table name, in force from `from_pos` up to but excluding `to_pos`.
 
     Any statement but DROP opens one. It ends at the next statement on that name, a rename away from
-    it included. `replaced` holds the columns of the version that ended where this one began.
+    it included. `replaced` holds the `history_id` and the `details` of the version that ended where
+    this one began.
     """
-    stated = statements(history)
-    vacated = stated.where(F.col("change_type") == RENAME).select("db", F.col("previous_tbl").alias("tbl"), "pos")
-    moments = stated.join(vacated.dropna().distinct(), ["db", "tbl", "pos"], "full")
-    opens = F.coalesce(F.col("change_type") != DROP, F.lit(False))
-    marked = Timeline.of(history, ["db", "tbl"], "pos").scan(
-        moments,
+    opens, content = F.col("opens"), F.struct("history_id", *details)
+    moments = _moments(history, details)
+    marked = Timeline.of(_names_touched(history), ["db", "tbl"], "pos").scan(
+        latest_by(moments, _MOMENT, "is_own"),
         version_no=running_count(opens),
         to_pos=following(F.col("pos")),
-        before=previous(F.struct(F.when(opens, F.struct("column_defs")).alias("version"))),
+        before=previous(F.struct(F.when(opens, content).alias("version"))),
     )
     return marked.where(opens).select(
         "db",
@@ -43,23 +50,23 @@ def versions(history: DataFrame) -> DataFrame:
         "change_type",
         F.col("pos").alias("from_pos"),
         "to_pos",
-        F.array_size("column_defs").alias("column_count"),
-        "column_defs",
-        "key_columns",
+        *details,
         "previous_tbl",
-        "ddl",
         F.col("before.version").alias("replaced"),
     )
 
 
-def current_versions(history: DataFrame) -> DataFrame:
-    """The tables that exist at the end of the history."""
-    return versions(history).where(F.col("to_pos").isNull())
+def current_tables(history: DataFrame, *details: str) -> DataFrame:
+    """The `db` and `tbl` of the tables that exist at the end of the history, with `details`."""
+    last = latest_by(_moments(history, details), ["db", "tbl"], "pos", "is_own")
+    return last.where("opens").select("db", "tbl", *details)
 
 
 def declared_columns(defs: Column) -> Column:
     """Column definitions without nameless entries and repeated names; empty rather than null."""
-    named = F.filter(defs, lambda column, at: F.array_position(defs["name"], column["name"]) == at + 1)
+    named = F.filter(
+        defs, lambda column, at: F.array_position(defs["name"], column["name"]) == at + 1
+    )
     return F.coalesce(named, F.array())
 
 
@@ -70,16 +77,20 @@ def column_named(defs: Column, name: Column) -> Column:
 
 def column_changes(history: DataFrame) -> DataFrame:
     """What each ALTER did to each column, and whether that can break a consumer of the table."""
-    old_defs, new_defs, name = F.col("replaced.column_defs"), F.col("column_defs"), F.col("column_name")
+    old_defs, new_defs, name = (
+        F.col("replaced.column_defs"), F.col("column_defs"), F.col("column_name")
+    )
     names = F.array_union(declared_columns(old_defs)["name"], declared_columns(new_defs)["name"])
     paired = (
-        versions(history)
+        versions(history, "column_defs")
         .where((F.col("change_type") == ALTER) & F.col("replaced").isNotNull())
         .withColumn("column_name", F.explode(names))
         .withColumns({"old": column_named(old_defs, name), "new": column_named(new_defs, name)})
     )
     old, new = F.col("old"), F.col("new")
-    same = {part: old[part].eqNullSafe(new[part]) for part in ("type_name", "size", "scale", "optional")}
+    same = {
+        part: old[part].eqNullSafe(new[part]) for part in ("type_name", "size", "scale", "optional")
+    }
     change = (
         F.when(old.isNull(), "ADDED")
         .when(new.isNull(), "DROPPED")
@@ -104,8 +115,10 @@ def column_changes(history: DataFrame) -> DataFrame:
 
 def shard_disagreements(history: DataFrame) -> DataFrame:
     """Columns that the current shards of a logical table do not all define in the same way."""
-    shards = current_versions(history).where(is_shard(F.col("tbl")))
-    shards = materialize(shards.select("db", logical_table(F.col("tbl")).alias("logical_tbl"), "column_defs"))
+    shards = current_tables(history, "column_defs").where(is_shard(F.col("tbl")))
+    shards = materialize(
+        shards.select("db", logical_table(F.col("tbl")).alias("logical_tbl"), "column_defs")
+    )
     table = ["db", "logical_tbl"]
     columns = (
         shards.select(*table, F.explode(declared_columns(F.col("column_defs"))).alias("column"))
@@ -120,11 +133,13 @@ def shard_disagreements(history: DataFrame) -> DataFrame:
 
 
 def rename_lineage(history: DataFrame) -> DataFrame:
-    """Follow each created table through renames and swaps to its last name, and say if it was dropped."""
+    """Follow each created table through renames and swaps to its last name or its drop."""
     kind = F.col("change_type")
-    stated = materialize(statements(history.select("history_id", "db", "tbl", "pos", kind, "previous_tbl")))
+    stated = materialize(statements(history))
     given_up = F.when(kind == DROP, F.col("tbl")).otherwise(F.col("previous_tbl"))
-    departures = stated.where(kind.isin(RENAME, DROP)).select("db", given_up.alias("tbl"), "pos", "history_id", kind)
+    departures = stated.where(kind.isin(RENAME, DROP)).select(
+        "db", given_up.alias("tbl"), "pos", "history_id", kind
+    )
     departures = earliest_by(departures, ["db", "tbl", "pos"], "history_id")
     arrivals = stated.where(kind.isin(CREATE, RENAME))
     links = join_nearest(arrivals, departures, ["db", "tbl"], "history_id", forward=True).select(
@@ -134,5 +149,21 @@ def rename_lineage(history: DataFrame) -> DataFrame:
         F.col("match").isNotNull().alias("dropped"),
     )
     ends = follow_chains(links).withColumnsRenamed({"node": "history_id", "steps": "renames"})
-    created = stated.where(kind == CREATE).select("history_id", "db", F.col("tbl").alias("created_as"))
+    created = stated.where(kind == CREATE).select(
+        "history_id", "db", F.col("tbl").alias("created_as")
+    )
     return created.join(ends.select("history_id", "final_name", "renames", "dropped"), "history_id")
+
+
+def _moments(history: DataFrame, details: Sequence[str]) -> DataFrame:
+    """One row per statement and table name that it affects, with whether it `opens` a version."""
+    opens = F.col("is_own") & (F.col("change_type") != DROP)
+    return _names_touched(statements(history, *details)).withColumn("opens", opens)
+
+
+def _names_touched(stated: DataFrame) -> DataFrame:
+    """Each statement under its own name (`is_own`), and a rename also under the one it vacates."""
+    vacated = F.when(F.col("change_type") == RENAME, F.col("previous_tbl"))
+    names = F.create_map(F.lit(True), "tbl", F.lit(False), vacated)
+    touched = stated.select(*stated.drop("tbl").columns, F.explode(names).alias("is_own", "tbl"))
+    return touched.where(F.col("tbl").isNotNull())

@@ -75,7 +75,9 @@ def row_image() -> Column:
 
 def snapshot_upserts(snapshot: DataFrame) -> DataFrame:
     """Snapshot rows in the layout of `as_upserts`. Having no position, they lose to any change."""
-    return snapshot.withColumns({"is_deleted": F.lit(False), "last_pos": F.lit(None).cast("bigint")})
+    return snapshot.withColumns(
+        {"is_deleted": F.lit(False), "last_pos": F.lit(None).cast("bigint")}
+    )
 
 
 def newest(upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,8 +89,10 @@ def existing(upserts: DataFrame) -> DataFrame:
     return upserts.where(~F.col("is_deleted")).drop("is_deleted")
 
 
-def replay(snapshot: DataFrame, feed: ChangeFeed, columns: Sequence[str] | None = None) -> DataFrame:
-    """The table, or some `columns` of it, after all changes, with the `last_pos` that decided each row."""
+def replay(
+    snapshot: DataFrame, feed: ChangeFeed, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The table, or some `columns` of it, after all changes, with each row's `last_pos`."""
     upserts = snapshot_upserts(snapshot).unionByName(feed.as_upserts())
     wanted = upserts.select(feed.key, *(columns or feed.image_columns), "is_deleted", "last_pos")
     return existing(newest(wanted, [feed.key]))
@@ -117,7 +121,11 @@ def collapse(feed: ChangeFeed) -> DataFrame:
     existed, exists = F.col("first.op") != CREATE, F.col("last.op") != DELETE
     old, new = F.col("first.before"), F.col("last.after")
     unchanged = old.isNotNull() & old.eqNullSafe(new)
-    net_op = F.when(existed & exists, F.when(~unchanged, UPDATE)).when(exists, CREATE).when(existed, DELETE)
+    net_op = (
+        F.when(existed & exists, F.when(~unchanged, UPDATE))
+        .when(exists, CREATE)
+        .when(existed, DELETE)
+    )
     return (
         ends.where(net_op.isNotNull())
         .join(counts, feed.key)
@@ -168,7 +176,7 @@ def column_changes(feed: ChangeFeed) -> DataFrame:
 
 
 def _tie_break(feed: ChangeFeed) -> Column:
-    """Orders the changes at one position: by key if that is a number, else arbitrarily but stably."""
+    """Orders the changes at one position: by key if that is a number, else by its hash."""
     is_number = isinstance(feed.rows.schema[feed.key].dataType, T.IntegralType)
     return F.col(feed.key) if is_number else F.xxhash64(feed.key)
 

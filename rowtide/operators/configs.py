@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from rowtide.functions import naming
 from rowtide.functions.text import SECRET_MASK, digest, is_blank
 from rowtide.model import FORM_FIELDS, INIT, LOCATION_FIELDS, SOURCE_TYPES
-from rowtide.storage.scratch import materialize
-from rowtide.storage.table import Table
-from rowtide.toolkit.claims import granted_claims
+from rowtide.sinks.table import Table
+from rowtide.toolkit.claims import granted_claims, numbered_keys
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
 from rowtide.toolkit.timeline import Timeline, earlier_min, running_count
 
 SAVED = "SAVED"
@@ -19,13 +20,13 @@ def without_secret(configs: DataFrame) -> DataFrame:
     return configs.withColumn("password", F.lit(SECRET_MASK))
 
 
-def editable_forms(configs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The form fields of the configurations whose `id` occurs in `ids`."""
-    return without_secret(configs.join(ids.distinct(), "id", "semi").select("id", *FORM_FIELDS))
+def editable_forms(configs: DataFrame) -> DataFrame:
+    """The id and the form fields of each configuration: no status, message or times."""
+    return without_secret(configs.select("id", *FORM_FIELDS))
 
 
 def deployment_settings(configs: DataFrame) -> DataFrame:
-    """The handler, connector name, topics and include list that each configuration deploys with."""
+    """Each configuration's handler, connector name, topics and include list."""
     return configs.select(
         "id",
         naming.handler().alias("handler"),
@@ -54,44 +55,41 @@ def conflicts(configs: DataFrame) -> DataFrame:
 
 def decide_requests(requests: DataFrame, configs: DataFrame) -> DataFrame:
     """Add the `verdict` that each request would get if they were saved one by one in id order."""
-    checked = requests.withColumns({"_valid": F.size(_violations()) == 0, "_location": _location()})
-    stored = configs.select("name", _location().alias("_location"))
-    claims = checked.where("_valid")
-    for key in stored.columns:
-        claims = claims.join(stored.select(key).distinct(), key, "anti")
-    granted = granted_claims(claims.select("request_id", "name", "_location").toDF("id", "left", "right"))
-    saved = checked.join(granted.toDF("request_id"), "request_id", "semi")
-
-    # A stored row has no request_id, which sorts before that of any request.
-    holders = materialize(
-        saved.select("request_id", *stored.columns).unionByName(stored, allowMissingColumns=True)
+    keys = digest("name").alias("left"), _location().alias("right")
+    wanted = requests.where(F.size(_violations()) == 0).select(
+        F.col("request_id").alias("id"), *keys
     )
-    turn = F.struct("request_id")
-    for key in stored.columns:
-        checked = checked.join(holders.groupBy(key).agg(F.min(turn).alias(f"{key}_holder")), key, "left")
+    claims = materialize(
+        numbered_keys(wanted.unionByName(configs.select(*keys), allowMissingColumns=True))
+    )
+    holders = granted_claims(claims.dropna()).select("left", F.col("id").alias("name_holder"))
+    holder, request = F.col("name_holder"), F.col("id")
     verdict = (
-        F.when(~F.col("_valid"), "INVALID")
-        .when(F.col("name_holder") < turn, "NAME_TAKEN")
-        .when(F.col("_location_holder") < turn, "LOCATION_TAKEN")
-        .otherwise(SAVED)
+        F.when(holder == request, SAVED)
+        .when(F.col("left").isNull() | (holder < request), "NAME_TAKEN")
+        .otherwise("LOCATION_TAKEN")
+    )
+    verdicts = skew_join(claims, holders, ["left"], "left").select(
+        request.alias("request_id"), verdict.alias("verdict")
     )
-    return checked.select(*requests.columns, verdict.alias("verdict"))
+    return requests.join(verdicts, "request_id", "left").fillna({"verdict": "INVALID"})
 
 
 def save_requests(requests: DataFrame, configs: Table, refused: Table) -> DataFrame:
     """Add the acceptable requests to `configs` under new ids and keep the others in `refused`.
 
-    A saved row remembers its request, and a request that was decided before keeps its verdict, so
-    the same requests can be submitted again. Returns `request_id`, `name` and `verdict`.
+    Both tables remember the `request_id`, and a request that was decided before keeps its verdict,
+    so the same requests can be submitted again. Returns each request's `request_id`, `name`,
+    `verdict` and, if it was saved, `config_id`.
     """
     stored = configs.read()
-    saved_before = stored.select("request_id").dropna()
-    decided = materialize(decide_requests(requests.join(saved_before, "request_id", "anti"), stored))
+    undecided = requests.join(_verdicts(configs, refused), "request_id", "anti")
+    decided = materialize(decide_requests(undecided, stored))
     is_saved = F.col("verdict") == SAVED
-    refused.append_missing(decided.where(~is_saved).drop("password"), ["request_id"])
+    # Refusals go first: if the run fails in between, what is left is acceptable as it stands.
+    refused.append(decided.where(~is_saved).drop("password"))
     configs.append(_as_configs(decided.where(is_saved), stored))
-    repeated = requests.join(saved_before, "request_id", "semi").withColumn("verdict", F.lit(SAVED))
-    return decided.unionByName(repeated).select("request_id", "name", "verdict")
+    return _verdicts(configs, refused).join(requests, "request_id", "semi")
 
 
 def as_saved(configs: DataFrame) -> DataFrame:
@@ -99,6 +97,17 @@ def as_saved(configs: DataFrame) -> DataFrame:
     return configs.withColumn("request_id", F.lit(None).cast("bigint"))
 
 
+def _verdicts(configs: Table, refused: Table) -> DataFrame:
+    saved = configs.read().where(F.col("request_id").isNotNull())
+    verdicts = saved.select(
+        "request_id", "name", F.lit(SAVED).alias("verdict"), F.col("id").alias("config_id")
+    )
+    if not refused.exists():
+        return verdicts
+    refusals = refused.read().select("request_id", "name", "verdict")
+    return verdicts.unionByName(refusals, allowMissingColumns=True)
+
+
 def _as_configs(requests: DataFrame, stored: DataFrame) -> DataFrame:
     highest_id = stored.agg(F.max("id")).first()[0] or 0
     numbered = Timeline.of(requests, [], "request_id").scan(requests, number=running_count())

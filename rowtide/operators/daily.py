@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.search import array_literal, count_at_most
 from rowtide.functions.times import source_day
 from rowtide.operators.change_feed import ChangeFeed, existing, is_delete, newest, snapshot_upserts
-from rowtide.storage.table import Table
+from rowtide.sinks.table import Table
 from rowtide.toolkit.keyed import join_on, latest_by
 
 # Loads are numbered by their day since 1970. The stored table comes before all of them and the
@@ -46,7 +46,11 @@ class DailyMerge:
         finished = self._table.notes().get("finished", {})
         last = _UNDATED if through is None else (through - date(1970, 1, 1)).days
         sizes = feed.changes().groupBy(_load_number()).count().collect()
-        pending = {str(load): size for load, size in sizes if load <= last and finished.get(str(load)) != size}
+        pending = {
+            str(load): size
+            for load, size in sizes
+            if load <= last and finished.get(str(load)) != size
+        }
         if resumed and not pending:
             return
         stored = self._table.read() if resumed else snapshot_upserts(snapshot)
@@ -70,7 +74,9 @@ class DailyMerge:
         return Table(self._table.spark, f"{self._output_dir}/reports/{name}")
 
 
-def closing_totals(snapshot: DataFrame, feed: ChangeFeed, groups: Sequence[str], amount: str) -> DataFrame:
+def closing_totals(
+    snapshot: DataFrame, feed: ChangeFeed, groups: Sequence[str], amount: str
+) -> DataFrame:
     """The `rows` and the total `amount` of each group at the end of every day that saw a change.
 
     Rather than rebuilding the table once per day, each row version is added on the first day that
@@ -85,7 +91,9 @@ def closing_totals(snapshot: DataFrame, feed: ChangeFeed, groups: Sequence[str],
     dated = upserts.select(feed.key, *groups, amount, "is_deleted", "last_pos")
     dated = dated.withColumn("since", count_at_most(day_ends, F.col("last_pos")))
     until = F.lead("since", default=len(days)).over(Window.partitionBy(feed.key).orderBy("since"))
-    versions = existing(latest_by(dated, [feed.key, "since"], "last_pos").withColumn("until", until))
+    versions = existing(
+        latest_by(dated, [feed.key, "since"], "last_pos").withColumn("until", until)
+    )
 
     sign, value = F.col("sign"), F.col(amount)
     ends = F.create_map(F.lit(1), "since", F.lit(-1), "until")
@@ -97,7 +105,9 @@ def closing_totals(snapshot: DataFrame, feed: ChangeFeed, groups: Sequence[str],
     )
     by_day = Window.partitionBy(*groups).orderBy("number")
     levels = steps.withColumns(
-        {name: F.sum(name).over(by_day) for name in measures} | {"next": F.lead("number").over(by_day)}
+        {name: F.sum(name).over(by_day) for name in measures} | {
+            "next": F.lead("number").over(by_day)
+        }
     )
     calendar = array_literal([day for day, _ in days], "int")
     held_days = F.slice(calendar, F.col("number") + 1, F.col("next") - F.col("number"))
@@ -119,10 +129,14 @@ def _load_number() -> Column:
 
 def _load_report(stored: DataFrame, feed: ChangeFeed) -> DataFrame:
     deciding = feed.changes().groupBy(feed.key, _load_number().alias("load"))
-    deciding = deciding.agg(F.max("pos").alias("last_pos"), F.max_by(is_delete(), "pos").alias("is_deleted"))
+    deciding = deciding.agg(
+        F.max("pos").alias("last_pos"), F.max_by(is_delete(), "pos").alias("is_deleted")
+    )
     steps = deciding.unionByName(stored.withColumn("load", F.lit(_STORED)).select(deciding.columns))
 
-    earlier_loads = Window.partitionBy(feed.key).orderBy("load").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_loads = (
+        Window.partitionBy(feed.key).orderBy("load").rowsBetween(Window.unboundedPreceding, -1)
+    )
     held = F.max(F.struct("last_pos", "is_deleted")).over(earlier_loads)
     existed = F.col("held.is_deleted").eqNullSafe(False)
     outcome = (

@@ -7,6 +7,7 @@ Nothing here raises on a record that is not.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,12 @@ from rowtide.model import FAULTY, HANDLED, SKIP_NON_STRUCT, SKIP_NULL_OP_OR_SOUR
 
 _PARSED = "_envelope"
 _SIDES = ("before", "after")
+# What classification looks at, read in one step. A field of another type comes out as null: only a
+# JSON string converts to binary, and only an object to a struct.
+_HEAD = (
+    "struct<op binary, source struct<db binary, table binary, ts_ms variant>, "
+    "before struct<>, after struct<>>"
+)
 
 
 def envelope() -> Node:
@@ -33,39 +40,15 @@ def classify(records: DataFrame) -> DataFrame:
     or 'wrong_type' as its reason. The added `op`, `db`, `tbl` and `ts_ms` are those of the envelope
     and only meaningful for handled records.
     """
-    value = F.col("value")
-    parsed, root = jsontext.parse(records, value, _PARSED), envelope()
-    op, source = root["op"], root["source"]
-
-    def finding(outcome: str, reason: Column | str | None = None, field: str | None = None) -> Column:
-        parts = {"outcome": outcome, "reason": reason, "field": field}
-        return F.struct(*[F.lit(part).cast("string").alias(name) for name, part in parts.items()])
-
-    def require(field: str, node: Node, well_typed: Column) -> Column:
-        problem = F.when(node.is_absent(), "absent").otherwise("wrong_type")
-        return F.when(~(well_typed | node.is_null()), finding(FAULTY, problem, field))
-
-    is_object = jsontext.is_well_formed(value, _PARSED) & root.is_object()
-    first_finding = F.coalesce(
-        F.when(value.isNull(), finding(SKIP_NON_STRUCT, "TOMBSTONE")),
-        F.when(~is_object, finding(SKIP_NON_STRUCT, "NOT_OBJECT")),
-        require("op", op, op.string().isNotNull()),
-        require("source", source, source.is_object()),
-        F.when(op.string().isNull(), finding(SKIP_NULL_OP_OR_SOURCE, "NULL_OP")),
-        F.when(~source.is_object(), finding(SKIP_NULL_OP_OR_SOURCE, "NULL_SOURCE")),
-        require("source.db", source["db"], source["db"].string().isNotNull()),
-        require("source.table", source["table"], source["table"].string().isNotNull()),
-        require("source.ts_ms", source["ts_ms"], source["ts_ms"].integer().isNotNull()),
-        *[require(side, root[side], root[side].is_object()) for side in _SIDES],
-        finding(HANDLED),
-    )
-    return parsed.select("*", F.inline(F.array(first_finding))).withColumns(
-        {
-            "op": op.string(),
-            "db": source["db"].string(),
-            "tbl": source["table"].string(),
-            "ts_ms": source["ts_ms"].cast("bigint"),
-        }
+    head = F.when(jsontext.is_well_formed(_PARSED), envelope().cast(_HEAD))
+    texts = {"op": "_head.op", "db": "_head.source.db", "tbl": "_head.source.table"}
+    return (
+        jsontext.parse(records, F.col("value"), _PARSED)
+        .withColumn("_head", jsontext.once(head))
+        .withColumn("ts_ms", jsontext.once(Node(F.col("_head.source.ts_ms")).integer()))
+        .select("*", F.inline(F.array(_first_finding())))
+        .withColumns({name: F.col(path).cast("string") for name, path in texts.items()})
+        .drop("_head")
     )
 
 
@@ -74,7 +57,7 @@ def handled(classified: DataFrame) -> DataFrame:
 
 
 def events(records: DataFrame, ops: Sequence[str] = (), having: Sequence[str] = ()) -> DataFrame:
-    """The handled records, optionally only those with one of `ops` and no null among `having`."""
+    """The handled records; optionally only those with one of `ops` and no null in `having`."""
     if ops:
         records = records.where(may_contain(F.col("value"), *[f'"{op}"' for op in ops]))
     found = handled(classify(records))
@@ -84,7 +67,7 @@ def events(records: DataFrame, ops: Sequence[str] = (), having: Sequence[str] =
 
 
 def with_image_json(found: DataFrame, sides: Sequence[str] = _SIDES) -> DataFrame:
-    """Add `before_json` and `after_json` to events: the images with fields and numbers as written."""
+    """Add `before_json` and `after_json` to events, with fields and numbers as written."""
     schema = ", ".join(f"{side} string" for side in sides)
     return (
         _with_images(found, schema)
@@ -148,7 +131,7 @@ def repair_rejected(records: DataFrame) -> DataFrame:
     attempts = (
         classify(records)
         .where(F.col("outcome") != HANDLED)
-        .withColumn("repair", F.when(jsontext.is_well_formed(F.col("value"), _PARSED), repair))
+        .withColumn("repair", F.when(jsontext.is_well_formed(_PARSED), repair))
         .withColumns({"original": F.col("value"), "value": mended})
         .select(*records.columns, "repair", "original")
     )
@@ -156,7 +139,9 @@ def repair_rejected(records: DataFrame) -> DataFrame:
     decoded = {name: F.when(worked, F.col(name)) for name in ("repair", "op", "db", "tbl", "ts_ms")}
     return (
         classify(attempts)
-        .withColumns(decoded | {"value": F.when(worked, F.col("value")).otherwise(F.col("original"))})
+        .withColumns(
+            decoded | {"value": F.when(worked, F.col("value")).otherwise(F.col("original"))}
+        )
         .select(*records.columns, *decoded)
     )
 
@@ -207,7 +192,7 @@ def schema_changes(records: DataFrame) -> DataFrame:
     value, root = F.col("value"), envelope()
     parsed = jsontext.parse(records.where(may_contain(value, '"ddl"')), value, _PARSED)
     is_statement = root["ddl"].string().isNotNull() & root["op"].is_absent()
-    return parsed.where(jsontext.is_well_formed(value, _PARSED) & is_statement).select(
+    return parsed.where(jsontext.is_well_formed(_PARSED) & is_statement).select(
         "record_id",
         "connector",
         "pos",
@@ -218,6 +203,37 @@ def schema_changes(records: DataFrame) -> DataFrame:
     )
 
 
+def _first_finding() -> Column:
+    """The rules of classification, in the order in which they apply."""
+
+    def finding(
+        outcome: str, reason: Column | str | None = None, field: str | None = None
+    ) -> Column:
+        parts = {"outcome": outcome, "reason": reason, "field": field}
+        return F.struct(*[F.lit(part).alias(name) for name, part in parts.items()])
+
+    def require(field: str, read: str | None = None) -> Column:
+        node = reduce(Node.__getitem__, field.split("."), envelope())
+        problem = F.when(node.is_absent(), "absent").otherwise("wrong_type")
+        unreadable = F.isnull(read or f"_head.{field}") & ~node.is_null()
+        return F.when(unreadable, finding(FAULTY, problem, field))
+
+    return F.coalesce(
+        F.when(F.isnull("value"), finding(SKIP_NON_STRUCT, "TOMBSTONE")),
+        F.when(F.isnull("_head"), finding(SKIP_NON_STRUCT, "NOT_OBJECT")),
+        require("op"),
+        require("source"),
+        F.when(F.isnull("_head.op"), finding(SKIP_NULL_OP_OR_SOURCE, "NULL_OP")),
+        F.when(F.isnull("_head.source"), finding(SKIP_NULL_OP_OR_SOURCE, "NULL_SOURCE")),
+        require("source.db"),
+        require("source.table"),
+        require("source.ts_ms", read="ts_ms"),
+        require("before"),
+        require("after"),
+        finding(HANDLED),
+    )
+
+
 def _with_images(found: DataFrame, schema: str) -> DataFrame:
     images = F.from_json(jsontext.protect_numbers(F.col("value")), schema)
     return found.withColumn("_images", jsontext.once(images))

@@ -9,25 +9,24 @@ from pyspark.sql import functions as F
 
 from rowtide.model import DELETE
 from rowtide.operators.change_feed import ChangeFeed, is_delete, row_image, snapshot_upserts
-from rowtide.storage.scratch import materialize
 from rowtide.toolkit.asof import join_nearest
 from rowtide.toolkit.chains import follow_chains
+from rowtide.toolkit.scratch import materialize
 from rowtide.toolkit.timeline import Timeline, following, previous, running_count
 
 
 def mark_versions(upserts: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """Add whether each upsert `opens` a version and, if it does, its `version_no` and `to_pos`.
 
-    A version lasts until the row is deleted or a tracked column changes. A copy of a change
-    changes nothing, so copies need not be removed first.
+    A version lasts until the row is deleted or a tracked column changes. Copies are dropped.
     """
     timeline = Timeline.of(upserts, [key], "last_pos")
     state = F.struct(F.when(~F.col("is_deleted"), F.struct(*tracked)).alias("row"))
     compared = timeline.scan(timeline.distinct(upserts), before=previous(state))
-    compared = compared.withColumn("differs", ~state["row"].eqNullSafe(F.col("before.row"))).drop("before")
+    differs = ~state["row"].eqNullSafe(F.col("before.row"))
     opens = F.col("differs") & ~F.col("is_deleted")
     marked = timeline.scan(
-        compared,
+        compared.withColumn("differs", differs).drop("before"),
         version_no=running_count(opens),
         to_pos=following(F.when(F.col("differs"), F.col("last_pos"))),
     )
@@ -48,16 +47,22 @@ def row_versions(snapshot: DataFrame, feed: ChangeFeed) -> DataFrame:
     )
 
 
-def with_parent(feed: ChangeFeed, parents: ChangeFeed, columns: Sequence[str], prefix: str) -> DataFrame:
+def with_parent(
+    feed: ChangeFeed, parents: ChangeFeed, columns: Sequence[str], prefix: str
+) -> DataFrame:
     """Attach to each change the `columns` of the row it refers to, as of the same log position.
 
     The images of `feed` hold the key of `parents`. `<prefix>_pos` is the parent change that was in
     force, and `<prefix>_state` is LIVE, DELETED or UNKNOWN.
     """
-    changes = feed.changes().select(feed.key, "pos", "op", row_image()[parents.key].alias(parents.key))
+    changes = feed.changes().select(
+        feed.key, "pos", "op", row_image()[parents.key].alias(parents.key)
+    )
     live_values = [F.when(~is_delete(), F.col("after")[name]).alias(name) for name in columns]
-    versions = parents.changes().select(parents.key, "pos", is_delete().alias("deleted"), *live_values)
-    joined = join_nearest(changes, versions.distinct(), [parents.key], feed.key, decode=DataFrame.distinct)
+    versions = parents.changes().select(
+        parents.key, "pos", is_delete().alias("deleted"), *live_values
+    )
+    joined = join_nearest(changes, versions, [parents.key], feed.key, distinct=True)
     state = F.when(F.col("match").isNull(), "UNKNOWN").when(F.col("match.deleted"), "DELETED")
     return joined.select(
         *changes.columns,

@@ -5,19 +5,25 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.sqltypes import spark_type
 from rowtide.operators import catalog
-from rowtide.storage.scratch import materialize
 from rowtide.toolkit.chains import follow_chains
+from rowtide.toolkit.scratch import materialize
 
 
 def identified_versions(history: DataFrame) -> DataFrame:
-    """The schema versions with a `table_id`, and an `id` and `spark_type` in each of their `columns`.
+    """The schema versions with a `table_id`, and with an `id` and `spark_type` in all `columns`.
 
     An id names the statement that introduced the table or column, so it does not change as the
     history grows. It is found by linking each to its form in the version before and following the
     links back.
     """
+    described = history.withColumns(
+        {
+            "columns": catalog.declared_columns(F.col("column_defs")),
+            "renames_column": F.col("ddl").rlike(r"(?i)\b(RENAME\s+COLUMN|CHANGE)\s"),
+        }
+    )
     versions = materialize(
-        catalog.versions(history).withColumn("columns", catalog.declared_columns(F.col("column_defs")))
+        catalog.versions(described, "columns", "renames_column").drop("replaced")
     )
     ended = versions.select(
         "db",
@@ -26,8 +32,12 @@ def identified_versions(history: DataFrame) -> DataFrame:
         F.struct("history_id", F.col("columns.name").alias("names")).alias("parent"),
     )
     kind = F.col("change_type")
-    continues = F.when(kind == catalog.ALTER, F.col("tbl")).when(kind == catalog.RENAME, F.col("previous_tbl"))
-    linked = versions.withColumn("continues", continues).join(ended, ["db", "continues", "from_pos"], "left")
+    continues = F.when(kind == catalog.ALTER, F.col("tbl")).when(
+        kind == catalog.RENAME, F.col("previous_tbl")
+    )
+    linked = versions.withColumn("continues", continues).join(
+        ended, ["db", "continues", "from_pos"], "left"
+    )
 
     # Slot 0 stands for the table itself and slot n for its nth column.
     slot = F.col("slot")
@@ -47,7 +57,9 @@ def identified_versions(history: DataFrame) -> DataFrame:
     ids = ids.agg(F.sort_array(F.collect_list(F.struct("node.slot", "id")))["id"].alias("ids"))
 
     def identified(column: Column, at: Column) -> Column:
-        return column.withField("id", F.col("ids")[at + 1]).withField("spark_type", spark_type(column))
+        return column.withField("id", F.col("ids")[at + 1]).withField(
+            "spark_type", spark_type(column)
+        )
 
     return versions.join(ids, "history_id").select(
         "db",
@@ -68,6 +80,5 @@ def _parent_slot(slot: Column) -> Column:
     """
     names, parent_names = F.col("columns.name"), F.col("parent.names")
     same_name = F.nullif(F.array_position(parent_names, F.get(names, slot - 1)), F.lit(0))
-    renames = F.col("ddl").rlike(r"(?i)\b(RENAME\s+COLUMN|CHANGE)\s")
-    took_place = renames & ~F.array_contains(names, F.get(parent_names, slot - 1))
-    return F.when(slot == 0, slot).otherwise(F.coalesce(same_name.cast("int"), F.when(took_place, slot)))
+    took_place = F.col("renames_column") & ~F.array_contains(names, F.get(parent_names, slot - 1))
+    return F.coalesce(same_name.cast("int"), F.when((slot == 0) | took_place, slot))

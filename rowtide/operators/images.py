@@ -8,18 +8,18 @@ from rowtide.functions.jsontext import Node
 from rowtide.model import CREATE, READ, UPDATE
 from rowtide.operators import catalog
 from rowtide.operators.envelopes import envelope, events
-from rowtide.storage.scratch import materialize
 from rowtide.toolkit.asof import join_nearest
-from rowtide.toolkit.timeline import Reshape
+from rowtide.toolkit.scratch import materialize, materialize_all
+from rowtide.toolkit.skew import skew_join
 
 _TABLE = ["db", "tbl"]
 _JSON_TYPES = ("integer", "number", "boolean", "string", "object", "array")
 _ENCODED_TYPES = ("DECIMAL", "DATE", "DATETIME")
 
 
-def with_version(records: DataFrame, decode: Reshape, versions: DataFrame) -> DataFrame:
-    """Decode records and add the `version` of their table that was in force at their position."""
-    joined = join_nearest(records, versions.withColumnRenamed("from_pos", "pos"), _TABLE, "record_id", decode=decode)
+def with_version(found: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add to events the `version` of their table that was in force at their position, or null."""
+    joined = join_nearest(found, versions.withColumnRenamed("from_pos", "pos"), _TABLE, "record_id")
     in_force = F.col("match.to_pos").isNull() | (F.col("pos") < F.col("match.to_pos"))
     return joined.withColumn("version", F.when(in_force, F.col("match"))).drop("match")
 
@@ -31,6 +31,7 @@ def inferred_fields(records: DataFrame) -> DataFrame:
     as_written = F.from_json(jsontext.protect_numbers(value), f"before {image}, after {image}")
     images = F.when(jsontext.has_fragile_number(value), as_written).otherwise(as_parsed)
     kind = F.col("kind")
+    seen = F.array(*[F.when(F.bool_or(kind == name), name) for name in _JSON_TYPES])
     fields = (
         events(records, having=_TABLE)
         .withColumn("images", jsontext.once(images))
@@ -39,7 +40,7 @@ def inferred_fields(records: DataFrame) -> DataFrame:
         .withColumn("kind", jsontext.once(jsontext.written_type(Node(F.col("cell")))))
         .groupBy(*_TABLE, "field")
         .agg(
-            F.array_compact(F.array(*[F.when(F.bool_or(kind == name), name) for name in _JSON_TYPES])).alias("seen"),
+            F.array_compact(seen).alias("seen"),
             F.count("*").alias("images"),
             F.count_if(kind == "null").alias("nulls"),
             F.min("pos").alias("first_pos"),
@@ -61,35 +62,26 @@ def drift(records: DataFrame, history: DataFrame) -> DataFrame:
     Events are first counted by version and shape, so columns are compared once per shape rather
     than once per event.
     """
-
-    def shapes(raw: DataFrame) -> DataFrame:
-        after = envelope()["after"]
-        written = events(raw, [READ, CREATE, UPDATE], _TABLE).where(after.is_object())
-        written = written.withColumn("image", jsontext.once(after.fields()))
-        nulls = F.map_keys(F.map_filter("image", lambda _, cell: F.is_variant_null(cell)))
-        return written.select("record_id", *_TABLE, "pos", F.map_keys("image").alias("keys"), nulls.alias("nulls"))
-
-    def flag(names: Column, problem: str) -> Column:
-        return F.transform(names, lambda name: F.struct(name.alias("column_name"), F.lit(problem).alias("problem")))
-
-    versions = materialize(catalog.versions(history).select(*_TABLE, "from_pos", "to_pos", "history_id", "column_defs"))
-    counted = (
-        with_version(records, shapes, versions.drop("column_defs"))
-        .groupBy(*_TABLE, "version.history_id", "keys", "nulls")
-        .agg(F.count("*").alias("records"), F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))
+    nulls = F.map_keys(F.map_filter("image", lambda _, cell: F.is_variant_null(cell)))
+    shaped = _with_after_fields(events(records, [READ, CREATE, UPDATE], _TABLE)).select(
+        "record_id", *_TABLE, "pos", F.map_keys("image").alias("keys"), nulls.alias("nulls")
     )
-    declared = catalog.declared_columns(F.col("column_defs"))
-    required = F.filter(declared, lambda column: ~column["optional"])
-    problems = F.when(F.col("history_id").isNull(), flag(F.lit([""]), "NO_SCHEMA")).otherwise(
-        F.concat(
-            flag(F.array_except("keys", declared["name"]), "UNDECLARED"),
-            flag(F.array_except(declared["name"], "keys"), "MISSING"),
-            flag(F.array_intersect("nulls", required["name"]), "NULL_IN_REQUIRED"),
+    spans = catalog.versions(history).select(*_TABLE, "from_pos", "to_pos", "history_id")
+    counted = materialize(
+        with_version(*materialize_all(shaped, spans))
+        .groupBy(*_TABLE, "version.history_id", "keys", "nulls")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("pos").alias("first_pos"),
+            F.max("pos").alias("last_pos"),
         )
     )
+    declared = history.select(
+        "history_id", catalog.declared_columns(F.col("column_defs")).alias("declared")
+    )
     return (
-        counted.join(versions.select("history_id", "column_defs"), "history_id", "left")
-        .select("*", F.inline(problems))
+        skew_join(counted, declared, ["history_id"], "left")
+        .select("*", F.inline(_problems()))
         .groupBy(*_TABLE, "column_name", "problem")
         .agg(
             F.sum("records").alias("records"),
@@ -101,31 +93,55 @@ def drift(records: DataFrame, history: DataFrame) -> DataFrame:
 
 def typed_values(records: DataFrame, history: DataFrame) -> DataFrame:
     """The decimals, dates and local times of every written row, decoded by the schema in force."""
+    after = envelope()["after"]
+    written = events(records, having=_TABLE).where(after.is_object())
+    images = written.select("record_id", *_TABLE, "pos", after.variant().alias("image"))
+    declared = catalog.declared_columns(F.col("column_defs"))
+    encoded = F.filter(declared, lambda column: column["type_name"].isin(*_ENCODED_TYPES))
+    versions = catalog.versions(history.withColumn("columns", encoded), "columns")
+    versions = versions.select(*_TABLE, "from_pos", "to_pos", "columns")
 
-    def written_rows(raw: DataFrame) -> DataFrame:
-        after = envelope()["after"]
-        written = events(raw, having=_TABLE).where(after.is_object())
-        return written.select("record_id", *_TABLE, "pos", after.variant().alias("image"))
-
-    encoded = F.filter(catalog.declared_columns(F.col("column_defs")), lambda c: c["type_name"].isin(*_ENCODED_TYPES))
-    versions = materialize(catalog.versions(history).select(*_TABLE, "from_pos", "to_pos", encoded.alias("columns")))
     cell, type_name = Node(F.col("cell")), F.col("type_name")
+    is_decimal = type_name == "DECIMAL"
     cells = (
-        with_version(records, written_rows, versions)
+        with_version(*materialize_all(images, versions))
         .where(F.size("version.columns") > 0)
         .withColumn("image", jsontext.once(Node(F.col("image")).fields()))
         .select("record_id", "image", F.inline("version.columns"))
         .withColumn("cell", F.col("image")[F.col("name")])
         .where(~cell.is_absent() & ~cell.is_null())
-        .select("record_id", "name", "type_name", "scale", cell.string().alias("text"), cell.integer().alias("number"))
-        .withColumn("digits", F.when(type_name == "DECIMAL", wire.unscaled_digits(F.col("text"))))
+        .withColumn("text", F.when(is_decimal, cell.string()))
+        .withColumn("number", F.when(~is_decimal, cell.integer()))
+        .withColumn("digits", wire.unscaled_digits(F.col("text")))
     )
     values = {
         "decimal_value": wire.scaled_decimal(F.col("digits"), F.zeroifnull("scale")),
         "date_value": F.when(type_name == "DATE", wire.wire_date(F.col("number"))),
         "utc_value": F.when(type_name == "DATETIME", wire.wire_datetime(F.col("number"))),
     }
-    ok = F.col("decimal_value").isNotNull() | F.col("date_value").isNotNull() | F.col("utc_value").isNotNull()
+    ok = F.greatest(*map(F.isnotnull, values))
     return cells.withColumns(values).select(
         "record_id", F.col("name").alias("column_name"), type_name, ok.alias("ok"), *values
     )
+
+
+def _with_after_fields(found: DataFrame) -> DataFrame:
+    image = jsontext.once(envelope()["after"].fields())
+    return found.withColumn("image", image).where(F.col("image").isNotNull())
+
+
+def _problems() -> Column:
+    """What is wrong with an image that has certain `keys` and `nulls`, given what is `declared`."""
+
+    def flag(names: Column, problem: str) -> Column:
+        label = F.lit(problem).alias("problem")
+        return F.transform(names, lambda name: F.struct(name.alias("column_name"), label))
+
+    required = F.filter("declared", lambda column: ~column["optional"])
+    return F.when(F.col("declared").isNull(), flag(F.lit([""]), "NO_SCHEMA")).otherwise(
+        F.concat(
+            flag(F.array_except("keys", "declared.name"), "UNDECLARED"),
+            flag(F.array_except("declared.name", "keys"), "MISSING"),
+            flag(F.array_intersect("nulls", required["name"]), "NULL_IN_REQUIRED"),
+        )
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from rowtide.functions.naming import is_shard, logical_table
 from rowtide.model import DELETE, ROW_OPS, TRUNCATE
 from rowtide.operators.envelopes import events, with_image_json
-from rowtide.storage.scratch import materialize
 from rowtide.toolkit.keyed import latest_by
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
 
 
 class Mirror(NamedTuple):
@@ -47,17 +49,29 @@ def mirror(records: DataFrame, tables: Column | None = None) -> Mirror:
         F.when(keyless, F.col("record_id")).alias("keyless_id"),
         F.when(keyless, F.col("value")).alias("value"),
     )
-    last = materialize(latest_by(tagged, ["db", "tbl", "record_key", "keyless_id"], "pos", "record_id"))
-    emptied = last.where(truncates).select("db", "tbl", F.col("pos").alias("truncated_at"))
-    rows = (
-        last.where(key.isNotNull() & (F.col("op") != DELETE))
-        .join(emptied, ["db", "tbl"], "left")
-        .where(F.col("truncated_at").isNull() | (F.col("truncated_at") <= F.col("pos")))
-        .drop("keyless_id", "value", "truncated_at")
+    last = materialize(
+        latest_by(tagged, ["db", "tbl", "record_key", "keyless_id"], "pos", "record_id")
     )
+    rows = surviving(last.where(~keyless).drop("keyless_id", "value"), ["db", "tbl"])
     return Mirror(rows, last.where(keyless).select("db", "tbl", "record_id", "pos", "op", "value"))
 
 
+def surviving(last: DataFrame, table: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
+    """Of the `last` change of each row and last truncate of each table, the rows that still exist.
+
+    If `last` is costly, pass the unreduced changes that it was derived from as `stored`.
+    """
+    stored = last if stored is None else stored
+    truncates = stored.where(F.col("op") == TRUNCATE).groupBy(*table)
+    emptied = truncates.agg(F.max("pos").alias("truncated_at"))
+    written = last.where(~F.col("op").isin(DELETE, TRUNCATE))
+    return (
+        skew_join(written, emptied, table, "left", like=stored)
+        .where(F.col("truncated_at").isNull() | (F.col("truncated_at") <= F.col("pos")))
+        .drop("truncated_at")
+    )
+
+
 def merge_shards(records: DataFrame) -> MergedShards:
     """Unite the shards of each logical table; where several hold a key, the latest change wins."""
     rows = mirror(records, is_shard(F.col("tbl"))).rows.select(
@@ -70,8 +84,13 @@ def merge_shards(records: DataFrame) -> MergedShards:
         "row_json",
     )
     keys = ["db", "logical_tbl", "record_key"]
-    winner = F.max_by(F.struct("shard", "record_id", "pos", "row_json"), F.struct("pos", "record_id"))
+    winner = F.max_by(
+        F.struct("shard", "record_id", "pos", "row_json"), F.struct("pos", "record_id")
+    )
     merged = rows.groupBy(*keys).agg(winner.alias("row"), F.count("*").alias("shards"))
-    merged = materialize(merged.select(*keys, "row.shard", "shards", "row.record_id", "row.pos", "row.row_json"))
+    merged = materialize(
+        merged.select(*keys, "row.shard", "shards", "row.record_id", "row.pos", "row.row_json")
+    )
     contested = merged.where(F.col("shards") > 1).select(*keys, F.col("shard").alias("lost_to"))
-    return MergedShards(merged, rows.join(contested, keys).where(F.col("shard") != F.col("lost_to")))
+    losers = rows.join(contested, keys).where(F.col("shard") != F.col("lost_to"))
+    return MergedShards(merged, losers)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -11,9 +12,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.search import array_literal
 from rowtide.model import CREATE, DELETE, EDIT_OPS, START_FAIL, STARTS, UPDATE
 from rowtide.operators.envelopes import events
-from rowtide.storage.scratch import materialize
+from rowtide.toolkit.parallel import run_together
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
 from rowtide.toolkit.timeline import Timeline, previous, running_count
 
 # How many records' worth of belief in the fleet's weekly rhythm a connector starts with.
@@ -24,7 +28,9 @@ _BURST_FACTOR, _BURST_SLACK = 3, 8
 _SHARES = {CREATE: "create_share", UPDATE: "update_share", DELETE: "delete_share"}
 
 
-def forecast_volume(records: DataFrame, first_day: date, weeks: int, horizon_days: int = 7) -> DataFrame:
+def forecast_volume(
+    records: DataFrame, first_day: date, weeks: int, horizon_days: int = 7
+) -> DataFrame:
     """Forecast each connector's records per UTC day after `weeks` of training from `first_day`.
 
     The forecast is a level times a weekday share. Bursts such as a snapshot do not recur, so they
@@ -33,7 +39,10 @@ def forecast_volume(records: DataFrame, first_day: date, weeks: int, horizon_day
     """
     trained_days, number = 7 * weeks, F.col("number")
     daily = (
-        records.select("connector", F.datediff(F.col("received_at").cast("date"), F.lit(first_day)).alias("number"))
+        records.select(
+            "connector",
+            F.datediff(F.col("received_at").cast("date"), F.lit(first_day)).alias("number"),
+        )
         .where(number.between(0, trained_days + horizon_days - 1))
         .groupBy("connector", "number")
         .count()
@@ -48,17 +57,34 @@ def forecast_volume(records: DataFrame, first_day: date, weeks: int, horizon_day
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
     def on_weekday(weekday: int) -> Column:
-        return sum(F.least(F.col("history")[day], "ceiling") for day in range(weekday, trained_days, 7))
+        return sum(
+            F.least(F.col("history")[day], "ceiling") for day in range(weekday, trained_days, 7)
+        )
 
     learned = materialize(
-        daily.withColumn("history", F.transform(F.sequence(F.lit(0), F.lit(trained_days - 1)), volume))
-        .withColumn("ceiling", F.sort_array("history")[trained_days // 2] * _BURST_FACTOR + _BURST_SLACK)
-        .withColumns({"baseline": total("history") / trained_days, "week": F.array(*map(on_weekday, range(7)))})
+        daily.withColumn(
+            "history", F.transform(F.sequence(F.lit(0), F.lit(trained_days - 1)), volume)
+        )
+        .withColumn(
+            "ceiling", F.sort_array("history")[trained_days // 2] * _BURST_FACTOR + _BURST_SLACK
+        )
+        .withColumns(
+            {
+                "baseline": total("history") / trained_days,
+                "week": F.array(*map(on_weekday, range(7))),
+            }
+        )
         .where(F.col("baseline") > 0)
     )
-    fleet = [count or 0 for count in learned.agg(*[F.sum(F.col("week")[day]) for day in range(7)]).first()]
+    fleet = [
+        count or 0
+        for count in learned.agg(*[F.sum(F.col("week")[day]) for day in range(7)]).first()
+    ]
     fleet_share = F.lit([count / max(sum(fleet), 1) for count in fleet])[number % 7]
-    share = (F.col("week")[number % 7] + _RHYTHM_PRIOR_RECORDS * fleet_share) / (total("week") + _RHYTHM_PRIOR_RECORDS)
+    share = (
+        (F.col("week")[number % 7] + _RHYTHM_PRIOR_RECORDS * fleet_share)
+        / (total("week") + _RHYTHM_PRIOR_RECORDS)
+    )
     ahead = F.explode(F.sequence(F.lit(trained_days), F.lit(trained_days + horizon_days - 1)))
     return learned.withColumn("number", ahead).select(
         "connector",
@@ -77,7 +103,7 @@ def predict_start_failures(commands: DataFrame, configs: DataFrame, cutoff: date
     starts, so no label leaks into its own prediction.
     """
     hosts = configs.select(F.col("id").alias("config_id"), "hostname")
-    starts = commands.where(F.col("cmd").isin(*STARTS)).join(hosts, "config_id").select(
+    starts = skew_join(commands.where(F.col("cmd").isin(*STARTS)), hosts, ["config_id"]).select(
         "seq",
         "config_id",
         "hostname",
@@ -89,7 +115,9 @@ def predict_start_failures(commands: DataFrame, configs: DataFrame, cutoff: date
     starts = materialize(starts.withColumn("training_view", F.explode(views)))
     for scope in ("config_id", "hostname"):
         starts = materialize(_with_track_record(starts, scope))
-    starts = starts.withColumn("features", array_to_vector(F.concat("config_id_record", "hostname_record")))
+    starts = starts.withColumn(
+        "features", array_to_vector(F.concat("config_id_record", "hostname_record"))
+    )
 
     training = starts.where("training_view").withColumn("label", F.col("failed").cast("double"))
     scored = starts.where(~F.col("is_training"))
@@ -102,26 +130,43 @@ def predict_start_failures(commands: DataFrame, configs: DataFrame, cutoff: date
     return scored.select("seq", "config_id", "failed", p_fail.alias("p_fail"))
 
 
-def cluster_workloads(records: DataFrame, clusters: int = 4, min_records: int = 10, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
-    """Group tables by their shares of inserts, updates and deletes with the best of a few k-means runs."""
+def cluster_workloads(
+    records: DataFrame, clusters: int = 4, min_records: int = 10, seeds: Sequence[int] = (1, 2, 3)
+) -> DataFrame:
+    """Group tables by their shares of each operation, taking the best of a few k-means runs."""
     shares = [F.avg((F.col("op") == op).cast("double")).alias(name) for op, name in _SHARES.items()]
-    tables = events(records, EDIT_OPS, ["db", "tbl"]).groupBy("db", "tbl").agg(*shares, F.count("*").alias("records"))
-    tables = tables.where(F.col("records") >= min_records).drop("records")
-    points = materialize(tables.withColumn("features", array_to_vector(F.array(*_SHARES.values()))))
-    if points.isEmpty():
-        return points.select(*tables.columns, F.lit(0).alias("cluster"))
-    fits = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points) for seed in seeds]
+    tables = materialize(
+        events(records, EDIT_OPS, ["db", "tbl"])
+        .groupBy("db", "tbl")
+        .agg(*shares, F.count("*").alias("records"))
+        .where(F.col("records") >= min_records)
+        .drop("records")
+    )
+    point = F.array(*_SHARES.values())
+    some_points = [found for (found,) in tables.select(point).distinct().take(clusters + 1)]
+    if len(some_points) <= clusters:
+        place = F.array_position(array_literal(sorted(some_points), "array<double>"), point)
+        return tables.withColumn("cluster", (place - 1).cast("int"))
+
+    points = tables.withColumn("features", array_to_vector(point))
+    runs = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster") for seed in seeds]
+    fits = run_together(*[partial(run.fit, points) for run in runs])
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).drop("features")
 
 
 def _with_track_record(starts: DataFrame, scope: str) -> DataFrame:
-    """Add `<scope>_record`: how the last start in that scope went, and the log odds of all earlier ones."""
+    """Add `<scope>_record`: how the last start in that scope went, and the log odds so far."""
     failed = F.col("failed")
     scanned = Timeline.of(starts, ["training_view", scope], "seq").scan(
-        starts, last_failed=previous(failed), failures=running_count(failed), successes=running_count(~failed)
+        starts,
+        last_failed=previous(failed),
+        failures=running_count(failed),
+        successes=running_count(~failed)
+    )
+    failures, successes = (
+        F.col("failures") - failed.cast("int"), F.col("successes") - (~failed).cast("int")
     )
-    failures, successes = F.col("failures") - failed.cast("int"), F.col("successes") - (~failed).cast("int")
     record = F.array(
         F.col("last_failed").eqNullSafe(True).cast("double"),
         F.col("last_failed").isNull().cast("double"),

@@ -12,8 +12,9 @@ from rowtide.functions.text import digest
 from rowtide.functions.times import epoch_micros
 from rowtide.model import RUNNING
 from rowtide.operators.run_control import CommandLog
-from rowtide.storage.scratch import materialize
 from rowtide.toolkit.range_counts import count_in_ranges
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
 from rowtide.toolkit.timeline import Timeline, earlier_max, previous
 
 _OUTAGES_PER_PASS = 64
@@ -22,7 +23,9 @@ _OUTAGES_PER_PASS = 64
 def resume_points(commits: DataFrame, *also_by: str) -> DataFrame:
     """Each connector's `resume_pos` by its last commit; null after a reset or within a snapshot."""
     usable = F.when(~F.col("in_snapshot").eqNullSafe(True), F.col("pos"))
-    return commits.groupBy("connector", *also_by).agg(F.max_by(usable, "commit_id").alias("resume_pos"))
+    return commits.groupBy("connector", *also_by).agg(
+        F.max_by(usable, "commit_id").alias("resume_pos")
+    )
 
 
 def is_due() -> Column:
@@ -30,22 +33,33 @@ def is_due() -> Column:
     return F.col("resume_pos").isNull() | (F.col("pos") > F.col("resume_pos"))
 
 
-def due_records(records: DataFrame, points: DataFrame) -> DataFrame:
-    """The records beyond their connector's resume point, with `mode` FULL or RESUME."""
+def due_records(records: DataFrame, points: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The records beyond their connector's resume point, with `mode` FULL or RESUME.
+
+    If `records` is a stream, `like` must be stored records that show which connectors are busy.
+    """
     mode = F.when(F.col("resume_pos").isNull(), "FULL").otherwise("RESUME")
-    due = records.join(points, "connector", "left").where(is_due())
+    due = skew_join(records, points, ["connector"], "left", like=like).where(is_due())
     return due.select(*records.columns, mode.alias("mode"), "resume_pos")
 
 
-def recovery_plan(restarts: DataFrame, log: CommandLog, commits: DataFrame, records: DataFrame) -> DataFrame:
-    """Per outage, the captures that were running, their resume points and the records they will repeat.
+def recovery_plan(
+    restarts: DataFrame, log: CommandLog, commits: DataFrame, records: DataFrame
+) -> DataFrame:
+    """Per outage, the captures that were running, where they resume and how much they repeat.
 
     Outages are few, so they travel inside the plan, a bounded number per pass over the logs.
     """
     times = restarts.select("restart_id", epoch_micros(F.col("stopped_at")).alias("stopped_us"))
-    pages = list(batched((row.asDict() for row in times.toLocalIterator()), _OUTAGES_PER_PASS)) or [()]
-    outages = [array_literal(page, "struct<restart_id bigint, stopped_us bigint>") for page in pages]
-    return reduce(DataFrame.unionByName, [_recover(page, log, commits, records) for page in outages])
+    pages = (
+        list(batched((row.asDict() for row in times.toLocalIterator()), _OUTAGES_PER_PASS)) or [()]
+    )
+    outages = [
+        array_literal(page, "struct<restart_id bigint, stopped_us bigint>") for page in pages
+    ]
+    return reduce(
+        DataFrame.unionByName, [_recover(page, log, commits, records) for page in outages]
+    )
 
 
 def _recover(outages: Column, log: CommandLog, commits: DataFrame, records: DataFrame) -> DataFrame:
@@ -55,35 +69,39 @@ def _recover(outages: Column, log: CommandLog, commits: DataFrame, records: Data
 
     commanded = before_outage(log.effective(), "issued_at").groupBy("config_id", "restart_id")
     commanded = commanded.agg(F.max_by(F.col("to_status") == RUNNING, "seq").alias("running"))
-    points = resume_points(before_outage(commits, "committed_at"), "restart_id")
     running = materialize(
         log.configs.where(is_runnable())
-        .select(F.col("id").alias("config_id"), capture_uid().alias("connector"), "running_status")
+        .withColumnRenamed("id", "config_id")
         .select("*", F.inline(outages))
         .join(commanded, ["config_id", "restart_id"], "left")
         .where(F.coalesce("running", F.col("running_status") == RUNNING))
-        .join(points, ["connector", "restart_id"], "left")
+        .select("restart_id", "stopped_us", "config_id", capture_uid().alias("connector"))
     )
-    # Configurations that share a connector share its points: at most one per outage of this pass.
-    point = F.struct("restart_id", "stopped_us", "resume_pos", F.col("connector").alias("uid"))
-    by_connector = running.groupBy("connector").agg(F.collect_set(point).alias("points"))
+    resumption = ["restart_id", "connector"]
+    stored = resume_points(before_outage(commits, "committed_at"), "restart_id")
+    points = running.drop("config_id").distinct().join(stored, resumption, "left")
+    # At most one point per connector and outage of this pass.
+    point = F.struct("restart_id", "stopped_us", "resume_pos")
+    by_connector = points.groupBy("connector").agg(F.collect_list(point).alias("points"))
+    arrivals = records.select("connector", "pos", epoch_micros(F.col("received_at")).alias("at"))
     replays = (
-        records.select("connector", "pos", epoch_micros(F.col("received_at")).alias("at"))
-        .join(by_connector, "connector")
-        .select("pos", "at", F.inline("points"))
+        skew_join(arrivals, by_connector, ["connector"])
+        .select(*arrivals.columns, F.inline("points"))
         .where((F.col("at") <= F.col("stopped_us")) & is_due())
-        .groupBy("restart_id", "uid")
+        .groupBy(*resumption)
         .agg(F.count("*").alias("replayed"))
     )
-    return (
-        running.withColumnRenamed("connector", "uid")
-        .join(replays, ["restart_id", "uid"], "left")
-        .select("restart_id", "config_id", "uid", "resume_pos", F.zeroifnull("replayed").alias("replayed"))
+    return skew_join(running, points.join(replays, resumption, "left"), resumption).select(
+        "restart_id",
+        "config_id",
+        F.col("connector").alias("uid"),
+        "resume_pos",
+        F.zeroifnull("replayed").alias("replayed"),
     )
 
 
 def rewinds(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """Commits that moved an offset back or cleared it, with the number of records they `exposed`."""
+    """Commits that moved an offset back or cleared it, with how many records they `exposed`."""
     pos, previous_pos = F.col("pos"), F.col("previous_pos")
     timeline = Timeline.of(commits, ["connector"], "commit_id")
     moved_back = materialize(
@@ -94,7 +112,9 @@ def rewinds(commits: DataFrame, records: DataFrame) -> DataFrame:
     questions = moved_back.select(
         "commit_id", "connector", epoch_micros(F.col("committed_at")), pos, previous_pos
     ).toDF("id", "key", "time", "low", "high")
-    points = records.select("connector", epoch_micros(F.col("received_at")), pos).toDF("key", "time", "pos")
+    points = records.select("connector", epoch_micros(F.col("received_at")), pos).toDF(
+        "key", "time", "pos"
+    )
     exposed = count_in_ranges(points, questions).toDF("commit_id", "exposed")
     kind = F.when(pos.isNull(), "RESET").otherwise("REWIND")
     return moved_back.join(exposed, "commit_id").select(

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.text import email_token, mask_phone
 from rowtide.operators.change_feed import ChangeFeed, last_positions
-from rowtide.storage.scratch import materialize
-from rowtide.storage.table import Table
+from rowtide.sinks.table import Table
+from rowtide.toolkit.parallel import run_together
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
 
 PERSONAL_COLUMNS = ("holder", "email", "phone")
 _SIDES = ("before", "after")
@@ -23,12 +25,15 @@ def masked(accounts: ChangeFeed, salt: str) -> DataFrame:
 
     def mask(image: Column) -> Column:
         safe = image.withField("email_token", email_token(image["email"], salt))
-        return safe.withField("phone_masked", mask_phone(image["phone"])).dropFields(*PERSONAL_COLUMNS)
+        safe = safe.withField("phone_masked", mask_phone(image["phone"]))
+        return safe.dropFields(*PERSONAL_COLUMNS)
 
     return accounts.changes().withColumns({side: mask(F.col(side)) for side in _SIDES}).distinct()
 
 
-def erase_closed(accounts: ChangeFeed, invoices: DataFrame, account_copy: Table, invoice_copy: Table) -> DataFrame:
+def erase_closed(
+    accounts: ChangeFeed, invoices: DataFrame, account_copy: Table, invoice_copy: Table
+) -> DataFrame:
     """Write copies of both logs without the personal data of closed accounts, and verify them.
 
     Returns one row per closed account that says how much of it the logs held.
@@ -37,9 +42,14 @@ def erase_closed(accounts: ChangeFeed, invoices: DataFrame, account_copy: Table,
     closed = materialize(fates.select("account_no", F.col("last_pos").alias("closed_pos")))
     clean_accounts = _erased(accounts.rows, closed, lambda _: F.col("account_no"), PERSONAL_COLUMNS)
     clean_invoices = _erased(invoices, closed, lambda image: image["account_no"], ["note"])
-    verify_erased(closed, account_copy.replace(clean_accounts), invoice_copy.replace(clean_invoices))
+    copies = run_together(
+        lambda: account_copy.replace(clean_accounts), lambda: invoice_copy.replace(clean_invoices)
+    )
+    verify_erased(closed, *copies)
     held = closed.join(_traces(accounts.rows, invoices), "account_no")
-    return held.select(*closed.columns, "account_rows", "invoice_rows", F.col("notes").alias("notes_erased"))
+    return held.select(
+        *closed.columns, "account_rows", "invoice_rows", F.col("notes").alias("notes_erased")
+    )
 
 
 def verify_erased(closed: DataFrame, accounts: DataFrame, invoices: DataFrame) -> None:
@@ -50,16 +60,21 @@ def verify_erased(closed: DataFrame, accounts: DataFrame, invoices: DataFrame) -
         raise IncompleteErasure(f"personal data remains for {leaks} closed accounts")
 
 
-def _erased(log: DataFrame, closed: DataFrame, owner: Callable[[Column], Column], fields: Sequence[str]) -> DataFrame:
+def _erased(
+    log: DataFrame, closed: DataFrame, owner: Callable[[Column], Column], fields: Sequence[str]
+) -> DataFrame:
     """Null the `fields` of every image whose `owner` is closed. A null image stays null."""
-    owners = closed.select(F.col("account_no").alias("_closed"))
+    owners = closed.select(F.col("account_no").alias("_owner"), F.lit(True).alias("_closed"))
+    cleaned = log
     for side in _SIDES:
-        image = F.col(side)
+        image, owned_by = F.col(side), owner(F.col(side)).alias("_owner")
         for field in fields:
             image = image.withField(field, F.when(F.col("_closed").isNull(), F.col(side)[field]))
-        log = log.join(owners, owner(F.col(side)) == F.col("_closed"), "left")
-        log = log.withColumn(side, image).drop("_closed")
-    return log
+        marked = skew_join(
+            cleaned.select("*", owned_by), owners, ["_owner"], "left", like=log.select(owned_by)
+        )
+        cleaned = marked.withColumn(side, image).select(log.columns)
+    return cleaned
 
 
 def _traces(accounts: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -69,8 +84,12 @@ def _traces(accounts: DataFrame, invoices: DataFrame) -> DataFrame:
     def images_with(test: Callable[[Column], Column]) -> Column:
         return sum(F.when(test(F.col(side)), 1).otherwise(0) for side in _SIDES)
 
-    personal = images_with(lambda image: F.coalesce(*[image[c] for c in PERSONAL_COLUMNS]).isNotNull())
-    notes = images_with(lambda image: (image["account_no"] == account_no) & image["note"].isNotNull())
+    personal = images_with(
+        lambda image: F.coalesce(*[image[c] for c in PERSONAL_COLUMNS]).isNotNull()
+    )
+    notes = images_with(
+        lambda image: (image["account_no"] == account_no) & image["note"].isNotNull()
+    )
     named = F.explode(F.array_distinct(F.array("before.account_no", "after.account_no")))
     in_accounts = accounts.select(account_no, personal.alias("personal_images"))
     in_invoices = invoices.withColumn("account_no", named).select(account_no, notes.alias("notes"))

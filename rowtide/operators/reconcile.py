@@ -9,8 +9,9 @@ from rowtide.functions.text import digest
 from rowtide.functions.times import round_down
 from rowtide.model import CREATE, DELETE, READ, UPDATE
 from rowtide.operators.change_feed import ChangeFeed, is_delete, last_positions, replay
-from rowtide.storage.scratch import materialize
-from rowtide.storage.table import KeyedTable
+from rowtide.sinks.table import KeyedTable
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
 from rowtide.toolkit.timeline import Timeline, previous
 
 
@@ -25,7 +26,9 @@ def compare(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         new.select(key, F.struct(*columns).alias("after")), key, "full"
     )
     op = F.when(before.isNull(), CREATE).when(after.isNull(), DELETE).otherwise(UPDATE)
-    changed = F.concat_ws(",", *[F.when(~before[name].eqNullSafe(after[name]), name) for name in columns])
+    changed = F.concat_ws(
+        ",", *[F.when(~before[name].eqNullSafe(after[name]), name) for name in columns]
+    )
     return paired.where(~before.eqNullSafe(after)).select(
         key, op.alias("op"), F.when(op == UPDATE, changed).alias("changed"), before, after
     )
@@ -40,10 +43,15 @@ def checksums(replica: DataFrame, source: DataFrame, key: str, width: int) -> Da
 
     def digests(rows: DataFrame, side: str) -> DataFrame:
         start = round_down(F.col(key), width).alias("range_start")
-        return rows.select(start, F.lit(side).alias("side"), digest(*source.columns).alias("digest"))
+        return rows.select(
+            start, F.lit(side).alias("side"), digest(*source.columns).alias("digest")
+        )
 
     def checksum(side: str) -> Column:
-        lanes = [F.conv(F.substring("digest", at, 10), 16, 10).cast("decimal(18,0)") for at in (1, 11, 21)]
+        lanes = [
+            F.conv(F.substring("digest", at, 10), 16, 10).cast("decimal(18,0)")
+            for at in (1, 11, 21)
+        ]
         totals = [F.sum(F.when(F.col("side") == side, lane)) for lane in lanes]
         return F.md5(F.concat_ws(":", *totals)).alias(f"{side}_checksum")
 
@@ -55,7 +63,7 @@ def checksums(replica: DataFrame, source: DataFrame, key: str, width: int) -> Da
 
 
 def heal(replica: KeyedTable, rescan: DataFrame, feed: ChangeFeed, read_at_ms: int) -> DataFrame:
-    """Bring a stored replica in line with a fresh read of the source, and return the repairs made.
+    """Bring a stored replica in line with a fresh read of the source and return the repairs.
 
     Changes since the read still beat it, so the feed need not pause. Only rows that differ are
     written; the replica marks a removed row with `is_deleted`.
@@ -70,10 +78,14 @@ def heal(replica: KeyedTable, rescan: DataFrame, feed: ChangeFeed, read_at_ms: i
 
 def chain_breaks(snapshot: DataFrame, feed: ChangeFeed) -> DataFrame:
     """Changes that do not fit the row as the log left it, which points to a lost event."""
-    reads = snapshot.select(feed.key, F.lit(READ).alias("op"), F.struct(*feed.image_columns).alias("after"))
+    reads = snapshot.select(
+        feed.key, F.lit(READ).alias("op"), F.struct(*feed.image_columns).alias("after")
+    )
     log = feed.changes().select(feed.key, "pos", "op", "before", "after")
     log = log.unionByName(reads, allowMissingColumns=True)
-    left_behind = F.struct("pos", F.when(~is_delete(), F.struct(*feed.unpack(F.col("after")))).alias("row"))
+    left_behind = F.struct(
+        "pos", F.when(~is_delete(), F.struct(*feed.unpack(F.col("after")))).alias("row")
+    )
     timeline = Timeline.of(log, [feed.key], "pos")
     prior = F.col("prior.row")
     problem = (
@@ -85,7 +97,13 @@ def chain_breaks(snapshot: DataFrame, feed: ChangeFeed) -> DataFrame:
     )
     return (
         timeline.scan(timeline.distinct(log), prior=previous(left_behind))
-        .select(feed.key, "pos", "op", problem.alias("problem"), F.col("prior.pos").alias("previous_pos"))
+        .select(
+            feed.key,
+            "pos",
+            "op",
+            problem.alias("problem"),
+            F.col("prior.pos").alias("previous_pos"),
+        )
         .where(F.col("problem").isNotNull())
     )
 
@@ -93,10 +111,10 @@ def chain_breaks(snapshot: DataFrame, feed: ChangeFeed) -> DataFrame:
 def orphans(children: DataFrame, parents: ChangeFeed) -> DataFrame:
     """The rows that refer to a parent which was DELETED (at `deleted_pos`) or NEVER_SEEN."""
     fates = last_positions(parents).toDF(parents.key, "deleted_pos", "parent_deleted")
+    referring = materialize(children.where(F.col(parents.key).isNotNull()))
     deleted = F.col("parent_deleted")
     return (
-        children.where(F.col(parents.key).isNotNull())
-        .join(fates, parents.key, "left")
+        skew_join(referring, fates, [parents.key], "left")
         .where(~deleted.eqNullSafe(False))
         .withColumn("problem", F.when(deleted, "DELETED").otherwise("NEVER_SEEN"))
         .select(*children.columns, "problem", "deleted_pos")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.envelopes import classify
-from rowtide.storage.table import Table
+from rowtide.sinks.table import Table
 
 
 class Archive:

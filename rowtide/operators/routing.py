@@ -1,64 +1,68 @@
 """Which configuration asked for which table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.naming import is_runnable
 from rowtide.model import RUNNING
 from rowtide.operators.envelopes import events
-from rowtide.storage.scratch import materialize
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import fan_out, skew_join
 
+_TABLE = ["db", "tbl"]
 
-def including_configs(tables: DataFrame, configs: DataFrame) -> DataFrame:
-    """The `config_id` of every configuration that includes each of the distinct `db`, `tbl` rows.
+
+def including_configs(tables: DataFrame, configs: DataFrame, *also: str) -> DataFrame:
+    """The `config_id`, and the columns `also`, of every configuration that includes each table.
 
     An include list is '<db>.<tbl>' split at commas. An entry names one table in full, or ends in
     '.*' to take all that start alike. Patterns are matched by an equi-join as well: every table
     offers those prefixes of its name whose length some pattern of its database has.
     """
-    entry = F.col("entry")
+    entry, columns = F.col("entry"), ["config_id", *also]
     is_pattern = entry.endswith(".*")
+    text = F.when(is_pattern, F.left(entry, F.length(entry) - 2)).otherwise(entry)
     entries = (
-        configs.select("id", "db", F.explode(F.split(_full_name(), ",")).alias("entry"))
+        configs.withColumnRenamed("id", "config_id")
+        .withColumn("entry", F.explode(F.split(_full_name(), ",")))
         .withColumn("entry", F.trim(entry))
-        .select(
-            F.col("id").alias("config_id"),
-            "db",
-            is_pattern.alias("is_pattern"),
-            F.when(is_pattern, F.left(entry, F.length(entry) - 2)).otherwise(entry).alias("text"),
-        )
+        .select(*columns, "db", is_pattern.alias("is_pattern"), text.alias("text"))
     )
-    lengths = entries.where("is_pattern").groupBy("db").agg(F.collect_set(F.length("text")).alias("at"))
-    fitting = F.filter(F.coalesce("at", F.array()), lambda length: length <= F.length(_full_name()))
+    patterns = entries.where("is_pattern").groupBy("db")
+    lengths = patterns.agg(F.collect_set(F.length("text")).alias("lengths"))
+    fitting = F.filter(F.coalesce("lengths", F.array()), lambda n: n <= F.length(_full_name()))
     offers = (
-        tables.join(lengths, "db", "left")
+        skew_join(tables, lengths, ["db"], "left")
         .withColumn("length", F.explode(F.array_append(fitting, F.lit(None).cast("int"))))
         .select(
-            "db",
-            "tbl",
+            *_TABLE,
             F.col("length").isNotNull().alias("is_pattern"),
             F.coalesce(F.left(_full_name(), F.col("length")), _full_name()).alias("text"),
         )
     )
-    matches = offers.join(entries, ["db", "is_pattern", "text"])
-    return matches.select("db", "tbl", "config_id").distinct()
+    matches = fan_out(offers, entries, ["db", "is_pattern", "text"])
+    return matches.select(*_TABLE, *columns).distinct()
 
 
 def route(records: DataFrame, configs: DataFrame) -> DataFrame:
     """One row per event and including configuration; a null `config_id` if nobody asked for it."""
-    found = materialize(events(records).select("record_id", "db", "tbl"))
-    routes = including_configs(found.select("db", "tbl").distinct(), configs)
-    return found.join(routes, ["db", "tbl"], "left").select("record_id", "config_id", "db", "tbl")
+    found = materialize(events(records).select("record_id", *_TABLE))
+    tables = found.select(*_TABLE).distinct()
+    claimed = including_configs(tables, configs)
+    unclaimed = tables.join(claimed.select(*_TABLE).distinct(), _TABLE, "anti")
+    routes = materialize(claimed.unionByName(unclaimed, allowMissingColumns=True))
+    return fan_out(found, routes, _TABLE, match_nulls=True).select(
+        "record_id", "config_id", *_TABLE
+    )
 
 
 def coverage(tables: DataFrame, configs: DataFrame) -> DataFrame:
     """Whether each table is captured once, several times or not at all, given current statuses."""
     is_live = is_runnable() & (F.col("running_status") == RUNNING)
-    live = configs.select(F.col("id").alias("config_id"), is_live.alias("is_live"))
+    lists = materialize(configs.select("id", *_TABLE, is_live.alias("is_live")))
     counts = (
-        including_configs(tables, configs)
-        .join(live, "config_id")
-        .groupBy("db", "tbl")
+        including_configs(tables, lists, "is_live")
+        .groupBy(*_TABLE)
         .agg(F.count("*").alias("configs"), F.count_if("is_live").alias("running"))
     )
     verdict = (
@@ -67,8 +71,8 @@ def coverage(tables: DataFrame, configs: DataFrame) -> DataFrame:
         .when(F.col("running") == 1, "CAPTURED")
         .otherwise("DUPLICATED")
     )
-    return tables.join(counts, ["db", "tbl"], "left").fillna(0).withColumn("coverage", verdict)
+    return tables.join(counts, _TABLE, "left").fillna(0).withColumn("coverage", verdict)
 
 
-def _full_name():
+def _full_name() -> Column:
     return F.concat("db", F.lit("."), "tbl")

@@ -10,9 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.naming import capture_uid, is_runnable
-from rowtide.model import FAILED, INIT, RUNNING, START_FAIL, START_OK, STARTS, STATUSES, STOP, STOPPED
-from rowtide.storage.scratch import materialize
+from rowtide.functions.naming import UNSUPPORTED, capture_uid, is_runnable
+from rowtide.model import (
+    FAILED,
+    INIT,
+    RUNNING,
+    START_FAIL,
+    START_OK,
+    STARTS,
+    STATUSES,
+    STOP,
+    STOPPED,
+)
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
 from rowtide.toolkit.timeline import Timeline, previous
 
 
@@ -30,8 +41,9 @@ class CommandLog:
 
     def effective(self) -> DataFrame:
         """The commands that were let through, with the `to_status` and `msg` they left behind."""
-        known = self.commands.join(self._outset().where("runnable"), "config_id")
-        judged = self._judged(known).where(F.col("to_status").isNotNull())
+        judged = self._judged().where(
+            F.col("config_id").isNotNull() & F.col("to_status").isNotNull()
+        )
         return judged.withColumn("msg", F.when(F.col("cmd") == START_FAIL, F.col("msg")))
 
     def transitions(self) -> DataFrame:
@@ -47,27 +59,27 @@ class CommandLog:
 
     def verdicts(self) -> DataFrame:
         """Every command with the status that it met and why it was refused, if it was."""
-        judged = self._judged(self.commands.join(self._outset(), "config_id", "left"))
         cmd = F.col("cmd")
         verdict = (
             F.when(F.col("config_id").isNull() | cmd.isNull() | ~cmd.isin(*STARTS, STOP), "INVALID")
             .when(F.col("stored_status").isNull(), "NOT_FOUND")
             .when(cmd.isin(*STARTS) & F.col("was_running"), "ALREADY_RUNNING")
-            .when(~F.col("runnable"), "UNSUPPORTED")
+            .when(~F.col("runnable"), UNSUPPORTED)
             .when(F.col("to_status").isNull(), "NOT_STARTED")
             .otherwise("OK")
         )
-        return self._with_status_before(judged).select(
+        return self._with_status_before(self._judged()).select(
             "seq", "config_id", "cmd", "status_before", verdict.alias("verdict")
         )
 
     def applied(self) -> DataFrame:
         """The configurations with their final status and message.
 
-        Also adds the number of `effective` commands and the last one's `last_seq` and `last_issued_at`.
+        Also adds the number of `effective` commands and the last one's `last_seq` and
+        `last_issued_at`.
         """
-        last = self.effective().groupBy(F.col("config_id").alias("id"))
-        last = last.agg(
+        by_config = self.effective().groupBy(F.col("config_id").alias("id"))
+        last = by_config.agg(
             F.count("*").alias("effective"),
             F.max("seq").alias("last_seq"),
             F.max_by("issued_at", "seq").alias("last_issued_at"),
@@ -79,31 +91,40 @@ class CommandLog:
             "msg": F.when(F.col("last_seq").isNull(), F.col("msg")).otherwise(F.col("last_msg")),
             "effective": F.zeroifnull("effective"),
         }
-        return self.configs.join(last, "id", "left").withColumns(final).drop("last_status", "last_msg")
+        joined = self.configs.join(last, "id", "left")
+        return joined.withColumns(final).drop("last_status", "last_msg")
 
     def unaddressed(self) -> DataFrame:
         """The commands whose `config_id` is null or unknown."""
         known = self.configs.select(F.col("id").alias("config_id"))
-        return self.commands.join(known, "config_id", "anti").select(self.commands.columns)
+        return skew_join(self.commands, known, ["config_id"], "anti")
 
-    def _outset(self) -> DataFrame:
-        return self.configs.select(
-            F.col("id").alias("config_id"),
-            stored_status().alias("stored_status"),
-            is_runnable().alias("runnable"),
-        )
+    def _judged(self) -> DataFrame:
+        """Every command with its configuration's `stored_status` and the `to_status` it leads to.
 
-    def _judged(self, commands: DataFrame) -> DataFrame:
-        cmd, was_running = F.col("cmd"), F.col("was_running")
+        A configuration enters the timeline as a row ahead of its commands, which saves a join.
+        """
+        config = F.struct(stored_status().alias("stored_status"), is_runnable().alias("runnable"))
+        outset = self.configs.select(F.col("id").alias("config_id"), config.alias("config"))
+        scanned = self.timeline.scan(
+            self.commands.unionByName(outset, allowMissingColumns=True),
+            config=previous(F.col("config")),
+            left_running=previous(_leaves_running()),
+        )
+        cmd, runnable = F.col("cmd"), F.col("runnable")
+        was_running = F.coalesce(
+            F.when(runnable, F.col("left_running")), F.col("stored_status") == RUNNING
+        )
         to_status = (
-            F.when(was_running, F.when(cmd == STOP, STOPPED))
+            F.when(F.col("was_running"), F.when(cmd == STOP, STOPPED))
             .when(cmd == START_OK, RUNNING)
             .when(cmd == START_FAIL, FAILED)
         )
         return (
-            self.timeline.scan(commands, was_running=previous(F.when(F.col("runnable"), _leaves_running())))
-            .withColumn("was_running", F.coalesce(was_running, F.col("stored_status") == RUNNING))
-            .withColumn("to_status", F.when(F.col("runnable"), to_status))
+            scanned.where(F.col("seq").isNotNull())
+            .select("*", "config.*")
+            .withColumn("was_running", was_running)
+            .withColumn("to_status", F.when(runnable, to_status))
         )
 
     def _with_status_before(self, judged: DataFrame) -> DataFrame:
@@ -112,15 +133,16 @@ class CommandLog:
 
 
 def duplicate_starts(commands: DataFrame, configs: DataFrame) -> DataFrame:
-    """Starts aimed at a connector that is already live, through whichever configuration names it."""
+    """Starts aimed at a connector that is already live, through any configuration that names it."""
     runnable = configs.where(is_runnable()).withColumn("uid", capture_uid())
-    outset = runnable.groupBy("uid").agg(F.bool_or(stored_status() == RUNNING).alias("live_at_outset"))
-    uids = runnable.join(outset, "uid").select(F.col("id").alias("config_id"), "uid", "live_at_outset")
-    calls = materialize(commands.select("seq", "config_id", "cmd").join(uids, "config_id"))
+    outset = runnable.groupBy("uid").agg(F.bool_or(stored_status() == RUNNING).alias("leaves_live"))
+    uids = runnable.select(F.col("id").alias("config_id"), "uid")
+    named = skew_join(commands.select("seq", "config_id", "cmd"), uids, ["config_id"])
+    calls = named.withColumn("leaves_live", _leaves_running())
+    calls = materialize(calls.unionByName(outset, allowMissingColumns=True))
 
     timeline = Timeline.of(calls, ["uid"], "seq")
-    calls = timeline.scan(calls, was_live=previous(_leaves_running()))
-    calls = calls.withColumn("was_live", F.coalesce("was_live", "live_at_outset"))
+    calls = timeline.scan(calls, was_live=previous(F.col("leaves_live")))
     went_live = (F.col("cmd") == START_OK) & ~F.col("was_live")
     calls = timeline.scan(calls, live_since_seq=previous(F.when(went_live, F.col("seq"))))
     repeated = calls.where(F.col("cmd").isin(*STARTS) & F.col("was_live"))
@@ -132,7 +154,8 @@ def last_reports(updates: DataFrame) -> DataFrame:
     report = F.struct("update_id", "running_status", "msg", "reported_at")
     valid = updates.where(F.col("running_status").isin(*STATUSES))
     return valid.groupBy(F.col("config_id").alias("id")).agg(
-        F.max_by(report, "update_id").alias("report"), F.count_distinct("update_id").alias("updates")
+        F.max_by(report, "update_id").alias("report"),
+        F.count_distinct("update_id").alias("updates")
     )
 
 
@@ -153,8 +176,8 @@ def unusable_reports(configs: DataFrame, updates: DataFrame) -> DataFrame:
     known = configs.select(F.col("id").alias("config_id"), F.lit(True).alias("known"))
     is_valid = F.col("running_status").isin(*STATUSES).eqNullSafe(True)
     problem = F.when(F.col("known").isNull(), "UNKNOWN_ID").when(~is_valid, "INVALID_STATUS")
-    checked = updates.join(known, "config_id", "left").select(*updates.columns, problem.alias("problem"))
-    return checked.where(F.col("problem").isNotNull()).distinct()
+    checked = skew_join(updates, known, ["config_id"], "left").withColumn("problem", problem)
+    return checked.drop("known").where(F.col("problem").isNotNull()).distinct()
 
 
 def drifted_statuses(log: CommandLog, updates: DataFrame) -> DataFrame:

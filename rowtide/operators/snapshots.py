@@ -12,22 +12,33 @@ from pyspark.sql.types import StructType
 from rowtide.functions.jsontext import LOSSLESS
 from rowtide.functions.search import count_at_most
 from rowtide.model import READ
-from rowtide.storage.table import Table
-from rowtide.toolkit.parallel import run_together, spread
+from rowtide.sinks.table import Table
+from rowtide.toolkit.parallel import run_together
 
 _MAX_SKETCH_SIZE = 65_535
 
 
-def to_envelopes(rows: DataFrame, db: str, table: str, ts_ms: int) -> DataFrame:
-    """One JSON `value` per row: a read event with every key present and no precision lost."""
-    source = F.struct(F.lit(db).alias("db"), F.lit(table).alias("table"), F.lit(ts_ms).alias("ts_ms"))
+def to_envelopes(
+    rows: DataFrame, db: str, table: str, ts_ms: int, key: Sequence[str] | None = None
+) -> DataFrame:
+    """One JSON `value` per row: a read event with every key present and no precision lost.
+
+    Given the table's `key` columns, it also adds the `record_key`, which is null if there are none.
+    """
+    source = F.struct(
+        F.lit(db).alias("db"), F.lit(table).alias("table"), F.lit(ts_ms).alias("ts_ms")
+    )
     event = F.struct(
         F.lit(None).cast("string").alias("before"),
         F.struct("*").alias("after"),
         source.alias("source"),
         F.lit(READ).alias("op"),
     )
-    return rows.select(F.to_json(event, LOSSLESS).alias("value"))
+    value = F.to_json(event, LOSSLESS).alias("value")
+    if key is None:
+        return rows.select(value)
+    record_key = F.to_json(F.struct(*key), LOSSLESS) if key else F.lit(None).cast("string")
+    return rows.select(record_key.alias("record_key"), value)
 
 
 def from_envelopes(values: DataFrame, row_type: StructType) -> DataFrame:
@@ -42,7 +53,9 @@ class DatabaseSnapshot:
 
     def __init__(self, spark: SparkSession, output_dir: str, db: str, tables: Sequence[str]):
         self.db = db
-        self.feeds = {name: Table(spark, f"{output_dir}/{db}/{name}", file_format="text") for name in tables}
+        self.feeds = {
+            name: Table(spark, f"{output_dir}/{db}/{name}", file_format="text") for name in tables
+        }
 
     def take(self, read_table: Callable[[str], DataFrame], ts_ms: int) -> list[str]:
         """Export the tables that are not finished yet, side by side, and return their names.
@@ -51,7 +64,7 @@ class DatabaseSnapshot:
         """
 
         def export(name: str) -> None:
-            self.feeds[name].replace(to_envelopes(spread(read_table(name)), self.db, name, ts_ms))
+            self.feeds[name].replace(to_envelopes(read_table(name), self.db, name, ts_ms))
 
         unfinished = [name for name, feed in self.feeds.items() if not feed.exists()]
         run_together(*[partial(export, name) for name in unfinished])
@@ -59,7 +72,10 @@ class DatabaseSnapshot:
 
     def read(self) -> DataFrame:
         """The whole feed as `tbl` and `value`."""
-        labelled = [feed.read().select(F.lit(name).alias("tbl"), "value") for name, feed in self.feeds.items()]
+        labelled = [
+            feed.read().select(F.lit(name).alias("tbl"), "value")
+            for name, feed in self.feeds.items()
+        ]
         return reduce(DataFrame.unionByName, labelled)
 
     def profile(self) -> DataFrame:

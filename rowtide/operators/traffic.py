@@ -9,7 +9,8 @@ from rowtide.functions.times import HOUR_US, epoch_micros, epoch_millis, source_
 from rowtide.model import EDIT_OPS, FAILED, FAULTY, READ, ROW_OPS, RUNNING
 from rowtide.operators.envelopes import classify, events
 from rowtide.operators.offsets import is_due, resume_points
-from rowtide.storage.scratch import materialize
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
 
 _TABLE = ["db", "tbl"]
 # Exact up to 2^14 keys, and with a standard error of 0.8% beyond.
@@ -33,12 +34,15 @@ def operation_counts(records: DataFrame) -> DataFrame:
 
 
 def initial_loads(records: DataFrame) -> DataFrame:
-    """Size and duration of each table's snapshot, and how many changes arrived before it ended."""
-    load = ["connector", *_TABLE]
+    """Size and duration of each table's snapshot, and how many changes came before it ended."""
+    load, content = ["connector", *_TABLE], digest("pos", "record_key", "value").alias("content")
     firsts = materialize(
         events(records, ROW_OPS, _TABLE)
-        .groupBy(*load, (F.col("op") == READ).alias("is_read"), digest("pos", "record_key", "value").alias("content"))
-        .agg(F.min("record_id").alias("record_id"), F.min_by("received_at", "record_id").alias("received_at"))
+        .groupBy(*load, (F.col("op") == READ).alias("is_read"), content)
+        .agg(
+            F.min("record_id").alias("record_id"),
+            F.min_by("received_at", "record_id").alias("received_at"),
+        )
         .drop("content")
     )
     is_read, received_at = F.col("is_read"), F.col("received_at")
@@ -50,9 +54,9 @@ def initial_loads(records: DataFrame) -> DataFrame:
         F.max(F.when(is_read, F.col("record_id"))).alias("last_read_id"),
     )
     loads = loads.where(F.col("last_read_id").isNotNull())
+    changes = firsts.where(~is_read).select(*load, "record_id")
     early = (
-        firsts.where(~is_read)
-        .join(loads, load)
+        skew_join(changes, loads, load)
         .where(F.col("record_id") < F.col("last_read_id"))
         .groupBy("last_read_id")
         .agg(F.count("*").alias("early_changes"))
@@ -60,14 +64,15 @@ def initial_loads(records: DataFrame) -> DataFrame:
     return loads.join(early, "last_read_id", "left").fillna(0, "early_changes").drop("last_read_id")
 
 
-def health(configs: DataFrame, records: DataFrame, commits: DataFrame, silent_hours: int = 24) -> DataFrame:
+def health(
+    configs: DataFrame, records: DataFrame, commits: DataFrame, silent_hours: int = 24
+) -> DataFrame:
     """One line per configuration with its traffic, errors and backlog, given current statuses."""
-    traffic = (
-        classify(records)
-        .select("connector", "pos", "received_at", (F.col("outcome") == FAULTY).alias("is_error"))
-        .join(resume_points(commits), "connector", "left")
-        # Grouping by the bare join key would keep Spark from splitting a hot connector in the join.
-        .groupBy(F.struct("connector").alias("capture"))
+    is_error = (F.col("outcome") == FAULTY).alias("is_error")
+    arrivals = classify(records).select("connector", "pos", "received_at", is_error)
+    traffic = materialize(
+        skew_join(arrivals, resume_points(commits), ["connector"], "left", like=records)
+        .groupBy("connector")
         .agg(
             F.count("*").alias("records"),
             F.count_if("is_error").alias("errors"),
@@ -75,7 +80,7 @@ def health(configs: DataFrame, records: DataFrame, commits: DataFrame, silent_ho
             F.max("received_at").alias("last_received_at"),
         )
     )
-    now = records.agg(epoch_micros(F.max("received_at"))).scalar()
+    now = traffic.agg(epoch_micros(F.max("last_received_at"))).scalar()
     status, last_seen = F.col("running_status"), epoch_micros(F.col("last_received_at"))
     verdict = (
         F.when(status == FAILED, "FAILED")
@@ -85,13 +90,14 @@ def health(configs: DataFrame, records: DataFrame, commits: DataFrame, silent_ho
         .otherwise("OK")
     )
     counts = [F.zeroifnull(name).alias(name) for name in ("records", "errors", "backlog")]
-    return configs.join(traffic, capture_uid() == F.col("capture.connector"), "left").select(
+    captures = configs.select("id", status, capture_uid().alias("connector"))
+    return skew_join(captures, traffic, ["connector"], "left").select(
         F.col("id").alias("config_id"), status, *counts, "last_received_at", verdict.alias("health")
     )
 
 
 def changed_row_estimates(records: DataFrame, span_days: int = 7) -> DataFrame:
-    """Distinct rows changed per table on each day (`rows_day`) and in the span ending on it (`rows_span`).
+    """Distinct rows changed per table and day (`rows_day`) and in the span up to it (`rows_span`).
 
     Theta sketches depend on the set of keys alone, so neither order nor redelivery moves an
     estimate, and a span is the union of its days' sketches.
@@ -99,7 +105,10 @@ def changed_row_estimates(records: DataFrame, span_days: int = 7) -> DataFrame:
     daily = (
         events(records, EDIT_OPS, [*_TABLE, "ts_ms", "record_key"])
         .groupBy(*_TABLE, source_day(F.col("ts_ms")).alias("day"))
-        .agg(F.count("*").alias("records"), F.theta_sketch_agg(F.xxhash64("record_key"), _SKETCH_LOG_SIZE).alias("keys"))
+        .agg(
+            F.count("*").alias("records"),
+            F.theta_sketch_agg(F.xxhash64("record_key"), _SKETCH_LOG_SIZE).alias("keys"),
+        )
     )
     same_day = F.col("ahead") == 0
     return (
@@ -119,7 +128,9 @@ def lag_percentiles(records: DataFrame) -> DataFrame:
     lag = epoch_millis(F.col("received_at")) - F.col("ts_ms")
     lags = events(records, EDIT_OPS).where(F.col("ts_ms") > 0).select("connector", lag.alias("lag"))
     percents = (50, 95, 99)
-    found = F.percentile_approx("lag", [percent / 100 for percent in percents], _PERCENTILE_ACCURACY)
+    found = F.percentile_approx(
+        "lag", [percent / 100 for percent in percents], _PERCENTILE_ACCURACY
+    )
     return lags.groupBy("connector").agg(
         F.count("*").alias("records"),
         F.min("lag").alias("min_ms"),
@@ -128,14 +139,14 @@ def lag_percentiles(records: DataFrame) -> DataFrame:
     )
 
 
-def busiest_keys(records: DataFrame, min_percent: int = 5, min_table_records: int = 50) -> DataFrame:
-    """The keys that account for at least `min_percent` of their table's changes, counted exactly."""
+def busiest_keys(
+    records: DataFrame, min_percent: int = 5, min_table_records: int = 50
+) -> DataFrame:
+    """The keys that make up at least `min_percent` of their table's changes, counted exactly."""
     by_key = events(records, EDIT_OPS, [*_TABLE, "record_key"]).groupBy(*_TABLE, "record_key")
     by_key = materialize(by_key.agg(F.count("*").alias("key_records")))
     by_table = by_key.groupBy(*_TABLE).agg(F.sum("key_records").alias("table_records"))
     weight = F.col("key_records") * 100
-    return (
-        by_key.where(weight >= min_percent * min_table_records)
-        .join(by_table.where(F.col("table_records") >= min_table_records), _TABLE)
-        .where(weight >= min_percent * F.col("table_records"))
-    )
+    candidates = by_key.where(weight >= min_percent * min_table_records)
+    busy = by_table.where(F.col("table_records") >= min_table_records)
+    return skew_join(candidates, busy, _TABLE).where(weight >= min_percent * F.col("table_records"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import source_day
 from rowtide.model import EDIT_OPS
 from rowtide.operators.change_feed import ChangeFeed
-from rowtide.storage.scratch import materialize
 from rowtide.toolkit.components import connected_components
-from rowtide.toolkit.keyed import join_on
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
 
 
 def independent_groups(feeds: Sequence[ChangeFeed]) -> DataFrame:
@@ -20,16 +20,21 @@ def independent_groups(feeds: Sequence[ChangeFeed]) -> DataFrame:
     The transactions that touch a row are each linked to the smallest of them, which connects them
     as well as all their pairs would with one edge per change.
     """
-    touches = reduce(DataFrame.unionByName, [_touches(feed, table) for table, feed in enumerate(feeds)])
+    touches = reduce(
+        DataFrame.unionByName, [_touches(feed, table) for table, feed in enumerate(feeds)]
+    )
     days = materialize(touches.groupBy("gtid").agg(source_day(F.min("ts_ms")).alias("day")))
-    dated = touches.join(days, "gtid")
+    dated = materialize(skew_join(touches, days, ["gtid"]).drop("ts_ms"))
     row_of_day = ["day", "table", "row_key"]
     hubs = dated.groupBy(*row_of_day).agg(F.min("gtid").alias("hub"))
-    edges = join_on(dated, hubs, row_of_day).select("day", "hub", "gtid").toDF("scope", "a", "b")
+    spokes = skew_join(dated, hubs, row_of_day, match_nulls=True)
+    edges = spokes.select("day", "hub", "gtid").toDF("scope", "a", "b")
 
     members = materialize(connected_components(edges).toDF("gtid", "component"))
-    groups = members.groupBy("component").agg(F.min("gtid").alias("smallest"), F.count("*").alias("size"))
-    return days.join(members.join(groups, "component"), "gtid", "left").select(
+    groups = members.groupBy("component").agg(
+        F.min("gtid").alias("smallest"), F.count("*").alias("size")
+    )
+    return days.join(skew_join(members, groups, ["component"]), "gtid", "left").select(
         "gtid",
         "day",
         F.coalesce("smallest", "gtid").alias("group_gtid"),

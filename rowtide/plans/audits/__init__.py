@@ -9,8 +9,8 @@ from rowtide.model import CREATE
 from rowtide.operators import availability, offsets, reconcile
 from rowtide.operators.change_feed import ChangeFeed, is_delete, replay, replay_until, row_image
 from rowtide.plans.common import account_feed, command_log, invoice_log, output_folder, raw_records
+from rowtide.sinks.table import KeyedTable
 from rowtide.sources.files import read_table, read_tables
-from rowtide.storage.table import KeyedTable
 
 # When the invoices were read a second time: 2025-03-24 00:00 UTC.
 RESCAN_TIME_MS = 1_742_774_400_000
@@ -18,15 +18,24 @@ RESCAN_TIME_MS = 1_742_774_400_000
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes between two full reads of the invoices, for when there is no log to follow."""
-    changes = reconcile.compare(*read_tables(spark, data_dir, "invoices", "invoice_rescan"), "invoice_id")
-    return changes.select("invoice_id", "op", "changed", *ChangeFeed(changes, "invoice_id").unpack(row_image()))
+    changes = reconcile.compare(
+        *read_tables(spark, data_dir, "invoices", "invoice_rescan"), "invoice_id"
+    )
+    return changes.select(
+        "invoice_id", "op", "changed", *ChangeFeed(changes, "invoice_id").unpack(row_image())
+    )
 
 
-def reconcile_with_source(spark: SparkSession, data_dir: str, read_at_ms: int = RESCAN_TIME_MS) -> DataFrame:
+def reconcile_with_source(
+    spark: SparkSession, data_dir: str, read_at_ms: int = RESCAN_TIME_MS
+) -> DataFrame:
     """The invoices on which the log and a fresh read of the source disagree."""
     replica = replay_until(*invoice_log(spark, data_dir), read_at_ms)
-    problem = F.when(F.col("op") == CREATE, "MISSING").when(is_delete(), "EXTRA").otherwise("DIFFERENT")
-    return reconcile.compare(replica, read_table(spark, data_dir, "invoice_rescan"), "invoice_id").select(
+    problem = (
+        F.when(F.col("op") == CREATE, "MISSING").when(is_delete(), "EXTRA").otherwise("DIFFERENT")
+    )
+    source = read_table(spark, data_dir, "invoice_rescan")
+    return reconcile.compare(replica, source, "invoice_id").select(
         "invoice_id",
         problem.alias("problem"),
         F.col("changed").alias("differing"),
@@ -35,10 +44,14 @@ def reconcile_with_source(spark: SparkSession, data_dir: str, read_at_ms: int =
     )
 
 
-def range_checksums(spark: SparkSession, data_dir: str, read_at_ms: int = RESCAN_TIME_MS, width: int = 100) -> DataFrame:
-    """Checksums of replica and source per key range, so that only differing ranges are read again."""
+def range_checksums(
+    spark: SparkSession, data_dir: str, read_at_ms: int = RESCAN_TIME_MS, width: int = 100
+) -> DataFrame:
+    """Checksums of replica and source per key range, so only differing ranges are read again."""
     replica = replay_until(*invoice_log(spark, data_dir), read_at_ms)
-    return reconcile.checksums(replica, read_table(spark, data_dir, "invoice_rescan"), "invoice_id", width)
+    return reconcile.checksums(
+        replica, read_table(spark, data_dir, "invoice_rescan"), "invoice_id", width
+    )
 
 
 def resnapshot_repair(
@@ -58,7 +71,9 @@ def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current invoices whose account was deleted or never arrived."""
-    invoices = replay(*invoice_log(spark, data_dir), columns=["account_no", "amount"]).drop("last_pos")
+    invoices = replay(*invoice_log(spark, data_dir), columns=["account_no", "amount"]).drop(
+        "last_pos"
+    )
     return reconcile.orphans(invoices, account_feed(spark, data_dir))
 
 
@@ -68,16 +83,20 @@ def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where stored offsets were rewound or reset, and how many records that exposed to redelivery."""
+    """Where stored offsets were rewound or reset, and how many records may come again."""
     return offsets.rewinds(*read_tables(spark, data_dir, "offset_commits", "cdc_records"))
 
 
 def restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each outage: the captures to bring back, where they resume and what they see again."""
-    restarts, commits, records = read_tables(spark, data_dir, "service_restarts", "offset_commits", "cdc_records")
+    restarts, commits, records = read_tables(
+        spark, data_dir, "service_restarts", "offset_commits", "cdc_records"
+    )
     return offsets.recovery_plan(restarts, command_log(spark, data_dir), commits, records)
 
 
 def records_while_stopped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records from captures that should not have been running, or that nobody configured."""
-    return availability.unexpected_records(raw_records(spark, data_dir), command_log(spark, data_dir))
+    return availability.unexpected_records(
+        raw_records(spark, data_dir), command_log(spark, data_dir)
+    )

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import envelopes, offsets, snapshots
-from rowtide.plans.common import command_log, output_folder, raw_stream
+from rowtide.plans.common import command_log, output_folder, raw_records, raw_stream
+from rowtide.sinks.table import Table
 from rowtide.sources.files import read_table, stream_table
-from rowtide.sources.live import capture_plan
-from rowtide.storage.scratch import materialize
-from rowtide.storage.table import Table
+from rowtide.sources.live import LiveTable, capture_plan
 from rowtide.streaming.capture import ChangeLog, RunningCaptures, TableCapture
 from rowtide.streaming.job import drain_to_parquet
+from rowtide.streaming.live import LiveCapture
+from rowtide.toolkit.parallel import spread
+from rowtide.toolkit.scratch import materialize
 
 # 2025-03-03 00:00 UTC.
 SNAPSHOT_TIME_MS = 1_740_960_000_000
@@ -30,7 +31,9 @@ def capture_change_log(spark: SparkSession, data_dir: str, out: str | None = Non
     return log.entries.read()
 
 
-def capture_running_configs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def capture_running_configs(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Stream the raw feed to all running configurations; each gets the events of its own table."""
     out = output_folder(spark, out)
     captures = RunningCaptures(spark, out)
@@ -52,7 +55,9 @@ def resume_from_offset(spark: SparkSession, data_dir: str, out: str | None = Non
     """Deliver the records that lie beyond each connector's stored offset."""
     out = output_folder(spark, out)
     points = materialize(offsets.resume_points(read_table(spark, data_dir, "offset_commits")))
-    due = offsets.due_records(raw_stream(spark, data_dir), points)
+    due = offsets.due_records(
+        raw_stream(spark, data_dir), points, like=raw_records(spark, data_dir)
+    )
     delivered = drain_to_parquet(due, f"{out}/due", f"{out}/progress")
     return delivered.select("record_id", "connector", "pos", "mode", "resume_pos")
 
@@ -64,9 +69,27 @@ def schema_change_feed(spark: SparkSession, data_dir: str, out: str | None = Non
     return drain_to_parquet(statements, f"{out}/statements", f"{out}/progress")
 
 
-def live_source_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry run of `LiveCapture`: the database and topic it would read for each configuration."""
-    return capture_plan(read_table(spark, data_dir, "cdc_config"))
+def live_source_capture(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    config_id: int | None = None,
+    brokers: str | None = None,
+) -> DataFrame:
+    """Capture one configured table from its database and its broker, and return its change log.
+
+    Without a `config_id` this is a dry run that connects to nothing. It lists the database and the
+    topic that each configuration would be read from, or why it cannot be.
+    """
+    configs = read_table(spark, data_dir, "cdc_config")
+    if config_id is None:
+        return capture_plan(configs)
+    if brokers is None:
+        raise ValueError("a live capture needs the address of the brokers")
+    out = output_folder(spark, out)
+    capture = LiveCapture(spark, out, LiveTable.configured(configs, config_id))
+    capture.start(brokers, f"{out}/progress").awaitTermination()
+    return capture.log.entries.read()
 
 
 def snapshot_scan(
@@ -97,7 +120,7 @@ def snapshot_database(
 ) -> DataFrame:
     """Export several tables into one snapshot feed and report what it holds, column by column."""
     snapshot = snapshots.DatabaseSnapshot(spark, output_folder(spark, out), db, tables)
-    snapshot.take(partial(read_table, spark, data_dir), ts_ms)
+    snapshot.take(lambda name: spread(read_table(spark, data_dir, name)), ts_ms)
     return snapshot.profile()
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.operators.change_feed import ChangeFeed
 from rowtide.operators.run_control import CommandLog
 from rowtide.sources.files import read_table, read_tables, stream_table
-from rowtide.storage.scratch import new_folder
+from rowtide.toolkit.parallel import spread
+from rowtide.toolkit.scratch import new_folder
 
 
 def output_folder(spark: SparkSession, out: str | None) -> str:
@@ -18,6 +19,10 @@ def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cdc_records")
 
 
+def records_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(raw_records(spark, data_dir))
+
+
 def raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "cdc_records")
 

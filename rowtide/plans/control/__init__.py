@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import configs, run_control
 from rowtide.plans.common import command_log, output_folder
+from rowtide.sinks.table import Table
 from rowtide.sources.files import read_table, read_tables, stream_table
-from rowtide.storage.scratch import materialize
-from rowtide.storage.table import Table
 from rowtide.streaming.monitors import StatusTransitions
 from rowtide.toolkit.parallel import run_together
+from rowtide.toolkit.scratch import materialize
 
 
 def config_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,11 +22,12 @@ def config_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def config_echo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The editable form of every configuration that some call refers to."""
     stored, commands = read_tables(spark, data_dir, "cdc_config", "run_commands")
-    return configs.editable_forms(stored, commands.select("config_id").toDF("id"))
+    asked = commands.select("config_id").toDF("id").distinct()
+    return configs.editable_forms(stored.join(asked, "id", "semi"))
 
 
 def connector_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The handler, unique name, topics and include list with which each configuration is deployed."""
+    """The handler, unique name, topics and include list that each configuration deploys with."""
     return configs.deployment_settings(read_table(spark, data_dir, "cdc_config"))
 
 
@@ -46,7 +47,7 @@ def config_save(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     stored, requests = read_tables(spark, data_dir, "cdc_config", "config_requests")
     table = Table(spark, f"{out}/configs")
     table.seed(configs.as_saved(stored))
-    return configs.save_requests(requests, table, Table(spark, f"{out}/refused"))
+    return configs.save_requests(requests, table, Table(spark, f"{out}/refused")).drop("config_id")
 
 
 def run_status(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -68,7 +69,9 @@ def status_update(spark: SparkSession, data_dir: str, out: str | None = None) ->
     merged = materialize(run_control.merge_reports(stored, updates))
     run_together(
         lambda: Table(spark, f"{out}/configs").replace(merged.select(stored.columns)),
-        lambda: Table(spark, f"{out}/unusable").replace(run_control.unusable_reports(stored, updates)),
+        lambda: Table(spark, f"{out}/unusable").replace(
+            run_control.unusable_reports(stored, updates)
+        ),
     )
     return merged.select("id", "running_status", "msg", "updated_at", "updates")
 
@@ -85,10 +88,14 @@ def dup_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captures whose workers report another status than their calls imply."""
-    return run_control.drifted_statuses(command_log(spark, data_dir), read_table(spark, data_dir, "status_updates"))
+    return run_control.drifted_statuses(
+        command_log(spark, data_dir), read_table(spark, data_dir, "status_updates")
+    )
 
 
-def status_transitions_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def status_transitions_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Follow the calls as a stream and publish each change of status."""
     out = output_folder(spark, out)
     follower = StatusTransitions(spark, out, read_table(spark, data_dir, "cdc_config"))

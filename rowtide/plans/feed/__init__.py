@@ -2,69 +2,90 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import envelopes, retention, routing
-from rowtide.plans.common import output_folder, raw_records, raw_stream
-from rowtide.sources.files import read_tables
-from rowtide.storage.scratch import cached, materialize
-from rowtide.storage.table import Table
+from rowtide.plans.common import output_folder, raw_records, raw_stream, records_to_parse
+from rowtide.sinks.table import Table
+from rowtide.sources.files import read_table
+from rowtide.streaming.capture import ChangeLog
 from rowtide.streaming.delivery import DistinctRecords, OutboxRelay
+from rowtide.toolkit.parallel import run_together
+from rowtide.toolkit.scratch import cached, materialize
 
 PARCEL_SCHEMA = "id bigint, stage string, weight_g bigint"
 
 
 def classify_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one outcome of every record: handled, skipped for one of two reasons, or an error."""
-    return envelopes.classify(raw_records(spark, data_dir)).select("record_id", "outcome")
+    return envelopes.classify(records_to_parse(spark, data_dir)).select("record_id", "outcome")
 
 
 def skip_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each capture drops without raising an error, and why."""
-    return envelopes.skip_summary(envelopes.classify(raw_records(spark, data_dir)))
+    return envelopes.skip_summary(envelopes.classify(records_to_parse(spark, data_dir)))
 
 
 def dead_letter(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep every faulty record once, with the field that made it fail."""
     table = Table(spark, f"{output_folder(spark, out)}/dead_letters")
-    table.append_missing(envelopes.dead_letters(envelopes.classify(raw_records(spark, data_dir))), ["record_id"])
+    faulty = envelopes.dead_letters(envelopes.classify(records_to_parse(spark, data_dir)))
+    table.append_missing(faulty, ["record_id"])
     return table.read().select("record_id", "connector", "pos", "field", "problem", "value")
 
 
 def replay_rejected(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Recover the rejected records that were only wrapped or encoded twice; quarantine the others.
 
-    Recovered records keep the layout of the raw feed, so any job can take them as its input.
+    Recovered records keep the layout of the raw feed, so any job can take them as its input. Their
+    entries go to the change log in `out`: pass the folder of `capture_change_log`, between its
+    runs, to complete that log.
     """
     out = output_folder(spark, out)
-    records = raw_records(spark, data_dir)
-    recovered, quarantine = Table(spark, f"{out}/recovered"), Table(spark, f"{out}/quarantine")
+    records = records_to_parse(spark, data_dir)
+    recovered = Table(spark, f"{out}/recovered")
     with cached(envelopes.repair_rejected(records)) as attempts:
         mended = F.col("repair").isNotNull()
-        recovered.append_missing(attempts.where(mended), ["record_id"])
-        quarantine.append_missing(attempts.where(~mended).select(records.columns), ["record_id"])
+        outputs = {
+            recovered: attempts.where(mended),
+            ChangeLog(spark, out).entries: envelopes.log_entries(attempts.where(mended)),
+            Table(spark, f"{out}/quarantine"): attempts.where(~mended).select(records.columns),
+        }
+        run_together(
+            *[partial(table.append_missing, rows, ["record_id"]) for table, rows in outputs.items()]
+        )
     return recovered.read().select("record_id", "repair", "pos", "op", "db", "tbl", "ts_ms")
 
 
 def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail with one row per event and field, for tables of any schema."""
-    return envelopes.field_changes(raw_records(spark, data_dir))
+    return envelopes.field_changes(records_to_parse(spark, data_dir))
 
 
 def include_table(
-    spark: SparkSession, data_dir: str, db: str = "freight_main", table: str = "parcel", row_schema: str = PARCEL_SCHEMA
+    spark: SparkSession,
+    data_dir: str,
+    db: str = "freight_main",
+    table: str = "parcel",
+    row_schema: str = PARCEL_SCHEMA
 ) -> DataFrame:
     """One table's events with the declared fields of both images as typed columns."""
     found = envelopes.table_events(raw_records(spark, data_dir), db, table, row_schema)
     fields = found.schema["after"].dataType.fieldNames()
-    flat = {f"{side}_{field}": F.col(side)[field] for side in ("before", "after") for field in fields}
+    flat = {
+        f"{side}_{field}": F.col(side)[field] for side in ("before", "after") for field in fields
+    }
     return found.withColumns(flat).drop("before", "after")
 
 
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match events to the configurations whose include list covers them, and show the unclaimed ones."""
-    return routing.route(*read_tables(spark, data_dir, "cdc_records", "cdc_config"))
+    """Match events to the configurations that include their table, and show unclaimed ones."""
+    return routing.route(
+        records_to_parse(spark, data_dir), read_table(spark, data_dir, "cdc_config")
+    )
 
 
 def dedupe_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -72,7 +93,9 @@ def dedupe_stream(spark: SparkSession, data_dir: str, out: str | None = None) ->
     out = output_folder(spark, out)
     distinct = DistinctRecords(spark, out)
     distinct.catch_up(raw_stream(spark, data_dir), f"{out}/progress")
-    return distinct.tallies.read().select("record_id", "connector", "pos", "record_key", "deliveries")
+    return distinct.tallies.read().select(
+        "record_id", "connector", "pos", "record_key", "deliveries"
+    )
 
 
 def outbox_relay_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -84,13 +107,16 @@ def outbox_relay_stream(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def archive_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Archive the feed by day and outcome, and return the manifest counted from the stored files."""
-    return retention.Archive(spark, output_folder(spark, out)).store(raw_records(spark, data_dir))
+    """Archive the feed by day and outcome, and return a manifest counted from the stored files."""
+    archive = retention.Archive(spark, output_folder(spark, out))
+    return archive.store(records_to_parse(spark, data_dir))
 
 
 def compact_topics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Shrink the feed to what a compacted topic would retain."""
     records = raw_records(spark, data_dir)
     survivors = materialize(retention.compacted(records))
-    Table(spark, f"{output_folder(spark, out)}/compacted").replace(survivors.select(records.columns))
+    Table(spark, f"{output_folder(spark, out)}/compacted").replace(
+        survivors.select(records.columns)
+    )
     return survivors.select("record_id", "topic", "record_key", "pos", "value", "superseded")

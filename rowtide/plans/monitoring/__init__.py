@@ -7,8 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import anomalies, availability, models, traffic
-from rowtide.plans.common import command_log, output_folder, raw_records, raw_stream
-from rowtide.sources.files import read_tables
+from rowtide.plans.common import (
+    command_log,
+    output_folder,
+    raw_records,
+    raw_stream,
+    records_to_parse,
+)
+from rowtide.sources.files import read_table, read_tables
 from rowtide.streaming.monitors import HourlyCounts, MassDeleteAlerts, SilenceAlerts
 
 # The default reporting period: four weeks, of which models are trained on the first three.
@@ -17,37 +23,40 @@ FIRST_DAY, HOLDOUT_DAY, LAST_DAY = date(2025, 3, 3), date(2025, 3, 24), date(202
 
 def op_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured events per table and operation."""
-    return traffic.operation_counts(raw_records(spark, data_dir))
+    return traffic.operation_counts(records_to_parse(spark, data_dir))
 
 
 def snapshot_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's initial load: its size, its duration and the changes that overtook it."""
-    return traffic.initial_loads(raw_records(spark, data_dir))
+    return traffic.initial_loads(records_to_parse(spark, data_dir))
 
 
 def capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per capture with its status, traffic, errors and uncommitted backlog."""
     configs = command_log(spark, data_dir).applied()
-    return traffic.health(configs, *read_tables(spark, data_dir, "cdc_records", "offset_commits"))
+    commits = read_table(spark, data_dir, "offset_commits")
+    return traffic.health(configs, records_to_parse(spark, data_dir), commits)
 
 
 def distinct_rows_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different rows of each table change per day and per week, to size merges."""
-    estimates = traffic.changed_row_estimates(raw_records(spark, data_dir), span_days=7)
+    estimates = traffic.changed_row_estimates(records_to_parse(spark, data_dir), span_days=7)
     return estimates.withColumnRenamed("rows_span", "rows_7d")
 
 
 def capture_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each capture's typical and worst delay behind its source."""
-    return traffic.lag_percentiles(raw_records(spark, data_dir))
+    return traffic.lag_percentiles(records_to_parse(spark, data_dir))
 
 
 def hot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cause at least a twentieth of their table's changes."""
-    return traffic.busiest_keys(raw_records(spark, data_dir))
+    return traffic.busiest_keys(records_to_parse(spark, data_dir))
 
 
-def daily_uptime(spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
+def daily_uptime(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """How long each capture was running or failed on each day."""
     return availability.uptime_by_day(command_log(spark, data_dir), first_day, last_day)
 
@@ -82,25 +91,33 @@ def silence_alerts_stream(spark: SparkSession, data_dir: str, out: str | None =
     """Alert when a capture delivers nothing for more than a day."""
     out = output_folder(spark, out)
     monitor = SilenceAlerts(spark, out)
-    monitor.catch_up(raw_stream(spark, data_dir).select("connector", "received_at"), f"{out}/progress")
+    monitor.catch_up(
+        raw_stream(spark, data_dir).select("connector", "received_at"), f"{out}/progress"
+    )
     return monitor.alerts.read()
 
 
-def change_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, weeks: int = 3) -> DataFrame:
+def change_volume_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, weeks: int = 3
+) -> DataFrame:
     """Each capture's expected records per day in the week after the training weeks."""
     return models.forecast_volume(raw_records(spark, data_dir), first_day, weeks)
 
 
-def start_failure_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_DAY) -> DataFrame:
+def start_failure_model(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_DAY
+) -> DataFrame:
     """How likely each start from the cutoff on was to fail, judged by what was known before it."""
-    return models.predict_start_failures(*read_tables(spark, data_dir, "run_commands", "cdc_config"), cutoff)
+    return models.predict_start_failures(
+        *read_tables(spark, data_dir, "run_commands", "cdc_config"), cutoff
+    )
 
 
 def table_workload_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured tables in four groups by their mix of inserts, updates and deletes."""
-    return models.cluster_workloads(raw_records(spark, data_dir))
+    return models.cluster_workloads(records_to_parse(spark, data_dir))
 
 
 def change_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a table's traffic surged, dropped or changed its mix of operations."""
-    return anomalies.unusual_hours(raw_records(spark, data_dir))
+    return anomalies.unusual_hours(records_to_parse(spark, data_dir))

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import change_feed, daily, history, mirrors, privacy, transactions
 from rowtide.operators.change_feed import ChangeFeed
-from rowtide.plans.common import account_feed, invoice_feed, invoice_log, output_folder, raw_records
+from rowtide.plans.common import (
+    account_feed,
+    invoice_feed,
+    invoice_log,
+    output_folder,
+    records_to_parse,
+)
+from rowtide.sinks.table import Table
 from rowtide.sources.files import read_table, stream_table
-from rowtide.storage.table import Table
 from rowtide.streaming.delivery import Transactions
 from rowtide.streaming.views import DimensionHistory, JoinedView, LiveTotals, Replica
 from rowtide.toolkit.parallel import run_together
@@ -25,12 +31,16 @@ def current_state(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return Table(spark, f"{output_folder(spark, out)}/invoices").replace(rebuilt)
 
 
-def state_as_of(spark: SparkSession, data_dir: str, instant_ms: int = RESTORE_POINT_MS) -> DataFrame:
+def state_as_of(
+    spark: SparkSession, data_dir: str, instant_ms: int = RESTORE_POINT_MS
+) -> DataFrame:
     """The invoices as they stood at an instant."""
     return change_feed.replay_until(*invoice_log(spark, data_dir), instant_ms)
 
 
-def undo_changes(spark: SparkSession, data_dir: str, instant_ms: int = RESTORE_POINT_MS) -> DataFrame:
+def undo_changes(
+    spark: SparkSession, data_dir: str, instant_ms: int = RESTORE_POINT_MS
+) -> DataFrame:
     """The compensating events, in order, that roll the invoices back to an instant."""
     _, since = invoice_feed(spark, data_dir).split_at(instant_ms)
     return change_feed.compensations(since)
@@ -73,45 +83,62 @@ def daily_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 def daily_closing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and value of invoices by status and currency at the end of every business day."""
     totals = daily.closing_totals(*invoice_log(spark, data_dir), ["status", "currency"], "amount")
-    return totals.withColumnRenamed("rows", "invoices").withColumn("amount", F.col("amount").cast("decimal(38,2)"))
+    return totals.withColumnRenamed("rows", "invoices").withColumn(
+        "amount", F.col("amount").cast("decimal(38,2)")
+    )
 
 
 def parallel_replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's transactions in groups that share no row and so can be replayed side by side."""
-    return transactions.independent_groups([invoice_feed(spark, data_dir), account_feed(spark, data_dir)])
+    return transactions.independent_groups(
+        [invoice_feed(spark, data_dir), account_feed(spark, data_dir)]
+    )
 
 
 def mirror_all_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the current rows of every captured table, honouring deletes and truncates."""
     out = output_folder(spark, out)
-    mirror = mirrors.mirror(raw_records(spark, data_dir))
+    mirror = mirrors.mirror(records_to_parse(spark, data_dir))
     rows = Table(spark, f"{out}/mirror", group_by=["db", "tbl"])
-    run_together(lambda: rows.replace(mirror.rows), lambda: Table(spark, f"{out}/keyless").replace(mirror.keyless_changes))
+    run_together(
+        lambda: rows.replace(mirror.rows),
+        lambda: Table(spark, f"{out}/keyless").replace(mirror.keyless_changes),
+    )
     return rows.read()
 
 
 def merge_shards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store each sharded table as one, and apart from it the rows that lost a key collision."""
     out = output_folder(spark, out)
-    merged = mirrors.merge_shards(raw_records(spark, data_dir))
+    merged = mirrors.merge_shards(records_to_parse(spark, data_dir))
     rows = Table(spark, f"{out}/merged", group_by=["db", "logical_tbl"])
-    run_together(lambda: rows.replace(merged.rows), lambda: Table(spark, f"{out}/collisions").replace(merged.collision_losers))
+    run_together(
+        lambda: rows.replace(merged.rows),
+        lambda: Table(spark, f"{out}/collisions").replace(merged.collision_losers),
+    )
     return rows.read()
 
 
-def mask_change_feed(spark: SparkSession, data_dir: str, out: str | None = None, salt: str = "demo:") -> DataFrame:
+def mask_change_feed(
+    spark: SparkSession, data_dir: str, out: str | None = None, salt: str = "demo:"
+) -> DataFrame:
     """Publish the account feed for analysts: personal columns masked, emails still joinable."""
     masked = privacy.masked(account_feed(spark, data_dir), salt)
     published = Table(spark, f"{output_folder(spark, out)}/account_changes").replace(masked)
-    shown = [change_feed.row_image()[name].alias(name) for name in ("email_token", "phone_masked", "tier")]
+    shown = [
+        change_feed.row_image()[name].alias(name)
+        for name in ("email_token", "phone_masked", "tier")
+    ]
     return published.select("account_no", "pos", "op", *shown)
 
 
 def erase_deleted_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write both change logs without the personal data of closed accounts, and report what went."""
+    """Write both logs without the personal data of closed accounts, and report what went."""
     out = output_folder(spark, out)
     copies = Table(spark, f"{out}/account_changes"), Table(spark, f"{out}/invoice_changes")
-    return privacy.erase_closed(account_feed(spark, data_dir), invoice_feed(spark, data_dir).rows, *copies)
+    return privacy.erase_closed(
+        account_feed(spark, data_dir), invoice_feed(spark, data_dir).rows, *copies
+    )
 
 
 def replica_upsert_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -123,7 +150,9 @@ def replica_upsert_stream(spark: SparkSession, data_dir: str, out: str | None =
     return replica.table.read()
 
 
-def dimension_history_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def dimension_history_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Keep the history of each account's tier and credit limit current from its change stream."""
     out = output_folder(spark, out)
     dimension = DimensionHistory(spark, out, "account_no", ["tier", "credit_limit"])
@@ -135,7 +164,9 @@ def live_totals_stream(spark: SparkSession, data_dir: str, out: str | None = Non
     """Keep the open invoices' totals per account and currency current from the change stream."""
     out = output_folder(spark, out)
     groups = ["account_no", "currency"]
-    live = LiveTotals(spark, out, "invoice_id", groups, "amount", F.col("status").isin(*OPEN_STATUSES))
+    live = LiveTotals(
+        spark, out, "invoice_id", groups, "amount", F.col("status").isin(*OPEN_STATUSES)
+    )
     live.load_snapshot(read_table(spark, data_dir, "invoices"))
     live.catch_up(stream_table(spark, data_dir, "invoice_changes"), f"{out}/progress")
     return live.totals().select(
@@ -147,10 +178,14 @@ def live_totals_stream(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def joined_view_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep a wide table of invoices with their account's details current from both change streams."""
+    """Keep a wide table of invoices with their account's details current from both streams."""
     out = output_folder(spark, out)
-    invoices, accounts = (stream_table(spark, data_dir, name) for name in ("invoice_changes", "account_changes"))
-    joined = JoinedView(spark, out, "invoice_id", ["status", "amount"], "account_no", ["holder", "tier"])
+    invoices, accounts = (
+        stream_table(spark, data_dir, name) for name in ("invoice_changes", "account_changes")
+    )
+    joined = JoinedView(
+        spark, out, "invoice_id", ["status", "amount"], "account_no", ["holder", "tier"]
+    )
     joined.load_snapshot(read_table(spark, data_dir, "invoices"), accounts)
     joined.catch_up(joined.interleave(invoices, accounts), f"{out}/progress")
     return joined.view().withColumnRenamed("has_parent", "has_account")
@@ -162,6 +197,8 @@ def transactions_stream(spark: SparkSession, data_dir: str, out: str | None = No
     invoices = ChangeFeed(stream_table(spark, data_dir, "invoice_changes"), "invoice_id")
     accounts = ChangeFeed(stream_table(spark, data_dir, "account_changes"), "account_no")
     assembly = Transactions(spark, out, ["invoice", "account"])
-    members = assembly.members(invoices, "invoice", "amount").unionByName(assembly.members(accounts, "account"))
+    members = assembly.members(invoices, "invoice", "amount").unionByName(
+        assembly.members(accounts, "account")
+    )
     assembly.catch_up(members, f"{out}/progress")
     return assembly.totals.read()

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.operators import catalog, images, routing
-from rowtide.plans.common import command_log, output_folder, raw_records, raw_stream
-from rowtide.sources.files import read_table, read_tables
-from rowtide.storage.scratch import materialize
-from rowtide.storage.table import Table
+from rowtide.plans.common import command_log, output_folder, raw_stream, records_to_parse
+from rowtide.sinks.table import Table
+from rowtide.sources.files import read_table
 from rowtide.streaming.typed_mirror import TypedMirror
+from rowtide.toolkit.scratch import materialize
 
 
 def schema_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store a catalogue of every table's versions, with columns, key and the log range of each."""
-    versions = catalog.versions(_history(spark, data_dir)).drop("replaced", "previous_tbl", "ddl")
+    details = ["column_defs", "key_columns"]
+    versions = catalog.versions(_history(spark, data_dir), *details).drop(
+        "replaced", "previous_tbl"
+    )
     stored = Table(spark, f"{output_folder(spark, out)}/versions").replace(versions)
-    return stored.drop("column_defs", "key_columns")
+    return stored.withColumn("column_count", F.array_size("column_defs")).drop(*details)
 
 
 def schema_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,23 +40,23 @@ def table_rename_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which existing source tables are captured once, more than once or not at all."""
-    tables = materialize(catalog.current_versions(_history(spark, data_dir)).select("db", "tbl"))
+    tables = materialize(catalog.current_tables(_history(spark, data_dir)))
     return routing.coverage(tables, command_log(spark, data_dir).applied())
 
 
 def infer_image_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured table's fields and their types, from the row images alone."""
-    return images.inferred_fields(raw_records(spark, data_dir))
+    return images.inferred_fields(records_to_parse(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where captured rows disagree with the schema that was in force at their position."""
-    return images.drift(*read_tables(spark, data_dir, "cdc_records", "schema_history"))
+    return images.drift(records_to_parse(spark, data_dir), _history(spark, data_dir))
 
 
 def decode_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real values behind the encoded decimals, dates and local times in the feed."""
-    return images.typed_values(*read_tables(spark, data_dir, "cdc_records", "schema_history"))
+    return images.typed_values(records_to_parse(spark, data_dir), _history(spark, data_dir))
 
 
 def evolving_typed_mirror(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

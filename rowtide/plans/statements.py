@@ -1,7 +1,7 @@
 """What the jobs return, stated a second time in plain DuckDB SQL for the tests to compare with.
 
-`<job>.sql` favours the obvious over the scalable. A first line `-- uses: a, b` names other files,
-here or in `shared/`, that it reads as tables.
+`<job>.sql` lies beside its job and favours the obvious over the scalable. A first line
+`-- uses: a, b` names other statements, of jobs or in `shared/`, that it reads as tables.
 """
 
 from pathlib import Path
@@ -12,7 +12,7 @@ _USES = "-- uses:"
 
 def names() -> list[str]:
     """The jobs that have a statement."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+    return sorted(path.stem for path in _FOLDER.glob("*/*.sql") if path.parent.name != "shared")
 
 
 def statement(name: str) -> str:

@@ -6,27 +6,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# No result depends on these, so the jobs also run in a session that was built elsewhere.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site per column expression dominates the planning of wide jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# A key is not spread over several tasks unless each would get at least this many rows.
-MIN_SLICE_ROWS = "spark.rowtide.minSliceRows"
+# A key with fewer rows than this is never spread over several tasks.
+MIN_HOT_KEY_ROWS = "spark.rowtide.minHotKeyRows"
 # The most graph edges or competing claims that one Python task holds in memory.
 MAX_TASK_ROWS = "spark.rowtide.maxTaskRows"
+# The most bytes of input files in one micro-batch; 0 takes all that have arrived.
+MAX_BATCH_BYTES = "spark.rowtide.maxBatchBytes"
 
-_TUNING_DEFAULTS = {MIN_SLICE_ROWS: 50_000, MAX_TASK_ROWS: 500_000}
+_TUNING_DEFAULTS = {MIN_HOT_KEY_ROWS: 10_000, MAX_TASK_ROWS: 200_000, MAX_BATCH_BYTES: 0}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("rowtide").config(map=SESSION_DEFAULTS | dict(conf or {}))
+    builder = SparkSession.builder.appName("rowtide").config(
+        map={**SESSION_DEFAULTS, **(conf or {})}
+    )
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,9 +1,9 @@
-"""Output tables that change in one step and can be written to again safely.
+"""Parquet outputs that change in one step and can be written to again safely.
 
-Stock Spark cannot merge into Parquet or overwrite it atomically. So every write here goes to a
-new folder under `data/`, and a numbered note under `commits/` then lists the folders that make up
-the table. A write that fails leaves the table as it was, and no file is ever overwritten or
-deleted. A table has one writer at a time.
+Stock Spark can neither merge into Parquet nor overwrite it atomically. So every write goes to a new
+folder under `data/`, and a numbered note under `commits/` then lists the folders that make up the
+table. A write that fails leaves the table as it was, and no file is ever overwritten or deleted. A
+table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.storage.files import Folder
+from rowtide.toolkit.folder import Folder
 from rowtide.toolkit.keyed import join_on, latest_by
+from rowtide.toolkit.skew import skew_join
 
-_BUCKET = "group_bucket"
+_BUCKET, _MAX_BUCKETS = "group_bucket", 1024
 _COMMIT = "_commit"
 
 
@@ -35,8 +36,9 @@ class Table:
     """A table of Parquet (or text) files.
 
     `partition_by` gives one folder per value, for columns with few values. `group_by` is for
-    columns with many, such as a table name: groups are hashed into `buckets` folders and sorted,
-    so `read(db=..., tbl=...)` opens one folder and skips most of its row groups.
+    columns with many, such as a table name: groups are hashed into one folder per core and sorted,
+    so `read(db=..., tbl=...)` opens one folder and skips most of its row groups. Once more than
+    `max_parts` appends have piled up, the small ones are rewritten as one.
     """
 
     def __init__(
@@ -46,18 +48,16 @@ class Table:
         *,
         partition_by: Sequence[str] = (),
         group_by: Sequence[str] = (),
-        buckets: int = 8,
         file_format: str = "parquet",
+        max_parts: int = 32,
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._data = f"{self._folder.path}/data"
-        self._partition_by = [*partition_by, _BUCKET] if group_by else list(partition_by)
-        self._group_by = list(group_by)
-        self._format = file_format
+        self._partition_by, self._group_by = list(partition_by), list(group_by)
+        self._format, self._max_parts = file_format, max_parts
+        buckets = min(spark.sparkContext.defaultParallelism, _MAX_BUCKETS)
         self._commit = {"number": 0, "parts": [], "notes": {}, "buckets": buckets}
-        for newest in self._folder.names("commits")[-1:]:
-            self._commit = json.loads(self._folder.read(f"commits/{newest}"))
 
     def exists(self) -> bool:
         return self._head()["number"] > 0
@@ -77,11 +77,11 @@ class Table:
         """All rows, or those of one group when every `group_by` column is given."""
         if not self.exists():
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-        return self._load(self._head()["parts"], group)
+        return self._load(self._commit["parts"], group)
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make `rows` the table's content and return them as stored."""
-        self._publish(rows, self._write(rows), notes)
+        self._store(rows, lambda written: written, notes)
         return self.read()
 
     def seed(self, rows: DataFrame) -> None:
@@ -91,9 +91,12 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless `batch` was added before."""
-        if not self.has(batch):
-            notes = {batch.writer: batch.number} if batch else {}
-            self._publish(rows, self._head()["parts"] + self._write(rows), notes)
+        if self.has(batch):
+            return
+        notes = {batch.writer: batch.number} if batch else {}
+        self._store(rows, lambda written: self._commit["parts"] + written, notes)
+        if len(self._commit["parts"]) > self._max_parts and not self._partition_by:
+            self._merge_small_parts()
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key the table does not hold yet."""
@@ -101,53 +104,54 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the top-level partitions that occur in `rows` and keep all others."""
-        written = self._write(rows)
-        replaced = {part.split("/")[1] for part in written}
-        kept = [part for part in self._head()["parts"] if part.split("/")[1] not in replaced]
-        self._publish(rows, kept + written, {})
 
-    def compact(self) -> None:
-        """Rewrite the table into few files of even size."""
-        rows = self.read()
-        self.replace(rows if self._partition_by else rows.hint("rebalance"))
+        def with_untouched(written: list[str]) -> list[str]:
+            replaced = {part.split("/")[1] for part in written}
+            kept = [part for part in self._commit["parts"] if part.split("/")[1] not in replaced]
+            return kept + written
+
+        self._store(rows, with_untouched, {})
 
     def _head(self) -> dict:
-        while self._folder.has(following := _commit_name(self._commit["number"] + 1)):
-            self._commit = json.loads(self._folder.read(following))
+        """The newest commit, found in doubling steps so that a long history is never listed."""
+        number, step = self._commit["number"], 1
+        while step:
+            found = self._folder.has(_commit_name(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number > self._commit["number"]:
+            self._commit = json.loads(self._folder.read(_commit_name(number)))
         return self._commit
 
-    def _publish(self, rows: DataFrame, parts: list[str], notes: dict) -> None:
-        commit = self._commit | {
-            "number": self._commit["number"] + 1,
+    def _store(
+        self, rows: DataFrame, parts_after: Callable[[list[str]], list[str]], notes: dict
+    ) -> None:
+        """Write `rows` and commit the folders that `parts_after` makes of the written ones."""
+        base = self._head()
+        commit = base | {
+            "number": base["number"] + 1,
             "schema": rows.schema.jsonValue(),
-            "parts": parts,
-            "notes": self._commit["notes"] | notes,
+            "parts": parts_after(self._write(rows)),
+            "notes": base["notes"] | notes,
         }
         self._folder.publish(_commit_name(commit["number"]), json.dumps(commit))
         self._commit = commit
 
-    def _bucket(self, values: Sequence[Column | str]) -> Column:
-        return F.pmod(F.xxhash64(*values), F.lit(self._commit["buckets"])).cast("int")
-
     def _write(self, rows: DataFrame) -> list[str]:
-        self._head()
-        run = f"write_id=w{uuid4().hex}"
+        run, folders = f"write_id=w{uuid4().hex}", list(self._partition_by)
         if self._group_by:
             rows = rows.withColumn(_BUCKET, self._bucket(self._group_by))
-        if self._partition_by:
+            folders.append(_BUCKET)
+        if folders:
             # Rebalancing gathers a small partition into one file and splits a large one.
-            rows = rows.hint("rebalance", *self._partition_by)
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._group_by)
-        rows.write.save(f"{self._data}/{run}", self._format, partitionBy=self._partition_by or None)
-        if self._partition_by[:1] in ([], [_BUCKET]):
+            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self._group_by)
+        rows.write.save(f"{self._data}/{run}", self._format, partitionBy=folders or None)
+        if not self._partition_by:
             return [run]
         return [f"{run}/{name}" for name in self._folder.names(f"data/{run}")]
 
     def _load(self, parts: Sequence[str], group: dict) -> DataFrame:
         schema = StructType.fromJson(self._commit["schema"])
         columns = schema.fieldNames()
-        if not parts:
-            return self.spark.createDataFrame([], schema)
         if self._group_by:
             schema = schema.add(_BUCKET, "integer")
         paths = [f"{self._data}/{part}" for part in parts]
@@ -161,13 +165,28 @@ class Table:
                 rows = rows.where(F.col(name).eqNullSafe(value))
         return rows.select(*columns)
 
+    def _bucket(self, values: Sequence[Column | str]) -> Column:
+        return F.pmod(F.xxhash64(*values), F.lit(self._commit["buckets"])).cast("int")
+
+    def _merge_small_parts(self) -> None:
+        """Merge the newest parts, leaving alone the old ones that outweigh all after them."""
+        parts = self._commit["parts"]
+        sizes = [self._folder.size(f"data/{part}") for part in parts]
+        start = 0
+        while start < len(parts) - 2 and sizes[start] > sum(sizes[start + 1 :]):
+            start += 1
+        merged = self._merged(self._load(parts[start:], {}))
+        self._store(merged, lambda written: parts[:start] + written, {})
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
 
 class KeyedTable(Table):
     """A table with one row per key that takes upserts without being rewritten.
 
     An upsert only adds files, and reading lets `merge` reduce the rows of a key to one; by default
-    the row written last wins. Once more than `max_parts` writes have piled up the small ones are
-    merged for good, so the cost of a batch follows the batch rather than the table.
+    the row written last wins. So the cost of writing a batch follows the batch, not the table.
     """
 
     def __init__(
@@ -176,39 +195,33 @@ class KeyedTable(Table):
         path: str,
         keys: Sequence[str],
         merge: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
-        max_parts: int = 16,
         **layout,
     ):
         super().__init__(spark, path, **layout)
         self.keys = list(keys)
         self._merge = merge
-        self._max_parts = max_parts
 
     def read(self, **group) -> DataFrame:
-        return self._merged(super().read(**group))
+        return self._merged(self.versions(**group))
 
-    def versions(self) -> DataFrame:
+    def versions(self, **group) -> DataFrame:
         """Stored rows before merging: a superset of the current rows that costs no shuffle."""
-        return super().read()
+        return super().read(**group)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match `wanted`, whose columns are some or all of the keys."""
-        return self._merged(join_on(self.versions(), wanted, wanted.columns, "semi"))
+        """The current rows that match `wanted`: distinct values of some or all of the keys."""
+        found = skew_join(self.versions(), wanted, wanted.columns, "semi", match_nulls=True)
+        return self._merged(found)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge in rows that are unique by key, unless `batch` was merged before."""
         self.append(rows, batch)
-        if len(self._commit["parts"]) > self._max_parts:
-            self._merge_small_parts()
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        return super()._write(self._stamped(rows))
-
-    def _publish(self, rows: DataFrame, parts: list[str], notes: dict) -> None:
-        super()._publish(self._stamped(rows), parts, notes)
-
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_COMMIT, F.lit(self._commit["number"] + 1).cast("bigint"))
+    def _store(
+        self, rows: DataFrame, parts_after: Callable[[list[str]], list[str]], notes: dict
+    ) -> None:
+        number = F.lit(self._head()["number"] + 1).cast("bigint")
+        super()._store(rows.withColumn(_COMMIT, number), parts_after, notes)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         if len(self._commit["parts"]) == 1:
@@ -217,16 +230,6 @@ class KeyedTable(Table):
             return self._merge(rows.drop(_COMMIT), self.keys)
         return latest_by(rows, self.keys, _COMMIT).drop(_COMMIT)
 
-    def _merge_small_parts(self) -> None:
-        """Merge the newest parts, leaving alone the old ones that outweigh all after them."""
-        parts = self._commit["parts"]
-        sizes = [self._folder.size(f"data/{part}") for part in parts]
-        start = 0
-        while start < len(parts) - 2 and sizes[start] > sum(sizes[start + 1 :]):
-            start += 1
-        merged = self._merged(self._load(parts[start:], {}))
-        self._publish(merged, parts[:start] + self._write(merged), {})
-
 
 def _commit_name(number: int) -> str:
     return f"commits/{number:012d}.json"

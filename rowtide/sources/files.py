@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.model import SCHEMAS
+from rowtide.session import MAX_BATCH_BYTES, tuning
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,8 +29,10 @@ def stream_files(
 ) -> DataFrame:
     """A stream of the files that arrive in a folder, or of a single file.
 
-    `options` go to Spark's file source; `maxBytesPerTrigger` bounds the size of a batch.
+    `options` go to Spark's file source. Without any, the session's `MAX_BATCH_BYTES` applies.
     """
+    if not options and (limit := tuning(spark, MAX_BATCH_BYTES)):
+        options = {"maxBytesPerTrigger": limit}
     # The file source takes a plain path for a folder, while a pattern may match either.
     parent, slash, name = path.rstrip("/").rpartition("/")
     literal = re.sub(r"([\\*?\[\]{},])", r"\\\1", name)

@@ -5,11 +5,12 @@ The session needs the MySQL JDBC driver and Spark's Kafka connector on its class
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rowtide.functions import naming
 from rowtide.functions.text import is_blank
@@ -19,6 +20,8 @@ from rowtide.operators.snapshots import split_ranges
 
 # The low bits of a record id hold the broker's offset, the bits above them its partition.
 _OFFSET_BITS = 48
+_JDBC_URL = f"jdbc:mysql://%s:%s/?useCursorFetch=true&connectionTimeZone={SOURCE_ZONE}"
+_JDBC_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
 
 @dataclass(frozen=True)
@@ -41,29 +44,42 @@ class LiveTable:
             raise LookupError(f"there is no configuration {config_id}")
         if found.obstacle:
             raise ValueError(f"configuration {config_id} cannot be captured: {found.obstacle}")
-        return cls(**{name: found[name] for name in cls.__dataclass_fields__})
-
-    def read(self, spark: SparkSession, key: str, connections: int) -> DataFrame:
-        """The whole table, over `connections` ranges of its integer primary key.
-
-        Keys are rarely spread evenly, so the key index is read first to find ranges of equal size.
+        return cls(*[found[part.name] for part in fields(cls)])
+
+    def primary_key(self, spark: SparkSession) -> list[str]:
+        """The columns of the table's primary key; none for a keyless table."""
+        usage = self.query(spark, "information_schema.key_column_usage")
+        ours = (F.col("table_schema") == self.db) & (F.col("table_name") == self.tbl)
+        parts = usage.where(ours & (F.col("constraint_name") == "PRIMARY"))
+        return [
+            name for _, name in sorted(parts.select("ordinal_position", "column_name").collect())
+        ]
+
+    def read(self, spark: SparkSession, key: list[str], connections: int) -> DataFrame:
+        """The whole table, over several connections.
+
+        An integer key is cut into ranges. Keys are rarely spread evenly, so its index is read first
+        to find ranges of equal size. Any other table is shared out by a checksum of its key, or of
+        the whole row if it has none.
         """
-        quoted = "`" + key.replace("`", "``") + "`"
-        extent = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {self.dbtable}) AS extent"
-        low, high = self.query(spark, extent).first()
-        if low is None:
-            return self.query(spark, self.dbtable)
-        strided = self.query(spark, self.dbtable, column=key, lowerBound=low, upperBound=high, numPartitions=connections)
-        chunks = split_ranges(strided.select(F.col(key).cast("bigint")), key, connections)
-        starts = sorted(chunk.lower_id for chunk in chunks.collect())
-        return self.query(spark, self.dbtable, predicates=range_predicates(quoted, starts[1:]))
+        schema = self.query(spark, self.dbtable).schema
+        if key and isinstance(schema[key[0]].dataType, IntegralType):
+            shares = range_predicates(
+                _quoted(key[0]), self._range_starts(spark, key[0], connections)
+            )
+        else:
+            row = ", ".join(map(_quoted, key or schema.names))
+            shares = [
+                f"CRC32(CONCAT_WS(',', {row})) % {connections} = {n}" for n in range(connections)
+            ]
+        return self.query(spark, self.dbtable, predicates=shares)
 
     def query(self, spark: SparkSession, table: str, **partitioning) -> DataFrame:
-        properties = {"user": self.username, "password": self.password, "fetchsize": "10000", "preferTimestampNTZ": "true"}
+        properties = {"user": self.username, "password": self.password} | _JDBC_OPTIONS
         return spark.read.jdbc(self.jdbc_url, table, properties=properties, **partitioning)
 
     def messages(self, spark: SparkSession, brokers: str, since_ms: int) -> DataFrame:
-        """The table's topic from an instant on. A checkpoint, once there is one, takes precedence."""
+        """The table's topic from an instant on. Stored progress, if any, takes precedence."""
         options = {
             "kafka.bootstrap.servers": brokers,
             "subscribe": self.topic,
@@ -72,10 +88,29 @@ class LiveTable:
         }
         return spark.readStream.format("kafka").options(**options).load()
 
+    def _range_starts(self, spark: SparkSession, key: str, connections: int) -> list[int]:
+        ends = f"MIN({_quoted(key)}) AS low, MAX({_quoted(key)}) AS high"
+        low, high = self.query(spark, f"(SELECT {ends} FROM {self.dbtable}) AS extent").first()
+        if low is None:
+            return []
+        strided = self.query(
+            spark,
+            self.dbtable,
+            column=key,
+            lowerBound=low,
+            upperBound=high,
+            numPartitions=connections,
+        )
+        chunks = split_ranges(
+            strided.select(F.col(_quoted(key)).cast("bigint").alias("id")), "id", connections
+        )
+        return sorted(chunk.lower_id for chunk in chunks.collect())[1:]
+
 
 def capture_plan(configs: DataFrame) -> DataFrame:
-    """What a live capture of each configuration connects to, or the `obstacle` that prevents one."""
-    return _endpoints(configs).select(F.col("id").alias("config_id"), "uid", "jdbc_url", "dbtable", "topic", "obstacle")
+    """What a live capture of each configuration connects to, or the `obstacle` to one."""
+    shown = ["uid", "jdbc_url", "dbtable", "topic", "obstacle"]
+    return _endpoints(configs).select(F.col("id").alias("config_id"), *shown)
 
 
 def range_predicates(column: str, cuts: list[int]) -> list[str]:
@@ -87,12 +122,13 @@ def range_predicates(column: str, cuts: list[int]) -> list[str]:
 
 
 def as_records(messages: DataFrame, connector: str) -> DataFrame:
-    """Kafka messages in the layout of the raw feed. A key stays in one partition, so offsets order it."""
+    """Kafka messages as raw records. A key stays in one partition, so offsets order its changes."""
+    partition = F.col("partition")
     return messages.select(
-        (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("record_id"),
+        (F.shiftleft(partition.cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("record_id"),
         F.lit(connector).alias("connector"),
         "topic",
-        F.col("partition").alias("topic_partition"),
+        partition.alias("topic_partition"),
         F.col("offset").alias("pos"),
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string"),
@@ -100,24 +136,26 @@ def as_records(messages: DataFrame, connector: str) -> DataFrame:
     )
 
 
-def _endpoints(configs: DataFrame) -> DataFrame:
-    def quoted(name: str) -> Column:
-        return F.concat(F.lit("`"), F.replace(name, F.lit("`"), F.lit("``")), F.lit("`"))
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
+
+def _endpoints(configs: DataFrame) -> DataFrame:
     incomplete = F.exists(F.array(*FORM_FIELDS), lambda value: value.isNull() | is_blank(value))
     # Anything else in an address could smuggle options into the connection URL.
-    addressable = F.col("hostname").rlike(r"\A[A-Za-z0-9._-]+\z") & F.col("port").rlike(r"\A[0-9]{1,5}\z")
+    addressable = F.concat_ws(":", "hostname", "port").rlike(r"\A[A-Za-z0-9._-]+:[0-9]{1,5}\z")
     obstacle = (
         F.when(~naming.is_runnable(), naming.UNSUPPORTED)
         .when(incomplete, "INCOMPLETE")
         .when(~addressable, "BAD_ADDRESS")
         .when(F.col("tbl").contains(",") | F.col("tbl").endswith(".*"), "NOT_ONE_TABLE")
     )
-    url = f"jdbc:mysql://%s:%s/?useCursorFetch=true&connectionTimeZone={SOURCE_ZONE}"
+    escaped = [F.replace(name, F.lit("`"), F.lit("``")) for name in ("db", "tbl")]
     endpoints = {
-        "jdbc_url": F.format_string(url, "hostname", "port"),
-        "dbtable": F.concat(quoted("db"), F.lit("."), quoted("tbl")),
+        "jdbc_url": F.format_string(_JDBC_URL, "hostname", "port"),
+        "dbtable": F.format_string("`%s`.`%s`", *escaped),
         "topic": naming.data_topic(),
     }
     usable = {name: F.when(F.col("obstacle").isNull(), value) for name, value in endpoints.items()}
-    return configs.withColumns({"uid": naming.capture_uid(), "obstacle": obstacle}).withColumns(usable)
+    checked = configs.withColumns({"uid": naming.capture_uid(), "obstacle": obstacle})
+    return checked.withColumns(usable)

@@ -1,4 +1,4 @@
-"""The capture jobs: the change log, delivery per configuration, and snapshot followed by changes."""
+"""The capture jobs: the change log, delivery per configuration, and snapshot then changes."""
 
 from __future__ import annotations
 
@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.naming import capture_uid, is_runnable
-from rowtide.model import FAULTY, HANDLED, READ, RUNNING, SCHEMAS
+from rowtide.model import HANDLED, READ, RUNNING, SCHEMAS
 from rowtide.operators import envelopes
 from rowtide.operators.change_feed import ChangeFeed, row_image
+from rowtide.sinks.table import Batch, Table
 from rowtide.sources.files import stream_files
-from rowtide.storage.scratch import cached
-from rowtide.storage.table import Batch, Table
-from rowtide.streaming.job import SNAPSHOT, StreamJob, overlapping
+from rowtide.streaming.job import SNAPSHOT, StreamJob, append_to_parquet, unseen
 from rowtide.toolkit.parallel import run_together
+from rowtide.toolkit.scratch import cached
+from rowtide.toolkit.skew import fan_out, skew_join
 from rowtide.toolkit.timeline import Timeline, running_count
 
 
@@ -27,19 +28,31 @@ class ChangeLog(StreamJob):
         self.skips = Table(spark, f"{output_dir}/skips")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(envelopes.without_parse(envelopes.classify(rows))) as classified:
-            run_together(
-                lambda: self.entries.append(envelopes.log_entries(envelopes.handled(classified)), batch),
-                lambda: self.dead_letters.append(envelopes.dead_letters(classified), batch),
-                lambda: self.skips.append(envelopes.skip_summary(classified), batch),
-            )
+        # Parsing a batch twice costs less than caching it, so only its few rejects are cached.
+        classified = envelopes.without_parse(envelopes.classify(rows))
+        entries = envelopes.log_entries(envelopes.handled(classified))
+        run_together(
+            lambda: self.entries.append(entries, batch),
+            lambda: self._set_aside(classified.where(F.col("outcome") != HANDLED), batch),
+        )
 
     def skipped_by_reason(self) -> DataFrame:
         return self.skips.read().groupBy("reason").agg(F.sum("records").alias("records"))
 
+    def _set_aside(self, rejects: DataFrame, batch: Batch) -> None:
+        with cached(rejects):
+            run_together(
+                lambda: self.dead_letters.append(envelopes.dead_letters(rejects), batch),
+                lambda: self.skips.append(envelopes.skip_summary(rejects), batch),
+            )
+
 
 def start_change_log(
-    spark: SparkSession, input_dir: str, output_dir: str, progress_dir: str, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    progress_dir: str,
+    every: str | None = None
 ) -> StreamingQuery:
     """Log the record files that arrive in `input_dir`. Read the result through `ChangeLog`."""
     records = stream_files(spark, input_dir, SCHEMAS["cdc_records"])
@@ -61,7 +74,11 @@ class RunningCaptures(StreamJob):
         """Start delivering to the configurations whose `running_status` is RUNNING."""
         self.running.replace(
             configs.where(F.col("running_status") == RUNNING).select(
-                F.col("id").alias("config_id"), capture_uid().alias("uid"), "datasource_type", "db", "tbl"
+                F.col("id").alias("config_id"),
+                capture_uid().alias("uid"),
+                "datasource_type",
+                "db",
+                "tbl"
             )
         )
         return self.start(records, progress_dir, every)
@@ -73,18 +90,22 @@ class RunningCaptures(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         table = ["db", "tbl"]
         active = self.running.read().where(is_runnable()).drop("datasource_type")
-        wanted = envelopes.classify(rows).where(F.col("outcome").isin(HANDLED, FAULTY))
-        with cached(envelopes.without_parse(wanted)) as classified:
-            found = envelopes.handled(classified)
-            events = envelopes.with_image_json(found).select(
-                *table, "record_id", "pos", "record_key", "op", "ts_ms", "before_json", "after_json"
-            )
-            unrouted = found.join(active.select(*table).distinct(), table, "anti")
-            run_together(
-                lambda: self.events.append(events.join(active, table), batch),
-                lambda: self.unrouted.append(unrouted, batch),
-                lambda: self.dead_letters.append(envelopes.dead_letters(classified), batch),
-            )
+        classified = envelopes.classify(rows)
+        events = envelopes.with_image_json(envelopes.handled(classified)).select(
+            *table, "record_id", "pos", "record_key", "op", "ts_ms", "before_json", "after_json"
+        )
+
+        def deliver() -> None:
+            with cached(events):
+                unrouted = skew_join(events, active.select(*table).distinct(), table, "anti")
+                run_together(
+                    lambda: self.events.append(fan_out(events, active, table), batch),
+                    lambda: self.unrouted.append(unrouted, batch),
+                )
+
+        run_together(
+            deliver, lambda: self.dead_letters.append(envelopes.dead_letters(classified), batch)
+        )
 
 
 class TableCapture(StreamJob):
@@ -104,17 +125,46 @@ class TableCapture(StreamJob):
         if not self.log.has(SNAPSHOT):
             raise RuntimeError("the snapshot must be logged before any change")
         image = ChangeFeed(rows, self.key).unpack(row_image())
-        changes = loggable(rows).select(self.key, F.lit("change").alias("phase"), "op", "pos", *image)
-        new = changes.distinct().join(overlapping(self.log, changes), [self.key, "pos"], "anti")
-        self.log.append(new.select(changes.columns), batch)
+        changes = loggable(rows).select(
+            self.key, F.lit("change").alias("phase"), "op", "pos", *image
+        )
+        with cached(changes.distinct()) as fresh:
+            self.log.append(unseen(fresh, self.log, [self.key, "pos"]), batch)
 
     def events(self) -> DataFrame:
-        """The log with each row's events numbered in source order, whatever order they arrived in."""
+        """The log with each row's events numbered in source order, however they arrived."""
         log = self.log.read()
         numbered = Timeline.of(log, [self.key], "pos").scan(log, event_no=running_count())
         return numbered.select(self.key, "event_no", *log.drop(self.key).columns)
 
 
+class TypedLog:
+    """The log of one typed change stream, exactly as it was delivered."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+        return append_to_parquet(
+            loggable(changes), f"{self._folder}/log", f"{self._folder}/progress", every
+        )
+
+    def read(self) -> DataFrame:
+        return self._spark.read.parquet(f"{self._folder}/log")
+
+    def summary(self, key: str) -> DataFrame:
+        """What was logged per operation: entries, distinct rows and the position reached."""
+        return (
+            self.read()
+            .groupBy("op")
+            .agg(
+                F.count("*").alias("entries"),
+                F.count_distinct(key).alias("row_keys"),
+                F.max("pos").alias("max_pos"),
+            )
+        )
+
+
 def loggable(changes: DataFrame) -> DataFrame:
     """The typed changes that a capture logs: all that have an operation and a source."""
     return changes.where(F.col("op").isNotNull() & F.col("source").isNotNull())

@@ -12,11 +12,11 @@ from rowtide.functions.text import digest
 from rowtide.model import CREATE, DELETE, EDIT_OPS
 from rowtide.operators.change_feed import ChangeFeed
 from rowtide.operators.envelopes import envelope, events
-from rowtide.storage.scratch import cached
-from rowtide.storage.table import Batch, KeyedTable, Table
-from rowtide.streaming.job import StreamJob, overlapping
+from rowtide.sinks.table import Batch, KeyedTable, Table
+from rowtide.streaming.job import StreamJob, overlapping, unseen
 from rowtide.toolkit.keyed import earliest_by
 from rowtide.toolkit.parallel import run_together
+from rowtide.toolkit.scratch import cached
 
 
 class DistinctRecords(StreamJob):
@@ -33,13 +33,16 @@ class DistinctRecords(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         content = ["connector", "topic", "pos", "record_key", "value"]
-        firsts = [F.min_by(name, "record_id").alias(name) for name in rows.columns if name not in content]
+        firsts = [
+            F.min_by(name, "record_id").alias(name) for name in rows.columns if name not in content
+        ]
         distinct = rows.groupBy(*content).agg(*firsts, F.count("*").alias("deliveries"))
         with cached(distinct.withColumn("fingerprint", digest(*content))) as fresh:
-            new = fresh.join(overlapping(self.records, fresh), ["pos", "fingerprint"], "anti")
+            new = unseen(fresh, self.records, ["pos", "fingerprint"])
+            tallies = fresh.select(*self.tallies.keys, "record_id", "deliveries")
             run_together(
                 lambda: self.records.append(new.select(*rows.columns, "fingerprint"), batch),
-                lambda: self.tallies.upsert(fresh.select(*self.tallies.keys, "record_id", "deliveries"), batch),
+                lambda: self.tallies.upsert(tallies, batch),
             )
 
 
@@ -54,7 +57,9 @@ class OutboxRelay(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, table_prefix: str = "outbox"):
         self._prefix = table_prefix
-        self._copies = KeyedTable(spark, f"{output_dir}/messages", ["pos", "record_id"], group_by=["destination"])
+        self._copies = KeyedTable(
+            spark, f"{output_dir}/messages", ["pos", "record_id"], group_by=["destination"]
+        )
 
     def messages(self, **group: str) -> DataFrame:
         """All messages, or with `destination=...` those of one destination."""
@@ -64,7 +69,9 @@ class OutboxRelay(StreamJob):
         with cached(earliest_by(self._inserts(rows), self._IDENTITY, "record_id")) as fresh:
             relayed = overlapping(self._copies, fresh).where(~F.col("withdrawn"))
             met = fresh.select(*self._IDENTITY, F.struct(*fresh.columns).alias("new")).join(
-                relayed.select(*self._IDENTITY, F.struct(*fresh.columns).alias("old")), self._IDENTITY, "left"
+                relayed.select(*self._IDENTITY, F.struct(*fresh.columns).alias("old")),
+                self._IDENTITY,
+                "left"
             )
             wins = F.col("old").isNull() | (F.col("new.record_id") < F.col("old.record_id"))
             both = F.array_compact(F.array("new", F.col("old").withField("withdrawn", F.lit(True))))
@@ -99,7 +106,7 @@ class Transactions(StreamJob):
 
     @staticmethod
     def members(feed: ChangeFeed, table: str, amount: str | None = None) -> DataFrame:
-        """A table's changes in the common layout; `amount` names the column whose movement is summed."""
+        """A table's changes in the common layout, with how far each moves the column `amount`."""
 
         def value(side: str, unless_op: str) -> Column:
             return F.zeroifnull(F.when(F.col("op") != unless_op, F.col(side)[amount]))
@@ -117,15 +124,14 @@ class Transactions(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        identity = ["tbl", "row_key", "pos"]
-        with cached(rows.distinct().join(overlapping(self._seen, rows), identity, "anti")) as new:
-            parts = new.where(F.col("gtid").isNotNull()).withColumns(
-                {"first_pos": F.col("pos"), "last_pos": F.col("pos"), "began_ms": F.col("ts_ms")}
-                | {f"{table}_rows": (F.col("tbl") == table).cast("bigint") for table in self._tables}
-            )
-            loose = new.where(F.col("gtid").isNull()).select(*identity, "change_json")
+        identity, is_loose = ["tbl", "row_key", "pos"], F.col("gtid").isNull()
+        ends = {"first_pos": F.col("pos"), "last_pos": F.col("pos"), "began_ms": F.col("ts_ms")}
+        counts = {f"{table}_rows": (F.col("tbl") == table).cast("bigint") for table in self._tables}
+        with cached(rows.distinct()) as fresh, cached(unseen(fresh, self._seen, identity)) as new:
+            totals = self._add_up(new.where(~is_loose).withColumns(ends | counts), ["gtid"])
+            loose = new.where(is_loose).select(*identity, "change_json")
             run_together(
-                lambda: self.totals.upsert(self._add_up(parts, ["gtid"]), batch),
+                lambda: self.totals.upsert(totals, batch),
                 lambda: self.unattributed.append(loose, batch),
             )
             self._seen.append(new.select(*identity, "gtid"), batch)
@@ -141,4 +147,6 @@ class Transactions(StreamJob):
 
 
 def _add_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return tallies.groupBy(*keys).agg(F.min("record_id").alias("record_id"), F.sum("deliveries").alias("deliveries"))
+    return tallies.groupBy(*keys).agg(
+        F.min("record_id").alias("record_id"), F.sum("deliveries").alias("deliveries")
+    )

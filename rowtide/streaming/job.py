@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rowtide.storage.table import Batch, Table
+from rowtide.sinks.table import Batch, Table
+from rowtide.toolkit.parallel import spread
 
 # The delivery under which a job takes its initial snapshot, so that it does so only once.
 SNAPSHOT = Batch("snapshot", 0)
 
+# The id of the running query. It lives in the checkpoint, so it is the same after a restart.
+_QUERY_ID = "sql.streaming.queryId"
+# Without this, a small cached batch keeps one partition, and so one file, per shuffle partition.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 class StreamJob(ABC):
     """Applies each micro-batch to one or more tables.
@@ -29,22 +36,29 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Bring the job's tables up to date with one batch."""
 
-    def start(self, stream: DataFrame, progress_dir: str, every: str | None = None) -> StreamingQuery:
-        """Start in the background: with a batch `every` interval, or until the input is used up."""
-        writer = f"stream:{progress_dir.rstrip('/')}"
-        sink = stream.writeStream.foreachBatch(lambda rows, number: self.apply(rows, Batch(writer, number)))
-        return _scheduled(sink, progress_dir, every).start()
+    def start(
+        self, stream: DataFrame, progress_dir: str, every: str | None = None
+    ) -> StreamingQuery:
+        """Start in the background: a batch `every` interval, or just until the input is used up."""
+        return _scheduled(stream.writeStream.foreachBatch(self._take), progress_dir, every).start()
 
     def catch_up(self, stream: DataFrame, progress_dir: str) -> None:
         """Process everything that has arrived since the last run, then return."""
         self.start(stream, progress_dir).awaitTermination()
 
+    def _take(self, rows: DataFrame, number: int) -> None:
+        own_session = rows.sparkSession
+        own_session.conf.set(_COALESCE_CACHED, "true")
+        self.apply(
+            spread(rows), Batch(own_session.sparkContext.getLocalProperty(_QUERY_ID), number)
+        )
+
 
 def append_to_parquet(
-    stream: DataFrame, output_dir: str, progress_dir: str, every: str | None = None, name: str | None = None
+    stream: DataFrame, output_dir: str, progress_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Start a stateless stream into Spark's own exactly-once file sink."""
-    return _scheduled(stream.writeStream, progress_dir, every).start(output_dir, "parquet", queryName=name)
+    return _scheduled(stream.writeStream, progress_dir, every).start(output_dir, "parquet")
 
 
 def drain_to_parquet(stream: DataFrame, output_dir: str, progress_dir: str) -> DataFrame:
@@ -53,19 +67,24 @@ def drain_to_parquet(stream: DataFrame, output_dir: str, progress_dir: str) -> D
     return stream.sparkSession.read.schema(stream.schema).parquet(output_dir)
 
 
-def within_span(rows: DataFrame, column: str) -> Column:
-    """A test for the range that `column` covers in `rows`.
+def overlapping(table: Table, rows: DataFrame, column: str = "pos") -> DataFrame:
+    """The stored rows within the range of `column` that `rows` cover.
 
-    Used on a stored table, it reaches the Parquet scan, so a batch only reads back the stretch of
-    the log that it overlaps.
+    The range reaches the Parquet scan, so a batch reads back only the stretch of the log that it
+    overlaps. Before the first write the result is empty and shaped like `rows`.
     """
+    if not table.exists():
+        return rows.limit(0)
     low, high = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(low), F.lit(high))
+    return table.read().where(F.col(column).between(F.lit(low), F.lit(high)))
 
 
-def overlapping(table: Table, rows: DataFrame, column: str = "pos") -> DataFrame:
-    """The stored rows within the span of `rows`; before the first write, none shaped like `rows`."""
-    return table.read().where(within_span(rows, column)) if table.exists() else rows.limit(0)
+def unseen(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
+    """The rows that the table does not hold yet. Both are unique in `keys`, which include `pos`."""
+    keys = list(keys)
+    # Narrowing the table to the batch first means that a small batch never has it shuffled.
+    seen = overlapping(table, rows).select(keys).join(rows.select(keys), keys, "semi")
+    return rows.join(seen, keys, "anti").select(rows.columns)
 
 
 def _scheduled(writer: DataStreamWriter, progress_dir: str, every: str | None) -> DataStreamWriter:

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Callable
+from hashlib import sha256
 from threading import RLock
 from typing import NamedTuple
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.model import FAILED, RUNNING, STOPPED
-from rowtide.streaming.job import append_to_parquet
 
 logger = logging.getLogger(__name__)
 
+# Starts a streaming query that keeps its output and its progress in the given folder.
+Launcher = Callable[[str], StreamingQuery]
+
 
 class NotStarted(RuntimeError):
     """A capture that is not live was asked to stop."""
@@ -27,24 +29,30 @@ class CaptureStatus(NamedTuple):
 
 
 class Captures:
-    """Independent captures, each a streaming query with its own log and its own stored progress."""
+    """Independent captures, each a streaming query with its own log and its own stored progress.
+
+    Used as a context manager, it stops them all on the way out.
+    """
 
-    def __init__(self, spark: SparkSession, root_dir: str, every: str = "1 second"):
-        self._spark = spark
+    def __init__(self, root_dir: str):
         self._root_dir = root_dir.rstrip("/")
-        self._every = every
         self._queries: dict[str, StreamingQuery] = {}
         self._stopped: set[str] = set()
         self._lock = RLock()
 
-    def start(self, name: str, events: DataFrame) -> bool:
-        """Start or resume logging a stream. Does nothing, and returns False, if it is live."""
+    def __enter__(self) -> Captures:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.stop_all()
+
+    def start(self, name: str, launch: Launcher) -> bool:
+        """Start or resume a capture. Does nothing, and returns False, if it is live."""
         with self._lock:
             if self.is_live(name):
                 logger.info("capture %s is already running", name)
                 return False
-            folder = self._folder(name)
-            self._queries[name] = append_to_parquet(events, f"{folder}/log", f"{folder}/progress", self._every, folder)
+            self._queries[name] = launch(self.folder(name))
             self._stopped.discard(name)
             return True
 
@@ -52,20 +60,21 @@ class Captures:
         with self._lock:
             if not self.is_live(name):
                 raise NotStarted(f"capture {name} is not running")
-            self._queries[name].stop()
-            self._stopped.add(name)
+            self._halt(name)
 
     def stop_all(self) -> None:
         with self._lock:
             for name in filter(self.is_live, self._queries):
-                self.stop(name)
+                self._halt(name)
 
     def catch_up(self) -> None:
         """Wait until every live capture has logged all that has arrived."""
-        for name in list(filter(self.is_live, self._queries)):
+        with self._lock:
+            live = [query for query in self._queries.values() if query.isActive]
+        for query in live:
             # The first wait may be ended by a look for input that began before this call.
-            self._queries[name].processAllAvailable()
-            self._queries[name].processAllAvailable()
+            query.processAllAvailable()
+            query.processAllAvailable()
 
     def is_live(self, name: str) -> bool:
         return name in self._queries and self._queries[name].isActive
@@ -75,13 +84,14 @@ class Captures:
         with self._lock:
             return {name: self._status(name) for name in self._queries}
 
-    def log(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(f"{self._folder(name)}/log")
+    def folder(self, name: str) -> str:
+        """Where a capture keeps its files. Any name gives a short, safe folder of its own."""
+        label = re.sub(r"[^A-Za-z0-9_.-]", "_", name)[:80]
+        return f"{self._root_dir}/capture-{label}-{sha256(name.encode()).hexdigest()[:16]}"
 
-    def summary(self, name: str, key: str) -> DataFrame:
-        """What a capture has logged per operation: entries, distinct rows and the position reached."""
-        logged = self.log(name).groupBy(F.lit(name).alias("capture"), "op")
-        return logged.agg(F.count("*").alias("entries"), F.count_distinct(key).alias("row_keys"), F.max("pos").alias("max_pos"))
+    def _halt(self, name: str) -> None:
+        self._queries[name].stop()
+        self._stopped.add(name)
 
     def _status(self, name: str) -> CaptureStatus:
         if self.is_live(name):
@@ -89,6 +99,3 @@ class Captures:
         # Stopping interrupts the batch under way, which Spark may record as a failure.
         failure = None if name in self._stopped else self._queries[name].exception()
         return CaptureStatus(FAILED, str(failure)) if failure else CaptureStatus(STOPPED)
-
-    def _folder(self, name: str) -> str:
-        return f"{self._root_dir}/capture-{quote(name, safe='')}"

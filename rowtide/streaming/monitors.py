@@ -19,11 +19,12 @@ from rowtide.functions.times import (
 from rowtide.model import DELETE, TRUNCATE
 from rowtide.operators.envelopes import events
 from rowtide.operators.run_control import CommandLog
-from rowtide.storage.scratch import cached
-from rowtide.storage.table import Batch, KeyedTable, Table
+from rowtide.sinks.table import Batch, KeyedTable, Table
 from rowtide.streaming.job import StreamJob, overlapping
 from rowtide.toolkit.keyed import sum_by
 from rowtide.toolkit.parallel import run_together
+from rowtide.toolkit.scratch import cached
+from rowtide.toolkit.skew import skew_join
 
 
 class HourlyCounts(StreamJob):
@@ -35,16 +36,22 @@ class HourlyCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, late_after_hours: int = 2):
         self._late_after_ms = late_after_hours * HOUR_MS
-        self.counts = KeyedTable(spark, f"{output_dir}/counts", ["window_start", "db", "op"], sum_by)
+        self.counts = KeyedTable(
+            spark, f"{output_dir}/counts", ["window_start", "db", "op"], sum_by
+        )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         start_ms = round_down(F.col("ts_ms"), HOUR_MS)
         is_late = epoch_millis(F.col("received_at")) - self._late_after_ms >= start_ms
         counts = (
             events(rows, having=["ts_ms"])
-            .select(from_millis(start_ms).alias("window_start"), "db", "op", is_late.alias("is_late"))
+            .select(
+                from_millis(start_ms).alias("window_start"), "db", "op", is_late.alias("is_late")
+            )
             .groupBy(*self.counts.keys)
-            .agg(F.count_if(~F.col("is_late")).alias("on_time"), F.count_if("is_late").alias("late"))
+            .agg(
+                F.count_if(~F.col("is_late")).alias("on_time"), F.count_if("is_late").alias("late")
+            )
         )
         self.counts.upsert(counts, batch)
 
@@ -56,7 +63,9 @@ class MassDeleteAlerts(StreamJob):
     are counted again from the stored removals, so a redelivery cannot push one over the threshold.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, min_deletes: int = 10, slide_minutes: int = 5):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, min_deletes: int = 10, slide_minutes: int = 5
+    ):
         self._min_deletes, self._slide_ms = min_deletes, slide_minutes * MINUTE_MS
         self._removals = Table(spark, f"{output_dir}/removals")
         self.alerts = KeyedTable(spark, f"{output_dir}/alerts", ["db", "tbl", "window_start"])
@@ -64,51 +73,68 @@ class MassDeleteAlerts(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         window, is_delete = ["db", "tbl", "start_ms"], F.col("op") == DELETE
         latest_start = round_down(F.col("ts_ms"), self._slide_ms)
+        starts = F.array(latest_start, F.try_subtract(latest_start, F.lit(self._slide_ms)))
         removals = events(rows, [DELETE, TRUNCATE], ["db", "tbl", "ts_ms"]).select(
             "db",
             "tbl",
-            F.explode(F.array(latest_start, F.try_subtract(latest_start, F.lit(self._slide_ms)))).alias("start_ms"),
+            F.explode(starts).alias("start_ms"),
             "op",
             "pos",
             F.when(is_delete, F.col("record_key")).alias("record_key"),
         )
         with cached(removals.distinct()) as fresh:
-            earlier = overlapping(self._removals, fresh, "start_ms").join(fresh.select(*window).distinct(), window, "semi")
+            stored = overlapping(self._removals, fresh, "start_ms")
+            earlier = skew_join(stored, fresh.select(*window).distinct(), window, "semi")
             alerts = (
                 fresh.unionByName(earlier)
                 .distinct()
                 .groupBy("db", "tbl", from_millis(F.col("start_ms")).alias("window_start"))
-                .agg(F.count_if(is_delete).alias("deletes"), F.count_if(~is_delete).alias("truncates"))
+                .agg(
+                    F.count_if(is_delete).alias("deletes"),
+                    F.count_if(~is_delete).alias("truncates"),
+                )
                 .where((F.col("deletes") >= self._min_deletes) | (F.col("truncates") > 0))
             )
-            run_together(lambda: self.alerts.upsert(alerts, batch), lambda: self._removals.append(fresh, batch))
+            run_together(
+                lambda: self.alerts.upsert(alerts, batch),
+                lambda: self._removals.append(fresh, batch),
+            )
 
 
 class SilenceAlerts(StreamJob):
     """An alert whenever a connector delivers nothing for longer than `hours`.
 
-    The clock is the latest arrival from any connector, so an alert opens while the silence lasts and
-    closes when records return. Batches must come in order of arrival.
+    The clock is the latest arrival from any connector, so an alert opens while the silence lasts
+    and closes when records return. Batches must come in order of arrival.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, hours: int = 24):
         self._limit_us = hours * HOUR_US
-        self._last_seen = KeyedTable(spark, f"{output_dir}/last_seen", ["connector"], _latest_sign_of_life)
+        self._last_seen = KeyedTable(
+            spark, f"{output_dir}/last_seen", ["connector"], _latest_sign_of_life
+        )
         self.alerts = KeyedTable(spark, f"{output_dir}/alerts", ["connector", "silent_from"])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        # No gap beyond the limit fits inside a period of that length, so its two ends stand for it.
+        # No gap beyond the limit fits into a period of that length, so its two ends stand for it.
         period = floor_div(epoch_micros(F.col("received_at")), self._limit_us)
-        spans = rows.groupBy("connector", period).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+        spans = rows.groupBy("connector", period).agg(
+            F.min("received_at").alias("first"), F.max("received_at").alias("last")
+        )
         with cached(spans.select("connector", "first", "last")) as fresh:
             known = fresh
             if self._last_seen.exists():
                 known = fresh.unionByName(self._last_seen.read().withColumn("first", F.col("last")))
             now = known.agg(epoch_micros(F.max("last"))).first()[0]
             until = F.lead("first").over(Window.partitionBy("connector").orderBy("last", "first"))
-            length = F.coalesce(epoch_micros(F.col("silent_until")), F.lit(now)) - epoch_micros(F.col("silent_from"))
+            length = (
+                F.coalesce(epoch_micros(F.col("silent_until")), F.lit(now))
+                - epoch_micros(F.col("silent_from"))
+            )
             alerts = (
-                known.select("connector", F.col("last").alias("silent_from"), until.alias("silent_until"))
+                known.select(
+                    "connector", F.col("last").alias("silent_from"), until.alias("silent_until")
+                )
                 .where(length > self._limit_us)
                 .withColumn("silent_seconds", floor_div(length, SECOND_US))
             )
@@ -130,22 +156,24 @@ class StatusTransitions(StreamJob):
         self.quarantine = Table(spark, f"{output_dir}/quarantine")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), cached(self._standing(rows)) as configs:
-            calls = rows.join(configs.select(F.col("id").alias("config_id"), "judged_seq"), "config_id")
-            is_late = F.coalesce(F.col("seq") <= F.col("judged_seq"), F.lit(False))
-            log = CommandLog(calls.where(~is_late).select(rows.columns), configs)
-            with cached(log.transitions()) as transitions:
-                run_together(
-                    lambda: self.transitions.append(transitions, batch),
-                    lambda: self.quarantine.append(calls.where(is_late), batch),
-                )
-                ends = transitions.groupBy(F.col("config_id").alias("id")).agg(F.max_by("to_status", "seq").alias("end"))
-                reached = configs.join(ends, "id", "left").select(
-                    "id",
-                    F.coalesce("end", "running_status").alias("status"),
-                    F.greatest("judged_seq", "newest_seq").alias("judged_seq"),
-                )
-                self._reached.upsert(reached, batch)
+        is_late = (F.col("seq") <= F.col("judged_seq")).eqNullSafe(True)
+        with cached(self._standing(rows)) as configs:
+            judged = configs.select(F.col("id").alias("config_id"), "judged_seq")
+            with cached(skew_join(rows, judged, ["config_id"])) as calls:
+                self.quarantine.append(calls.where(is_late), batch)
+                self._publish(CommandLog(calls.where(~is_late), configs), batch)
+
+    def _publish(self, log: CommandLog, batch: Batch) -> None:
+        with cached(log.transitions()) as transitions:
+            self.transitions.append(transitions, batch)
+            by_config = transitions.groupBy(F.col("config_id").alias("id"))
+            ends = by_config.agg(F.max_by("to_status", "seq").alias("end"))
+            reached = log.configs.join(ends, "id", "left").select(
+                "id",
+                F.coalesce("end", "running_status").alias("status"),
+                F.greatest("judged_seq", "newest_seq").alias("judged_seq"),
+            )
+            self._reached.upsert(reached, batch)
 
     def _standing(self, calls: DataFrame) -> DataFrame:
         """The called configurations with the status and `judged_seq` that earlier batches left."""

@@ -11,93 +11,116 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions import sqltypes
-from rowtide.functions.jsontext import Node
-from rowtide.model import DELETE, ROW_OPS, TRUNCATE
-from rowtide.operators.envelopes import envelope, events
+from rowtide.functions.jsontext import Node, once
+from rowtide.model import ROW_OPS, TRUNCATE
+from rowtide.operators.envelopes import events
 from rowtide.operators.identity import identified_versions
 from rowtide.operators.images import with_version
-from rowtide.storage.scratch import cached
-from rowtide.storage.table import Batch, KeyedTable, Table
+from rowtide.operators.mirrors import surviving
+from rowtide.sinks.table import Batch, KeyedTable, Table
 from rowtide.streaming.job import StreamJob
 from rowtide.toolkit.keyed import latest_by
 from rowtide.toolkit.parallel import run_together
+from rowtide.toolkit.scratch import cached
+from rowtide.toolkit.skew import skew_join
 
 
 class TypedMirror(StreamJob):
-    """Mirrors all tables of the raw feed. `table(db, tbl)` gives one of them with its present columns.
+    """Mirrors all tables of the raw feed; `table(db, tbl)` gives one with its present columns.
 
-    Changes that have no key, or for which no schema is known, are kept whole in `unapplied`.
+    Records that have no key, or for which no schema is known, are kept unchanged in `unapplied`, so
+    they can be applied once the history has caught up.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.catalog = Table(spark, f"{output_dir}/catalog")
         self.unapplied = Table(spark, f"{output_dir}/unapplied")
         # A table's last truncate is its row with a null key.
-        self._rows = KeyedTable(spark, f"{output_dir}/rows", ["table_id", "record_key"], _last_change, group_by=["table_id"])
+        self._rows = KeyedTable(
+            spark,
+            f"{output_dir}/rows",
+            ["table_id", "record_key"],
+            _last_change,
+            group_by=["table_id"],
+        )
 
     def load_schemas(self, history: DataFrame) -> None:
         """Take over the schema history. Call it again as the history grows; ids stay the same."""
         self.catalog.replace(identified_versions(history))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        truncates = F.col("op") == TRUNCATE
-        problem = F.when(F.col("version").isNull(), "NO_SCHEMA").when(F.col("record_key").isNull() & ~truncates, "NO_KEY")
-        catalog = self.catalog.read()
-        versioned = with_version(rows, _changes, catalog.drop("columns")).withColumn("problem", problem)
-        with cached(versioned):
-            changes = versioned.where(F.col("problem").isNull()).select(
-                "version.table_id",
-                F.when(~truncates, F.col("record_key")).alias("record_key"),
-                "version.history_id",
-                "pos",
-                "record_id",
-                "op",
-                "after",
+        found = events(rows, having=["db", "tbl"]).where(F.col("op").isin(*ROW_OPS, TRUNCATE))
+        is_keyless = F.col("record_key").isNull() & (F.col("op") != TRUNCATE)
+        problem = F.when(F.col("version").isNull(), "NO_SCHEMA").when(is_keyless, "NO_KEY")
+        with (
+            cached(found.select(*rows.columns, "db", "tbl", "op")) as changes,
+            cached(with_version(changes, self.catalog.read().drop("columns"))) as versioned,
+        ):
+            misfits = versioned.where(problem.isNotNull()).select(
+                *rows.columns, problem.alias("problem")
             )
-            last = _last_change(changes, self._rows.keys).join(catalog.select("history_id", "columns"), "history_id")
             run_together(
-                lambda: self._rows.upsert(_typed(last), batch),
-                lambda: self.unapplied.append(versioned.dropna(subset="problem").drop("version"), batch),
+                lambda: self._merge(versioned.where(problem.isNull()), batch),
+                lambda: self.unapplied.append(misfits, batch),
             )
 
     def table(self, db: str, tbl: str) -> DataFrame:
         """One table under its present name, with its present columns and types.
 
-        `_rescued` holds, as JSON, the fields that the schema did not declare or that did not fit it.
+        `_rescued` holds, as JSON, the fields that the schema did not declare or that did not fit
+        it.
         """
         version = self._present().where((F.col("db") == db) & (F.col("tbl") == tbl)).first()
         if version is None:
             raise LookupError(f"no table {db}.{tbl} exists at the end of the schema history")
-        columns = [Node(F.col("cells")[column.id]).cast(column.spark_type).alias(column.name) for column in version.columns]
-        return _surviving(self._rows.read(table_id=version.table_id)).select(*columns, F.col("rescued").alias("_rescued"))
+        columns = [
+            Node(F.col("cells")[column.id]).cast(column.spark_type).alias(column.name)
+            for column in version.columns
+        ]
+        rows = self._existing(table_id=version.table_id)
+        return rows.select(*columns, F.col("rescued").alias("_rescued"))
 
     def all_rows(self) -> DataFrame:
-        """The rows of all tables side by side: each with its table's `columns` and its values as JSON."""
-        columns = F.col("columns")
-        layout = F.transform(columns, lambda column: F.concat_ws(" ", column["name"], column["spark_type"]))
-        values = F.map_from_arrays(columns["name"], F.transform(columns, lambda column: F.col("cells")[column["id"]]))
-        return (
-            _surviving(self._rows.read())
-            .join(self._present().withColumn("layout", F.array_join(layout, ", ")), "table_id")
-            .select(
-                "db",
-                "tbl",
-                "record_key",
-                "pos",
-                F.col("layout").alias("columns"),
-                F.to_json(values).alias("row_json"),
-                F.col("rescued").alias("rescued_json"),
-            )
+        """The rows of all tables, each with its table's `columns` and its values as JSON."""
+        layout = F.transform(
+            "columns", lambda column: F.concat_ws(" ", column["name"], column["spark_type"])
+        )
+        tables = self._present().select(
+            "table_id",
+            "db",
+            "tbl",
+            F.col("columns.id").alias("ids"),
+            F.col("columns.name").alias("names"),
+            F.array_join(layout, ", ").alias("columns"),
+        )
+        values = F.map_from_arrays("names", F.transform("ids", lambda cell: F.col("cells")[cell]))
+        return skew_join(self._existing(), tables, ["table_id"], like=self._rows.versions()).select(
+            "db",
+            "tbl",
+            "record_key",
+            "pos",
+            "columns",
+            F.to_json(values).alias("row_json"),
+            F.col("rescued").alias("rescued_json"),
         )
 
-    def _present(self) -> DataFrame:
-        return self.catalog.read().where(F.col("to_pos").isNull())
+    def _merge(self, versioned: DataFrame, batch: Batch) -> None:
+        """Decode and store the last change of each row; earlier ones are never decoded."""
+        key = F.when(F.col("op") != TRUNCATE, F.col("record_key")).alias("record_key")
+        changes = versioned.select(
+            "version.table_id", key, "version.history_id", "pos", "record_id", "op", "value"
+        )
+        schemas = self.catalog.read().select("history_id", "columns")
+        last = skew_join(
+            _last_change(changes, self._rows.keys), schemas, ["history_id"], like=changes
+        )
+        self._rows.upsert(_typed(last), batch)
 
+    def _existing(self, **group: str) -> DataFrame:
+        return surviving(self._rows.read(**group), ["table_id"], self._rows.versions(**group))
 
-def _changes(records: DataFrame) -> DataFrame:
-    images = [F.when(envelope()[side].is_object(), envelope()[side].variant()).alias(side) for side in ("before", "after")]
-    found = events(records, having=["db", "tbl"]).where(F.col("op").isin(*ROW_OPS, TRUNCATE))
-    return found.select("record_id", "db", "tbl", "pos", "record_key", "op", *images)
+    def _present(self) -> DataFrame:
+        return self.catalog.read().where(F.col("to_pos").isNull())
 
 
 def _last_change(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -105,16 +128,20 @@ def _last_change(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _typed(changes: DataFrame) -> DataFrame:
-    """Replace each image by its `cells` by column id and by what had to be `rescued`."""
+    """Replace each record's value by its `cells` by column id and by what had to be `rescued`."""
     columns, fields, values = F.col("columns"), F.col("fields"), F.col("values")
 
     def is_unread(name: Column, raw: Column) -> Column:
         decoded = F.get(values, (F.array_position(columns["name"], name) - 1).cast("int"))
         return decoded.isNull() & ~F.is_variant_null(raw)
 
+    raw_values = F.transform(columns["name"], lambda name: fields[name])
+    decoded = F.zip_with(
+        raw_values, columns, lambda raw, column: sqltypes.decode(Node(raw), column)
+    )
     return (
-        changes.withColumn("fields", Node(F.col("after")).fields())
-        .withColumn("values", F.transform(columns, lambda column: sqltypes.decode(Node(fields[column["name"]]), column)))
+        changes.withColumn("fields", once(Node(F.try_parse_json("value"))["after"].fields()))
+        .withColumn("values", decoded)
         .withColumn("unread", F.map_filter(fields, is_unread))
         .select(
             "table_id",
@@ -126,9 +153,3 @@ def _typed(changes: DataFrame) -> DataFrame:
             F.when(F.size("unread") > 0, F.to_json("unread")).alias("rescued"),
         )
     )
-
-
-def _surviving(rows: DataFrame) -> DataFrame:
-    truncates = rows.where(F.col("record_key").isNull()).select("table_id", F.col("pos").alias("truncated_at"))
-    live = rows.where(~F.col("op").isin(DELETE, TRUNCATE)).join(truncates, "table_id", "left")
-    return live.where(F.col("truncated_at").isNull() | (F.col("truncated_at") <= F.col("pos")))

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.change_feed import ChangeFeed, existing, newest, snapshot_upserts
 from rowtide.operators.history import mark_versions
-from rowtide.storage.scratch import cached
-from rowtide.storage.table import Batch, KeyedTable
+from rowtide.sinks.table import Batch, KeyedTable
 from rowtide.streaming.job import SNAPSHOT, StreamJob
 from rowtide.toolkit.keyed import join_on, sum_by
+from rowtide.toolkit.scratch import cached
+from rowtide.toolkit.skew import skew_join
 
 
 class Replica(StreamJob):
-    """A copy of a source table in which deleted rows keep their last values under `is_deleted`."""
+    """A copy of a source table in which a deleted row keeps its last values and `is_deleted`."""
 
     def __init__(self, spark: SparkSession, output_dir: str, key: str):
         self.key = key
@@ -35,14 +36,20 @@ class Replica(StreamJob):
 
 
 class LiveTotals(StreamJob):
-    """The count, sum and maximum of `amount` per group, over the current rows where `counted` holds.
+    """Count, sum and maximum of `amount` per group, over the current rows where `counted` holds.
 
     What a change replaces is taken from the stored row, never from its `before` image, which may be
     wrong. A maximum cannot be taken back, so each group also keeps how many rows have each amount.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, key: str, groups: Sequence[str], amount: str, counted: Column
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        key: str,
+        groups: Sequence[str],
+        amount: str,
+        counted: Column
     ):
         self._key, self._groups, self._amount, self._counted = key, list(groups), amount, counted
         self._rows = KeyedTable(spark, f"{output_dir}/rows", [key], newest)
@@ -63,15 +70,22 @@ class LiveTotals(StreamJob):
             return
         entry = F.when(self._counted & ~F.col("is_deleted"), F.struct(*self._amounts.keys))
         fresh = newest(upserts.select(self._key, "last_pos", entry.alias("entry")), [self._key])
-        stored = _stored(self._rows, fresh).select(self._key, F.struct("last_pos", "entry").alias("old"))
-        is_newer = F.col("old").isNull() | (F.struct("last_pos") > F.struct("old.last_pos"))
-        with cached(fresh.join(stored, self._key, "left").where(is_newer)) as applied:
-            signed = F.create_map(F.lit(1), "entry", F.lit(-1), "old.entry")
-            moves = applied.select(F.explode(signed).alias("rows", "entry")).dropna().select("entry.*", "rows")
+        with cached(fresh), cached(self._superseding(fresh)) as applied:
+            signed = F.explode(F.create_map(F.lit(1), "entry", F.lit(-1), "old.entry"))
+            moves = applied.select(signed.alias("rows", "entry")).dropna().select("entry.*", "rows")
             self._amounts.upsert(_net_counts(moves, self._amounts.keys), batch)
             self._summary.upsert(self._summarize(moves.select(*self._groups).distinct()), batch)
             self._rows.upsert(applied.drop("old"), batch)
 
+    def _superseding(self, fresh: DataFrame) -> DataFrame:
+        """The fresh rows that are newer than the stored ones, which they carry along as `old`."""
+        stored = (
+            self._rows.lookup(fresh.select(self._key)) if self._rows.exists() else fresh.limit(0)
+        )
+        old = stored.select(self._key, F.struct("last_pos", "entry").alias("old"))
+        is_newer = F.col("old").isNull() | (F.struct("last_pos") > F.struct("old.last_pos"))
+        return fresh.join(old, self._key, "left").where(is_newer)
+
     def _summarize(self, touched: DataFrame) -> DataFrame:
         """Totals of the touched groups; an emptied group gets nulls, which hide it."""
         sums = self._amounts.lookup(touched).groupBy(*self._groups)
@@ -104,7 +118,7 @@ class JoinedView(StreamJob):
         return existing(self._view.read()).drop("last_pos")
 
     def interleave(self, child_changes: DataFrame, parent_changes: DataFrame) -> DataFrame:
-        """Both change streams as one, so that they share a checkpoint and the view has one writer."""
+        """Both streams as one, so that they share a checkpoint and the view has one writer."""
         children = ChangeFeed(child_changes, self._key).as_upserts()
         parents = ChangeFeed(parent_changes, self._parent_key).as_upserts()
         parent = F.struct(self._parent_key, *self._details, "is_deleted", "last_pos")
@@ -113,32 +127,42 @@ class JoinedView(StreamJob):
         )
 
     def load_snapshot(self, snapshot: DataFrame, parent_changes: DataFrame) -> None:
-        """Seed the view. No parent is known yet, so `parent_changes` only lends its column types."""
+        """Seed the view. No parent is known yet, so `parent_changes` only lends its types."""
         types = ChangeFeed(parent_changes, self._parent_key).image_type
         unknown = [F.lit(None).cast(types[name].dataType).alias(name) for name in self._details]
-        rows = snapshot_upserts(snapshot).select(*self._child_columns, F.lit(False).alias("has_parent"), *unknown)
+        rows = snapshot_upserts(snapshot).select(
+            *self._child_columns, F.lit(False).alias("has_parent"), *unknown
+        )
         self._view.upsert(rows, SNAPSHOT)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            children, parents = (rows.dropna(subset=side).select(f"{side}.*") for side in ("child", "parent"))
-            self._parents.upsert(newest(parents, [self._parent_key]), batch)
-            if self._view.exists():
-                reached = self._view.versions().join(parents.select(self._parent_key).distinct(), self._parent_key, "semi")
-                affected = children.select(self._key).union(reached.select(self._key)).distinct()
-                children = children.unionByName(self._view.lookup(affected).select(*self._child_columns))
-            self._view.upsert(self._with_details(newest(children, [self._key])), batch)
+        children = newest(rows.dropna(subset="child").select("child.*"), [self._key])
+        parents = newest(rows.dropna(subset="parent").select("parent.*"), [self._parent_key])
+        with cached(children), cached(parents):
+            self._parents.upsert(parents, batch)
+            with cached(self._affected(children, parents)) as affected:
+                self._view.upsert(self._with_details(affected), batch)
+
+    def _affected(self, children: DataFrame, parents: DataFrame) -> DataFrame:
+        """The newest form of every row that changed itself or whose parent did."""
+        if not self._view.exists():
+            return children
+        links = self._view.versions().select(self._key, self._parent_key)
+        reached = skew_join(links, parents.select(self._parent_key), [self._parent_key], "semi")
+        keys = children.select(self._key).union(reached.select(self._key)).distinct()
+        stored = self._view.lookup(keys).select(*self._child_columns)
+        return newest(children.unionByName(stored), [self._key])
 
     def _with_details(self, children: DataFrame) -> DataFrame:
         parents = existing(self._parents.lookup(children.select(self._parent_key).distinct()))
         parents = parents.select(self._parent_key, F.struct(*self._details).alias("parent"))
-        return children.join(parents, self._parent_key, "left").select(
+        return skew_join(children, parents, [self._parent_key], "left").select(
             *self._child_columns, F.col("parent").isNotNull().alias("has_parent"), "parent.*"
         )
 
 
 class DimensionHistory(StreamJob):
-    """A slowly changing dimension over the `tracked` columns that mends itself when changes are late.
+    """A slowly changing dimension over the `tracked` columns that late changes can still amend.
 
     Every change is stored with whether it opens a version, since a late one can make it do so. A
     batch reworks a key only from the version that was in force at its earliest new change.
@@ -150,28 +174,27 @@ class DimensionHistory(StreamJob):
 
     def versions(self) -> DataFrame:
         opened = self._changes.read().where("opens")
-        return opened.select(self._key, F.col("last_pos").alias("from_pos"), "to_pos", *self._tracked)
+        return opened.select(
+            self._key, F.col("last_pos").alias("from_pos"), "to_pos", *self._tracked
+        )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        changes = ChangeFeed(rows, self._key).as_upserts().select(self._key, *self._tracked, "is_deleted", "last_pos")
+        upserts = ChangeFeed(rows, self._key).as_upserts()
+        changes = upserts.select(self._key, *self._tracked, "is_deleted", "last_pos")
         if self._changes.exists():
             changes = changes.unionByName(self._open_to_revision(changes).select(changes.columns))
         with cached(changes):
-            self._changes.upsert(mark_versions(changes, self._key, self._tracked).drop("version_no"), batch)
+            marked = mark_versions(changes, self._key, self._tracked)
+            self._changes.upsert(marked.drop("version_no"), batch)
 
     def _open_to_revision(self, fresh: DataFrame) -> DataFrame:
-        pos = F.col("last_pos")
-        earliest = fresh.groupBy(self._key).agg(F.min(pos).alias("earliest"))
-        stored = self._changes.read().join(earliest, self._key)
-        in_force = stored.where(F.col("opens") & (pos < F.col("earliest")))
-        # Grouping by the bare join key would keep Spark from splitting a hot key in the join.
-        since = in_force.groupBy(F.struct(self._key).alias("row")).agg(F.max(pos).alias("since"))
-        reworked = stored.join(since.select("row.*", "since"), self._key, "left")
-        return reworked.where(F.col("since").isNull() | (pos >= F.col("since")))
-
-
-def _stored(table: KeyedTable, fresh: DataFrame) -> DataFrame:
-    return table.lookup(fresh.select(*table.keys)) if table.exists() else fresh.limit(0)
+        """Per key, the version in force at its earliest fresh change and all changes from there."""
+        earliest = fresh.groupBy(self._key).agg(F.min("last_pos").alias("earliest"))
+        stored = self._changes.lookup(earliest.select(self._key))
+        ended_before = (F.col("to_pos") < F.col("earliest")).eqNullSafe(True)
+        revisable = (F.col("last_pos") >= F.col("earliest")) | (F.col("opens") & ~ended_before)
+        dated = skew_join(stored, earliest, [self._key], like=self._changes.versions())
+        return dated.where(revisable)
 
 
 def _net_counts(moves: DataFrame, keys: Sequence[str]) -> DataFrame:

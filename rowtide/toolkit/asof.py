@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.toolkit.timeline import Reshape, Timeline, find_cuts, following, previous
+from rowtide.toolkit.timeline import Timeline, following, previous
 
 
 def join_nearest(
@@ -19,31 +19,24 @@ def join_nearest(
     keys: Sequence[str],
     row_id: str,
     *,
-    at: str = "pos",
     forward: bool = False,
-    decode: Reshape | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Add the struct `match` to every row: the last version at or before it, or null.
+    """Add the struct `match` to every row: the last version at or before its `pos`, or null.
 
-    With `forward`, it is the first version strictly after it. Both sides have the `keys` and the
-    integer column `at`, and `versions` is unique in these; a null key matches nothing. `row_id`
-    lets many rows at one position, such as a snapshot, be split between tasks. `decode` is applied
-    to `rows` first; passing a costly step this way keeps it to a single pass over the data.
+    With `forward`, it is the first version strictly after it. Both sides have the `keys` and `pos`,
+    and `versions` is unique in these; a null key matches nothing. `row_id` lets many rows at one
+    position, such as a snapshot, be split between tasks. `distinct` drops the repeated rows of both
+    sides on the way. The inputs are read more than once, so store them first if they are costly.
     """
-
-    def as_probes(source: DataFrame) -> DataFrame:
-        return (decode(source) if decode else source).withColumn("_tie", F.xxhash64(row_id))
-
-    probes = as_probes(rows)
+    probes = rows.withColumn("_tie", F.xxhash64(row_id))
     payload = F.struct(*[column for column in versions.columns if column not in keys])
-    # The null tie-break puts a version ahead of the rows at its own position.
-    marks = versions.dropna(subset=list(keys)).select(
-        *keys, at, F.lit(None).cast("bigint").alias("_tie"), payload.alias("match")
-    )
-    order = [at, "_tie"]
-    cuts = find_cuts(rows, keys, order, as_probes) + find_cuts(marks, keys, order)
+    marks = versions.dropna(subset=list(keys)).select(*keys, "pos", payload.alias("match"))
+    # Having no tie-break puts a version ahead of the rows at its own position.
+    mixed = probes.unionByName(marks, allowMissingColumns=True)
+    timeline = Timeline.of(mixed, keys, "pos", "_tie")
     look = following if forward else previous
-    matched = Timeline(keys, order, cuts).scan(
-        probes.unionByName(marks, allowMissingColumns=True), match=look(F.col("match"))
+    matched = timeline.scan(
+        timeline.distinct(mixed) if distinct else mixed, match=look(F.col("match"))
     )
-    return matched.where(F.col("_tie").isNotNull()).select(*probes.columns, "match").drop("_tie")
+    return matched.where(F.col("_tie").isNotNull()).select(*rows.columns, "match")

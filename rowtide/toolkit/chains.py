@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.storage.scratch import staged
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -17,16 +18,18 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     carried = [column for column in links.columns if column not in ("node", "next")]
     unfinished = F.col("next").isNotNull()
-    moving = staged(links.withColumn("steps", unfinished.cast("bigint")))
+    moving = materialize(links.withColumn("steps", unfinished.cast("bigint")))
     arrived: list[DataFrame] = []
     while not moving.where(unfinished).isEmpty():
         everyone = reduce(DataFrame.unionByName, arrived, moving)
         arrived.append(moving.where(~unfinished))
-        walkers = moving.where(unfinished).select(
-            F.col("node").alias("_walker"), F.col("steps").alias("_walked"), F.col("next").alias("node")
+        walkers = (
+            moving.where(unfinished)
+            .select("node", "steps", "next")
+            .toDF("_walker", "_walked", "node")
         )
-        moving = staged(
-            walkers.join(everyone, "node").select(
+        moving = materialize(
+            skew_join(walkers, everyone, ["node"]).select(
                 F.col("_walker").alias("node"),
                 "next",
                 *carried,

@@ -1,4 +1,7 @@
-"""First come, first served under two unique keys at once."""
+"""First come, first served under two unique keys at once.
+
+A claim has an `id` that gives its turn, and needs both its `left` and its `right` key to be free.
+"""
 
 import math
 from collections.abc import Iterator
@@ -9,45 +12,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.session import MAX_TASK_ROWS, tuning
-from rowtide.storage.scratch import materialize, staged
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
+
+_SIDES = ["left", "right"]
+
+
+def numbered_keys(claims: DataFrame) -> DataFrame:
+    """Replace each key by the id of the earliest claim on it.
+
+    A claim with a null id stands for keys that were taken before any claim was made. It is left out
+    of the result, and its keys become null.
+    """
+    keys = claims.unpivot("id", _SIDES, "side", "key")
+    firsts = keys.groupBy("side", "key").agg(
+        F.when(F.bool_and(F.col("id").isNotNull()), F.min("id")).alias("first")
+    )
+    numbered = skew_join(keys.dropna(), firsts, ["side", "key"]).groupBy("id")
+    return numbered.agg(
+        *[F.max(F.when(F.col("side") == side, F.col("first"))).alias(side) for side in _SIDES]
+    )
 
 
 def granted_claims(claims: DataFrame) -> DataFrame:
-    """The `id` of every claim that would succeed if claims came one at a time by ascending id.
+    """Those of the claims from `numbered_keys` that succeed if they come one at a time.
 
-    A claim needs both its `left` and its `right` key to be free, and a refused claim takes neither,
-    so one verdict can hang on a long chain of earlier ones. Claims that are first on both keys are
-    granted outright. The contested rest is cut into blocks of bounded size that are walked in
-    parallel; each pass settles the whole first block and whatever else does not depend on an
-    earlier block.
+    A refused claim takes neither key, so one verdict can hang on a long chain of earlier ones.
+    Claims that are first on both keys are granted outright. The contested rest is cut into blocks
+    of bounded size that are walked in parallel; each pass settles the whole first block and
+    whatever else does not depend on an earlier block.
     """
     block_rows = tuning(claims.sparkSession, MAX_TASK_ROWS)
-    first_on_both = (F.col("id") == F.col("left")) & (F.col("id") == F.col("right"))
-    unique = claims.groupBy("left", "right").agg(F.min("id").alias("id"))
-    verdicts = materialize(_name_keys_by_first_claim(unique).withColumn("granted", first_on_both))
-    granted = []
+    verdicts = claims.withColumn("granted", F.least(*_SIDES) == F.col("id"))
+    granted = [verdicts.where("granted")]
     while True:
-        winners = verdicts.where("granted")
-        granted.append(winners.select("id"))
-        waiting = verdicts.where("NOT granted")
-        waiting = staged(waiting.join(winners, "left", "anti").join(winners, "right", "anti"))
+        waiting = materialize(_still_possible(verdicts))
         blocks = math.ceil(waiting.count() / block_rows)
-        if not blocks:
-            return reduce(DataFrame.unionByName, granted)
-        verdicts = materialize(_walk_blocks(_name_keys_by_first_claim(waiting), blocks))
+        if blocks:
+            verdicts = materialize(_walk_blocks(waiting, blocks))
+            granted.append(verdicts.where("granted"))
+        if blocks <= 1:
+            return reduce(DataFrame.unionByName, granted).drop("granted")
 
 
-def _name_keys_by_first_claim(claims: DataFrame) -> DataFrame:
-    """Replace each key by the id of the earliest claim on it."""
-    named = claims
-    for side in ("left", "right"):
-        firsts = claims.groupBy(side).agg(F.min("id").alias("first"))
-        named = named.join(firsts, side).drop(side).withColumnRenamed("first", side)
-    return named.select("id", "left", "right")
+def _still_possible(verdicts: DataFrame) -> DataFrame:
+    """The undecided claims that lost no key to a granted one; of equal claims only the first."""
+    waiting = verdicts.where("NOT granted")
+    for side in _SIDES:
+        taken = verdicts.where("granted").select(side)
+        waiting = skew_join(waiting, taken, [side], "anti", like=verdicts)
+    return waiting.groupBy(*_SIDES).agg(F.min("id").alias("id"))
 
 
 def _walk_blocks(claims: DataFrame, blocks: int) -> DataFrame:
     """Drop the claims that are certain to fail and mark those that are certain to succeed."""
+    layout = pa.schema({"id": "int64", "left": "int64", "right": "int64", "granted": "bool"})
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken, in_doubt, block_start = set(), set(), None
@@ -59,11 +78,15 @@ def _walk_blocks(claims: DataFrame, blocks: int) -> DataFrame:
                 keys = {("left", claim["left"]), ("right", claim["right"])}
                 if keys & taken:
                     continue
-                wanted_earlier = min(claim["left"], claim["right"]) < block_start
-                claim["granted"] = not (wanted_earlier or keys & in_doubt)
+                claim["granted"] = claim["first_rival"] >= block_start and not keys & in_doubt
                 (taken if claim["granted"] else in_doubt).update(keys)
                 kept.append(claim)
-            yield pa.RecordBatch.from_pylist(kept, batch.schema.append(pa.field("granted", "bool")))
+            yield pa.RecordBatch.from_pylist(kept, layout)
 
+    if blocks == 1:
+        claims = claims.withColumn("first_rival", F.col("id"))
+    else:
+        rivals = numbered_keys(claims).select("id", F.least(*_SIDES).alias("first_rival"))
+        claims = claims.join(rivals, "id")
     ordered = claims.repartitionByRange(blocks, "id").sortWithinPartitions("id")
     return ordered.mapInArrow(walk, "id bigint, left bigint, right bigint, granted boolean")

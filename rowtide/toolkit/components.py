@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.session import MAX_TASK_ROWS, tuning
-from rowtide.storage.scratch import materialize, staged
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,18 +21,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simplified(edges))
     contractions = []
     while not edges.groupBy("scope").count().where(F.col("count") > limit).isEmpty():
-        leaders = staged(_choose_leaders(edges, len(contractions)))
+        leaders = materialize(_choose_leaders(edges, len(contractions)))
         contractions.append(leaders)
+        moved = edges
         for end in ("a", "b"):
-            edges = edges.join(leaders.withColumnRenamed("node", end), end)
-            edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = staged(_simplified(edges))
+            moved = skew_join(moved, leaders.withColumnRenamed("node", end), [end], like=edges)
+            moved = moved.drop(end).withColumnRenamed("leader", end)
+        edges = materialize(_simplified(moved))
 
     labels = _label_small_scopes(edges)
     for leaders in reversed(contractions):
-        labels = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        led = skew_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
+        labels = led.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
 

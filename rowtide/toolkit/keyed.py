@@ -24,14 +24,23 @@ def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join that matches null with null and keeps the left side's key columns."""
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    match_nulls: bool = True,
+) -> DataFrame:
+    """An equi-join that keeps the left side's columns in their order and can match null keys."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    pairs = [(F.col(key), F.col(other)) for key, other in renamed.items()]
+    same = [ours.eqNullSafe(theirs) if match_nulls else ours == theirs for ours, theirs in pairs]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def _pick(choose: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _pick(
+    choose: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     others = [column for column in rows.columns if column not in keys]
     picked = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select(*[column if column in keys else f"_row.{column}" for column in rows.columns])
+    return picked.select(*keys, "_row.*").select(rows.columns)

@@ -7,18 +7,31 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _MAX_CONCURRENT_ACTIONS = 8
+_MAX_TASKS_PER_SPLIT, _MIN_TASK_BYTES = 8, 256 * 1024
 
 
-def run_together(*actions: Callable[[], object]) -> None:
-    """Run independent Spark actions side by side; wait for all, then raise the first failure."""
+def run_together(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side and return their results.
+
+    All of them finish before the first failure, if any, is raised.
+    """
     inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inherit(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a scan that would leave most cores idle, ahead of costly per-row work.
+
+    A scan with enough splits, which is any large one, is returned as it is.
+    """
+    splits = scan.rdd.getNumPartitions()
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, splits * _MAX_TASKS_PER_SPLIT, estimated_bytes(scan) // _MIN_TASK_BYTES)
+    return scan.repartition(tasks) if tasks > 2 * splits else scan
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly per-row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer plans with. Asking for it runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

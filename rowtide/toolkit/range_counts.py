@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.storage.scratch import materialize
+from rowtide.toolkit.keyed import sum_by
+from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.skew import skew_join
 from rowtide.toolkit.timeline import Timeline, following, running_count, running_sum
 
 
 def count_in_ranges(points: DataFrame, questions: DataFrame) -> DataFrame:
-    """For each question, count its key's points with `time` up to its own and `low < pos <= high`.
+    """Per question, count its key's points with `time` up to its own and `low < pos <= high`.
 
     `points` has `key`, `time` and `pos`; `questions` has `id`, `key`, `time`, `low` (null for no
     lower bound) and `high`. Times and positions are integers. Returns `id` and `points`.
@@ -22,7 +24,7 @@ def count_in_ranges(points: DataFrame, questions: DataFrame) -> DataFrame:
         F.max("number").alias("asked"), F.max("time").alias("until"), F.max("high").alias("highest")
     )
     relevant = (
-        points.join(reach, "key")
+        skew_join(points, reach, ["key"])
         .where((F.col("time") <= F.col("until")) & (F.col("pos") <= F.col("highest")))
         .groupBy("key", "time", "pos")
         .agg(F.count("*").alias("weight"))
@@ -35,11 +37,12 @@ def count_in_ranges(points: DataFrame, questions: DataFrame) -> DataFrame:
         F.struct(F.col("low").alias("pos"), F.lit(-1).alias("sign")),
     )
     readings = (
-        questions.join(reach, "key")
+        skew_join(questions, reach, ["key"])
         .withColumn("block", F.explode(_blocks_containing(F.col("number"), F.col("asked"))))
         .select("id", "key", "block", F.inline(edges))
         .where(F.col("pos").isNotNull())
     )
+    weights = sum_by(weights, ["key", "block", "pos"])
     mixed = materialize(weights.unionByName(readings, allowMissingColumns=True))
     totals = Timeline.of(mixed, ["key", "block"], "pos", "id").scan(
         mixed, below=running_sum(F.col("weight"))
@@ -49,7 +52,7 @@ def count_in_ranges(points: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def _numbered(questions: DataFrame) -> DataFrame:
-    aged = materialize(questions.withColumn("age", -F.col("time")))
+    aged = questions.withColumn("age", -F.col("time"))
     numbered = Timeline.of(aged, ["key"], "age", "id").scan(aged, number=running_count())
     return numbered.select(*questions.columns, "number")
 

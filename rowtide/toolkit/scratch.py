@@ -4,48 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
-
+from rowtide.toolkit.parallel import run_together
 
-@cache
-def _process_folder() -> TemporaryDirectory:
-    return TemporaryDirectory(prefix="rowtide-", ignore_cleanup_errors=True)
+CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may go without one."""
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured
+        return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return _process_folder().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the shared folder."""
-    return f"{shared_root(spark).rstrip('/')}/{label}-{uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    application = f"rowtide-{spark.sparkContext.applicationId}"
+    return f"{shared_root(spark)}/{application}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage with a reliable checkpoint."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return rows.checkpoint()
-
-
-def staged(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+    """Compute `rows` once and cut their lineage, by writing them to the shared folder.
 
-    Loops use this rather than `materialize`: a checkpoint inherits the size estimate of its plan,
-    which squares with every self-join, whereas files give the next pass their true size.
+    Unlike a checkpoint, Parquet files let later steps read single columns, and they tell the
+    optimizer their true size rather than an estimate that squares with every self-join.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
@@ -53,11 +43,26 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent results side by side."""
+    return run_together(*[partial(materialize, rows) for rows in frames])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while several outputs are written; lost blocks are recomputed."""
+    """Keep `rows` cached while several outputs are written; lost blocks are recomputed.
+
+    Streams use this rather than `materialize`, which would leave files behind after every batch.
+    The cache is filled at once, so that joins are planned with its true size.
+    """
     rows.persist()
     try:
+        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
+
+
+@cache
+def _process_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="rowtide-", ignore_cleanup_errors=True)

@@ -15,16 +15,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowtide.functions.search import count_at_most
-from rowtide.session import MIN_SLICE_ROWS, tuning
 from rowtide.toolkit.keyed import join_on
-
-# Bounds the number of cuts, and with it the size of the broadcast slice summaries.
-MAX_SLICES = 20_000
-_SAMPLES_PER_SLICE = 32
-_MIN_KEYLESS_SLICE_ROWS = 100
-
-Reshape = Callable[[DataFrame], DataFrame]
+from rowtide.toolkit.skew import HotKeys
 
 
 @dataclass(frozen=True)
@@ -42,7 +34,9 @@ def previous(value: Column) -> Fold:
     """The nearest non-null `value` among earlier rows."""
 
     def look_back(name: str, window: WindowSpec) -> Column:
-        return F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return F.last(name, ignorenulls=True).over(
+            window.rowsBetween(Window.unboundedPreceding, -1)
+        )
 
     return Fold(value, look_back, _outermost(F.max_by), look_back, F.coalesce)
 
@@ -98,19 +92,18 @@ class Timeline:
     With no keys at all, the whole table is one sequence.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str], cuts: Sequence[Sequence]):
-        self.keys, self.order = list(keys), list(order)
-        self.cuts = sorted(cuts, key=lambda cut: [(part is not None, part) for part in cut])
+    def __init__(self, hot: HotKeys):
+        self._hot, self._keys, self._order = hot, hot.keys, hot.order
         self._slice = f"_slice_{uuid4().hex[:8]}"
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], *order: str) -> Timeline:
         """A timeline for data whose keys are spread like those of `rows`, which are read twice."""
-        return cls(keys, order, find_cuts(rows, keys, order))
+        return cls(HotKeys.of(rows, keys, order))
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Drop repeated rows ahead of a scan, within the scan's own shuffle if no key is hot."""
-        return (rows if self.cuts or not self.keys else rows.repartition(*self.keys)).distinct()
+        return (rows if self._hot or not self._keys else rows.repartition(*self._keys)).distinct()
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold.
@@ -119,66 +112,36 @@ class Timeline:
         the wanted columns after the last one.
         """
         rows = rows.withColumns({name: fold.value for name, fold in folds.items()})
-        if not self.cuts:
-            return self._windowed(rows, self.keys, folds)
+        if not self._hot:
+            return self._windowed(rows, self._keys, folds)
 
-        piece = [*self.keys, self._slice]
-        spread = rows
+        piece = [*self._keys, self._slice]
+        shuffled = rows
         if self._slice not in rows.columns:
-            number = count_at_most(self.cuts, _place(self.keys, self.order), "array<bigint>")
-            rows = rows.withColumn(self._slice, F.when(self._is_hot(), number).otherwise(0))
-            spread = rows.repartition(*piece)
-        scanned = self._windowed(spread, piece, folds)
-        carries = F.broadcast(self._carries(rows.where(self._is_hot()), folds))
-        combined = {name: f.combine(F.col(name), F.col(f"_carry_{name}")) for name, f in folds.items()}
-        return join_on(scanned, carries, piece, "left").withColumns(combined).select(scanned.columns)
+            rows = rows.withColumn(self._slice, self._hot.slice_number())
+            shuffled = rows.repartition(*piece)
+        scanned = self._windowed(shuffled, piece, folds)
+        # One row per slice of a hot key, and `HotKeys` bounds the number of slices.
+        carries = F.broadcast(self._carries(rows.where(self._hot.is_hot()), folds))
+        combined = {
+            name: fold.combine(F.col(name), F.col(f"_carry_{name}")) for name, fold in folds.items()
+        }
+        return (
+            join_on(scanned, carries, piece, "left").withColumns(combined).select(scanned.columns)
+        )
 
     def _windowed(self, rows: DataFrame, partition: list[str], folds: dict[str, Fold]) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*self.order)
+        window = Window.partitionBy(*partition).orderBy(*self._order)
         return rows.withColumns({name: f.within_slice(name, window) for name, f in folds.items()})
 
     def _carries(self, hot_rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
-        """One row per slice of a hot key, holding what the key's other slices contribute."""
-        order = F.struct(*self.order)
-        summaries = hot_rows.groupBy(*self.keys, self._slice).agg(
+        """What the other slices of its key contribute to each slice."""
+        order = F.struct(*self._order)
+        summaries = hot_rows.groupBy(*self._keys, self._slice).agg(
             *[fold.summarize_slice(name, order).alias(name) for name, fold in folds.items()]
         )
-        window = Window.partitionBy(*self.keys).orderBy(self._slice)
-        carried = [f.across_slices(name, window).alias(f"_carry_{name}") for name, f in folds.items()]
-        return summaries.select(*self.keys, self._slice, *carried)
-
-    def _is_hot(self) -> Column:
-        hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut[0] for cut in self.cuts}))
-        return F.expr(f"{_key_hash(self.keys)} IN ({hashes})")
-
-
-def find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reshape: Reshape | None = None
-) -> list[list]:
-    """Places at which to cut the keys that hold more than a task's share of the rows.
-
-    `reshape` derives the key and order columns. It is applied to the sample alone, which spares a
-    costly derivation such as parsing a pass over all the data.
-    """
-    spark = rows.sparkSession
-    smallest = tuning(spark, MIN_SLICE_ROWS)
-    if not keys:
-        smallest = min(smallest, _MIN_KEYLESS_SLICE_ROWS)
-    total = rows.count()
-    slices = min(total // smallest, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    if slices < 2:
-        return []
-    stride = min(_SAMPLES_PER_SLICE, total // slices)
-    sample = rows.sample(fraction=stride * slices / total, seed=0)
-    places = (reshape(sample) if reshape else sample).select(_place(keys, order).alias("place"))
-    rank = F.row_number().over(Window.partitionBy(F.col("place")[0]).orderBy("place"))
-    cuts = places.withColumn("rank", rank).where(F.col("rank") % stride == 0)
-    return [cut.place for cut in cuts.collect()]
-
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
-
-
-def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.array(F.expr(_key_hash(keys)), *[F.col(column).cast("bigint") for column in order])
+        window = Window.partitionBy(*self._keys).orderBy(self._slice)
+        carried = [
+            fold.across_slices(name, window).alias(f"_carry_{name}") for name, fold in folds.items()
+        ]
+        return summaries.select(*self._keys, self._slice, *carried)

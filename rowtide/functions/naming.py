@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowtide.model import RUNNABLE_TYPES
+from rowtide.model import RUNNABLE_TYPES, RUNNING
 
 # Labels of the change log by operation code; brackets and colon are full-width.
 OPERATION_LABELS = {
@@ -60,6 +60,11 @@ def is_runnable() -> Column:
     return F.coalesce(F.col("datasource_type").isin(*RUNNABLE_TYPES), F.lit(False))
 
 
+def is_capturing() -> Column:
+    """Whether a configuration row is running and of a source type that really delivers."""
+    return is_runnable() & (F.col("running_status") == RUNNING)
+
+
 def handler() -> Column:
     return F.when(is_runnable(), F.col("datasource_type")).otherwise(UNSUPPORTED)
 

@@ -6,11 +6,11 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.naming import capture_uid, is_runnable
+from rowtide.functions.naming import capture_uid, is_capturing, is_runnable
 from rowtide.functions.search import array_literal
 from rowtide.functions.text import digest
 from rowtide.functions.times import epoch_micros
-from rowtide.model import RUNNING
+from rowtide.model import LOCATION_FIELDS, RUNNING
 from rowtide.operators.run_control import CommandLog
 from rowtide.toolkit.range_counts import count_in_ranges
 from rowtide.toolkit.scratch import materialize
@@ -43,6 +43,34 @@ def due_records(records: DataFrame, points: DataFrame, like: DataFrame | None =
     return due.select(*records.columns, mode.alias("mode"), "resume_pos")
 
 
+def active_positions(configs: DataFrame, commits: DataFrame) -> DataFrame:
+    """The configurations that are capturing, each with its `connector` and `resume_pos`."""
+    active = materialize(
+        configs.where(is_capturing()).select(
+            "id", *LOCATION_FIELDS, capture_uid().alias("connector")
+        )
+    )
+    return skew_join(active, resume_points(commits), ["connector"], "left")
+
+
+def retention_horizons(configs: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per source database, how far its log may be purged without stranding a running capture.
+
+    `purge_through_pos` is the lowest resume point and `held_by` the configuration that has it. A
+    capture without one may still need any part of the log, so then the position is null.
+    """
+    slowest = F.min(F.struct("resume_pos", "id"))
+    return (
+        active_positions(configs, commits)
+        .groupBy("hostname", "port", "db")
+        .agg(
+            F.count("*").alias("captures"),
+            slowest["resume_pos"].alias("purge_through_pos"),
+            slowest["id"].alias("held_by"),
+        )
+    )
+
+
 def recovery_plan(
     restarts: DataFrame, log: CommandLog, commits: DataFrame, records: DataFrame
 ) -> DataFrame:

@@ -36,7 +36,8 @@ def erase_closed(
 ) -> DataFrame:
     """Write copies of both logs without the personal data of closed accounts, and verify them.
 
-    Returns one row per closed account that says how much of it the logs held.
+    Returns one row per closed account that says how much of it the logs held. The original logs and
+    the copies' `stale_folders` still hold the data, and are left for their owner to remove.
     """
     fates = last_positions(accounts).where("is_deleted")
     closed = materialize(fates.select("account_no", F.col("last_pos").alias("closed_pos")))

@@ -22,8 +22,8 @@ class Archive:
     def store(self, records: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         """Archive all days in `records`, or just the given ones, and return the new manifest.
 
-        A day that is already archived is replaced; other days are left alone. However scattered
-        the input, each folder is written as few files of even size.
+        A day that is already archived is replaced; other days are left alone. Small input files
+        are merged on the way, so that each folder holds few files of even size.
         """
         dated = records.withColumn("day", F.col("received_at").cast("date"))
         if days is not None:

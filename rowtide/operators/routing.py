@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.naming import is_runnable
-from rowtide.model import RUNNING
+from rowtide.functions.naming import is_capturing
 from rowtide.operators.envelopes import events
+from rowtide.operators.offsets import is_due
 from rowtide.toolkit.scratch import materialize
 from rowtide.toolkit.skew import fan_out, skew_join
 
@@ -58,8 +58,7 @@ def route(records: DataFrame, configs: DataFrame) -> DataFrame:
 
 def coverage(tables: DataFrame, configs: DataFrame) -> DataFrame:
     """Whether each table is captured once, several times or not at all, given current statuses."""
-    is_live = is_runnable() & (F.col("running_status") == RUNNING)
-    lists = materialize(configs.select("id", *_TABLE, is_live.alias("is_live")))
+    lists = materialize(configs.select("id", *_TABLE, is_capturing().alias("is_live")))
     counts = (
         including_configs(tables, lists, "is_live")
         .groupBy(*_TABLE)
@@ -74,5 +73,20 @@ def coverage(tables: DataFrame, configs: DataFrame) -> DataFrame:
     return tables.join(counts, _TABLE, "left").fillna(0).withColumn("coverage", verdict)
 
 
+def struck_captures(column_changes: DataFrame, positions: DataFrame) -> DataFrame:
+    """One row per breaking statement and capture that includes its table.
+
+    `positions` are the captures with their `resume_pos`. `columns` names what the statement broke,
+    and `pending` says that the capture has yet to deliver it.
+    """
+    names = F.array_join(F.sort_array(F.collect_list("column_name")), ",").alias("columns")
+    breaking = materialize(column_changes.where("breaking").groupBy(*_TABLE, "pos").agg(names))
+    routes = materialize(
+        including_configs(breaking.select(*_TABLE).distinct(), positions, "resume_pos")
+    )
+    struck = fan_out(breaking, routes, _TABLE)
+    return struck.select("config_id", *breaking.columns, is_due().alias("pending"))
+
+
 def _full_name() -> Column:
     return F.concat("db", F.lit("."), "tbl")

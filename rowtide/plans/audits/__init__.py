@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.model import CREATE
-from rowtide.operators import availability, offsets, reconcile
+from rowtide.operators import availability, gaps, offsets, reconcile
 from rowtide.operators.change_feed import ChangeFeed, is_delete, replay, replay_until, row_image
-from rowtide.plans.common import account_feed, command_log, invoice_log, output_folder, raw_records
+from rowtide.plans.common import (
+    account_feed,
+    command_log,
+    invoice_log,
+    output_folder,
+    raw_records,
+    records_to_parse,
+)
 from rowtide.sinks.table import KeyedTable
 from rowtide.sources.files import read_table, read_tables
 
@@ -100,3 +107,19 @@ def records_while_stopped(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.unexpected_records(
         raw_records(spark, data_dir), command_log(spark, data_dir)
     )
+
+
+def tombstone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletes without a tombstone and tombstones without a delete; either leaves a row behind."""
+    return gaps.unpaired_deletes(raw_records(spark, data_dir))
+
+
+def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes to any captured table that show that an earlier one never arrived intact."""
+    return gaps.missed_changes(records_to_parse(spark, data_dir))
+
+
+def log_retention_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's log may be purged, and which running capture holds it back."""
+    configs = command_log(spark, data_dir).applied()
+    return offsets.retention_horizons(configs, read_table(spark, data_dir, "offset_commits"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators import catalog, images, routing
+from rowtide.operators import catalog, images, offsets, routing
 from rowtide.plans.common import command_log, output_folder, raw_stream, records_to_parse
 from rowtide.sinks.table import Table
 from rowtide.sources.files import read_table
@@ -28,6 +28,13 @@ def schema_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.column_changes(_history(spark, data_dir))
 
 
+def breaking_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running captures that each breaking schema change has reached or is about to."""
+    configs = command_log(spark, data_dir).applied()
+    positions = offsets.active_positions(configs, read_table(spark, data_dir, "offset_commits"))
+    return routing.struck_captures(schema_column_changes(spark, data_dir), positions)
+
+
 def shard_schema_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns on which the shards of a logical table disagree; worth a look before merging them."""
     return catalog.shard_disagreements(_history(spark, data_dir))

@@ -70,9 +70,15 @@ class Table:
         return batch is not None and self.notes().get(batch.writer, -1) >= batch.number
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows; all others under `data/` may be expired."""
+        """The folders that hold the current rows."""
         return [f"{self._data}/{part}" for part in self._head()["parts"]]
 
+    def stale_folders(self) -> list[str]:
+        """Folders of superseded and unfinished writes, which may be expired while no job runs."""
+        current = set(self._head()["parts"])
+        written = [part for run in self._folder.names("data") for part in self._parts_of(run)]
+        return [f"{self._data}/{part}" for part in written if part not in current]
+
     def read(self, **group) -> DataFrame:
         """All rows, or those of one group when every `group_by` column is given."""
         if not self.exists():
@@ -145,6 +151,9 @@ class Table:
             # Rebalancing gathers a small partition into one file and splits a large one.
             rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self._group_by)
         rows.write.save(f"{self._data}/{run}", self._format, partitionBy=folders or None)
+        return self._parts_of(run)
+
+    def _parts_of(self, run: str) -> list[str]:
         if not self._partition_by:
             return [run]
         return [f"{run}/{name}" for name in self._folder.names(f"data/{run}")]
@@ -210,8 +219,9 @@ class KeyedTable(Table):
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match `wanted`: distinct values of some or all of the keys."""
-        found = skew_join(self.versions(), wanted, wanted.columns, "semi", match_nulls=True)
-        return self._merged(found)
+        # A whole key has one row per part at most, so only a partial one can be hot.
+        join = join_on if set(wanted.columns) == set(self.keys) else skew_join
+        return self._merged(join(self.versions(), wanted, wanted.columns, "semi", match_nulls=True))
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge in rows that are unique by key, unless `batch` was merged before."""

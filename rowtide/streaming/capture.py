@@ -28,7 +28,7 @@ class ChangeLog(StreamJob):
         self.skips = Table(spark, f"{output_dir}/skips")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        # Parsing a batch twice costs less than caching it, so only its few rejects are cached.
+        # Parsing a batch twice takes no longer than caching it, so only its few rejects are cached.
         classified = envelopes.without_parse(envelopes.classify(rows))
         entries = envelopes.log_entries(envelopes.handled(classified))
         run_together(

@@ -138,20 +138,19 @@ class JoinedView(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         children = newest(rows.dropna(subset="child").select("child.*"), [self._key])
         parents = newest(rows.dropna(subset="parent").select("parent.*"), [self._parent_key])
-        with cached(children), cached(parents):
+        if not self._view.has(SNAPSHOT):
+            raise RuntimeError("the snapshot must be loaded before any change")
+        with cached(children), cached(parents), cached(self._touched(children, parents)) as keys:
             self._parents.upsert(parents, batch)
-            with cached(self._affected(children, parents)) as affected:
-                self._view.upsert(self._with_details(affected), batch)
+            stored = self._view.lookup(keys).select(*self._child_columns)
+            with cached(newest(children.unionByName(stored), [self._key])) as current:
+                self._view.upsert(self._with_details(current), batch)
 
-    def _affected(self, children: DataFrame, parents: DataFrame) -> DataFrame:
-        """The newest form of every row that changed itself or whose parent did."""
-        if not self._view.exists():
-            return children
+    def _touched(self, children: DataFrame, parents: DataFrame) -> DataFrame:
+        """The keys of the rows that changed themselves or whose parent did."""
         links = self._view.versions().select(self._key, self._parent_key)
         reached = skew_join(links, parents.select(self._parent_key), [self._parent_key], "semi")
-        keys = children.select(self._key).union(reached.select(self._key)).distinct()
-        stored = self._view.lookup(keys).select(*self._child_columns)
-        return newest(children.unionByName(stored), [self._key])
+        return children.select(self._key).union(reached.select(self._key)).distinct()
 
     def _with_details(self, children: DataFrame) -> DataFrame:
         parents = existing(self._parents.lookup(children.select(self._parent_key).distinct()))

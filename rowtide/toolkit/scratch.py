@@ -57,7 +57,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

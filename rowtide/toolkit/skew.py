@@ -40,9 +40,8 @@ class HotKeys:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
         """Count `rows` and sample their key and order columns. No keys make all rows one key."""
         spark, total = rows.sparkSession, rows.count()
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         smallest = tuning(spark, MIN_HOT_KEY_ROWS) if keys else 0
-        share = max(total / tasks, smallest)
+        share = max(total / int(spark.conf.get("spark.sql.shuffle.partitions")), smallest)
         if total <= share:
             return cls(keys, order, [])
 

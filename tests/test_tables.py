@@ -61,6 +61,8 @@ def test_only_the_partitions_written_are_replaced(spark, path, pairs):
     table.replace_partitions(pairs(("a", 1), ("b", 1), (None, 1)))
     table.replace_partitions(pairs(("b", 2)))
     assert rows_of(table.read()) == [(None, 1), ("a", 1), ("b", 2)]
+    (stale,) = table.stale_folders()
+    assert stale.endswith("/key=b") and stale not in table.folders()
 
 
 def test_one_group_is_read_from_one_folder(spark, path, pairs):

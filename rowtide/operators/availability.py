@@ -33,7 +33,7 @@ def uptime_by_day(log: CommandLog, first_day: date, last_day: date) -> DataFrame
     moves = log.timeline.scan(
         log.effective(),
         from_status=previous(F.col("to_status")),
-        at=running_max(F.col("issued_at"))
+        at=running_max(F.col("issued_at")),
     ).withColumn("from_status", F.coalesce("from_status", "stored_status"))
     opening = F.lit(datetime.combine(first_day, time()).isoformat()).cast("timestamp_ntz")
     at = F.greatest("at", opening)

@@ -162,7 +162,7 @@ def _with_track_record(starts: DataFrame, scope: str) -> DataFrame:
         starts,
         last_failed=previous(failed),
         failures=running_count(failed),
-        successes=running_count(~failed)
+        successes=running_count(~failed),
     )
     failures, successes = (
         F.col("failures") - failed.cast("int"), F.col("successes") - (~failed).cast("int")

@@ -107,7 +107,7 @@ def _recover(outages: Column, log: CommandLog, commits: DataFrame, records: Data
     )
     resumption = ["restart_id", "connector"]
     stored = resume_points(before_outage(commits, "committed_at"), "restart_id")
-    points = running.drop("config_id").distinct().join(stored, resumption, "left")
+    points = materialize(running.drop("config_id").distinct().join(stored, resumption, "left"))
     # At most one point per connector and outage of this pass.
     point = F.struct("restart_id", "stopped_us", "resume_pos")
     by_connector = points.groupBy("connector").agg(F.collect_list(point).alias("points"))

@@ -7,7 +7,7 @@ from rowtide.functions.naming import is_capturing
 from rowtide.operators.envelopes import events
 from rowtide.operators.offsets import is_due
 from rowtide.toolkit.scratch import materialize
-from rowtide.toolkit.skew import fan_out, skew_join
+from rowtide.toolkit.skew import fan_out, measured, skew_join
 
 _TABLE = ["db", "tbl"]
 
@@ -47,7 +47,7 @@ def including_configs(tables: DataFrame, configs: DataFrame, *also: str) -> Data
 def route(records: DataFrame, configs: DataFrame) -> DataFrame:
     """One row per event and including configuration; a null `config_id` if nobody asked for it."""
     found = materialize(events(records).select("record_id", *_TABLE))
-    tables = found.select(*_TABLE).distinct()
+    tables = measured(found.select(*_TABLE).distinct())
     claimed = including_configs(tables, configs)
     unclaimed = tables.join(claimed.select(*_TABLE).distinct(), _TABLE, "anti")
     routes = materialize(claimed.unionByName(unclaimed, allowMissingColumns=True))

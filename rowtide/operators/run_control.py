@@ -155,7 +155,7 @@ def last_reports(updates: DataFrame) -> DataFrame:
     valid = updates.where(F.col("running_status").isin(*STATUSES))
     return valid.groupBy(F.col("config_id").alias("id")).agg(
         F.max_by(report, "update_id").alias("report"),
-        F.count_distinct("update_id").alias("updates")
+        F.count_distinct("update_id").alias("updates"),
     )
 
 

@@ -10,7 +10,7 @@ from rowtide.model import EDIT_OPS, FAILED, FAULTY, READ, ROW_OPS, RUNNING
 from rowtide.operators.envelopes import classify, events
 from rowtide.operators.offsets import is_due, resume_points
 from rowtide.toolkit.scratch import materialize
-from rowtide.toolkit.skew import skew_join
+from rowtide.toolkit.skew import measured, skew_join
 
 _TABLE = ["db", "tbl"]
 # Exact up to 2^14 keys, and with a standard error of 0.8% beyond.
@@ -53,7 +53,7 @@ def initial_loads(records: DataFrame) -> DataFrame:
         F.min(F.when(~is_read, received_at)).alias("first_change_at"),
         F.max(F.when(is_read, F.col("record_id"))).alias("last_read_id"),
     )
-    loads = loads.where(F.col("last_read_id").isNotNull())
+    loads = measured(loads.where(F.col("last_read_id").isNotNull()))
     changes = firsts.where(~is_read).select(*load, "record_id")
     early = (
         skew_join(changes, loads, load)
@@ -71,7 +71,7 @@ def health(
     is_error = (F.col("outcome") == FAULTY).alias("is_error")
     arrivals = classify(records).select("connector", "pos", "received_at", is_error)
     traffic = materialize(
-        skew_join(arrivals, resume_points(commits), ["connector"], "left", like=records)
+        skew_join(arrivals, measured(resume_points(commits)), ["connector"], "left", like=records)
         .groupBy("connector")
         .agg(
             F.count("*").alias("records"),
@@ -148,5 +148,5 @@ def busiest_keys(
     by_table = by_key.groupBy(*_TABLE).agg(F.sum("key_records").alias("table_records"))
     weight = F.col("key_records") * 100
     candidates = by_key.where(weight >= min_percent * min_table_records)
-    busy = by_table.where(F.col("table_records") >= min_table_records)
+    busy = measured(by_table.where(F.col("table_records") >= min_table_records))
     return skew_join(candidates, busy, _TABLE).where(weight >= min_percent * F.col("table_records"))

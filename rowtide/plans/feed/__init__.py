@@ -70,7 +70,7 @@ def include_table(
     data_dir: str,
     db: str = "freight_main",
     table: str = "parcel",
-    row_schema: str = PARCEL_SCHEMA
+    row_schema: str = PARCEL_SCHEMA,
 ) -> DataFrame:
     """One table's events with the declared fields of both images as typed columns."""
     found = envelopes.table_events(raw_records(spark, data_dir), db, table, row_schema)

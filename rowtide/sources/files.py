@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.model import SCHEMAS
 from rowtide.session import MAX_BATCH_BYTES, tuning
+from rowtide.toolkit.folder import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,11 +34,16 @@ def stream_files(
     """
     if not options and (limit := tuning(spark, MAX_BATCH_BYTES)):
         options = {"maxBytesPerTrigger": limit}
-    # The file source takes a plain path for a folder, while a pattern may match either.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    literal = re.sub(r"([\\*?\[\]{},])", r"\\\1", name)
-    return spark.readStream.load(f"{parent}{slash}{{{literal}}}", file_format, schema, **options)
+    source = _as_pattern(path) if Folder(spark, path).is_file() else path
+    return spark.readStream.load(source, file_format, schema, **options)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], **options)
+
+
+def _as_pattern(file: str) -> str:
+    """A pattern that matches just this file; the file source takes any plain path for a folder."""
+    parent, slash, name = file.rpartition("/")
+    literal = re.sub(r"([\\*?\[\]{},])", r"\\\1", name)
+    return f"{parent}{slash}{{{literal}}}"

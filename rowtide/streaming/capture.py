@@ -52,7 +52,7 @@ def start_change_log(
     input_dir: str,
     output_dir: str,
     progress_dir: str,
-    every: str | None = None
+    every: str | None = None,
 ) -> StreamingQuery:
     """Log the record files that arrive in `input_dir`. Read the result through `ChangeLog`."""
     records = stream_files(spark, input_dir, SCHEMAS["cdc_records"])
@@ -78,7 +78,7 @@ class RunningCaptures(StreamJob):
                 capture_uid().alias("uid"),
                 "datasource_type",
                 "db",
-                "tbl"
+                "tbl",
             )
         )
         return self.start(records, progress_dir, every)

@@ -67,15 +67,14 @@ class OutboxRelay(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(earliest_by(self._inserts(rows), self._IDENTITY, "record_id")) as fresh:
+            message = F.struct(*fresh.columns)
             relayed = overlapping(self._copies, fresh).where(~F.col("withdrawn"))
-            met = fresh.select(*self._IDENTITY, F.struct(*fresh.columns).alias("new")).join(
-                relayed.select(*self._IDENTITY, F.struct(*fresh.columns).alias("old")),
-                self._IDENTITY,
-                "left"
-            )
+            new = fresh.select(*self._IDENTITY, message.alias("new"))
+            old = relayed.select(*self._IDENTITY, message.alias("old"))
             wins = F.col("old").isNull() | (F.col("new.record_id") < F.col("old.record_id"))
+            winners = new.join(old, self._IDENTITY, "left").where(wins)
             both = F.array_compact(F.array("new", F.col("old").withField("withdrawn", F.lit(True))))
-            self._copies.upsert(met.where(wins).select(F.inline(both)), batch)
+            self._copies.upsert(winners.select(F.inline(both)), batch)
 
     def _inserts(self, records: DataFrame) -> DataFrame:
         row = envelope()["after"]

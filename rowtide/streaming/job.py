@@ -47,11 +47,10 @@ class StreamJob(ABC):
         self.start(stream, progress_dir).awaitTermination()
 
     def _take(self, rows: DataFrame, number: int) -> None:
-        own_session = rows.sparkSession
-        own_session.conf.set(_COALESCE_CACHED, "true")
-        self.apply(
-            spread(rows), Batch(own_session.sparkContext.getLocalProperty(_QUERY_ID), number)
-        )
+        # A stream runs in its own copy of the session, so this does not touch the caller's.
+        rows.sparkSession.conf.set(_COALESCE_CACHED, "true")
+        query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+        self.apply(spread(rows), Batch(f"stream:{query_id}", number))
 
 
 def append_to_parquet(
@@ -74,7 +73,7 @@ def overlapping(table: Table, rows: DataFrame, column: str = "pos") -> DataFrame
     overlaps. Before the first write the result is empty and shaped like `rows`.
     """
     if not table.exists():
-        return rows.limit(0)
+        return rows.where(F.lit(False))
     low, high = rows.agg(F.min(column), F.max(column)).first()
     return table.read().where(F.col(column).between(F.lit(low), F.lit(high)))
 
@@ -88,5 +87,6 @@ def unseen(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
 
 
 def _scheduled(writer: DataStreamWriter, progress_dir: str, every: str | None) -> DataStreamWriter:
-    writer = writer.option("checkpointLocation", progress_dir)
+    # Spark refuses a second query of the same name, so two never share one folder.
+    writer = writer.option("checkpointLocation", progress_dir).queryName(progress_dir)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -45,13 +45,8 @@ class HourlyCounts(StreamJob):
         is_late = epoch_millis(F.col("received_at")) - self._late_after_ms >= start_ms
         counts = (
             events(rows, having=["ts_ms"])
-            .select(
-                from_millis(start_ms).alias("window_start"), "db", "op", is_late.alias("is_late")
-            )
-            .groupBy(*self.counts.keys)
-            .agg(
-                F.count_if(~F.col("is_late")).alias("on_time"), F.count_if("is_late").alias("late")
-            )
+            .groupBy(from_millis(start_ms).alias("window_start"), "db", "op")
+            .agg(F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late"))
         )
         self.counts.upsert(counts, batch)
 
@@ -125,22 +120,22 @@ class SilenceAlerts(StreamJob):
             known = fresh
             if self._last_seen.exists():
                 known = fresh.unionByName(self._last_seen.read().withColumn("first", F.col("last")))
-            now = known.agg(epoch_micros(F.max("last"))).first()[0]
-            until = F.lead("first").over(Window.partitionBy("connector").orderBy("last", "first"))
-            length = (
-                F.coalesce(epoch_micros(F.col("silent_until")), F.lit(now))
-                - epoch_micros(F.col("silent_from"))
-            )
-            alerts = (
-                known.select(
-                    "connector", F.col("last").alias("silent_from"), until.alias("silent_until")
-                )
-                .where(length > self._limit_us)
-                .withColumn("silent_seconds", floor_div(length, SECOND_US))
-            )
-            self.alerts.upsert(alerts, batch)
+            self.alerts.upsert(self._gaps(known), batch)
             self._last_seen.upsert(_latest_sign_of_life(fresh, ["connector"]), batch)
 
+    def _gaps(self, spans: DataFrame) -> DataFrame:
+        """The silences between each connector's spans of activity, and after its last one."""
+        now = spans.agg(epoch_micros(F.max("last"))).first()[0]
+        until = F.lead("first").over(Window.partitionBy("connector").orderBy("last", "first"))
+        end = F.coalesce(epoch_micros(F.col("silent_until")), F.lit(now))
+        length = end - epoch_micros(F.col("silent_from"))
+        return (
+            spans.select("connector", "last", until.alias("silent_until"))
+            .withColumnRenamed("last", "silent_from")
+            .where(length > self._limit_us)
+            .withColumn("silent_seconds", floor_div(length, SECOND_US))
+        )
+
 
 class StatusTransitions(StreamJob):
     """Publishes each change of a capture's status as the start and stop calls come in.

@@ -49,7 +49,7 @@ class LiveTotals(StreamJob):
         key: str,
         groups: Sequence[str],
         amount: str,
-        counted: Column
+        counted: Column,
     ):
         self._key, self._groups, self._amount, self._counted = key, list(groups), amount, counted
         self._rows = KeyedTable(spark, f"{output_dir}/rows", [key], newest)
@@ -79,9 +79,8 @@ class LiveTotals(StreamJob):
 
     def _superseding(self, fresh: DataFrame) -> DataFrame:
         """The fresh rows that are newer than the stored ones, which they carry along as `old`."""
-        stored = (
-            self._rows.lookup(fresh.select(self._key)) if self._rows.exists() else fresh.limit(0)
-        )
+        keys = fresh.select(self._key)
+        stored = self._rows.lookup(keys) if self._rows.exists() else fresh.where(F.lit(False))
         old = stored.select(self._key, F.struct("last_pos", "entry").alias("old"))
         is_newer = F.col("old").isNull() | (F.struct("last_pos") > F.struct("old.last_pos"))
         return fresh.join(old, self._key, "left").where(is_newer)

@@ -21,6 +21,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._to_path(self.path))
+
     def names(self, subfolder: str) -> list[str]:
         """The entries of a subfolder, without hidden and bookkeeping files."""
         if not self.has(subfolder):

@@ -17,6 +17,7 @@ from rowtide.functions.search import array_literal, count_at_most
 from rowtide.session import MIN_HOT_KEY_ROWS, tuning
 from rowtide.toolkit.keyed import join_on
 from rowtide.toolkit.parallel import estimated_bytes
+from rowtide.toolkit.scratch import materialize
 
 # Bounds the sample, the number of cuts and everything that is kept per slice, whatever the input.
 MAX_SLICES = 20_000
@@ -109,6 +110,14 @@ def fan_out(
     return skew_join(rows, targets, [*keys, *shares], match_nulls=match_nulls).drop(*shares)
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Store an aggregate that looks too large to broadcast, so that a join knows its true size.
+
+    Spark expects an aggregate to be as large as its input, and would shuffle the other side for it.
+    """
+    return table if _is_broadcast(table) else materialize(table)
+
+
 def _is_broadcast(table: DataFrame) -> bool:
     """Spark's own size check; no hint overrides it."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -58,7 +58,7 @@ def test_the_change_log_accounts_for_every_record(spark, tmp_path, out):
     )
     query.awaitTermination()
     log = ChangeLog(spark, out)
-    assert query.lastProgress["batchId"] == 1
+    assert log.entries.notes() == {f"stream:{query.id}": 1}
     assert values_of(log.entries.read(), "record_id") == [1]
     assert rows_of(log.dead_letters.read(), "record_id", "value", "field") == [(3, "{ }", "op")]
     assert dict(rows_of(log.skipped_by_reason())) == {"TOMBSTONE": 2, "NOT_OBJECT": 1, "NULL_OP": 1}

@@ -40,11 +40,9 @@ def topic_prefix() -> Column:
     return F.format_string(TOPIC_PREFIX_FORMAT, "name", "db", "tbl")
 
 
-def data_topic() -> Column:
-    """The topic on which a connector publishes the changes of a single configured table."""
-    return F.regexp_replace(
-        F.concat_ws(".", topic_prefix(), include_list()), _NOT_IN_TOPIC_NAME, "_"
-    )
+def legal_topic(name: Column) -> Column:
+    """A topic's name on the broker: connectors replace the characters that it does not allow."""
+    return F.regexp_replace(name, _NOT_IN_TOPIC_NAME, "_")
 
 
 def offset_topic() -> Column:

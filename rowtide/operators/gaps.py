@@ -13,7 +13,7 @@ from rowtide.toolkit.timeline import Timeline, previous
 def unpaired_deletes(records: DataFrame) -> DataFrame:
     """Deletes and tombstones that lack their other half, with which they share topic, key and pos.
 
-    With NO_TOMBSTONE a compacted topic keeps the row's last values for ever. With NO_DELETE the
+    With NO_TOMBSTONE a compacted topic keeps the delete event for ever. With NO_DELETE the
     event was lost or rejected, so mirrors keep a row that the source no longer has.
     """
     removal = ["topic", "record_key", "pos"]

@@ -24,7 +24,11 @@ RESCAN_TIME_MS = 1_742_774_400_000
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes between two full reads of the invoices, for when there is no log to follow."""
+    """The changes between two full reads of the invoices, for when there is no log to follow.
+
+    Applying them to the first read gives the second. A delete shows the old row, and an update
+    lists the columns that `changed`.
+    """
     changes = reconcile.compare(
         *read_tables(spark, data_dir, "invoices", "invoice_rescan"), "invoice_id"
     )
@@ -36,7 +40,11 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_with_source(
     spark: SparkSession, data_dir: str, read_at_ms: int = RESCAN_TIME_MS
 ) -> DataFrame:
-    """The invoices on which the log and a fresh read of the source disagree."""
+    """The invoices on which the log and a fresh read of the source disagree.
+
+    The log is replayed up to the time of that read, so what differs never reached it. The replica
+    is MISSING the row, has it EXTRA, or holds it DIFFERENT.
+    """
     replica = replay_until(*invoice_log(spark, data_dir), read_at_ms)
     problem = (
         F.when(F.col("op") == CREATE, "MISSING").when(is_delete(), "EXTRA").otherwise("DIFFERENT")
@@ -54,7 +62,10 @@ def reconcile_with_source(
 def range_checksums(
     spark: SparkSession, data_dir: str, read_at_ms: int = RESCAN_TIME_MS, width: int = 100
 ) -> DataFrame:
-    """Checksums of replica and source per key range, so only differing ranges are read again."""
+    """Checksums of replica and source per key range, so only differing ranges are read again.
+
+    Checksums ignore row order but notice any other difference, including null against empty text.
+    """
     replica = replay_until(*invoice_log(spark, data_dir), read_at_ms)
     return reconcile.checksums(
         replica, read_table(spark, data_dir, "invoice_rescan"), "invoice_id", width
@@ -64,7 +75,11 @@ def range_checksums(
 def resnapshot_repair(
     spark: SparkSession, data_dir: str, out: str | None = None, read_at_ms: int = RESCAN_TIME_MS
 ) -> DataFrame:
-    """Heal a stored invoice replica from a fresh read of the source, and list the repairs."""
+    """Heal a stored invoice replica from a fresh read of the source, and list the repairs.
+
+    The read beats the changes before it and loses to those after it, so capture need not pause.
+    Only differing rows are written to `replica`, and a second run finds none.
+    """
     snapshot, feed = invoice_log(spark, data_dir)
     replica = KeyedTable(spark, f"{output_folder(spark, out)}/replica", [feed.key])
     replica.seed(replay(snapshot, feed).select(*snapshot.columns, F.lit(False).alias("is_deleted")))
@@ -72,12 +87,19 @@ def resnapshot_repair(
 
 
 def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoice changes that do not follow from the one before, which betrays a lost event."""
+    """Invoice changes that do not follow from the one before, which betrays a lost event.
+
+    The problem is a CREATE_ON_EXISTING row, an update or delete with NO_PRIOR_ROW or NO_BEFORE
+    image, or a BEFORE_MISMATCH. The gap lies between `previous_pos` and `pos`.
+    """
     return reconcile.chain_breaks(*invoice_log(spark, data_dir))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current invoices whose account was deleted or never arrived."""
+    """Current invoices whose account was deleted or never arrived.
+
+    Replicas enforce no foreign keys, so such rows would silently drop out of joins.
+    """
     invoices = replay(*invoice_log(spark, data_dir), columns=["account_no", "amount"]).drop(
         "last_pos"
     )
@@ -85,17 +107,29 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that arrived behind later ones, with replays told from true latecomers."""
+    """Records that arrived behind later ones, with replays told from true latecomers.
+
+    A REPLAY repeats an earlier record and only needs dropping. A LATE one would corrupt a consumer
+    that applies changes in order of arrival. `high_pos` is how far the connector had got.
+    """
     return offsets.out_of_order(raw_records(spark, data_dir))
 
 
 def offset_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where stored offsets were rewound or reset, and how many records may come again."""
+    """Where stored offsets were rewound or reset, and how many records may come again.
+
+    This traces a burst of duplicates to its cause. `exposed` counts the records that had arrived by
+    then and lie in the stretch of the log that was given up.
+    """
     return offsets.rewinds(*read_tables(spark, data_dir, "offset_commits", "cdc_records"))
 
 
 def restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each outage: the captures to bring back, where they resume and what they see again."""
+    """For each outage: the captures to bring back, where they resume and what they see again.
+
+    Statuses and offsets are taken as of the moment the service stopped. A null `resume_pos` means
+    starting over, and `replayed` counts the records that consumers get twice.
+    """
     restarts, commits, records = read_tables(
         spark, data_dir, "service_restarts", "offset_commits", "cdc_records"
     )
@@ -103,23 +137,39 @@ def restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_while_stopped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records from captures that should not have been running, or that nobody configured."""
+    """Records from captures that should not have been running, or that nobody configured.
+
+    These betray a process that outlived its stop call or was started by hand. The reason is
+    NOT_RUNNING or NO_CONFIG.
+    """
     return availability.unexpected_records(
         raw_records(spark, data_dir), command_log(spark, data_dir)
     )
 
 
 def tombstone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deletes without a tombstone and tombstones without a delete; either leaves a row behind."""
+    """Deletes without a tombstone and tombstones without a delete; either leaves a row behind.
+
+    With NO_TOMBSTONE a compacted topic keeps the key for ever. With NO_DELETE the event was lost or
+    rejected, so mirrors keep the row.
+    """
     return gaps.unpaired_deletes(raw_records(spark, data_dir))
 
 
 def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes to any captured table that show that an earlier one never arrived intact."""
+    """Changes to any captured table that show that an earlier one never arrived intact.
+
+    Each update and delete is compared with the row's previous event, so neither a schema nor a
+    snapshot is needed. Tables with findings are candidates for a fresh read.
+    """
     return gaps.missed_changes(records_to_parse(spark, data_dir))
 
 
 def log_retention_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each source's log may be purged, and which running capture holds it back."""
+    """How far each source's log may be purged, and which running capture holds it back.
+
+    Purging beyond `purge_through_pos` would force that capture into a new snapshot. It is null
+    while some capture has no usable offset.
+    """
     configs = command_log(spark, data_dir).applied()
     return offsets.retention_horizons(configs, read_table(spark, data_dir, "offset_commits"))

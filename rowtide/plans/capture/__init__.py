@@ -11,7 +11,7 @@ from rowtide.operators import envelopes, offsets, snapshots
 from rowtide.plans.common import command_log, output_folder, raw_records, raw_stream
 from rowtide.sinks.table import Table
 from rowtide.sources.files import read_table, stream_table
-from rowtide.sources.live import LiveTable, capture_plan
+from rowtide.sources.live import LiveSource, capture_plan
 from rowtide.streaming.capture import ChangeLog, RunningCaptures, TableCapture
 from rowtide.streaming.job import drain_to_parquet
 from rowtide.streaming.live import LiveCapture
@@ -24,7 +24,11 @@ SHOP_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "events")
 
 
 def capture_change_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stream the raw feed into a log with one labelled entry per handled record."""
+    """Stream the raw feed into a log with one labelled entry per handled record.
+
+    This is the capture's record of what it saw, so a redelivered change is logged again. Writes
+    `entries`, the faulty records to `dead_letters`, and counts of the skipped ones to `skips`.
+    """
     out = output_folder(spark, out)
     log = ChangeLog(spark, out)
     log.catch_up(raw_stream(spark, data_dir), f"{out}/progress")
@@ -34,7 +38,12 @@ def capture_change_log(spark: SparkSession, data_dir: str, out: str | None = Non
 def capture_running_configs(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Stream the raw feed to all running configurations; each gets the events of its own table."""
+    """Stream the raw feed to all running configurations; each gets the events of its own table.
+
+    One query replaces a process per configuration. Database and table must match literally, and two
+    configurations on one table both get a copy. Writes `events` (readable per `config_id`),
+    `unrouted`, `dead_letters`, and `running`, which also lists configurations of unsupported types.
+    """
     out = output_folder(spark, out)
     captures = RunningCaptures(spark, out)
     configs = command_log(spark, data_dir).applied()
@@ -43,7 +52,11 @@ def capture_running_configs(
 
 
 def snapshot_then_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Capture the invoices from scratch: one log with the full load and then every change."""
+    """Capture the invoices from scratch: one log with the full load and then every change.
+
+    A consumer can build the table from `log` alone. The load happens on the first start only, each
+    change is logged once, and `event_no` gives each invoice's events in source order.
+    """
     out = output_folder(spark, out)
     capture = TableCapture(spark, out, "invoice_id")
     capture.load_snapshot(read_table(spark, data_dir, "invoices"))
@@ -52,7 +65,12 @@ def snapshot_then_changes(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def resume_from_offset(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Deliver the records that lie beyond each connector's stored offset."""
+    """Deliver the records that lie beyond each connector's stored offset.
+
+    This takes over from an earlier deployment. The last commit counts, even if it moved back; after
+    none, a reset or an unfinished snapshot, the connector's mode is FULL and everything is due.
+    Appends to `due`.
+    """
     out = output_folder(spark, out)
     points = materialize(offsets.resume_points(read_table(spark, data_dir, "offset_commits")))
     due = offsets.due_records(
@@ -63,7 +81,11 @@ def resume_from_offset(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def schema_change_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep the DDL statements that pass by in the raw stream as a history table."""
+    """Keep the DDL statements that pass by in the raw stream as a history table.
+
+    Row handlers reject these records, yet consumers need them to follow a table. The text is stored
+    in `statements` as it came, without being interpreted.
+    """
     out = output_folder(spark, out)
     statements = envelopes.schema_changes(raw_stream(spark, data_dir))
     return drain_to_parquet(statements, f"{out}/statements", f"{out}/progress")
@@ -76,10 +98,10 @@ def live_source_capture(
     config_id: int | None = None,
     brokers: str | None = None,
 ) -> DataFrame:
-    """Capture one configured table from its database and its broker, and return its change log.
+    """Capture one configuration's tables from database and broker, and return their change log.
 
     Without a `config_id` this is a dry run that connects to nothing. It lists the database and the
-    topic that each configuration would be read from, or why it cannot be.
+    topics that each configuration would be read from, or why it cannot be.
     """
     configs = read_table(spark, data_dir, "cdc_config")
     if config_id is None:
@@ -87,7 +109,7 @@ def live_source_capture(
     if brokers is None:
         raise ValueError("a live capture needs the address of the brokers")
     out = output_folder(spark, out)
-    capture = LiveCapture(spark, out, LiveTable.configured(configs, config_id))
+    capture = LiveCapture(spark, out, LiveSource.configured(configs, config_id))
     capture.start(brokers, f"{out}/progress").awaitTermination()
     return capture.log.entries.read()
 
@@ -95,7 +117,11 @@ def live_source_capture(
 def snapshot_scan(
     spark: SparkSession, data_dir: str, out: str | None = None, ts_ms: int = SNAPSHOT_TIME_MS
 ) -> DataFrame:
-    """Export the invoices as lines of snapshot envelopes and read them back as a consumer would."""
+    """Export the invoices as lines of snapshot envelopes and read them back as a consumer would.
+
+    Consumers can then load a table through the code that handles its changes. The lines go to
+    `envelopes`; the result equals the source row for row, down to microseconds.
+    """
     invoices = read_table(spark, data_dir, "invoices")
     feed = Table(spark, f"{output_folder(spark, out)}/envelopes", file_format="text")
     written = feed.replace(snapshots.to_envelopes(invoices, "billing", "invoices", ts_ms))
@@ -118,12 +144,20 @@ def snapshot_database(
     tables: Sequence[str] = SHOP_TABLES,
     ts_ms: int = SNAPSHOT_TIME_MS,
 ) -> DataFrame:
-    """Export several tables into one snapshot feed and report what it holds, column by column."""
+    """Export several tables into one snapshot feed and report what it holds, column by column.
+
+    Each table goes to `<db>/<table>`, and a rerun skips the finished ones. The counts of envelopes
+    and nulls come from the written files, so they can be checked against the source.
+    """
     snapshot = snapshots.DatabaseSnapshot(spark, output_folder(spark, out), db, tables)
     snapshot.take(lambda name: spread(read_table(spark, data_dir, name)), ts_ms)
     return snapshot.profile()
 
 
 def snapshot_split_points(spark: SparkSession, data_dir: str, chunks: int = 16) -> DataFrame:
-    """Key ranges of nearly equal size in which the invoices can be read in parallel."""
+    """Key ranges of nearly equal size in which the invoices can be read in parallel.
+
+    Equal steps between the lowest and highest key would leave some readers idle where keys have
+    gaps. Both bounds are inclusive and `row_count` is exact.
+    """
     return snapshots.split_ranges(read_table(spark, data_dir, "invoices"), "invoice_id", chunks)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.change_feed import ChangeFeed
@@ -10,9 +12,13 @@ from rowtide.sources.files import read_table, read_tables, stream_table
 from rowtide.toolkit.parallel import spread
 from rowtide.toolkit.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 
 def output_folder(spark: SparkSession, out: str | None) -> str:
-    return out.rstrip("/") if out else new_folder(spark, "job")
+    folder = out.rstrip("/") if out else new_folder(spark, "job")
+    logger.info("writing to %s", folder)
+    return folder
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,35 +14,57 @@ from rowtide.toolkit.scratch import materialize
 
 
 def config_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every configuration with the status that its calls left it in, and without its password."""
+    """Every configuration with the status that its calls left it in, and without its password.
+
+    Nothing is filtered out, so operators also see invalid, clashing and deleted ones.
+    """
     log = command_log(spark, data_dir)
     return configs.without_secret(log.applied().select(log.configs.drop("deleted_at").columns))
 
 
 def config_echo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The editable form of every configuration that some call refers to."""
+    """The editable form of every configuration that some call refers to.
+
+    This fills edit forms in bulk. The password is masked, and unknown ids give no row.
+    """
     stored, commands = read_tables(spark, data_dir, "cdc_config", "run_commands")
     asked = commands.select("config_id").toDF("id").distinct()
     return configs.editable_forms(stored.join(asked, "id", "semi"))
 
 
 def connector_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The handler, unique name, topics and include list that each configuration deploys with."""
+    """The handler, unique name, topics and include list that each configuration deploys with.
+
+    Only MySQL sources have a handler. Host and port are not part of the name, so two configurations
+    can end up sharing one.
+    """
     return configs.deployment_settings(read_table(spark, data_dir, "cdc_config"))
 
 
 def validate_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of a submitted configuration that is missing, blank or unknown."""
+    """Every field of a submitted configuration that is missing, blank or unknown.
+
+    One row per violation lets a submitter fix all of them at once. Values are never shown, as they
+    may be secrets.
+    """
     return configs.violations(read_table(spark, data_dir, "config_requests"))
 
 
 def config_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored configurations that repeat the name or the location of an earlier one."""
+    """Stored configurations that repeat the name or the location of an earlier one.
+
+    These would be refused today, so they are worth cleaning up. A location is host, port, database
+    and table; `first_id` is the configuration that had it first.
+    """
     return configs.conflicts(read_table(spark, data_dir, "cdc_config"))
 
 
 def config_save(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Save submitted configurations in bulk, with the verdicts they would get one at a time."""
+    """Save submitted configurations in bulk, with the verdicts they would get one at a time.
+
+    A request is INVALID, has its NAME_TAKEN or LOCATION_TAKEN, or is SAVED; a refused one blocks no
+    later one. Writes `configs`, and `refused` without passwords. A rerun saves nothing twice.
+    """
     out = output_folder(spark, out)
     stored, requests = read_tables(spark, data_dir, "cdc_config", "config_requests")
     table = Table(spark, f"{out}/configs")
@@ -51,7 +73,12 @@ def config_save(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 
 def run_status(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Apply all start and stop calls and store the configurations with their resulting status."""
+    """Apply all start and stop calls and store the configurations with their resulting status.
+
+    A start is let through unless the capture is running, a stop only if it is, and neither for an
+    unsupported source type. `effective` counts the calls that were. Writes `configs`, and calls to
+    unknown ids to `unaddressed`.
+    """
     out = output_folder(spark, out)
     log = command_log(spark, data_dir)
     applied = materialize(log.applied())
@@ -63,7 +90,11 @@ def run_status(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
 
 
 def status_update(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the workers' reports into the configurations; the last valid report wins."""
+    """Merge the workers' reports into the configurations; the last valid report wins.
+
+    Its message always replaces the old one, so a recovery clears an error. Writes `configs`, and
+    reports with an unknown id or status to `unusable`.
+    """
     out = output_folder(spark, out)
     stored, updates = read_tables(spark, data_dir, "cdc_config", "status_updates")
     merged = materialize(run_control.merge_reports(stored, updates))
@@ -77,17 +108,29 @@ def status_update(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def command_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit of every call: the status it met, and whether it was let through or why not."""
+    """An audit of every call: the status it met, and whether it was let through or why not.
+
+    This explains a call that had no effect: it was INVALID, its configuration was NOT_FOUND or
+    UNSUPPORTED, or the capture was ALREADY_RUNNING or NOT_STARTED.
+    """
     return command_log(spark, data_dir).verdicts()
 
 
 def dup_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Starts aimed at a connector that was already live, also through another configuration."""
+    """Starts aimed at a connector that was already live, also through another configuration.
+
+    Such a start does nothing, which is easy to miss when two configurations share a connector name.
+    `live_since_seq` is the start that made it live, or null if it was from the outset.
+    """
     return run_control.duplicate_starts(*read_tables(spark, data_dir, "run_commands", "cdc_config"))
 
 
 def status_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captures whose workers report another status than their calls imply."""
+    """Captures whose workers report another status than their calls imply.
+
+    This reveals captures that died after a successful start. If `report_is_older`, the worker may
+    merely not have reported since the last call.
+    """
     return run_control.drifted_statuses(
         command_log(spark, data_dir), read_table(spark, data_dir, "status_updates")
     )
@@ -96,7 +139,11 @@ def status_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_transitions_stream(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Follow the calls as a stream and publish each change of status."""
+    """Follow the calls as a stream and publish each change of status.
+
+    Dashboards and alerts can subscribe to `transitions` instead of polling. A call that arrives
+    after a later one of its configuration goes to `quarantine`.
+    """
     out = output_folder(spark, out)
     follower = StatusTransitions(spark, out, read_table(spark, data_dir, "cdc_config"))
     follower.catch_up(stream_table(spark, data_dir, "run_commands"), f"{out}/progress")

@@ -20,17 +20,29 @@ PARCEL_SCHEMA = "id bigint, stage string, weight_g bigint"
 
 
 def classify_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one outcome of every record: handled, skipped for one of two reasons, or an error."""
+    """The one outcome of every record: handled, skipped for one of two reasons, or an error.
+
+    All other jobs on the raw feed build on these rules. Anything but one JSON object is skipped, as
+    is an envelope whose `op` or `source` is null. A missing or mistyped field is an ERROR. An
+    unknown operation code is still HANDLED.
+    """
     return envelopes.classify(records_to_parse(spark, data_dir)).select("record_id", "outcome")
 
 
 def skip_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each capture drops without raising an error, and why."""
+    """What each capture drops without raising an error, and why.
+
+    Tombstones are normal, whereas a rise in NOT_OBJECT, NULL_OP or NULL_SOURCE points to a broken
+    producer. Each row gives a count and the range of record ids to look at.
+    """
     return envelopes.skip_summary(envelopes.classify(records_to_parse(spark, data_dir)))
 
 
 def dead_letter(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep every faulty record once, with the field that made it fail."""
+    """Keep every faulty record once, with the field that made it fail.
+
+    The records are stored unchanged in `dead_letters`, so they can be replayed after a fix.
+    """
     table = Table(spark, f"{output_folder(spark, out)}/dead_letters")
     faulty = envelopes.dead_letters(envelopes.classify(records_to_parse(spark, data_dir)))
     table.append_missing(faulty, ["record_id"])
@@ -61,7 +73,11 @@ def replay_rejected(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail with one row per event and field, for tables of any schema."""
+    """An audit trail with one row per event and field, for tables of any schema.
+
+    Values are given as text, with numbers as they were written. `in_before` and `in_after` tell a
+    null value from a field that the image lacks.
+    """
     return envelopes.field_changes(records_to_parse(spark, data_dir))
 
 
@@ -72,7 +88,11 @@ def include_table(
     table: str = "parcel",
     row_schema: str = PARCEL_SCHEMA,
 ) -> DataFrame:
-    """One table's events with the declared fields of both images as typed columns."""
+    """One table's events with the declared fields of both images as typed columns.
+
+    Only records that can name the table are parsed. A field of another JSON type than declared
+    becomes null, and undeclared fields are ignored.
+    """
     found = envelopes.table_events(raw_records(spark, data_dir), db, table, row_schema)
     fields = found.schema["after"].dataType.fieldNames()
     flat = {
@@ -82,14 +102,22 @@ def include_table(
 
 
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match events to the configurations that include their table, and show unclaimed ones."""
+    """Match events to the configurations that include their table, and show unclaimed ones.
+
+    Include lists may hold several tables and patterns such as `stock_.*`. Statuses play no part, so
+    a null `config_id` means that nobody ever asked for the table.
+    """
     return routing.route(
         records_to_parse(spark, data_dir), read_table(spark, data_dir, "cdc_config")
     )
 
 
 def dedupe_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Reduce the raw stream to one row per record, with how often it was delivered."""
+    """Reduce the raw stream to one row per record, with how often it was delivered.
+
+    Captures deliver at least once. Deliveries are the same record if connector, topic, position,
+    key and value agree, however far apart they arrive. Writes `records` and `tallies`.
+    """
     out = output_folder(spark, out)
     distinct = DistinctRecords(spark, out)
     distinct.catch_up(raw_stream(spark, data_dir), f"{out}/progress")
@@ -99,7 +127,12 @@ def dedupe_stream(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def outbox_relay_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Relay each row inserted into an outbox table as exactly one business message."""
+    """Relay each row inserted into an outbox table as exactly one business message.
+
+    Applications publish by inserting into a table named `outbox...` within their transaction. Later
+    updates and deletes of that row are housekeeping and are ignored. Writes `messages`, readable
+    per destination.
+    """
     out = output_folder(spark, out)
     relay = OutboxRelay(spark, out)
     relay.catch_up(raw_stream(spark, data_dir), f"{out}/progress")
@@ -107,13 +140,21 @@ def outbox_relay_stream(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def archive_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Archive the feed by day and outcome, and return a manifest counted from the stored files."""
+    """Archive the feed by day and outcome, and return a manifest counted from the stored files.
+
+    The archive outlives the broker's retention, and the manifest shows that it is complete. Writes
+    `records` and `manifest`; a day that is archived again is replaced.
+    """
     archive = retention.Archive(spark, output_folder(spark, out))
     return archive.store(records_to_parse(spark, data_dir))
 
 
 def compact_topics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Shrink the feed to what a compacted topic would retain."""
+    """Shrink the feed to what a compacted topic would retain.
+
+    The last record to arrive for a topic and key stays, unless it is a tombstone. Values are not
+    inspected, and records without a key all stay. Writes `compacted`.
+    """
     records = raw_records(spark, data_dir)
     survivors = materialize(retention.compacted(records))
     Table(spark, f"{output_folder(spark, out)}/compacted").replace(

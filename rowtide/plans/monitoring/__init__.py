@@ -22,57 +22,96 @@ FIRST_DAY, HOLDOUT_DAY, LAST_DAY = date(2025, 3, 3), date(2025, 3, 24), date(202
 
 
 def op_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captured events per table and operation."""
+    """Captured events per table and operation.
+
+    The gap between `records` and distinct `changes` shows how much is delivered more than once.
+    """
     return traffic.operation_counts(records_to_parse(spark, data_dir))
 
 
 def snapshot_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's initial load: its size, its duration and the changes that overtook it."""
+    """Each table's initial load: its size, its duration and the changes that overtook it.
+
+    Redeliveries are not counted. With any `early_changes`, a consumer that applies records as they
+    arrive can overwrite a change with an older snapshot row.
+    """
     return traffic.initial_loads(records_to_parse(spark, data_dir))
 
 
 def capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per capture with its status, traffic, errors and uncommitted backlog."""
+    """One line per capture with its status, traffic, errors and uncommitted backlog.
+
+    The verdict is the first that fits: FAILED, OFF, SILENT (nothing for over a day, by the feed's
+    own clock), BEHIND (records beyond the stored offset) or OK.
+    """
     configs = command_log(spark, data_dir).applied()
     commits = read_table(spark, data_dir, "offset_commits")
     return traffic.health(configs, records_to_parse(spark, data_dir), commits)
 
 
 def distinct_rows_changed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different rows of each table change per day and per week, to size merges."""
+    """About how many different rows of each table change per day and per week, to size merges.
+
+    A merge costs by the rows it touches, not by the records. `rows_7d` covers the business day and
+    the six before; both figures come from sketches and are typically within 1%.
+    """
     estimates = traffic.changed_row_estimates(records_to_parse(spark, data_dir), span_days=7)
     return estimates.withColumnRenamed("rows_span", "rows_7d")
 
 
 def capture_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each capture's typical and worst delay behind its source."""
+    """Each capture's typical and worst delay behind its source.
+
+    Snapshot reads and records without a source time are left out. A negative lag means that the
+    clocks disagree. The extremes are exact and the percentiles approximate.
+    """
     return traffic.lag_percentiles(records_to_parse(spark, data_dir))
 
 
 def hot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that cause at least a twentieth of their table's changes."""
+    """The rows that cause at least a twentieth of their table's changes.
+
+    Such rows, often counters, hold up any consumer that works key by key. Counts are exact, and
+    tables with fewer than 50 changes are left out.
+    """
     return traffic.busiest_keys(records_to_parse(spark, data_dir))
 
 
 def daily_uptime(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """How long each capture was running or failed on each day."""
+    """How long each capture was running or failed on each day.
+
+    This is the basis for availability reports. Every configuration gets a row per UTC day of the
+    inclusive range. A call whose clock stepped back takes effect with the one before it.
+    """
     return availability.uptime_by_day(command_log(spark, data_dir), first_day, last_day)
 
 
 def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed starts grouped into incidents, with the time each took to repair."""
+    """Failed starts grouped into incidents, with the time each took to repair.
+
+    An incident runs from a first failure to the next start that works. While it lasts,
+    `recovered_at` is null.
+    """
     return availability.episodes(command_log(spark, data_dir))
 
 
 def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring causes behind free-text error messages, and how widely each strikes."""
+    """The recurring causes behind free-text error messages, and how widely each strikes.
+
+    Messages that differ only in quoted values, numbers or stack traces count as one cause, which
+    shows what to fix first.
+    """
     return availability.causes(*read_tables(spark, data_dir, "run_commands", "status_updates"))
 
 
 def windowed_op_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Count the stream per hour of source time, database and operation, with latecomers apart."""
+    """Count the stream per hour of source time, database and operation, with latecomers apart.
+
+    A record is late if it arrives two hours or more after its hour began. None is dropped, so
+    `counts` also shows what a watermark would have cost.
+    """
     out = output_folder(spark, out)
     counter = HourlyCounts(spark, out)
     counter.catch_up(raw_stream(spark, data_dir), f"{out}/progress")
@@ -80,7 +119,11 @@ def windowed_op_counts(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def mass_delete_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Alert when a table is truncated or loses ten or more rows within ten minutes."""
+    """Alert when a table is truncated or loses ten or more rows within ten minutes.
+
+    This catches a runaway statement while it can still be undone. Windows start every five minutes,
+    and redeliveries do not count. Writes `alerts`.
+    """
     out = output_folder(spark, out)
     monitor = MassDeleteAlerts(spark, out)
     monitor.catch_up(raw_stream(spark, data_dir), f"{out}/progress")
@@ -88,7 +131,11 @@ def mass_delete_alerts(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def silence_alerts_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Alert when a capture delivers nothing for more than a day."""
+    """Alert when a capture delivers nothing for more than a day.
+
+    Any record, even a heartbeat, is a sign of life. A row in `alerts` has a null `silent_until`
+    while the silence lasts.
+    """
     out = output_folder(spark, out)
     monitor = SilenceAlerts(spark, out)
     monitor.catch_up(
@@ -100,24 +147,40 @@ def silence_alerts_stream(spark: SparkSession, data_dir: str, out: str | None =
 def change_volume_forecast(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, weeks: int = 3
 ) -> DataFrame:
-    """Each capture's expected records per day in the week after the training weeks."""
+    """Each capture's expected records per day in the week after the training weeks.
+
+    This is for capacity planning. Beside the `forecast` stand the plain daily mean as `baseline`
+    and the `actual` volume, so the model can be judged.
+    """
     return models.forecast_volume(raw_records(spark, data_dir), first_day, weeks)
 
 
 def start_failure_model(
     spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_DAY
 ) -> DataFrame:
-    """How likely each start from the cutoff on was to fail, judged by what was known before it."""
+    """How likely each start from the cutoff on was to fail, judged by what was known before it.
+
+    Before restarting many captures, operators can look into those with a high `p_fail`. `failed` is
+    what really happened.
+    """
     return models.predict_start_failures(
         *read_tables(spark, data_dir, "run_commands", "cdc_config"), cutoff
     )
 
 
 def table_workload_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captured tables in four groups by their mix of inserts, updates and deletes."""
+    """Captured tables in four groups by their mix of inserts, updates and deletes.
+
+    Append-only, update-heavy and queue-like tables each call for their own storage. Tables with
+    fewer than ten changes are left out, and the cluster numbers carry no meaning.
+    """
     return models.cluster_workloads(records_to_parse(spark, data_dir))
 
 
 def change_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours in which a table's traffic surged, dropped or changed its mix of operations."""
+    """Hours in which a table's traffic surged, dropped or changed its mix of operations.
+
+    Each table is judged by its own level and daily rhythm, so no thresholds need setting. `score`
+    is roughly the number of standard deviations by which the hour is off.
+    """
     return anomalies.unusual_hours(records_to_parse(spark, data_dir))

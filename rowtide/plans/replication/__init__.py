@@ -26,7 +26,11 @@ OPEN_STATUSES = ("ISSUED", "OVERDUE")
 
 
 def current_state(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Rebuild and store the invoices as they stand after their whole change feed."""
+    """Rebuild and store the invoices as they stand after their whole change feed.
+
+    Each invoice's change with the highest position decides, so order of arrival and repeats do not
+    matter. `last_pos` is null for a row that never changed. Writes `invoices`.
+    """
     rebuilt = change_feed.replay(*invoice_log(spark, data_dir))
     return Table(spark, f"{output_folder(spark, out)}/invoices").replace(rebuilt)
 
@@ -34,54 +38,91 @@ def current_state(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def state_as_of(
     spark: SparkSession, data_dir: str, instant_ms: int = RESTORE_POINT_MS
 ) -> DataFrame:
-    """The invoices as they stood at an instant."""
+    """The invoices as they stood at an instant.
+
+    Source clocks jitter, so the log is cut at the first change made at or after the instant. The
+    result is thus a state that the table really was in.
+    """
     return change_feed.replay_until(*invoice_log(spark, data_dir), instant_ms)
 
 
 def undo_changes(
     spark: SparkSession, data_dir: str, instant_ms: int = RESTORE_POINT_MS
 ) -> DataFrame:
-    """The compensating events, in order, that roll the invoices back to an instant."""
+    """The compensating events, in order, that roll the invoices back to an instant.
+
+    Applying them by `step_no` takes back a bad deployment without a full restore. A step is not
+    `restorable` if the log lacks the row's earlier image.
+    """
     _, since = invoice_feed(spark, data_dir).split_at(instant_ms)
     return change_feed.compensations(since)
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice feed collapsed to at most one insert, update or delete per invoice."""
+    """The invoice feed collapsed to at most one insert, update or delete per invoice.
+
+    A loader then touches each row once. Invoices that were created and deleted again, or that ended
+    as they began, are left out.
+    """
     return change_feed.collapse(invoice_feed(spark, data_dir))
 
 
 def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that each invoice update changed, with old and new value."""
+    """The columns that each invoice update changed, with old and new value.
+
+    This shows when a value changed without comparing whole images. Values are given as text,
+    and an update that changed nothing gives no row.
+    """
     return change_feed.column_changes(invoice_feed(spark, data_dir))
 
 
 def row_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store every version of every invoice with the range of the log in which it held."""
+    """Store every version of every invoice with the range of the log in which it held.
+
+    A version runs from `from_pos` (null for the snapshot) up to `to_pos` (null while current). A
+    change that alters no value opens none. Writes `history`.
+    """
     versions = history.row_versions(*invoice_log(spark, data_dir))
     return Table(spark, f"{output_folder(spark, out)}/history").replace(versions)
 
 
 def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice change with its account as that stood at the same point of the log."""
+    """Each invoice change with its account as that stood at the same point of the log.
+
+    Joining today's accounts would credit past invoices with later tiers and limits. The
+    `account_state` is LIVE, DELETED, or UNKNOWN if the log had not mentioned the account yet.
+    """
     invoices, accounts = invoice_feed(spark, data_dir), account_feed(spark, data_dir)
     return history.with_parent(invoices, accounts, ["tier", "credit_limit"], prefix="account")
 
 
 def key_change_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each renumbered invoice ended up, so that old references can be redirected."""
+    """Where each renumbered invoice ended up, so that old references can be redirected.
+
+    One row per change of key, with the `final_id`, the number of `hops` to it, and whether the
+    invoice was `deleted` there.
+    """
     return history.key_moves(invoice_feed(spark, data_dir))
 
 
 def daily_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge invoice changes into a stored table in daily loads and report what each load did."""
+    """Merge invoice changes into a stored table in daily loads and report what each load did.
+
+    A load holds one business day's changes, and those without a time come last. A change is stale
+    if an earlier load already held a later one. Writes `table`; a rerun continues after the
+    finished loads.
+    """
     merge = daily.DailyMerge(spark, output_folder(spark, out))
     merge.run(*invoice_log(spark, data_dir))
     return merge.report()
 
 
 def daily_closing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and value of invoices by status and currency at the end of every business day."""
+    """The number and value of invoices by status and currency at the end of every business day.
+
+    These are the figures that a nightly snapshot would have given, recovered from the log alone.
+    Days end at the source's midnight.
+    """
     totals = daily.closing_totals(*invoice_log(spark, data_dir), ["status", "currency"], "amount")
     return totals.withColumnRenamed("rows", "invoices").withColumn(
         "amount", F.col("amount").cast("decimal(38,2)")
@@ -89,14 +130,22 @@ def daily_closing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parallel_replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's transactions in groups that share no row and so can be replayed side by side."""
+    """Each day's transactions in groups that share no row and so can be replayed side by side.
+
+    Only within a group must log order be kept. A group is named after its smallest transaction id,
+    and its size shows where a replay cannot be sped up.
+    """
     return transactions.independent_groups(
         [invoice_feed(spark, data_dir), account_feed(spark, data_dir)]
     )
 
 
 def mirror_all_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the current rows of every captured table, honouring deletes and truncates."""
+    """Store the current rows of every captured table, honouring deletes and truncates.
+
+    Rows stay JSON, so a new table needs no setup. Writes `mirror`, readable per table, and to
+    `keyless` the changes that name no row.
+    """
     out = output_folder(spark, out)
     mirror = mirrors.mirror(records_to_parse(spark, data_dir))
     rows = Table(spark, f"{out}/mirror", group_by=["db", "tbl"])
@@ -108,7 +157,11 @@ def mirror_all_tables(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def merge_shards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store each sharded table as one, and apart from it the rows that lost a key collision."""
+    """Store each sharded table as one, and apart from it the rows that lost a key collision.
+
+    Shards are named like `stock_07`. If `shards` exceeds one, several hold the key and the latest
+    change wins. Writes `merged`, readable per logical table, and `collisions`.
+    """
     out = output_folder(spark, out)
     merged = mirrors.merge_shards(records_to_parse(spark, data_dir))
     rows = Table(spark, f"{out}/merged", group_by=["db", "logical_tbl"])
@@ -122,7 +175,11 @@ def merge_shards(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def mask_change_feed(
     spark: SparkSession, data_dir: str, out: str | None = None, salt: str = "demo:"
 ) -> DataFrame:
-    """Publish the account feed for analysts: personal columns masked, emails still joinable."""
+    """Publish the account feed for analysts: personal columns masked, emails still joinable.
+
+    The holder is dropped, the email becomes a salted hash and the phone keeps two digits. Keep the
+    `salt` secret, or tokens can be guessed. Writes `account_changes` with both images masked.
+    """
     masked = privacy.masked(account_feed(spark, data_dir), salt)
     published = Table(spark, f"{output_folder(spark, out)}/account_changes").replace(masked)
     shown = [
@@ -133,7 +190,12 @@ def mask_change_feed(
 
 
 def erase_deleted_accounts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write both logs without the personal data of closed accounts, and report what went."""
+    """Write both logs without the personal data of closed accounts, and report what went.
+
+    Deleting an account at the source leaves its details in the retained logs. The copies
+    `account_changes` and `invoice_changes` keep every row, without holder, email, phone and invoice
+    notes, and are verified after writing.
+    """
     out = output_folder(spark, out)
     copies = Table(spark, f"{out}/account_changes"), Table(spark, f"{out}/invoice_changes")
     return privacy.erase_closed(
@@ -142,7 +204,11 @@ def erase_deleted_accounts(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def replica_upsert_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep a replica of the invoices, with soft deletes, current from their change stream."""
+    """Keep a replica of the invoices, with soft deletes, current from their change stream.
+
+    A late change never overwrites a newer one or revives a deleted row. Readers of `replica` see
+    whole batches only.
+    """
     out = output_folder(spark, out)
     replica = Replica(spark, out, "invoice_id")
     replica.load_snapshot(read_table(spark, data_dir, "invoices"))
@@ -153,7 +219,11 @@ def replica_upsert_stream(spark: SparkSession, data_dir: str, out: str | None =
 def dimension_history_stream(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Keep the history of each account's tier and credit limit current from its change stream."""
+    """Keep the history of each account's tier and credit limit current from its change stream.
+
+    Changes to other columns open no version. A late change may split or join versions in `history`,
+    which always reads as if everything had come in order.
+    """
     out = output_folder(spark, out)
     dimension = DimensionHistory(spark, out, "account_no", ["tier", "credit_limit"])
     dimension.catch_up(stream_table(spark, data_dir, "account_changes"), f"{out}/progress")
@@ -161,7 +231,11 @@ def dimension_history_stream(
 
 
 def live_totals_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep the open invoices' totals per account and currency current from the change stream."""
+    """Keep the open invoices' totals per account and currency current from the change stream.
+
+    Open means ISSUED or OVERDUE. An invoice that is paid, deleted or moved leaves its group in
+    `summary`, and an emptied group disappears.
+    """
     out = output_folder(spark, out)
     groups = ["account_no", "currency"]
     live = LiveTotals(
@@ -178,7 +252,11 @@ def live_totals_stream(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def joined_view_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep a wide table of invoices with their account's details current from both streams."""
+    """Keep a wide table of invoices with their account's details current from both streams.
+
+    Readers of `view` need no join. A change to an account reaches all its invoices, and they
+    remain, without details, if it is deleted.
+    """
     out = output_folder(spark, out)
     invoices, accounts = (
         stream_table(spark, data_dir, name) for name in ("invoice_changes", "account_changes")
@@ -192,7 +270,12 @@ def joined_view_stream(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def transactions_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Reassemble the source's transactions from the invoice and account streams."""
+    """Reassemble the source's transactions from the invoice and account streams.
+
+    Each row of `transactions` gives a transaction's span in the log, its changes per table and the
+    net amount it moved, and grows as late changes arrive. Changes with no id go to
+    `without_transaction`.
+    """
     out = output_folder(spark, out)
     invoices = ChangeFeed(stream_table(spark, data_dir, "invoice_changes"), "invoice_id")
     accounts = ChangeFeed(stream_table(spark, data_dir, "account_changes"), "account_no")

@@ -14,7 +14,11 @@ from rowtide.toolkit.scratch import materialize
 
 
 def schema_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store a catalogue of every table's versions, with columns, key and the log range of each."""
+    """Store a catalogue of every table's versions, with columns, key and the log range of each.
+
+    A record can only be decoded by the version in force at its position: from `from_pos` up to but
+    excluding `to_pos`, which is null for a table that exists now. Writes `versions`.
+    """
     details = ["column_defs", "key_columns"]
     versions = catalog.versions(_history(spark, data_dir), *details).drop(
         "replaced", "previous_tbl"
@@ -24,45 +28,77 @@ def schema_versions(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def schema_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each schema change did to the columns, and whether it breaks consumers."""
+    """What each schema change did to the columns, and whether it breaks consumers.
+
+    A column is ADDED, DROPPED or RETYPED, or its NULLABILITY changes. Dropping it, making it
+    required and any retyping but a widening are `breaking`.
+    """
     return catalog.column_changes(_history(spark, data_dir))
 
 
 def breaking_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running captures that each breaking schema change has reached or is about to."""
+    """The running captures that each breaking schema change has reached or is about to.
+
+    This says whose consumers to warn. A change is `pending` while the capture's stored offset lies
+    before it, so there is still time to stop the capture.
+    """
     configs = command_log(spark, data_dir).applied()
     positions = offsets.active_positions(configs, read_table(spark, data_dir, "offset_commits"))
     return routing.struck_captures(schema_column_changes(spark, data_dir), positions)
 
 
 def shard_schema_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns on which the shards of a logical table disagree; worth a look before merging them."""
+    """Columns on which the shards of a logical table disagree; worth a look before merging them.
+
+    Migrations reach shards one at a time. A column is listed if some shards lack it or if it has
+    several `definitions`.
+    """
     return catalog.shard_disagreements(_history(spark, data_dir))
 
 
 def table_rename_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every table that was ever created."""
+    """What became of every table that was ever created.
+
+    Online migrations create a copy and swap names, so a name alone does not identify a table. Each
+    row gives the `final_name`, the number of `renames` and whether it was `dropped`.
+    """
     return catalog.rename_lineage(_history(spark, data_dir))
 
 
 def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which existing source tables are captured once, more than once or not at all."""
+    """Which existing source tables are captured once, more than once or not at all.
+
+    A table is UNCONFIGURED if no configuration includes it, IDLE if none of those runs, and
+    otherwise CAPTURED or DUPLICATED.
+    """
     tables = materialize(catalog.current_tables(_history(spark, data_dir)))
     return routing.coverage(tables, command_log(spark, data_dir).applied())
 
 
 def infer_image_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each captured table's fields and their types, from the row images alone."""
+    """Each captured table's fields and their types, from the row images alone.
+
+    This is a starting point for tables that have no schema history. Every value is looked at, so
+    one odd value makes a field 'mixed'.
+    """
     return images.inferred_fields(records_to_parse(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where captured rows disagree with the schema that was in force at their position."""
+    """Where captured rows disagree with the schema that was in force at their position.
+
+    This exposes schema changes that the history missed. A column is UNDECLARED, MISSING or
+    NULL_IN_REQUIRED, or the table had NO_SCHEMA at all.
+    """
     return images.drift(records_to_parse(spark, data_dir), _history(spark, data_dir))
 
 
 def decode_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The real values behind the encoded decimals, dates and local times in the feed."""
+    """The real values behind the encoded decimals, dates and local times in the feed.
+
+    Connectors send decimals as base64 without their scale, so only the schema in force can decode
+    them. Times come out in UTC. A value that does not decode exactly is not `ok` and stays null.
+    """
     return images.typed_values(records_to_parse(spark, data_dir), _history(spark, data_dir))
 
 

@@ -17,7 +17,7 @@ from rowtide.model import FAILED, RUNNING, SCHEMAS, STATUSES
 from rowtide.operators import configs, run_control
 from rowtide.sinks.table import Batch, Table
 from rowtide.sources.files import stream_files
-from rowtide.sources.live import LiveTable
+from rowtide.sources.live import LiveSource
 from rowtide.streaming.capture import ChangeLog
 from rowtide.streaming.lifecycle import Captures, CaptureStatus
 from rowtide.streaming.live import LiveCapture
@@ -43,10 +43,10 @@ class UnsupportedSource(RuntimeError):
 
 
 def from_live_source(brokers: str, every: str = "10 seconds") -> Handler:
-    """A handler that reads the configured database in full and then follows its topic."""
+    """A handler that reads the configured tables in full and then follows their topics."""
 
     def launch(stored: DataFrame, config_id: int, folder: str) -> StreamingQuery:
-        capture = LiveCapture(stored.sparkSession, folder, LiveTable.configured(stored, config_id))
+        capture = LiveCapture(stored.sparkSession, folder, LiveSource.configured(stored, config_id))
         return capture.start(brokers, f"{folder}/progress", every=every)
 
     return launch

@@ -1,10 +1,11 @@
-"""Live systems: a MySQL table over JDBC and its change topic on Kafka.
+"""Live systems: MySQL tables over JDBC and their change topics on Kafka.
 
-The session needs the MySQL JDBC driver and Spark's Kafka connector on its class path.
+The session needs the MySQL JDBC jar and Spark's Kafka connector on its class path.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field, fields
 from itertools import pairwise
 
@@ -16,6 +17,7 @@ from rowtide.functions import naming
 from rowtide.functions.text import is_blank
 from rowtide.functions.times import from_millis
 from rowtide.model import FORM_FIELDS, SOURCE_ZONE
+from rowtide.operators.routing import including_configs
 from rowtide.operators.snapshots import split_ranges
 
 # The low bits of a record id hold the broker's offset, the bits above them its partition.
@@ -25,20 +27,19 @@ _JDBC_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
 
 @dataclass(frozen=True)
-class LiveTable:
-    """A configured source table: where to read it in full and where its changes are published."""
+class LiveSource:
+    """A configured source: where to read its tables and where their changes are published."""
 
     uid: str
     db: str
     tbl: str
     jdbc_url: str
-    dbtable: str
-    topic: str
+    topic_prefix: str
     username: str
     password: str = field(repr=False)
 
     @classmethod
-    def configured(cls, configs: DataFrame, config_id: int) -> LiveTable:
+    def configured(cls, configs: DataFrame, config_id: int) -> LiveSource:
         found = _endpoints(configs.where(F.col("id") == config_id)).first()
         if found is None:
             raise LookupError(f"there is no configuration {config_id}")
@@ -46,83 +47,79 @@ class LiveTable:
             raise ValueError(f"configuration {config_id} cannot be captured: {found.obstacle}")
         return cls(*[found[part.name] for part in fields(cls)])
 
-    def primary_key(self, spark: SparkSession) -> list[str]:
-        """The columns of the table's primary key; none for a keyless table."""
+    def tables(self, spark: SparkSession) -> list[str]:
+        """The names of the existing tables that the configuration includes."""
+        listed = self.query(spark, "information_schema.tables")
+        ours = (F.col("table_schema") == self.db) & (F.col("table_type") == "BASE TABLE")
+        existing = listed.where(ours).select("table_schema", "table_name").toDF("db", "tbl")
+        config = spark.range(1).withColumns({"db": F.lit(self.db), "tbl": F.lit(self.tbl)})
+        return sorted(table.tbl for table in including_configs(existing, config).collect())
+
+    def primary_key(self, spark: SparkSession, table: str) -> list[str]:
+        """The columns of a table's primary key; none for a keyless table."""
         usage = self.query(spark, "information_schema.key_column_usage")
-        ours = (F.col("table_schema") == self.db) & (F.col("table_name") == self.tbl)
+        ours = (F.col("table_schema") == self.db) & (F.col("table_name") == table)
         parts = usage.where(ours & (F.col("constraint_name") == "PRIMARY"))
-        return [
-            name for _, name in sorted(parts.select("ordinal_position", "column_name").collect())
-        ]
+        return [name for (name,) in parts.sort("ordinal_position").select("column_name").collect()]
 
-    def read(self, spark: SparkSession, key: list[str], connections: int) -> DataFrame:
-        """The whole table, over several connections.
+    def read(self, spark: SparkSession, table: str, key: list[str], connections: int) -> DataFrame:
+        """A whole table, over several connections.
 
         An integer key is cut into ranges. Keys are rarely spread evenly, so its index is read first
         to find ranges of equal size. Any other table is shared out by a checksum of its key, or of
         the whole row if it has none.
         """
-        schema = self.query(spark, self.dbtable).schema
+        name = f"{_quoted(self.db)}.{_quoted(table)}"
+        schema = self.query(spark, name).schema
         if key and isinstance(schema[key[0]].dataType, IntegralType):
-            shares = range_predicates(
-                _quoted(key[0]), self._range_starts(spark, key[0], connections)
-            )
+            shares = self._key_ranges(spark, name, key[0], connections)
         else:
-            row = ", ".join(map(_quoted, key or schema.names))
-            shares = [
-                f"CRC32(CONCAT_WS(',', {row})) % {connections} = {n}" for n in range(connections)
-            ]
-        return self.query(spark, self.dbtable, predicates=shares)
+            checksum = f"CRC32(CONCAT_WS(',', {', '.join(map(_quoted, key or schema.names))}))"
+            shares = [f"{checksum} % {connections} = {share}" for share in range(connections)]
+        return self.query(spark, name, predicates=shares)
 
     def query(self, spark: SparkSession, table: str, **partitioning) -> DataFrame:
         properties = {"user": self.username, "password": self.password} | _JDBC_OPTIONS
         return spark.read.jdbc(self.jdbc_url, table, properties=properties, **partitioning)
 
     def messages(self, spark: SparkSession, brokers: str, since_ms: int) -> DataFrame:
-        """The table's topic from an instant on. Stored progress, if any, takes precedence."""
+        """All of the connector's topics from an instant on; stored progress takes precedence.
+
+        Schema changes come on the topic named like the prefix, and each table has one below it.
+        """
         options = {
             "kafka.bootstrap.servers": brokers,
-            "subscribe": self.topic,
+            "subscribePattern": re.escape(self.topic_prefix) + r"(\..+)?",
             "startingTimestamp": since_ms,
             "startingOffsetsByTimestampStrategy": "latest",
         }
         return spark.readStream.format("kafka").options(**options).load()
 
-    def _range_starts(self, spark: SparkSession, key: str, connections: int) -> list[int]:
-        ends = f"MIN({_quoted(key)}) AS low, MAX({_quoted(key)}) AS high"
-        low, high = self.query(spark, f"(SELECT {ends} FROM {self.dbtable}) AS extent").first()
-        if low is None:
-            return []
-        strided = self.query(
-            spark,
-            self.dbtable,
-            column=key,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=connections,
-        )
-        chunks = split_ranges(
-            strided.select(F.col(_quoted(key)).cast("bigint").alias("id")), "id", connections
-        )
-        return sorted(chunk.lower_id for chunk in chunks.collect())[1:]
+    def _key_ranges(self, spark: SparkSession, table: str, key: str, ranges: int) -> list[str]:
+        """Conditions that share out all rows, including any inserted beyond either end."""
+        column = _quoted(key)
+        extent = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) AS extent"
+        low, high = self.query(spark, extent).first()
+        if low == high or ranges == 1:
+            return ["1 = 1"]
+        strides = {"column": key, "lowerBound": low, "upperBound": high, "numPartitions": ranges}
+        keys = self.query(spark, table, **strides).select(F.col(column).cast("bigint").alias("id"))
+        cuts = sorted(chunk.lower_id for chunk in split_ranges(keys, "id", ranges).collect())[1:]
+        between = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+        return [f"{column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
 
 
 def capture_plan(configs: DataFrame) -> DataFrame:
     """What a live capture of each configuration connects to, or the `obstacle` to one."""
-    shown = ["uid", "jdbc_url", "dbtable", "topic", "obstacle"]
+    shown = ["uid", "jdbc_url", "table_include_list", "topic_prefix", "obstacle"]
     return _endpoints(configs).select(F.col("id").alias("config_id"), *shown)
 
 
-def range_predicates(column: str, cuts: list[int]) -> list[str]:
-    """Conditions that share out all rows at the cuts, including rows inserted beyond either end."""
-    if not cuts:
-        return ["1 = 1"]
-    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-    return [f"{column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
-
-
 def as_records(messages: DataFrame, connector: str) -> DataFrame:
-    """Kafka messages as raw records. A key stays in one partition, so offsets order its changes."""
+    """Kafka messages as raw records, with ids that are unique within a topic.
+
+    A key stays in one partition, so offsets serve as the positions that order its changes.
+    """
     partition = F.col("partition")
     return messages.select(
         (F.shiftleft(partition.cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("record_id"),
@@ -148,13 +145,11 @@ def _endpoints(configs: DataFrame) -> DataFrame:
         F.when(~naming.is_runnable(), naming.UNSUPPORTED)
         .when(incomplete, "INCOMPLETE")
         .when(~addressable, "BAD_ADDRESS")
-        .when(F.col("tbl").contains(",") | F.col("tbl").endswith(".*"), "NOT_ONE_TABLE")
     )
-    escaped = [F.replace(name, F.lit("`"), F.lit("``")) for name in ("db", "tbl")]
     endpoints = {
         "jdbc_url": F.format_string(_JDBC_URL, "hostname", "port"),
-        "dbtable": F.format_string("`%s`.`%s`", *escaped),
-        "topic": naming.data_topic(),
+        "table_include_list": naming.include_list(),
+        "topic_prefix": naming.legal_topic(naming.topic_prefix()),
     }
     usable = {name: F.when(F.col("obstacle").isNull(), value) for name, value in endpoints.items()}
     checked = configs.withColumns({"uid": naming.capture_uid(), "obstacle": obstacle})

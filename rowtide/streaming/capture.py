@@ -39,6 +39,10 @@ class ChangeLog(StreamJob):
     def skipped_by_reason(self) -> DataFrame:
         return self.skips.read().groupBy("reason").agg(F.sum("records").alias("records"))
 
+    def schema_changes(self) -> DataFrame:
+        """The DDL statements that passed by. Having no operation, they count as dead letters."""
+        return envelopes.schema_changes(self.dead_letters.read())
+
     def _set_aside(self, rejects: DataFrame, batch: Batch) -> None:
         with cached(rejects):
             run_together(

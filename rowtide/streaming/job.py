@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -12,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rowtide.sinks.table import Batch, Table
 from rowtide.toolkit.parallel import spread
 
+logger = logging.getLogger(__name__)
+
 # The delivery under which a job takes its initial snapshot, so that it does so only once.
 SNAPSHOT = Batch("snapshot", 0)
 
@@ -50,7 +54,10 @@ class StreamJob(ABC):
         # A stream runs in its own copy of the session, so this does not touch the caller's.
         rows.sparkSession.conf.set(_COALESCE_CACHED, "true")
         query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+        began = time.monotonic()
         self.apply(spread(rows), Batch(f"stream:{query_id}", number))
+        seconds = time.monotonic() - began
+        logger.info("%s applied batch %d in %.1f s", type(self).__name__, number, seconds)
 
 
 def append_to_parquet(

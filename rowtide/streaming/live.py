@@ -8,52 +8,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.functions.naming import legal_topic
 from rowtide.functions.times import from_millis
 from rowtide.operators.snapshots import to_envelopes
-from rowtide.sinks.table import Table
-from rowtide.sources.live import LiveTable, as_records
+from rowtide.sinks.table import Batch
+from rowtide.sources.live import LiveSource, as_records
 from rowtide.streaming.capture import ChangeLog
-from rowtide.streaming.job import SNAPSHOT
+from rowtide.toolkit.folder import Folder
+from rowtide.toolkit.scratch import materialize
+
+_FIRST_START = "first_start_ms"
 
 
 class LiveCapture:
-    """Logs a source table in full once, and then its changes from the broker, into one change log.
+    """Logs a source's tables in full once, and then their changes from the broker.
 
-    The stream starts a little before the read began, so the two overlap and leave no gap. Replaying
-    a change that the snapshot already shows does no harm, since it carries the whole row.
+    The stream begins a little before the first read did, so the two overlap and leave no gap.
+    Replaying a change that the snapshot already shows does no harm, since it carries the whole row.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, source: LiveTable, clock_skew_ms: int = 60_000
+        self, spark: SparkSession, output_dir: str, source: LiveSource, clock_skew_ms: int = 60_000
     ):
         self._spark, self._source, self._clock_skew_ms = spark, source, clock_skew_ms
-        self.snapshot = Table(spark, f"{output_dir}/snapshot")
+        self._folder = Folder(spark, output_dir)
         self.log = ChangeLog(spark, output_dir)
 
     def start(
         self, brokers: str, progress_dir: str, connections: int = 16, every: str | None = None
     ) -> StreamingQuery:
-        """Take the snapshot unless an earlier start finished it, then follow the topic."""
-        if not self.snapshot.exists():
-            began_ms = time.time_ns() // 1_000_000
-            self.snapshot.replace(self._full_read(connections, began_ms), began_ms=began_ms)
-        if not self.log.entries.has(SNAPSHOT):
-            self.log.apply(self.snapshot.read(), SNAPSHOT)
-        since_ms = self.snapshot.notes()["began_ms"] - self._clock_skew_ms
+        """Read the tables that no earlier start has finished reading, then follow the topics."""
+        if not self._folder.has(_FIRST_START):
+            self._folder.publish(_FIRST_START, str(_now_ms()))
+        for table in self._source.tables(self._spark):
+            snapshot = Batch(f"snapshot:{table}", 0)
+            if not self.log.entries.has(snapshot):
+                self.log.apply(materialize(self._full_read(table, connections)), snapshot)
+        since_ms = int(self._folder.read(_FIRST_START)) - self._clock_skew_ms
         messages = self._source.messages(self._spark, brokers, since_ms)
         return self.log.start(as_records(messages, self._source.uid), progress_dir, every)
 
-    def _full_read(self, connections: int, ts_ms: int) -> DataFrame:
-        """The table as raw records. Negative ids and positions put them before every message."""
-        source, key = self._source, self._source.primary_key(self._spark)
-        rows = source.read(self._spark, key, connections)
-        return to_envelopes(rows, source.db, source.tbl, ts_ms, key).select(
+    def _full_read(self, table: str, connections: int) -> DataFrame:
+        """A table as raw records. Negative ids and positions put them before every message."""
+        source, ts_ms = self._source, _now_ms()
+        key = source.primary_key(self._spark, table)
+        rows = source.read(self._spark, table, key, connections)
+        return to_envelopes(rows, source.db, table, ts_ms, key).select(
             F.bitwise_not(F.monotonically_increasing_id()).alias("record_id"),
             F.lit(source.uid).alias("connector"),
-            F.lit(source.topic).alias("topic"),
+            legal_topic(F.lit(f"{source.topic_prefix}.{source.db}.{table}")).alias("topic"),
             F.lit(None).cast("int").alias("topic_partition"),
             F.lit(-1).cast("bigint").alias("pos"),
             "record_key",
             "value",
             from_millis(F.lit(ts_ms)).alias("received_at"),
         )
+
+
+def _now_ms() -> int:
+    return time.time_ns() // 1_000_000

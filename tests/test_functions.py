@@ -129,9 +129,8 @@ def test_an_unknown_operation_keeps_its_code_in_the_label(spark):
 
 def test_names_spell_out_null_parts(spark):
     config = frame(spark, "cdc_config", [{"db": "shop", "tbl": "a b%s"}])
-    assert rows_of(config.select(naming.capture_uid(), naming.data_topic())) == [
-        ("mysql_cdc_connector_null.shop.a b%s", "mysql_cdc_null.shop.a_b_s.shop.a_b_s")
-    ]
+    names = config.select(naming.capture_uid(), naming.legal_topic(naming.topic_prefix()))
+    assert rows_of(names) == [("mysql_cdc_connector_null.shop.a b%s", "mysql_cdc_null.shop.a_b_s")]
 
 
 def test_only_one_shard_ending_is_removed(spark):

@@ -6,16 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 
 from rowtide.plans import capture
-from rowtide.sources.live import LiveTable, capture_plan
+from rowtide.sources.live import LiveSource, capture_plan
+from rowtide.streaming.capture import ChangeLog
 from tests.support import MONDAY, envelope, form, frame, rows_of, values_of, write_table
 
+TABLES = "table_schema string, table_name string, table_type string"
 KEY_USAGE = (
     "table_schema string, table_name string, constraint_name string, "
     "column_name string, ordinal_position int"
 )
-MESSAGE = (
-    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-)
+MESSAGE = "value binary, topic string, partition int, offset long, timestamp timestamp, key binary"
 UNEVEN_ROWS = [(n**4, f"code{n}" if n else None) for n in range(40)]
 
 
@@ -24,7 +24,7 @@ def shares(spark, monkeypatch, tmp_path):
     """Puts the stand-ins in place, and collects how many rows each connection is asked for."""
     sizes = []
 
-    def query(source, session, table, predicates=None, **stride):
+    def query(source, session, table, predicates=None, **strides):
         view = table.replace("information_schema.", "").replace("`shop`.", "")
         rows = session.sql(f"SELECT * FROM {view}")
         if predicates is None:
@@ -33,66 +33,68 @@ def shares(spark, monkeypatch, tmp_path):
         return reduce(DataFrame.union, map(rows.where, predicates))
 
     def messages(source, session, brokers, since_ms):
-        return session.readStream.schema(MESSAGE).parquet(f"{tmp_path}/topic")
-
-    usage = [("shop", "item", "PRIMARY", "id", 1), ("shop", "item", "by_code", "code", 1)]
-    frame(spark, KEY_USAGE, usage).createOrReplaceTempView("key_column_usage")
-    frame(spark, "id bigint, code string", UNEVEN_ROWS).coalesce(1).createOrReplaceTempView("item")
-    monkeypatch.setattr(LiveTable, "query", query)
-    monkeypatch.setattr(LiveTable, "messages", messages)
+        return session.readStream.schema(MESSAGE).parquet(f"{tmp_path}/topics")
+
+    listed = [("shop", name, "BASE TABLE") for name in ("item", "note_1", "other")]
+    keys = [("shop", "item", "PRIMARY", "id", 1), ("shop", "item", "by_code", "code", 1)]
+    views = {
+        "tables": frame(spark, TABLES, [*listed, ("shop", "note_view", "VIEW")]),
+        "key_column_usage": frame(spark, KEY_USAGE, keys),
+        "item": frame(spark, "id bigint, code string", UNEVEN_ROWS),
+        "note_1": frame(spark, "text string", [("twice",), ("twice",)]),
+    }
+    for name, rows in views.items():
+        rows.coalesce(1).createOrReplaceTempView(name)
+    monkeypatch.setattr(LiveSource, "query", query)
+    monkeypatch.setattr(LiveSource, "messages", messages)
     return sizes
 
 
 @pytest.fixture
 def source(spark):
-    return LiveTable.configured(frame(spark, "cdc_config", [form("item", id=1)]), 1)
+    return LiveSource.configured(frame(spark, "cdc_config", [form("item", id=1)]), 1)
 
 
 def test_an_integer_key_is_read_in_ranges_of_equal_size(spark, source, shares):
-    assert rows_of(source.read(spark, source.primary_key(spark), 4)) == UNEVEN_ROWS
+    assert rows_of(source.read(spark, "item", source.primary_key(spark, "item"), 4)) == UNEVEN_ROWS
     assert shares == [10] * 4
 
 
 @pytest.mark.parametrize("key", [["code"], []])
 def test_other_tables_are_shared_out_by_checksum(spark, source, shares, key):
-    assert rows_of(source.read(spark, key, 4)) == UNEVEN_ROWS
+    assert rows_of(source.read(spark, "item", key, 4)) == UNEVEN_ROWS
     assert len(shares) == 4 and min(shares) > 0
 
 
-def test_the_snapshot_is_logged_once_and_the_topic_follows(spark, shares, tmp_path):
-    write_table(tmp_path, "cdc_config", [form("item", id=1)])
-    for partition, op in enumerate("ud"):
-        message = (b'{"id":1}', envelope(op).encode(), "topic", partition, 0, MONDAY)
-        frame(spark, MESSAGE, [message]).write.mode("append").parquet(f"{tmp_path}/topic")
+def test_included_tables_are_logged_once_and_their_topics_follow(spark, shares, tmp_path):
+    write_table(tmp_path, "cdc_config", [form("shop", id=1, tbl="item, shop.note_.*")])
+    for partition, value in enumerate([envelope("u"), '{"ddl": "DROP TABLE note_1"}']):
+        message = (value.encode(), "topic", partition, 0, MONDAY)
+        frame(spark, MESSAGE, [message]).write.mode("append").parquet(f"{tmp_path}/topics")
         log = capture.live_source_capture(
             spark, str(tmp_path), f"{tmp_path}/out", 1, "broker.invalid:9092"
         )
-    assert dict(rows_of(log.groupBy("op_desc").count())) == {
-        "快照（SNAPSHOT）": 40, "更新（UPDATE）": 1, "删除（DELETE）": 1
-    }
-    assert len(set(values_of(log, "record_id"))) == 42
-    assert sum(shares) == 40
+    assert rows_of(log.groupBy("tbl", "op_desc").count()) == [
+        ("item", "快照（SNAPSHOT）", 40),
+        ("item", "更新（UPDATE）", 1),
+        ("note_1", "快照（SNAPSHOT）", 2),
+    ]
+    assert len(set(rows_of(log, "topic", "record_id"))) == 43 and sum(shares) == 42
+    statements = ChangeLog(spark, f"{tmp_path}/out").schema_changes()
+    assert values_of(statements, "ddl") == ["DROP TABLE note_1"]
 
 
 def test_the_dry_run_names_obstacles_and_no_credentials(spark, source):
-    faults = [
-        {},
-        {"datasource_type": None},
-        {"password": " "},
-        {"hostname": "h/?x=1"},
-        {"tbl": "a, shop.b"},
-    ]
-    configs = frame(
-        spark, "cdc_config", [form("it`em", id=n) | fault for n, fault in enumerate(faults)]
-    )
+    faults = [{}, {"datasource_type": None}, {"password": " "}, {"hostname": "h/?x=1"}]
+    forms = [form("a b", id=number) | fault for number, fault in enumerate(faults)]
+    configs = frame(spark, "cdc_config", forms)
     plan = capture_plan(configs)
-    assert rows_of(plan, "config_id", "dbtable", "obstacle") == [
-        (0, "`shop`.`it``em`", None),
+    assert rows_of(plan, "config_id", "topic_prefix", "obstacle") == [
+        (0, "mysql_cdc_a_b.shop.a_b", None),
         (1, None, "UNSUPPORTED"),
         (2, None, "INCOMPLETE"),
         (3, None, "BAD_ADDRESS"),
-        (4, None, "NOT_ONE_TABLE"),
     ]
     assert source.password not in repr(source) + repr(plan.collect())
     with pytest.raises(ValueError, match="BAD_ADDRESS"):
-        LiveTable.configured(configs, 3)
+        LiveSource.configured(configs, 3)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.search import array_literal
 from rowtide.functions.times import HOUR_MS, HOUR_US, epoch_micros, floor_div, from_millis
 from rowtide.model import CREATE, DELETE, EDIT_OPS, UPDATE
 from rowtide.operators.envelopes import events
+from rowtide.operators.rhythms import array_total, smoothed_rhythm
 from rowtide.toolkit.scratch import materialize
 
 _TABLE = ["db", "tbl"]
@@ -64,55 +64,38 @@ def unusual_hours(records: DataFrame, threshold: float = 4.0, min_records: int =
     )
 
 
-def _norms(hourly: DataFrame, last_hour: Column) -> DataFrame:
-    """Per table: expected records by hour of day, their over-dispersion and operation shares."""
+def _usual_traffic(hourly: DataFrame) -> DataFrame:
+    """Per table, its records with bursts clipped: in `total`, `by_hour` of day and by operation."""
     ceiling = F.percentile_approx("records", 0.5) * _BURST_FACTOR + _BURST_SLACK
     usual = F.least("records", "ceiling")
-    sums = materialize(
+    by_hour = [F.sum(F.when(_hour_of_day() == hour, usual).otherwise(0)) for hour in range(24)]
+    by_op = [F.sum(F.col(name) / F.col("records") * usual).alias(name) for name in _COUNTS.values()]
+    return (
         hourly.join(hourly.groupBy(*_TABLE).agg(ceiling.alias("ceiling")), _TABLE)
         .groupBy(*_TABLE)
         .agg(
             F.min("hour").alias("first_hour"),
             F.sum(usual).alias("total"),
             F.sum(F.pow(usual, 2)).alias("squares"),
-            F.array(
-                *[F.sum(F.when(_hour_of_day() == hour, usual).otherwise(0)) for hour in range(24)]
-            ).alias("by_hour"),
-            *[
-                F.sum(F.col(name) / F.col("records") * usual).alias(name)
-                for name in _COUNTS.values()
-            ],
+            F.array(*by_hour).alias("by_hour"),
+            *by_op,
         )
     )
-    fleet = [
-        (count or 0) + 1
-        for count in sums.agg(*[F.sum(F.col("by_hour")[h]) for h in range(24)]).first()
-    ]
-    fleet_shares = array_literal([count / sum(fleet) for count in fleet], "double")
-
-    total = F.col("total")
-    days = F.greatest((last_hour - F.col("first_hour") + 1) / 24, F.lit(1.0))
 
-    def expect(own: Column, fleet_share: Column) -> Column:
-        return (
-            total
-            / days
-            * (own + _RHYTHM_PRIOR_RECORDS * fleet_share)
-            / (total + _RHYTHM_PRIOR_RECORDS)
-        )
 
-    explained = days * F.aggregate(
-        "expected_by_hour", F.lit(0.0), lambda so_far, mean: so_far + mean * mean
-    )
-    return sums.withColumn("expected_by_hour", F.zip_with("by_hour", fleet_shares, expect)).select(
+def _norms(hourly: DataFrame, last_hour: Column) -> DataFrame:
+    """Per table: expected records by hour of day, their over-dispersion and operation shares."""
+    usual, total = materialize(_usual_traffic(hourly)), F.col("total")
+    days = F.greatest((last_hour - F.col("first_hour") + 1) / 24, F.lit(1.0))
+    rhythm = smoothed_rhythm(usual, "by_hour", 24, _RHYTHM_PRIOR_RECORDS)
+    explained = days * array_total(F.transform("expected_by_hour", lambda mean: mean * mean))
+    shares = {name: (F.col(name) + 1) / (total + len(_COUNTS)) for name in _COUNTS.values()}
+    return usual.withColumn("expected_by_hour", F.transform(rhythm, lambda n: n / days)).select(
         *_TABLE,
         "first_hour",
         "expected_by_hour",
         F.greatest((F.col("squares") - explained) / total, F.lit(1.0)).alias("dispersion"),
-        *[
-            ((F.col(name) + 1) / (total + len(_COUNTS))).alias(f"{name}_share")
-            for name in _COUNTS.values()
-        ],
+        *[share.alias(f"{name}_share") for name, share in shares.items()],
     )
 
 

@@ -51,17 +51,14 @@ def uptime_by_day(log: CommandLog, first_day: date, last_day: date) -> DataFrame
         stored_status().alias("stored_status"),
         F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"),
     )
-    days_before = (
-        Window.partitionBy("config_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_day_order = Window.partitionBy("config_id").orderBy("day")
+    days_before = in_day_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def seconds_in(name: str, status: str) -> Column:
-        at_midnight = (
-            _is("stored_status", status) + F.zeroifnull(F.sum(f"{name}_step").over(days_before))
-        )
-        return floor_div(at_midnight * DAY_US + F.col(f"{name}_shift"), SECOND_US).alias(
-            f"{name}_seconds"
-        )
+        earlier_steps = F.zeroifnull(F.sum(f"{name}_step").over(days_before))
+        held_at_midnight = _is("stored_status", status) + earlier_steps
+        micros = held_at_midnight * DAY_US + F.col(f"{name}_shift")
+        return floor_div(micros, SECOND_US).alias(f"{name}_seconds")
 
     seconds = [seconds_in(name, status) for name, status in _TIMED_STATUSES.items()]
     days = calendar.join(by_day, ["config_id", "day"], "left").fillna(0)
@@ -85,9 +82,8 @@ def episodes(log: CommandLog) -> DataFrame:
     )
     recovered_at = F.col("recovery.issued_at")
     repair = seconds_between(F.least("began_at", recovered_at), recovered_at)
-    return runs.withColumns({"recovered_at": recovered_at, "repair_seconds": repair}).drop(
-        "recovery"
-    )
+    outcome = {"recovered_at": recovered_at, "repair_seconds": repair}
+    return runs.withColumns(outcome).drop("recovery")
 
 
 def causes(commands: DataFrame, updates: DataFrame) -> DataFrame:

@@ -77,9 +77,8 @@ def column_named(defs: Column, name: Column) -> Column:
 
 def column_changes(history: DataFrame) -> DataFrame:
     """What each ALTER did to each column, and whether that can break a consumer of the table."""
-    old_defs, new_defs, name = (
-        F.col("replaced.column_defs"), F.col("column_defs"), F.col("column_name")
-    )
+    old_defs, new_defs = F.col("replaced.column_defs"), F.col("column_defs")
+    name = F.col("column_name")
     names = F.array_union(declared_columns(old_defs)["name"], declared_columns(new_defs)["name"])
     paired = (
         versions(history, "column_defs")

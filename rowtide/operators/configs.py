@@ -56,12 +56,9 @@ def conflicts(configs: DataFrame) -> DataFrame:
 def decide_requests(requests: DataFrame, configs: DataFrame) -> DataFrame:
     """Add the `verdict` that each request would get if they were saved one by one in id order."""
     keys = digest("name").alias("left"), _location().alias("right")
-    wanted = requests.where(F.size(_violations()) == 0).select(
-        F.col("request_id").alias("id"), *keys
-    )
-    claims = materialize(
-        numbered_keys(wanted.unionByName(configs.select(*keys), allowMissingColumns=True))
-    )
+    valid = requests.where(F.size(_violations()) == 0)
+    wanted, held = valid.select(F.col("request_id").alias("id"), *keys), configs.select(*keys)
+    claims = materialize(numbered_keys(wanted.unionByName(held, allowMissingColumns=True)))
     holders = granted_claims(claims.dropna()).select("left", F.col("id").alias("name_holder"))
     holder, request = F.col("name_holder"), F.col("id")
     verdict = (

@@ -54,7 +54,8 @@ class DailyMerge:
         if resumed and not pending:
             return
         stored = self._table.read() if resumed else snapshot_upserts(snapshot)
-        due = feed.where(F.array_contains(array_literal(map(int, pending), "int"), _load_number()))
+        is_pending = F.array_contains(array_literal(map(int, pending), "int"), _load_number())
+        due = feed if len(pending) == len(sizes) else feed.where(is_pending)
 
         report, report_name = _load_report(stored, due), uuid4().hex
         if resumed:
@@ -82,44 +83,46 @@ def closing_totals(
     Rather than rebuilding the table once per day, each row version is added on the first day that
     it closes and taken out again on the day of its successor.
     """
-    first_positions = feed.changes().groupBy(_load_number()).agg(F.min("pos")).collect()
-    days = sorted(tuple(row) for row in first_positions if row[0] != _UNDATED)
-    # A day ends where the first change of any later day stands in the log.
-    day_ends = list(accumulate((pos for _, pos in reversed(days[1:])), min))[::-1]
-
+    days, day_ends = _days_in_log(feed)
     upserts = snapshot_upserts(snapshot).unionByName(feed.as_upserts())
-    dated = upserts.select(feed.key, *groups, amount, "is_deleted", "last_pos")
-    dated = dated.withColumn("since", count_at_most(day_ends, F.col("last_pos")))
+    since = count_at_most(day_ends, F.col("last_pos")).alias("since")
+    dated = upserts.select(feed.key, *groups, amount, "is_deleted", "last_pos", since)
     until = F.lead("since", default=len(days)).over(Window.partitionBy(feed.key).orderBy("since"))
-    versions = existing(
-        latest_by(dated, [feed.key, "since"], "last_pos").withColumn("until", until)
+    versions = latest_by(dated, [feed.key, "since"], "last_pos").withColumn("until", until)
+
+    levels = _levels(existing(versions), groups, amount).where(F.col("rows") > 0)
+    held = F.slice(array_literal(days, "int"), F.col("since") + 1, F.col("until") - F.col("since"))
+    return levels.withColumn("day", F.explode(held)).select(
+        F.date_from_unix_date("day").alias("day"),
+        *groups,
+        "rows",
+        F.when(F.col("valued") > 0, F.col("total")).alias(amount),
     )
 
+
+def _days_in_log(feed: ChangeFeed) -> tuple[list[int], list[int]]:
+    """The days that saw a change, and the position at which each but the last ends.
+
+    A day ends where the first change of any later day stands in the log.
+    """
+    dated = feed.changes().where(_load_number() != _UNDATED)
+    firsts = sorted(dated.groupBy(_load_number()).agg(F.min("pos")).collect())
+    ends = accumulate((pos for _, pos in reversed(firsts[1:])), min)
+    return [day for day, _ in firsts], sorted(ends)
+
+
+def _levels(versions: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
+    """Each group's `rows`, `valued` rows and `total` per stretch of days without a change."""
     sign, value = F.col("sign"), F.col(amount)
     ends = F.create_map(F.lit(1), "since", F.lit(-1), "until")
     measures = {"rows": sign, "valued": sign * value.isNotNull().cast("int"), "total": sign * value}
-    steps = (
-        versions.select(*groups, amount, F.explode(ends).alias("sign", "number"))
-        .groupBy(*groups, "number")
-        .agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
-    )
-    by_day = Window.partitionBy(*groups).orderBy("number")
-    levels = steps.withColumns(
-        {name: F.sum(name).over(by_day) for name in measures} | {
-            "next": F.lead("number").over(by_day)
-        }
-    )
-    calendar = array_literal([day for day, _ in days], "int")
-    held_days = F.slice(calendar, F.col("number") + 1, F.col("next") - F.col("number"))
+    by_day = Window.partitionBy(*groups).orderBy("since")
     return (
-        levels.where(F.col("rows") > 0)
-        .withColumn("day", F.explode(held_days))
-        .select(
-            F.date_from_unix_date("day").alias("day"),
-            *groups,
-            "rows",
-            F.when(F.col("valued") > 0, F.col("total")).alias(amount),
-        )
+        versions.select(*groups, amount, F.explode(ends).alias("sign", "since"))
+        .groupBy(*groups, "since")
+        .agg(*[F.sum(measure).alias(name) for name, measure in measures.items()])
+        .withColumns({name: F.sum(name).over(by_day) for name in measures})
+        .withColumn("until", F.lead("since").over(by_day))
     )
 
 
@@ -134,9 +137,8 @@ def _load_report(stored: DataFrame, feed: ChangeFeed) -> DataFrame:
     )
     steps = deciding.unionByName(stored.withColumn("load", F.lit(_STORED)).select(deciding.columns))
 
-    earlier_loads = (
-        Window.partitionBy(feed.key).orderBy("load").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_load = Window.partitionBy(feed.key).orderBy("load")
+    earlier_loads = by_load.rowsBetween(Window.unboundedPreceding, -1)
     held = F.max(F.struct("last_pos", "is_deleted")).over(earlier_loads)
     existed = F.col("held.is_deleted").eqNullSafe(False)
     outcome = (
@@ -146,6 +148,7 @@ def _load_report(stored: DataFrame, feed: ChangeFeed) -> DataFrame:
     )
     counts = steps.withColumn("held", held).groupBy("load")
     counts = counts.agg(*[F.count_if(outcome == name).alias(name) for name in _OUTCOMES])
+    # One row per day is left here, so a window over all of them is harmless.
     rows_after = F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("load"))
     loads = counts.withColumn("rows_after", rows_after).where(F.col("load") != _STORED)
     day = F.date_from_unix_date(F.nullif("load", F.lit(_UNDATED)))

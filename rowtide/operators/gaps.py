@@ -11,17 +11,12 @@ from rowtide.toolkit.timeline import Timeline, previous
 
 
 def unpaired_deletes(records: DataFrame) -> DataFrame:
-    """Deletes and tombstones that lack their other half, with which they share topic, key and pos.
-
-    With NO_TOMBSTONE a compacted topic keeps the delete event for ever. With NO_DELETE the
-    event was lost or rejected, so mirrors keep a row that the source no longer has.
-    """
+    """Deletes and tombstones that lack their other half, of the same topic, key and position."""
     removal = ["topic", "record_key", "pos"]
     keyed = records.where(F.col("record_key").isNotNull())
     halves = events(keyed, [DELETE]).select(keyed.columns).union(keyed.where(F.isnull("value")))
-    problem = F.when(F.count("value") == 0, "NO_DELETE").when(
-        F.count("value") == F.count("*"), "NO_TOMBSTONE"
-    )
+    deletes, tombstones = F.count("value"), F.count_if(F.isnull("value"))
+    problem = F.when(deletes == 0, "NO_DELETE").when(tombstones == 0, "NO_TOMBSTONE")
     checked = halves.groupBy(*removal).agg(
         F.min("record_id").alias("record_id"), problem.alias("problem")
     )
@@ -33,8 +28,7 @@ def missed_changes(records: DataFrame) -> DataFrame:
 
     After a delete that is a MISSED_CREATE. Otherwise it is a MISSED_UPDATE if `before` differs from
     the previous `after`, in the `fields` named. Only fields that both images have are compared, so
-    adding or dropping a column is no gap; nor is a row's first event, as the feed may begin
-    anywhere.
+    adding or dropping a column is no gap; nor is a row's first event, whatever its operation.
     """
     row = ["connector", "db", "tbl", "record_key"]
     images = [

@@ -16,50 +16,19 @@ def identified_versions(history: DataFrame) -> DataFrame:
     history grows. It is found by linking each to its form in the version before and following the
     links back.
     """
-    described = history.withColumns(
-        {
-            "columns": catalog.declared_columns(F.col("column_defs")),
-            "renames_column": F.col("ddl").rlike(r"(?i)\b(RENAME\s+COLUMN|CHANGE)\s"),
-        }
-    )
+    details = {
+        "columns": catalog.declared_columns(F.col("column_defs")),
+        "renames_column": F.col("ddl").rlike(r"(?i)\b(RENAME\s+COLUMN|CHANGE)\s"),
+    }
     versions = materialize(
-        catalog.versions(described, "columns", "renames_column").drop("replaced")
-    )
-    ended = versions.select(
-        "db",
-        F.col("tbl").alias("continues"),
-        F.col("to_pos").alias("from_pos"),
-        F.struct("history_id", F.col("columns.name").alias("names")).alias("parent"),
-    )
-    kind = F.col("change_type")
-    continues = F.when(kind == catalog.ALTER, F.col("tbl")).when(
-        kind == catalog.RENAME, F.col("previous_tbl")
-    )
-    linked = versions.withColumn("continues", continues).join(
-        ended, ["db", "continues", "from_pos"], "left"
+        catalog.versions(history.withColumns(details), *details).drop("replaced")
     )
-
-    # Slot 0 stands for the table itself and slot n for its nth column.
-    slot = F.col("slot")
-    links = (
-        linked.withColumn("slot", F.explode(F.sequence(F.lit(0), F.size("columns"))))
-        .withColumn("parent_slot", F.when(F.col("parent").isNotNull(), _parent_slot(slot)))
-        .select(
-            F.struct("history_id", slot).alias("node"),
-            F.when(
-                F.col("parent_slot").isNotNull(),
-                F.struct("parent.history_id", F.col("parent_slot").alias("slot")),
-            ).alias("next"),
-            F.concat_ws("#", "history_id", slot).alias("id"),
-        )
-    )
-    ids = follow_chains(links).groupBy("node.history_id")
-    ids = ids.agg(F.sort_array(F.collect_list(F.struct("node.slot", "id")))["id"].alias("ids"))
+    by_slot = F.sort_array(F.collect_list(F.struct("node.slot", "id")))
+    ids = follow_chains(_links(versions)).groupBy("node.history_id").agg(by_slot["id"].alias("ids"))
 
     def identified(column: Column, at: Column) -> Column:
-        return column.withField("id", F.col("ids")[at + 1]).withField(
-            "spark_type", spark_type(column)
-        )
+        typed = column.withField("spark_type", spark_type(column))
+        return typed.withField("id", F.col("ids")[at + 1])
 
     return versions.join(ids, "history_id").select(
         "db",
@@ -72,6 +41,27 @@ def identified_versions(history: DataFrame) -> DataFrame:
     )
 
 
+def _links(versions: DataFrame) -> DataFrame:
+    """A node per version and slot. Slot 0 stands for the table and slot n for its nth column."""
+    kind, slot, parent_slot = F.col("change_type"), F.col("slot"), F.col("parent_slot")
+    parent = F.struct("history_id", F.col("columns.name").alias("names"))
+    ended = versions.select("db", "tbl", "to_pos", parent).toDF("db", "was", "from_pos", "parent")
+    was = F.when(kind == catalog.RENAME, F.col("previous_tbl")).otherwise(F.col("tbl"))
+    continues = F.col("parent").isNotNull() & (kind != catalog.CREATE)
+    earlier = F.struct("parent.history_id", parent_slot.alias("slot"))
+    return (
+        versions.withColumn("was", was)
+        .join(ended, ["db", "was", "from_pos"], "left")
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.size("columns"))))
+        .withColumn("parent_slot", F.when(continues, _parent_slot(slot)))
+        .select(
+            F.struct("history_id", slot).alias("node"),
+            F.when(parent_slot.isNotNull(), earlier).alias("next"),
+            F.concat_ws("#", "history_id", slot).alias("id"),
+        )
+    )
+
+
 def _parent_slot(slot: Column) -> Column:
     """Where a column stood in the version before, or null if it is new.
 

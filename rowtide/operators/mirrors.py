@@ -13,7 +13,7 @@ from rowtide.model import DELETE, ROW_OPS, TRUNCATE
 from rowtide.operators.envelopes import events, with_image_json
 from rowtide.toolkit.keyed import latest_by
 from rowtide.toolkit.scratch import materialize
-from rowtide.toolkit.skew import skew_join
+from rowtide.toolkit.skew import measured, skew_join
 
 
 class Mirror(NamedTuple):
@@ -63,7 +63,7 @@ def surviving(last: DataFrame, table: Sequence[str], stored: DataFrame | None =
     """
     stored = last if stored is None else stored
     truncates = stored.where(F.col("op") == TRUNCATE).groupBy(*table)
-    emptied = truncates.agg(F.max("pos").alias("truncated_at"))
+    emptied = measured(truncates.agg(F.max("pos").alias("truncated_at")))
     written = last.where(~F.col("op").isin(DELETE, TRUNCATE))
     return (
         skew_join(written, emptied, table, "left", like=stored)
@@ -84,13 +84,12 @@ def merge_shards(records: DataFrame) -> MergedShards:
         "row_json",
     )
     keys = ["db", "logical_tbl", "record_key"]
-    winner = F.max_by(
-        F.struct("shard", "record_id", "pos", "row_json"), F.struct("pos", "record_id")
-    )
-    merged = rows.groupBy(*keys).agg(winner.alias("row"), F.count("*").alias("shards"))
+    row, recency = F.struct("shard", "record_id", "pos", "row_json"), F.struct("pos", "record_id")
     merged = materialize(
-        merged.select(*keys, "row.shard", "shards", "row.record_id", "row.pos", "row.row_json")
+        rows.groupBy(*keys)
+        .agg(F.max_by(row, recency).alias("row"), F.count("*").alias("shards"))
+        .select(*keys, "row.shard", "shards", "row.record_id", "row.pos", "row.row_json")
     )
     contested = merged.where(F.col("shards") > 1).select(*keys, F.col("shard").alias("lost_to"))
-    losers = rows.join(contested, keys).where(F.col("shard") != F.col("lost_to"))
+    losers = skew_join(rows, contested, keys).where(F.col("shard") != F.col("lost_to"))
     return MergedShards(merged, losers)

@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.search import array_literal
 from rowtide.model import CREATE, DELETE, EDIT_OPS, START_FAIL, STARTS, UPDATE
 from rowtide.operators.envelopes import events
+from rowtide.operators.rhythms import array_total, smoothed_rhythm
 from rowtide.toolkit.parallel import run_together
 from rowtide.toolkit.scratch import materialize
 from rowtide.toolkit.skew import skew_join
@@ -38,60 +39,16 @@ def forecast_volume(
     rhythm of the fleet. `baseline` is the plain daily mean and `actual` what really arrived.
     """
     trained_days, number = 7 * weeks, F.col("number")
-    daily = (
-        records.select(
-            "connector",
-            F.datediff(F.col("received_at").cast("date"), F.lit(first_day)).alias("number"),
-        )
-        .where(number.between(0, trained_days + horizon_days - 1))
-        .groupBy("connector", "number")
-        .count()
-        .groupBy("connector")
-        .agg(F.map_from_entries(F.collect_list(F.struct("number", "count"))).alias("volumes"))
-    )
-
-    def volume(day: Column) -> Column:
-        return F.zeroifnull(F.col("volumes")[day])
-
-    def total(values: Column | str) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-    def on_weekday(weekday: int) -> Column:
-        return sum(
-            F.least(F.col("history")[day], "ceiling") for day in range(weekday, trained_days, 7)
-        )
-
-    learned = materialize(
-        daily.withColumn(
-            "history", F.transform(F.sequence(F.lit(0), F.lit(trained_days - 1)), volume)
-        )
-        .withColumn(
-            "ceiling", F.sort_array("history")[trained_days // 2] * _BURST_FACTOR + _BURST_SLACK
-        )
-        .withColumns(
-            {
-                "baseline": total("history") / trained_days,
-                "week": F.array(*map(on_weekday, range(7))),
-            }
-        )
-        .where(F.col("baseline") > 0)
-    )
-    fleet = [
-        count or 0
-        for count in learned.agg(*[F.sum(F.col("week")[day]) for day in range(7)]).first()
-    ]
-    fleet_share = F.lit([count / max(sum(fleet), 1) for count in fleet])[number % 7]
-    share = (
-        (F.col("week")[number % 7] + _RHYTHM_PRIOR_RECORDS * fleet_share)
-        / (total("week") + _RHYTHM_PRIOR_RECORDS)
-    )
-    ahead = F.explode(F.sequence(F.lit(trained_days), F.lit(trained_days + horizon_days - 1)))
-    return learned.withColumn("number", ahead).select(
+    volumes = _daily_volumes(records, first_day, trained_days + horizon_days)
+    learned = materialize(_with_usual_week(volumes, trained_days).where(F.col("baseline") > 0))
+    rhythm = smoothed_rhythm(learned, "week", 7, _RHYTHM_PRIOR_RECORDS)
+    ahead = F.explode(F.sequence(F.lit(trained_days), F.size("volumes") - 1))
+    return learned.select("*", rhythm.alias("rhythm"), ahead.alias("number")).select(
         "connector",
         F.date_add(F.lit(first_day), number).alias("day"),
-        volume(number).alias("actual"),
+        F.col("volumes")[number].alias("actual"),
         "baseline",
-        (total("week") / weeks * share).alias("forecast"),
+        (F.col("rhythm")[number % 7] / weeks).alias("forecast"),
     )
 
 
@@ -115,9 +72,8 @@ def predict_start_failures(commands: DataFrame, configs: DataFrame, cutoff: date
     starts = materialize(starts.withColumn("training_view", F.explode(views)))
     for scope in ("config_id", "hostname"):
         starts = materialize(_with_track_record(starts, scope))
-    starts = starts.withColumn(
-        "features", array_to_vector(F.concat("config_id_record", "hostname_record"))
-    )
+    features = array_to_vector(F.concat("config_id_record", "hostname_record"))
+    starts = starts.withColumn("features", features)
 
     training = starts.where("training_view").withColumn("label", F.col("failed").cast("double"))
     scored = starts.where(~F.col("is_training"))
@@ -155,6 +111,31 @@ def cluster_workloads(
     return best.transform(points).drop("features")
 
 
+def _daily_volumes(records: DataFrame, first_day: date, days: int) -> DataFrame:
+    """Per connector, an array of its `volumes` on each of the days from the first."""
+    number = F.datediff(F.col("received_at").cast("date"), F.lit(first_day))
+    every_day = F.sequence(F.lit(0), F.lit(days - 1))
+    volumes = F.transform(every_day, lambda day: F.zeroifnull(F.col("counts")[day]))
+    return (
+        records.where(number.between(0, days - 1))
+        .groupBy("connector", number.alias("number"))
+        .count()
+        .groupBy("connector")
+        .agg(F.map_from_entries(F.collect_list(F.struct("number", "count"))).alias("counts"))
+        .select("connector", volumes.alias("volumes"))
+    )
+
+
+def _with_usual_week(volumes: DataFrame, trained_days: int) -> DataFrame:
+    """Add the `baseline`, and as `week` the clipped training volume of each day of the week."""
+    history = F.slice("volumes", 1, trained_days)
+    ceiling = F.sort_array(history)[trained_days // 2] * _BURST_FACTOR + _BURST_SLACK
+    clipped = [F.least(F.col("volumes")[day], "ceiling") for day in range(trained_days)]
+    week = F.array(*[sum(clipped[weekday::7]) for weekday in range(7)])
+    learned = {"baseline": array_total(history) / trained_days, "week": week}
+    return volumes.withColumn("ceiling", ceiling).withColumns(learned)
+
+
 def _with_track_record(starts: DataFrame, scope: str) -> DataFrame:
     """Add `<scope>_record`: how the last start in that scope went, and the log odds so far."""
     failed = F.col("failed")
@@ -164,9 +145,8 @@ def _with_track_record(starts: DataFrame, scope: str) -> DataFrame:
         failures=running_count(failed),
         successes=running_count(~failed),
     )
-    failures, successes = (
-        F.col("failures") - failed.cast("int"), F.col("successes") - (~failed).cast("int")
-    )
+    failures = F.col("failures") - failed.cast("int")
+    successes = F.col("successes") - (~failed).cast("int")
     record = F.array(
         F.col("last_failed").eqNullSafe(True).cast("double"),
         F.col("last_failed").isNull().cast("double"),

@@ -45,11 +45,8 @@ def due_records(records: DataFrame, points: DataFrame, like: DataFrame | None =
 
 def active_positions(configs: DataFrame, commits: DataFrame) -> DataFrame:
     """The configurations that are capturing, each with its `connector` and `resume_pos`."""
-    active = materialize(
-        configs.where(is_capturing()).select(
-            "id", *LOCATION_FIELDS, capture_uid().alias("connector")
-        )
-    )
+    connector = capture_uid().alias("connector")
+    active = materialize(configs.where(is_capturing()).select("id", *LOCATION_FIELDS, connector))
     return skew_join(active, resume_points(commits), ["connector"], "left")
 
 
@@ -79,15 +76,11 @@ def recovery_plan(
     Outages are few, so they travel inside the plan, a bounded number per pass over the logs.
     """
     times = restarts.select("restart_id", epoch_micros(F.col("stopped_at")).alias("stopped_us"))
-    pages = (
-        list(batched((row.asDict() for row in times.toLocalIterator()), _OUTAGES_PER_PASS)) or [()]
-    )
-    outages = [
-        array_literal(page, "struct<restart_id bigint, stopped_us bigint>") for page in pages
-    ]
-    return reduce(
-        DataFrame.unionByName, [_recover(page, log, commits, records) for page in outages]
-    )
+    outages = [outage.asDict() for outage in times.collect()]
+    pages = list(batched(outages, _OUTAGES_PER_PASS)) or [()]
+    outage_type = times.schema.simpleString()
+    plans = [_recover(array_literal(page, outage_type), log, commits, records) for page in pages]
+    return reduce(DataFrame.unionByName, plans)
 
 
 def _recover(outages: Column, log: CommandLog, commits: DataFrame, records: DataFrame) -> DataFrame:
@@ -137,12 +130,10 @@ def rewinds(commits: DataFrame, records: DataFrame) -> DataFrame:
         .select(*commits.columns, F.col("before.pos").alias("previous_pos"))
         .where(previous_pos.isNotNull() & (pos.isNull() | (pos < previous_pos)))
     )
-    questions = moved_back.select(
-        "commit_id", "connector", epoch_micros(F.col("committed_at")), pos, previous_pos
-    ).toDF("id", "key", "time", "low", "high")
-    points = records.select("connector", epoch_micros(F.col("received_at")), pos).toDF(
-        "key", "time", "pos"
-    )
+    committed, received = epoch_micros(F.col("committed_at")), epoch_micros(F.col("received_at"))
+    points = records.select("connector", received, pos).toDF("key", "time", "pos")
+    ranges = moved_back.select("commit_id", "connector", committed, pos, previous_pos)
+    questions = ranges.toDF("id", "key", "time", "low", "high")
     exposed = count_in_ranges(points, questions).toDF("commit_id", "exposed")
     kind = F.when(pos.isNull(), "RESET").otherwise("REWIND")
     return moved_back.join(exposed, "commit_id").select(

@@ -1,6 +1,7 @@
 """Masking and erasing the personal data in the account and invoice change logs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +42,9 @@ def erase_closed(
     """
     fates = last_positions(accounts).where("is_deleted")
     closed = materialize(fates.select("account_no", F.col("last_pos").alias("closed_pos")))
-    clean_accounts = _erased(accounts.rows, closed, lambda _: F.col("account_no"), PERSONAL_COLUMNS)
-    clean_invoices = _erased(invoices, closed, lambda image: image["account_no"], ["note"])
+    own_accounts = {f"{side}.account_no": [side] for side in _SIDES}
+    clean_accounts = _erased(accounts.rows, closed, PERSONAL_COLUMNS, {"account_no": _SIDES})
+    clean_invoices = _erased(invoices, closed, ["note"], own_accounts)
     copies = run_together(
         lambda: account_copy.replace(clean_accounts), lambda: invoice_copy.replace(clean_invoices)
     )
@@ -62,20 +64,22 @@ def verify_erased(closed: DataFrame, accounts: DataFrame, invoices: DataFrame) -
 
 
 def _erased(
-    log: DataFrame, closed: DataFrame, owner: Callable[[Column], Column], fields: Sequence[str]
+    log: DataFrame, closed: DataFrame, fields: Sequence[str], owners: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Null the `fields` of every image whose `owner` is closed. A null image stays null."""
-    owners = closed.select(F.col("account_no").alias("_owner"), F.lit(True).alias("_closed"))
+    """Null the `fields` of every image that belongs to a closed account. A null image stays null.
+
+    `owners` says which column holds the account of which images.
+    """
+    marks = closed.select(F.col("account_no").alias("_owner"), F.lit(True).alias("_closed"))
     cleaned = log
-    for side in _SIDES:
-        image, owned_by = F.col(side), owner(F.col(side)).alias("_owner")
-        for field in fields:
-            image = image.withField(field, F.when(F.col("_closed").isNull(), F.col(side)[field]))
-        marked = skew_join(
-            cleaned.select("*", owned_by), owners, ["_owner"], "left", like=log.select(owned_by)
-        )
-        cleaned = marked.withColumn(side, image).select(log.columns)
-    return cleaned
+    for column, sides in owners.items():
+        owner = F.col(column).alias("_owner")
+        owned = cleaned.select(*log.columns, owner)
+        cleaned = skew_join(owned, marks, ["_owner"], "left", like=log.select(owner))
+        for side, field in product(sides, fields):
+            kept = F.when(F.col("_closed").isNull(), F.col(side)[field])
+            cleaned = cleaned.withColumn(side, F.col(side).withField(field, kept))
+    return cleaned.select(log.columns)
 
 
 def _traces(accounts: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -76,15 +76,9 @@ class RunningCaptures(StreamJob):
         self, configs: DataFrame, records: DataFrame, progress_dir: str, every: str | None = None
     ) -> StreamingQuery:
         """Start delivering to the configurations whose `running_status` is RUNNING."""
-        self.running.replace(
-            configs.where(F.col("running_status") == RUNNING).select(
-                F.col("id").alias("config_id"),
-                capture_uid().alias("uid"),
-                "datasource_type",
-                "db",
-                "tbl",
-            )
-        )
+        running = configs.where(F.col("running_status") == RUNNING)
+        identity = F.col("id").alias("config_id"), capture_uid().alias("uid")
+        self.running.replace(running.select(*identity, "datasource_type", "db", "tbl"))
         return self.start(records, progress_dir, every)
 
     def unsupported(self) -> DataFrame:

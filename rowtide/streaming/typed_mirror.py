@@ -67,8 +67,7 @@ class TypedMirror(StreamJob):
     def table(self, db: str, tbl: str) -> DataFrame:
         """One table under its present name, with its present columns and types.
 
-        `_rescued` holds, as JSON, the fields that the schema did not declare or that did not fit
-        it.
+        `_rescued` holds, as JSON, the fields that were undeclared or did not fit their type.
         """
         version = self._present().where((F.col("db") == db) & (F.col("tbl") == tbl)).first()
         if version is None:

@@ -6,11 +6,14 @@ import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rowtide.functions.times import floor_div
 from rowtide.sinks.table import Batch, Table
 from rowtide.toolkit.parallel import spread
 
@@ -19,6 +22,8 @@ logger = logging.getLogger(__name__)
 # The delivery under which a job takes its initial snapshot, so that it does so only once.
 SNAPSHOT = Batch("snapshot", 0)
 
+# Into how many ranges the stretch of the log that a batch covers is divided.
+_RANGES_PER_BATCH = 32
 # The id of the running query. It lives in the checkpoint, so it is the same after a restart.
 _QUERY_ID = "sql.streaming.queryId"
 # Without this, a small cached batch keeps one partition, and so one file, per shuffle partition.
@@ -74,15 +79,20 @@ def drain_to_parquet(stream: DataFrame, output_dir: str, progress_dir: str) -> D
 
 
 def overlapping(table: Table, rows: DataFrame, column: str = "pos") -> DataFrame:
-    """The stored rows within the range of `column` that `rows` cover.
+    """The stored rows within the ranges of `column` that `rows` cover.
 
-    The range reaches the Parquet scan, so a batch reads back only the stretch of the log that it
-    overlaps. Before the first write the result is empty and shaped like `rows`.
+    The ranges reach the Parquet scan, so a batch reads back only the stretches of the log that it
+    overlaps. There are several, so that a few stragglers do not pull in all that lies in between.
+    Before the first write the result is empty and shaped like `rows`.
     """
     if not table.exists():
         return rows.where(F.lit(False))
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return table.read().where(F.col(column).between(F.lit(low), F.lit(high)))
+    ends = F.min(column), F.max(column)
+    lowest, highest = rows.agg(*map(F.zeroifnull, ends)).first()
+    stretch = floor_div(F.col(column), (highest - lowest) // _RANGES_PER_BATCH + 1)
+    ranges = rows.groupBy(stretch).agg(*ends).collect()
+    covered = [F.col(column).between(low, high) for _, low, high in ranges]
+    return table.read().where(reduce(or_, covered, F.lit(False)))
 
 
 def unseen(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:

@@ -70,21 +70,13 @@ class LiveTotals(StreamJob):
             return
         entry = F.when(self._counted & ~F.col("is_deleted"), F.struct(*self._amounts.keys))
         fresh = newest(upserts.select(self._key, "last_pos", entry.alias("entry")), [self._key])
-        with cached(fresh), cached(self._superseding(fresh)) as applied:
+        with cached(fresh), cached(_superseding(fresh, self._rows)) as applied:
             signed = F.explode(F.create_map(F.lit(1), "entry", F.lit(-1), "old.entry"))
             moves = applied.select(signed.alias("rows", "entry")).dropna().select("entry.*", "rows")
             self._amounts.upsert(_net_counts(moves, self._amounts.keys), batch)
             self._summary.upsert(self._summarize(moves.select(*self._groups).distinct()), batch)
             self._rows.upsert(applied.drop("old"), batch)
 
-    def _superseding(self, fresh: DataFrame) -> DataFrame:
-        """The fresh rows that are newer than the stored ones, which they carry along as `old`."""
-        keys = fresh.select(self._key)
-        stored = self._rows.lookup(keys) if self._rows.exists() else fresh.where(F.lit(False))
-        old = stored.select(self._key, F.struct("last_pos", "entry").alias("old"))
-        is_newer = F.col("old").isNull() | (F.struct("last_pos") > F.struct("old.last_pos"))
-        return fresh.join(old, self._key, "left").where(is_newer)
-
     def _summarize(self, touched: DataFrame) -> DataFrame:
         """Totals of the touched groups; an emptied group gets nulls, which hide it."""
         sums = self._amounts.lookup(touched).groupBy(*self._groups)
@@ -97,7 +89,10 @@ class LiveTotals(StreamJob):
 
 
 class JoinedView(StreamJob):
-    """A table's current rows, each with the current `details` of the parent row it refers to."""
+    """A table's current rows, each with the current `details` of the parent row it refers to.
+
+    A parent can have very many rows, so they are rewritten only if what they show of it changes.
+    """
 
     def __init__(
         self,
@@ -119,42 +114,62 @@ class JoinedView(StreamJob):
     def interleave(self, child_changes: DataFrame, parent_changes: DataFrame) -> DataFrame:
         """Both streams as one, so that they share a checkpoint and the view has one writer."""
         children = ChangeFeed(child_changes, self._key).as_upserts()
-        parents = ChangeFeed(parent_changes, self._parent_key).as_upserts()
-        parent = F.struct(self._parent_key, *self._details, "is_deleted", "last_pos")
-        return children.select(F.struct(*self._child_columns).alias("child")).unionByName(
-            parents.select(parent.alias("parent")), allowMissingColumns=True
-        )
+        children = children.select(F.struct(*self._child_columns).alias("child"))
+        parents = self._parent_upserts(parent_changes).select(F.struct("*").alias("parent"))
+        return children.unionByName(parents, allowMissingColumns=True)
 
     def load_snapshot(self, snapshot: DataFrame, parent_changes: DataFrame) -> None:
         """Seed the view. No parent is known yet, so `parent_changes` only lends its types."""
-        types = ChangeFeed(parent_changes, self._parent_key).image_type
+        types = self._parent_upserts(parent_changes).schema
         unknown = [F.lit(None).cast(types[name].dataType).alias(name) for name in self._details]
-        rows = snapshot_upserts(snapshot).select(
-            *self._child_columns, F.lit(False).alias("has_parent"), *unknown
-        )
+        orphaned = F.lit(False).alias("has_parent")
+        rows = snapshot_upserts(snapshot).select(*self._child_columns, orphaned, *unknown)
         self._view.upsert(rows, SNAPSHOT)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        children = newest(rows.dropna(subset="child").select("child.*"), [self._key])
-        parents = newest(rows.dropna(subset="parent").select("parent.*"), [self._parent_key])
         if not self._view.has(SNAPSHOT):
             raise RuntimeError("the snapshot must be loaded before any change")
-        with cached(children), cached(parents), cached(self._touched(children, parents)) as keys:
-            self._parents.upsert(parents, batch)
+        children, parents = (rows.dropna(subset=side).select(f"{side}.*") for side in rows.columns)
+        with (
+            cached(newest(children, [self._key])) as children,
+            cached(newest(parents, [self._parent_key])) as parents,
+            cached(self._altered(parents)) as altered,
+            cached(self._touched(children, altered)) as keys,
+        ):
             stored = self._view.lookup(keys).select(*self._child_columns)
             with cached(newest(children.unionByName(stored), [self._key])) as current:
-                self._view.upsert(self._with_details(current), batch)
+                self._view.upsert(self._with_details(current, parents), batch)
+            self._parents.upsert(parents, batch)
 
-    def _touched(self, children: DataFrame, parents: DataFrame) -> DataFrame:
+    def _parent_upserts(self, changes: DataFrame) -> DataFrame:
+        upserts = ChangeFeed(changes, self._parent_key).as_upserts()
+        return upserts.select(self._parent_key, *self._details, "is_deleted", "last_pos")
+
+    def _altered(self, parents: DataFrame) -> DataFrame:
+        """The keys of the parents that appeared, vanished or got other details."""
+        new, old = (
+            F.when(~F.col(f"{side}is_deleted"), F.struct(*[side + name for name in self._details]))
+            for side in ("", "old.")
+        )
+        return (
+            _superseding(parents, self._parents)
+            .where(~new.eqNullSafe(old))
+            .select(self._parent_key)
+        )
+
+    def _touched(self, children: DataFrame, altered: DataFrame) -> DataFrame:
         """The keys of the rows that changed themselves or whose parent did."""
         links = self._view.versions().select(self._key, self._parent_key)
-        reached = skew_join(links, parents.select(self._parent_key), [self._parent_key], "semi")
+        reached = skew_join(links, altered, [self._parent_key], "semi")
         return children.select(self._key).union(reached.select(self._key)).distinct()
 
-    def _with_details(self, children: DataFrame) -> DataFrame:
-        parents = existing(self._parents.lookup(children.select(self._parent_key).distinct()))
-        parents = parents.select(self._parent_key, F.struct(*self._details).alias("parent"))
-        return skew_join(children, parents, [self._parent_key], "left").select(
+    def _with_details(self, children: DataFrame, parents: DataFrame) -> DataFrame:
+        key = [self._parent_key]
+        if self._parents.exists():
+            stored = self._parents.lookup(children.select(key).distinct())
+            parents = newest(parents.unionByName(stored), key)
+        details = existing(parents).select(*key, F.struct(*self._details).alias("parent"))
+        return skew_join(children, details, key, "left").select(
             *self._child_columns, F.col("parent").isNotNull().alias("has_parent"), "parent.*"
         )
 
@@ -195,5 +210,13 @@ class DimensionHistory(StreamJob):
         return dated.where(revisable)
 
 
+def _superseding(fresh: DataFrame, table: KeyedTable) -> DataFrame:
+    """The fresh upserts that are newer than the stored ones, which they carry along as `old`."""
+    stored = table.lookup(fresh.select(table.keys)) if table.exists() else fresh.where(F.lit(False))
+    old = stored.select(*table.keys, F.struct("*").alias("old"))
+    is_newer = F.col("old").isNull() | (F.struct("last_pos") > F.struct("old.last_pos"))
+    return fresh.join(old, table.keys, "left").where(is_newer)
+
+
 def _net_counts(moves: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sum_by(moves, keys).where(F.col("rows") != 0)

@@ -17,7 +17,9 @@ from rowtide.sinks.table import Batch, KeyedTable, Table
 from rowtide.sources.files import read_table
 from rowtide.streaming.capture import ChangeLog, RunningCaptures, TableCapture, start_change_log
 from rowtide.streaming.delivery import DistinctRecords, OutboxRelay
+from rowtide.streaming.job import overlapping
 from rowtide.streaming.monitors import MassDeleteAlerts, SilenceAlerts
+from rowtide.streaming.views import JoinedView
 from tests.support import (
     MONDAY,
     assert_same_rows,
@@ -25,6 +27,7 @@ from tests.support import (
     envelope,
     form,
     frame,
+    plan_of,
     record,
     rows_of,
     run_sql,
@@ -142,6 +145,30 @@ def test_a_redelivery_is_counted_but_not_written_again(spark, out, deliver):
     assert rows_of(distinct.tallies.read(), "record_id", "deliveries") == [(2, 2), (6, 2), (7, 1)]
 
 
+def test_a_straggler_does_not_pull_in_the_whole_log(spark, out):
+    log = Table(spark, out)
+    log.append(spark.range(1000).toDF("pos"))
+    stored = overlapping(log, frame(spark, "pos bigint", [(3,), (995,), (997,)]))
+    assert values_of(stored, "pos") == [3, 995, 996, 997]
+    assert "PushedFilters: [Or(" in plan_of(stored)
+
+
+def test_only_a_visible_change_of_a_parent_rewrites_its_rows(spark, out):
+    def account(pos, **after):
+        change = {"account_no": "A", "pos": pos, "op": "u", "after": after}
+        return frame(spark, "account_changes", [change])
+
+    joined = JoinedView(spark, out, "invoice_id", [], "account_no", ["tier"])
+    joined.load_snapshot(frame(spark, "invoices", [(1, "A"), (2, "A")]), account(0))
+    changes = [account(5, tier="gold"), account(6, tier="gold", phone="0"), account(4, tier="old")]
+    for number, change in enumerate(changes):
+        joined.apply(
+            joined.interleave(frame(spark, "invoice_changes", []), change), Batch("test", number)
+        )
+    assert values_of(joined.view(), "tier") == ["gold", "gold"]
+    assert Table(spark, f"{out}/view").read().count() == 4
+
+
 def test_messages_are_readable_per_destination(spark, out, deliver):
     def insert(number, pos, destination):
         return record(

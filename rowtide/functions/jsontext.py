@@ -8,6 +8,7 @@ builds stricter expressions out of them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,17 @@ _MAYBE_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
 _SEAL = uuid4().hex[:16]
 # Made of Unicode noncharacters, which are reserved for a program's own use.
 _MARK = chr(0xFDD0) + "#" + chr(0xFDEF)
+# JSON types by the first letters of Spark's name for a value that is no string. Once numbers are
+# protected, a DECIMAL or a DOUBLE can only be a very long integer.
+_WRITTEN_TYPES = {
+    "VOI": "null",
+    "BOO": "boolean",
+    "BIG": "integer",
+    "DEC": "integer",
+    "DOU": "integer",
+    "OBJ": "object",
+    "ARR": "array",
+}
 
 
 @dataclass(frozen=True)
@@ -147,15 +159,11 @@ def restore_numbers(text: Column) -> Column:
 
 def written_type(value: Node) -> Column:
     """JSON type of a value parsed after `protect_numbers`; integers are told from other numbers."""
-    text, kind = value.string(), value.kind()
-    return (
-        F.when(text == f"{_MARK}-0{_MARK}", "integer")
-        .when(text.startswith(_MARK), "number")
-        .when(text.isNotNull(), "string")
-        .when(value.is_null(), "null")
-        .when(kind == "BIGINT", "integer")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .otherwise("integer")
+    by_kind = F.create_map(*map(F.lit, chain(*_WRITTEN_TYPES.items())))
+    text = value.string()
+    from_text = (
+        F.when(~text.startswith(_MARK), "string")
+        .when(text == f"{_MARK}-0{_MARK}", "integer")
+        .otherwise("number")
     )
+    return F.coalesce(by_kind[F.substring(value.kind(), 1, 3)], from_text)

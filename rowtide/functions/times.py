@@ -33,7 +33,7 @@ def round_down(number: Column, step: int) -> Column:
 
 
 def epoch_micros(timestamp: Column) -> Column:
-    return ((timestamp - _epoch()).cast("decimal(19,6)") * SECOND_US).cast("bigint")
+    return F.call_function("div", timestamp - _epoch(), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def epoch_millis(timestamp: Column) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from datetime import UTC, datetime
 from functools import partial
 from threading import RLock
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.naming import capture_uid
+from rowtide.functions.times import from_millis
 from rowtide.model import FAILED, RUNNING, SCHEMAS, STATUSES
 from rowtide.operators import configs, run_control
 from rowtide.sinks.table import Batch, Table
@@ -153,9 +153,14 @@ class CaptureService:
         with self._lock:
             _find(self._configs.read(), config_id)
             number = self._reports.notes().get(_STATUS_WRITER, 0) + 1
-            report = (number, config_id, status, msg, datetime.now(UTC).replace(tzinfo=None))
-            row = self._spark.createDataFrame([report], SCHEMAS["status_updates"])
-            self._reports.append(row, Batch(_STATUS_WRITER, number))
+            report = self._spark.range(1, numPartitions=1).select(
+                F.lit(number).cast("bigint").alias("update_id"),
+                F.lit(config_id).cast("bigint").alias("config_id"),
+                F.lit(status).alias("running_status"),
+                F.lit(msg).cast("string").alias("msg"),
+                from_millis(F.unix_millis(F.current_timestamp())).alias("reported_at"),
+            )
+            self._reports.append(report, Batch(_STATUS_WRITER, number))
         return CaptureStatus(status, msg)
 
     def shut_down(self) -> None:

@@ -34,7 +34,9 @@ def comparisons(request, spark, strained, sample_dir, awkward_dir, tmp_path_fact
         plan = plan_of(result)
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
         if job in statements.names():
-            assert_same_rows(result, run_sql(data_dir, statements.statement(job)))
+            expected = run_sql(data_dir, statements.statement(job))
+            assert bool(expected) == (tables != "empty")
+            assert_same_rows(result, expected)
         else:
             found = result.collect()
             assert tables == "awkward" or bool(found) == (tables == "sample")

@@ -14,7 +14,12 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # The inputs are tiny and the plans are many, so compiling takes longer than running.
+        # The inputs are tiny and the jobs are many, so the rest cuts the fixed cost of a job.
+        "spark.default.parallelism": "4",
+        "spark.buffer.pageSize": "1m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

@@ -13,9 +13,9 @@ from rowtide.toolkit.chains import follow_chains
 from rowtide.toolkit.claims import granted_claims, numbered_keys
 from rowtide.toolkit.components import connected_components
 from rowtide.toolkit.keyed import join_on
-from rowtide.toolkit.parallel import run_together
+from rowtide.toolkit.parallel import run_together, spread
 from rowtide.toolkit.range_counts import count_in_ranges
-from rowtide.toolkit.skew import HotKeys, fan_out, skew_join
+from rowtide.toolkit.skew import HotKeys, fan_out, measured, skew_join
 from rowtide.toolkit.timeline import Timeline
 from tests.support import frame, plan_of, rows_of, values_of
 
@@ -113,6 +113,13 @@ def test_a_small_table_is_broadcast_without_salt(spark):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_a_small_aggregate_of_a_large_table_is_broadcast_once_measured(spark):
+    rows = spark.range(3_000_000).withColumn("key", F.col("id") % 3)
+    totals = rows.groupBy("key").count()
+    assert "BroadcastHashJoin" not in plan_of(rows.join(totals, "key"))
+    assert "BroadcastHashJoin" in plan_of(skew_join(rows, measured(totals), ["key"]))
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_rows_meet_their_nearest_version(strained, lopsided, forward):
     marks = [(key, pos) for key in ("hot", "k1", None) for pos in range(-250, 250, 70)]
@@ -222,6 +229,11 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
         scratch.shared_root(spark)
 
 
+@pytest.mark.parametrize(("rows", "splits", "tasks"), [(10**6, 1, 4), (10**6, 3, 3), (10, 1, 1)])
+def test_only_a_large_scan_with_few_splits_is_spread(spark, rows, splits, tasks):
+    assert spread(spark.range(rows, numPartitions=splits)).rdd.getNumPartitions() == tasks
+
+
 def test_a_failing_action_does_not_cut_short_the_others(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

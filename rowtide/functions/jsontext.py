@@ -62,7 +62,12 @@ class Node:
 
     def kind(self) -> Column:
         """Spark's name for the value's type: VOID for JSON null, SQL null for an absent key."""
-        return F.schema_of_variant(self.variant())
+        # Spark describes a container recursively, and a deeply nested one would overflow the stack.
+        return (
+            F.when(self.is_object(), "OBJECT")
+            .when(self.cast("array<struct<>>").isNotNull(), "ARRAY")
+            .otherwise(F.schema_of_variant(self.variant()))
+        )
 
     def variant(self) -> Column:
         return self.document if self.path == "$" else self.cast("variant")

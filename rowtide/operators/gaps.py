@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.model import DELETE, ROW_OPS, UPDATE
-from rowtide.operators.envelopes import envelope, events
+from rowtide.operators.envelopes import events
 from rowtide.toolkit.keyed import earliest_by
 from rowtide.toolkit.scratch import materialize
 from rowtide.toolkit.timeline import Timeline, previous
@@ -31,10 +31,8 @@ def missed_changes(records: DataFrame) -> DataFrame:
     adding or dropping a column is no gap; nor is a row's first event, whatever its operation.
     """
     row = ["connector", "db", "tbl", "record_key"]
-    images = [
-        envelope()[side].cast("map<string,string>").alias(side) for side in ("before", "after")
-    ]
-    found = events(records, ROW_OPS, row).select("record_id", *row, "pos", "op", *images)
+    images = F.array(F.from_json("value", "before map<string,string>, after map<string,string>"))
+    found = events(records, ROW_OPS, row).select("record_id", *row, "pos", "op", F.inline(images))
     changes = materialize(earliest_by(found, [*row, "pos"], "record_id"))
     chained = Timeline.of(changes, row, "pos").scan(
         changes, prior=previous(F.struct("pos", "op", "after"))

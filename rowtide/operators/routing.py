@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.naming import is_capturing
 from rowtide.operators.envelopes import events
 from rowtide.operators.offsets import is_due
-from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.scratch import materialize, materialize_all
 from rowtide.toolkit.skew import fan_out, measured, skew_join
 
 _TABLE = ["db", "tbl"]
@@ -80,10 +80,10 @@ def struck_captures(column_changes: DataFrame, positions: DataFrame) -> DataFram
     and `pending` says that the capture has yet to deliver it.
     """
     names = F.array_join(F.sort_array(F.collect_list("column_name")), ",").alias("columns")
-    breaking = materialize(column_changes.where("breaking").groupBy(*_TABLE, "pos").agg(names))
-    routes = materialize(
-        including_configs(breaking.select(*_TABLE).distinct(), positions, "resume_pos")
-    )
+    breaking = column_changes.where("breaking").groupBy(*_TABLE, "pos").agg(names)
+    breaking, positions = materialize_all(breaking, positions)
+    tables = breaking.select(*_TABLE).distinct()
+    routes = materialize(including_configs(tables, positions, "resume_pos"))
     struck = fan_out(breaking, routes, _TABLE)
     return struck.select("config_id", *breaking.columns, is_due().alias("pending"))
 

@@ -125,7 +125,7 @@ def changed_row_estimates(records: DataFrame, span_days: int = 7) -> DataFrame:
 
 def lag_percentiles(records: DataFrame) -> DataFrame:
     """Each connector's delay from a change at the source to its arrival, in milliseconds."""
-    lag = epoch_millis(F.col("received_at")) - F.col("ts_ms")
+    lag = F.try_subtract(epoch_millis(F.col("received_at")), "ts_ms")
     lags = events(records, EDIT_OPS).where(F.col("ts_ms") > 0).select("connector", lag.alias("lag"))
     percents = (50, 95, 99)
     found = F.percentile_approx(

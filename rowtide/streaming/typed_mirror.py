@@ -134,6 +134,12 @@ def _typed(changes: DataFrame) -> DataFrame:
         decoded = F.get(values, (F.array_position(columns["name"], name) - 1).cast("int"))
         return decoded.isNull() & ~F.is_variant_null(raw)
 
+    def flattened(name: Column, raw: Column) -> Column:
+        # Printing a deeply nested variant would overflow the stack, so containers are kept as text.
+        text = F.from_json("value", "after map<string,string>")["after"][name]
+        return F.when(Node(raw).kind().isin("OBJECT", "ARRAY"), text.cast("variant")).otherwise(raw)
+
+    rescued = F.to_json(F.transform_values("unread", flattened))
     raw_values = F.transform(columns["name"], lambda name: fields[name])
     decoded = F.zip_with(
         raw_values, columns, lambda raw, column: sqltypes.decode(Node(raw), column)
@@ -149,6 +155,6 @@ def _typed(changes: DataFrame) -> DataFrame:
             "record_id",
             "op",
             F.map_from_arrays(columns["id"], values).alias("cells"),
-            F.when(F.size("unread") > 0, F.to_json("unread")).alias("rescued"),
+            F.when(F.size("unread") > 0, rescued).alias("rescued"),
         )
     )

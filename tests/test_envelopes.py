@@ -6,7 +6,7 @@ import pytest
 
 from rowtide.operators import envelopes, images
 from rowtide.plans import feed
-from tests.support import envelope, plan_of, records, rows_of
+from tests.support import envelope, plan_of, records, rows_of, values_of
 
 GOOD = envelope(after={"id": 1}, ts_ms=5)
 NOT_OBJECT = ("SKIP_NON_STRUCT", "NOT_OBJECT", None)
@@ -126,6 +126,13 @@ def test_types_are_inferred_from_how_values_are_written(spark):
     }
 
 
+def test_deep_nesting_does_not_bring_down_a_task(spark):
+    deep = '{"a":' * 990 + "1" + "}" * 990
+    raw = records(spark, with_time(deep), with_after(deep), with_after(f'{{"b": [{deep}]}}'))
+    assert values_of(envelopes.classify(raw), "outcome") == ["ERROR", "HANDLED", "HANDLED"]
+    assert values_of(images.inferred_fields(raw), "inferred_type") == ["array", "object"]
+
+
 def test_classification_parses_once_and_reads_two_columns(spark, sample_dir):
     plan = plan_of(feed.classify_event(spark, sample_dir).where("outcome = 'ERROR'"))
     assert plan.count("parseJson") == 1

@@ -24,6 +24,7 @@ def change(pos, table, op="c", **row):
     return record(pos, envelope(op, after=row or None, table=table), record_key=key)
 
 
+DEEPLY_NESTED = json.loads('{"a":' * 990 + "1" + "}" * 990)
 FINAL = {"id": "BIGINT", "cost": "DECIMAL", "size": "VARCHAR", "seen": "DATETIME", "note": "DATE"}
 HISTORY = [
     statement(10, "CREATE", "item", {"id": "INT", "fee": "DECIMAL", "size": "INT", "note": "TEXT"}),
@@ -48,6 +49,7 @@ LATE = [
     change(41, "item", "d", id=2),
     change(51, "article", id=3, cost="?", size="L", seen=0, note=1, extra=True),
     change(52, "article", size="keyless"),
+    change(60, "item", id=2, undeclared=DEEPLY_NESTED),
     change(61, "item", id=1),
     change(62, "item", "t"),
     change(63, "item", id=4),

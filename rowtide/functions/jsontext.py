@@ -28,6 +28,8 @@ _NEXT_FRAGILE_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)([-\d][\d.eE+-]*+)'
 )
 _MAYBE_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+# An escaped backslash, or the start of any escape that is not half of a surrogate pair.
+_OTHER_ESCAPE = r"\\\\|\\(?!uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F])"
 # A key that no text can be expected to contain.
 _SEAL = uuid4().hex[:16]
 # Made of Unicode noncharacters, which are reserved for a program's own use.
@@ -162,6 +164,16 @@ def restore_numbers(text: Column) -> Column:
     return F.when(text.contains(_MARK), F.regexp_replace(text, f'"?{_MARK}"?', "")).otherwise(text)
 
 
+def restore_emoji(text: Column) -> Column:
+    """Spell out the characters that Spark's JSON writer has turned into pairs of escapes.
+
+    All else in the piece of JSON is escaped once more, and the whole is then read as one string.
+    """
+    escaped = F.replace(F.regexp_replace(text, _OTHER_ESCAPE, "$0$0"), F.lit('"'), F.lit('\\"'))
+    decoded = F.from_json(F.concat(F.lit('["'), escaped, F.lit('"]')), "array<string>")[0]
+    return F.coalesce(F.when(text.contains("\\uD8"), decoded), text)
+
+
 def written_type(value: Node) -> Column:
     """JSON type of a value parsed after `protect_numbers`; integers are told from other numbers."""
     by_kind = F.create_map(*map(F.lit, chain(*_WRITTEN_TYPES.items())))

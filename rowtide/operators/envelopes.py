@@ -68,12 +68,12 @@ def events(records: DataFrame, ops: Sequence[str] = (), having: Sequence[str] =
 
 def with_image_json(found: DataFrame, sides: Sequence[str] = _SIDES) -> DataFrame:
     """Add `before_json` and `after_json` to events, with fields and numbers as written."""
-    schema = ", ".join(f"{side} string" for side in sides)
-    return (
-        _with_images(found, schema)
-        .withColumns({f"{s}_json": jsontext.restore_numbers(F.col("_images")[s]) for s in sides})
-        .drop("_images")
-    )
+
+    def as_written(side: str) -> Column:
+        return jsontext.restore_emoji(jsontext.restore_numbers(F.col("_images")[side]))
+
+    parsed = _with_images(found, ", ".join(f"{side} string" for side in sides))
+    return parsed.withColumns({f"{side}_json": as_written(side) for side in sides}).drop("_images")
 
 
 def log_entries(found: DataFrame) -> DataFrame:
@@ -148,11 +148,19 @@ def repair_rejected(records: DataFrame) -> DataFrame:
 
 def field_changes(records: DataFrame) -> DataFrame:
     """One row per event and image field with its text on both sides; no schema is needed."""
-    before, after, field = F.col("_images.before"), F.col("_images.after"), F.col("field")
-    names = [F.coalesce(F.map_keys(image), F.array()) for image in (before, after)]
+    images, field = F.col("_images"), F.col("field")
+    names = {side: F.coalesce(F.map_keys(images[side]), F.array()) for side in _SIDES}
+
+    def as_written(side: str) -> Column:
+        text, cell = images[side][field], Node(envelope()[side].fields()[field])
+        is_respelled = text.contains("\\u") & cell.string().isNull()
+        return jsontext.restore_numbers(
+            F.when(is_respelled, jsontext.restore_emoji(text)).otherwise(text)
+        )
+
     return (
         _with_images(events(records), "before map<string,string>, after map<string,string>")
-        .withColumn("field", F.explode(F.array_union(*names)))
+        .withColumn("field", F.explode(F.array_union(*names.values())))
         .select(
             "record_id",
             "field",
@@ -160,10 +168,8 @@ def field_changes(records: DataFrame) -> DataFrame:
             "db",
             "tbl",
             "ts_ms",
-            F.array_contains(names[0], field).alias("in_before"),
-            F.array_contains(names[1], field).alias("in_after"),
-            jsontext.restore_numbers(before[field]).alias("before_value"),
-            jsontext.restore_numbers(after[field]).alias("after_value"),
+            *[F.array_contains(names[side], field).alias(f"in_{side}") for side in _SIDES],
+            *[as_written(side).alias(f"{side}_value") for side in _SIDES],
         )
     )
 

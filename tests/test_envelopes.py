@@ -1,6 +1,7 @@
 """Classifying and decoding raw records. The corrupted values are made up for these tests."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -74,6 +75,17 @@ def test_the_log_keeps_images_as_written(spark):
     assert rows_of(entries, "has_before", "before_json", "after_json") == [(False, None, image)]
 
 
+def test_emoji_stay_readable_and_text_that_resembles_their_escapes_stays_text(spark):
+    compact = partial(json.dumps, ensure_ascii=False, separators=(",", ":"))
+    image = {"lookalike": r"\uD83D\uDCE6", "nested": ["📦", '\\📦"\n', r"\uD83D\uDCE6", 1.5]}
+    raw = records(spark, envelope(after=image))
+    assert values_of(envelopes.log_entries(envelopes.events(raw)), "after_json") == [compact(image)]
+    assert dict(rows_of(envelopes.field_changes(raw), "field", "after_value")) == {
+        "lookalike": image["lookalike"],
+        "nested": compact(image["nested"]),
+    }
+
+
 def test_fields_tell_absent_from_null_from_the_word_null(spark):
     update = envelope(
         "u", {"gone": None, "word": "null"}, {"word": None, "new": {"z": 1, "a": [2]}}

@@ -21,6 +21,7 @@ _READERS = {
     int: {"type": int},
     int | None: {"type": int},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
 }
 

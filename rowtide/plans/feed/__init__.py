@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,14 +140,17 @@ def outbox_relay_stream(spark: SparkSession, data_dir: str, out: str | None = No
     return relay.messages().drop("record_id")
 
 
-def archive_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def archive_feed(
+    spark: SparkSession, data_dir: str, out: str | None = None, day: date | None = None
+) -> DataFrame:
     """Archive the feed by day and outcome, and return a manifest counted from the stored files.
 
     The archive outlives the broker's retention, and the manifest shows that it is complete. Writes
-    `records` and `manifest`; a day that is archived again is replaced.
+    `records` and `manifest`. A day that is archived again is replaced, so name the `day` once the
+    feed has begun to drop its oldest records.
     """
     archive = retention.Archive(spark, output_folder(spark, out))
-    return archive.store(records_to_parse(spark, data_dir))
+    return archive.store(records_to_parse(spark, data_dir), [day] if day else None)
 
 
 def compact_topics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,15 +107,17 @@ def key_change_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.key_moves(invoice_feed(spark, data_dir))
 
 
-def daily_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def daily_merge(
+    spark: SparkSession, data_dir: str, out: str | None = None, through: date | None = None
+) -> DataFrame:
     """Merge invoice changes into a stored table in daily loads and report what each load did.
 
     A load holds one business day's changes, and those without a time come last. A change is stale
     if an earlier load already held a later one. Writes `table`; a rerun continues after the
-    finished loads.
+    finished loads, and `through` stops at a given day.
     """
     merge = daily.DailyMerge(spark, output_folder(spark, out))
-    merge.run(*invoice_log(spark, data_dir))
+    merge.run(*invoice_log(spark, data_dir), through)
     return merge.report()
 
 

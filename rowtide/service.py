@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.naming import capture_uid
 from rowtide.functions.times import from_millis
-from rowtide.model import FAILED, RUNNING, SCHEMAS, STATUSES
+from rowtide.model import FAILED, RUNNING, SCHEMAS, STATUSES, STOPPED
 from rowtide.operators import configs, run_control
 from rowtide.sinks.table import Batch, Table
 from rowtide.sources.files import stream_files
 from rowtide.sources.live import LiveSource
 from rowtide.streaming.capture import ChangeLog
-from rowtide.streaming.lifecycle import Captures, CaptureStatus
+from rowtide.streaming.lifecycle import Captures, CaptureStatus, NotStarted
 from rowtide.streaming.live import LiveCapture
 
 logger = logging.getLogger(__name__)
@@ -122,7 +122,10 @@ class CaptureService:
         return ChangeLog(self._spark, self.captures.folder(uid))
 
     def start(self, config_id: int) -> CaptureStatus:
-        """Start or resume a capture. A start that is let through but fails gives ERROR."""
+        """Start or resume a capture. A start that is let through but fails gives ERROR.
+
+        The call returns once the stream runs, which for a live source is after its full read.
+        """
         with self._lock:
             self._record_endings()
             stored = self._configs.read()
@@ -141,9 +144,18 @@ class CaptureService:
             return self.update_status(config_id, RUNNING)
 
     def stop(self, config_id: int) -> None:
-        """Stop a capture. If it is not live, this raises `NotStarted` and changes nothing."""
+        """Stop a capture, or clear the RUNNING mark that an earlier process left on it.
+
+        If there is neither to do, this raises `NotStarted` and changes nothing.
+        """
         with self._lock:
-            self.captures.stop(_find(self._configs.read(), config_id).uid)
+            uid = _find(self._configs.read(), config_id).uid
+            if self.captures.is_live(uid):
+                self.captures.stop(uid)
+                self._started.pop(config_id, None)
+            elif self._marked_running().where(F.col("id") == config_id).isEmpty():
+                raise NotStarted(f"configuration {config_id} is not running")
+            self.update_status(config_id, STOPPED)
             self._record_endings()
 
     def update_status(self, config_id: int, status: str, msg: str | None = None) -> CaptureStatus:
@@ -174,13 +186,12 @@ class CaptureService:
         """After a shutdown or a crash, start every supported capture that is marked RUNNING."""
         supported = F.col("datasource_type").isin(list(self._handlers))
         with self._lock:
-            marked = self.list_configs().where(supported & (F.col("running_status") == RUNNING))
-            ids = [config.id for config in marked.select("id").collect()]
-            return {
-                config_id: self.start(config_id)
-                for config_id in ids
-                if config_id not in self._started
-            }
+            marked = {config.id for config in self._marked_running().where(supported).collect()}
+            idle = sorted(marked - self._started.keys())
+            return {config_id: self.start(config_id) for config_id in idle}
+
+    def _marked_running(self) -> DataFrame:
+        return self.list_configs().where(F.col("running_status") == RUNNING)
 
     def _record_endings(self) -> None:
         """Store the status of every started capture that has stopped or died since."""

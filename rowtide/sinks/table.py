@@ -32,13 +32,21 @@ class Batch(NamedTuple):
     number: int
 
 
+class _Layout(NamedTuple):
+    file_format: str
+    partition_by: list[str]
+    group_by: list[str]
+    buckets: int
+
+
 class Table:
     """A table of Parquet (or text) files.
 
     `partition_by` gives one folder per value, for columns with few values. `group_by` is for
     columns with many, such as a table name: groups are hashed into one folder per core and sorted,
-    so `read(db=..., tbl=...)` opens one folder and skips most of its row groups. Once more than
-    `max_parts` appends have piled up, the small ones are rewritten as one.
+    so `read(db=..., tbl=...)` opens one folder and skips most of its row groups. The first write
+    fixes this layout, so a reader only needs the path. Once more than `max_parts` appends have
+    piled up, the small ones are rewritten as one.
     """
 
     def __init__(
@@ -54,10 +62,10 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._data = f"{self._folder.path}/data"
-        self._partition_by, self._group_by = list(partition_by), list(group_by)
-        self._format, self._max_parts = file_format, max_parts
+        self._max_parts = max_parts
         buckets = min(spark.sparkContext.defaultParallelism, _MAX_BUCKETS)
-        self._commit = {"number": 0, "parts": [], "notes": {}, "buckets": buckets}
+        layout = _Layout(file_format, list(partition_by), list(group_by), buckets)
+        self._commit = {"number": 0, "parts": [], "notes": {}, "layout": layout._asdict()}
 
     def exists(self) -> bool:
         return self._head()["number"] > 0
@@ -81,9 +89,10 @@ class Table:
 
     def read(self, **group) -> DataFrame:
         """All rows, or those of one group when every `group_by` column is given."""
-        if not self.exists():
-            raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-        return self._load(self._commit["parts"], group)
+        rows = self._stored(group)
+        if _COMMIT in rows.columns:
+            raise TypeError(f"{self._folder.path} holds upserts; read it through its job's class")
+        return rows
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make `rows` the table's content and return them as stored."""
@@ -101,7 +110,7 @@ class Table:
             return
         notes = {batch.writer: batch.number} if batch else {}
         self._store(rows, lambda written: self._commit["parts"] + written, notes)
-        if len(self._commit["parts"]) > self._max_parts and not self._partition_by:
+        if len(self._commit["parts"]) > self._max_parts and not self._layout.partition_by:
             self._merge_small_parts()
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -118,6 +127,15 @@ class Table:
 
         self._store(rows, with_untouched, {})
 
+    @property
+    def _layout(self) -> _Layout:
+        return _Layout(**self._commit["layout"])
+
+    def _stored(self, group: dict) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
+        return self._load(self._commit["parts"], group)
+
     def _head(self) -> dict:
         """The newest commit, found in doubling steps so that a long history is never listed."""
         number, step = self._commit["number"], 1
@@ -143,39 +161,39 @@ class Table:
         self._commit = commit
 
     def _write(self, rows: DataFrame) -> list[str]:
-        run, folders = f"write_id=w{uuid4().hex}", list(self._partition_by)
-        if self._group_by:
-            rows = rows.withColumn(_BUCKET, self._bucket(self._group_by))
-            folders.append(_BUCKET)
+        file_format, folders, group_by, _ = self._layout
+        run = f"write_id=w{uuid4().hex}"
+        if group_by:
+            rows, folders = rows.withColumn(_BUCKET, self._bucket(group_by)), [*folders, _BUCKET]
         if folders:
             # Rebalancing gathers a small partition into one file and splits a large one.
-            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self._group_by)
-        rows.write.save(f"{self._data}/{run}", self._format, partitionBy=folders or None)
+            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *group_by)
+        rows.write.save(f"{self._data}/{run}", file_format, partitionBy=folders or None)
         return self._parts_of(run)
 
     def _parts_of(self, run: str) -> list[str]:
-        if not self._partition_by:
+        if not self._layout.partition_by:
             return [run]
         return [f"{run}/{name}" for name in self._folder.names(f"data/{run}")]
 
     def _load(self, parts: Sequence[str], group: dict) -> DataFrame:
-        schema = StructType.fromJson(self._commit["schema"])
+        schema, group_by = StructType.fromJson(self._commit["schema"]), self._layout.group_by
         columns = schema.fieldNames()
-        if self._group_by:
+        if group_by:
             schema = schema.add(_BUCKET, "integer")
         paths = [f"{self._data}/{part}" for part in parts]
-        rows = self.spark.read.load(paths, self._format, schema, basePath=self._data)
+        rows = self.spark.read.load(paths, self._layout.file_format, schema, basePath=self._data)
         if group:
-            if sorted(group) != sorted(self._group_by):
-                raise ValueError(f"the table is grouped by {self._group_by}, not {list(group)}")
-            values = [F.lit(group[name]).cast(schema[name].dataType) for name in self._group_by]
+            if sorted(group) != sorted(group_by):
+                raise ValueError(f"the table is grouped by {group_by}, not {list(group)}")
+            values = [F.lit(group[name]).cast(schema[name].dataType) for name in group_by]
             rows = rows.where(F.col(_BUCKET) == self._bucket(values))
-            for name, value in zip(self._group_by, values):
+            for name, value in zip(group_by, values):
                 rows = rows.where(F.col(name).eqNullSafe(value))
         return rows.select(*columns)
 
     def _bucket(self, values: Sequence[Column | str]) -> Column:
-        return F.pmod(F.xxhash64(*values), F.lit(self._commit["buckets"])).cast("int")
+        return F.pmod(F.xxhash64(*values), F.lit(self._layout.buckets)).cast("int")
 
     def _merge_small_parts(self) -> None:
         """Merge the newest parts, leaving alone the old ones that outweigh all after them."""
@@ -215,7 +233,7 @@ class KeyedTable(Table):
 
     def versions(self, **group) -> DataFrame:
         """Stored rows before merging: a superset of the current rows that costs no shuffle."""
-        return super().read(**group)
+        return self._stored(group)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match `wanted`: distinct values of some or all of the keys."""

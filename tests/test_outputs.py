@@ -166,7 +166,7 @@ def test_only_a_visible_change_of_a_parent_rewrites_its_rows(spark, out):
             joined.interleave(frame(spark, "invoice_changes", []), change), Batch("test", number)
         )
     assert values_of(joined.view(), "tier") == ["gold", "gold"]
-    assert Table(spark, f"{out}/view").read().count() == 4
+    assert KeyedTable(spark, f"{out}/view", ["invoice_id"]).versions().count() == 4
 
 
 def test_messages_are_readable_per_destination(spark, out, deliver):

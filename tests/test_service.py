@@ -105,6 +105,13 @@ def test_refused_calls_change_nothing(spark, tmp_path):
     assert statuses(service) == {1: "INIT"} and service.form(9) is None
 
 
+def test_a_capture_left_running_by_a_crash_can_be_stopped(spark, tmp_path):
+    existing = frame(spark, "cdc_config", [form("a", id=1, running_status="RUNNING")])
+    service = CaptureService(spark, str(tmp_path), {"MYSQL": from_feed(str(tmp_path))}, existing)
+    service.stop(1)
+    assert statuses(service) == {1: "STOP"} and service.recover() == {}
+
+
 def test_failures_at_and_after_the_start_both_show_as_errors(spark, tmp_path):
     def launch(stored, config_id, folder):
         if config_id == 1:

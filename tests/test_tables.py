@@ -66,8 +66,8 @@ def test_only_the_partitions_written_are_replaced(spark, path, pairs):
 
 
 def test_one_group_is_read_from_one_folder(spark, path, pairs):
-    table = Table(spark, path, group_by=["key"])
-    table.replace(pairs(("a/b", 1), ("A/B", 2), ("", 3), (None, 4)))
+    Table(spark, path, group_by=["key"]).replace(pairs(("a/b", 1), ("A/B", 2), ("", 3), (None, 4)))
+    table = Table(spark, path)
     assert rows_of(table.read(key="a/b")) == [("a/b", 1)]
     assert rows_of(table.read(key=None)) == [(None, 4)]
     assert "PartitionFilters: [isnotnull(group_bucket" in plan_of(table.read(key=""))
@@ -89,6 +89,12 @@ def test_upserts_merge_the_same_before_and_after_parts_are_rewritten(
     assert rows_of(table.lookup(pairs((None, 0)).select("key"))) == expected[:1]
 
 
+def test_upserts_cannot_be_mistaken_for_plain_rows(spark, path, pairs):
+    KeyedTable(spark, path, ["key"]).upsert(pairs(("a", 1)))
+    with pytest.raises(TypeError):
+        Table(spark, path).read()
+
+
 def test_many_appends_do_not_rewrite_a_large_old_part(spark, path):
     table = Table(spark, path, max_parts=2)
     table.append(spark.range(50_000))

@@ -24,6 +24,9 @@ from rowtide.toolkit.skew import skew_join
 _BUCKET, _MAX_BUCKETS = "group_bucket", 1024
 _COMMIT = "_commit"
 
+# The folders of a table after a write, given those it held and those just written.
+_PartsAfter = Callable[[list[str], list[str]], list[str]]
+
 
 class Batch(NamedTuple):
     """Names a delivery, so that a table can tell when it is offered the same one again."""
@@ -96,7 +99,7 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make `rows` the table's content and return them as stored."""
-        self._store(rows, lambda written: written, notes)
+        self._store(rows, lambda _, written: written, notes)
         return self.read()
 
     def seed(self, rows: DataFrame) -> None:
@@ -109,7 +112,7 @@ class Table:
         if self.has(batch):
             return
         notes = {batch.writer: batch.number} if batch else {}
-        self._store(rows, lambda written: self._commit["parts"] + written, notes)
+        self._store(rows, lambda held, written: held + written, notes)
         if len(self._commit["parts"]) > self._max_parts and not self._layout.partition_by:
             self._merge_small_parts()
 
@@ -120,10 +123,9 @@ class Table:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the top-level partitions that occur in `rows` and keep all others."""
 
-        def with_untouched(written: list[str]) -> list[str]:
+        def with_untouched(held: list[str], written: list[str]) -> list[str]:
             replaced = {part.split("/")[1] for part in written}
-            kept = [part for part in self._commit["parts"] if part.split("/")[1] not in replaced]
-            return kept + written
+            return [part for part in held if part.split("/")[1] not in replaced] + written
 
         self._store(rows, with_untouched, {})
 
@@ -146,15 +148,12 @@ class Table:
             self._commit = json.loads(self._folder.read(_commit_name(number)))
         return self._commit
 
-    def _store(
-        self, rows: DataFrame, parts_after: Callable[[list[str]], list[str]], notes: dict
-    ) -> None:
-        """Write `rows` and commit the folders that `parts_after` makes of the written ones."""
+    def _store(self, rows: DataFrame, parts_after: _PartsAfter, notes: dict) -> None:
         base = self._head()
         commit = base | {
             "number": base["number"] + 1,
             "schema": rows.schema.jsonValue(),
-            "parts": parts_after(self._write(rows)),
+            "parts": parts_after(base["parts"], self._write(rows)),
             "notes": base["notes"] | notes,
         }
         self._folder.publish(_commit_name(commit["number"]), json.dumps(commit))
@@ -203,7 +202,7 @@ class Table:
         while start < len(parts) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
         merged = self._merged(self._load(parts[start:], {}))
-        self._store(merged, lambda written: parts[:start] + written, {})
+        self._store(merged, lambda held, written: held[:start] + written, {})
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -245,15 +244,18 @@ class KeyedTable(Table):
         """Merge in rows that are unique by key, unless `batch` was merged before."""
         self.append(rows, batch)
 
-    def _store(
-        self, rows: DataFrame, parts_after: Callable[[list[str]], list[str]], notes: dict
-    ) -> None:
+    def _store(self, rows: DataFrame, parts_after: _PartsAfter, notes: dict) -> None:
         number = F.lit(self._head()["number"] + 1).cast("bigint")
         super()._store(rows.withColumn(_COMMIT, number), parts_after, notes)
 
+    def _load(self, parts: Sequence[str], group: dict) -> DataFrame:
+        # A single part is unique by key already, so it needs neither commit numbers nor merging.
+        rows = super()._load(parts, group)
+        return rows.drop(_COMMIT) if len(parts) == 1 else rows
+
     def _merged(self, rows: DataFrame) -> DataFrame:
-        if len(self._commit["parts"]) == 1:
-            return rows.drop(_COMMIT)
+        if _COMMIT not in rows.columns:
+            return rows
         if self._merge:
             return self._merge(rows.drop(_COMMIT), self.keys)
         return latest_by(rows, self.keys, _COMMIT).drop(_COMMIT)

@@ -171,8 +171,10 @@ class _Level:
             tuples[edges[alike]] |= self._common_prefix(own[alike], other[alike], depth)
 
     def _falling(self, tuples: np.ndarray) -> np.ndarray:
+        """The falling suffixes; one that may have followed a valley forgets its common prefix."""
         positions = tuples >> COMMON_BITS
-        return tuples[self.bucket[positions] >= self.bucket.take(positions + 1, mode="clip")]
+        falls = self.bucket[positions] >= self.bucket.take(positions + 1, mode="clip")
+        return np.where(changes(falls), tuples & ~MAX_DEPTH, tuples)[falls]
 
     def _find_valleys(self, first_bucket: np.ndarray, longest: np.ndarray) -> Blocks:
         for block in self.space.blocks(len(self.text)):

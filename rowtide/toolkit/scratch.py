@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.toolkit.parallel import run_together
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,6 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Materialize `rows` and have Spark free their shuffles at once, not at some later collection."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent results side by side."""
     return run_together(*[partial(materialize, rows) for rows in frames])

@@ -38,10 +38,20 @@ class HotKeys:
         self._cuts_per_key = dict(Counter(cut[0] for cut in self._cuts).most_common())
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
-        """Count `rows` and sample their key and order columns. No keys make all rows one key."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        smallest: int | None = None,
+    ) -> HotKeys:
+        """Count `rows` and sample their key and order columns. No keys make all rows one key.
+
+        A key with fewer rows than `smallest`, by default `MIN_HOT_KEY_ROWS`, is never hot.
+        """
         spark, total = rows.sparkSession, rows.count()
-        smallest = tuning(spark, MIN_HOT_KEY_ROWS) if keys else 0
+        if smallest is None:
+            smallest = tuning(spark, MIN_HOT_KEY_ROWS) if keys else 0
         share = max(total / int(spark.conf.get("spark.sql.shuffle.partitions")), smallest)
         if total <= share:
             return cls(keys, order, [])
@@ -93,7 +103,7 @@ def skew_join(
     cheap with the same spread of keys as `like`.
     """
     salts = []
-    if not _is_broadcast(table) and (hot := HotKeys.of(rows if like is None else like, keys)):
+    if not is_broadcast(table) and (hot := HotKeys.of(rows if like is None else like, keys)):
         salts = ["_salt"]
         rows, table = _salted(rows, table, hot, "_salt")
     return join_on(rows, table, [*keys, *salts], how, match_nulls).drop(*salts)
@@ -104,7 +114,7 @@ def fan_out(
 ) -> DataFrame:
     """An inner join in which either side, or both, may have very many rows of one key."""
     shares = []
-    if not _is_broadcast(targets) and (hot := HotKeys.of(targets, keys)):
+    if not is_broadcast(targets) and (hot := HotKeys.of(targets, keys)):
         shares = ["_share"]
         targets, rows = _salted(targets, rows, hot, "_share")
     return skew_join(rows, targets, [*keys, *shares], match_nulls=match_nulls).drop(*shares)
@@ -115,10 +125,10 @@ def measured(table: DataFrame) -> DataFrame:
 
     Spark expects an aggregate to be as large as its input, and would shuffle the other side for it.
     """
-    return table if _is_broadcast(table) else materialize(table)
+    return table if is_broadcast(table) else materialize(table)
 
 
-def _is_broadcast(table: DataFrame) -> bool:
+def is_broadcast(table: DataFrame) -> bool:
     """Spark's own size check; no hint overrides it."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rowtide.llm.arrays import Bytes, Words, bounds_of, changes, small_batches
 from rowtide.llm.corpus import texts_of
 from rowtide.llm.minimisers import minimiser_runs
-from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.scratch import materialize, materialize_and_release
 from rowtide.toolkit.skew import HotKeys
 
 # `count` windows from `start` on. With `data` they have won a part of a split group; without, they
@@ -31,8 +31,9 @@ _REMAINDER = (
     "doc_id bigint, n_units bigint, n_removed bigint,"
     " spans array<struct<start: bigint, end: bigint>>, kept binary"
 )
-# Frequent minimisers are looked for in this share of the passages. That only balances the work.
-_SAMPLED = 0.02
+# Frequent minimisers are looked for in this share of the passages, where they must occur so many
+# times. That only balances the work.
+_SAMPLED, _MIN_SIGHTINGS = 0.05, 16
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,8 @@ class Heat:
         """
         runs = self._runs_of(self.passages)
         if self.may_split:
-            sample = self._runs_of(self.passages.sample(_SAMPLED, seed=0))
-            if hot := HotKeys.of(materialize(sample.select("minimiser")), ["minimiser"]):
+            sample = self._runs_of(self.passages.sample(_SAMPLED, seed=0)).select("minimiser")
+            if hot := HotKeys.of(materialize(sample), ["minimiser"], smallest=_MIN_SIGHTINGS):
                 part = F.pmod(F.xxhash64("doc_id"), hot.slice_count())
                 return runs, Window.partitionBy("minimiser", part), hot.is_hot()
         return runs, Window.partitionBy("minimiser"), F.lit(False)
@@ -77,7 +78,7 @@ class Heat:
 
         run = F.struct("first", "count", "bucket", "split")
         wanted = runs.groupBy("doc_id", "start").agg(F.collect_set(run).alias("runs"))
-        return self.passages.join(wanted, ["doc_id", "start"]).mapInArrow(
+        return self.passages.join(_beside_text(wanted), ["doc_id", "start"]).mapInArrow(
             cut, "bucket bigint, split boolean, doc_id bigint, start bigint, data binary"
         )
 
@@ -111,7 +112,8 @@ def remove_repeats(
     grams = [max(window // 3, 1), window - window // 6, window, window]
     repeats = []
     for number, gram in enumerate(grams, 1):
-        verdicts = materialize(judge(Heat(passages, units, window, gram, number < len(grams))))
+        heat = Heat(passages, units, window, gram, may_split=number < len(grams))
+        verdicts = materialize_and_release(judge(heat))
         repeats.append(verdicts.where("data IS NULL"))
         passages = verdicts.where("data IS NOT NULL").drop("count")
         if passages.isEmpty():
@@ -120,7 +122,7 @@ def remove_repeats(
     span = F.struct("start", (F.col("start") + F.col("count") + window - 1).alias("end"))
     cuts = reduce(DataFrame.union, repeats).groupBy("doc_id")
     cuts = cuts.agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    marked = named.join(cuts, "doc_id", "left")
+    marked = named.join(_beside_text(cuts), "doc_id", "left")
     marked = marked.unionByName(texts.where("doc_id IS NULL"), allowMissingColumns=True)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,6 +155,11 @@ def verdicts_of(
     return pa.record_batch(verdicts).filter(repeated[heads] | goes_on)
 
 
+def _beside_text(lists: DataFrame) -> DataFrame:
+    """Lists per document grow with the corpus, so they are never broadcast; nor is text sorted."""
+    return lists.hint("shuffle_hash")
+
+
 def _remainder(batch: pa.RecordBatch, text: Bytes | Words) -> pa.RecordBatch:
     """Merge each text's sorted `spans` where they touch, and remove them."""
     row = pc.list_parent_indices(batch["spans"]).to_numpy()

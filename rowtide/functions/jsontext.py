@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.functions.oversized import reread
+
 # Without these, to_json drops null fields and cuts times to milliseconds.
 LOSSLESS = {
     "ignoreNullFields": "false",
@@ -30,6 +32,10 @@ _NEXT_FRAGILE_NUMBER = (
 _MAYBE_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
 # An escaped backslash, or the start of any escape that is not half of a surrogate pair.
 _OTHER_ESCAPE = r"\\\\|\\(?!uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F])"
+# Half a surrogate pair. Spark stores each as "?", so two such keys would become one.
+_LONE_SURROGATE = r"(?i)\\uD[89AB]..(?!\\uD[C-F])|(?<!\\uD[89AB]..)\\uD[C-F]"
+# No shorter text can reach any of the parser's limits.
+_SMALLEST_LIMIT = 1000
 # A key that no text can be expected to contain.
 _SEAL = uuid4().hex[:16]
 # Made of Unicode noncharacters, which are reserved for a program's own use.
@@ -121,14 +127,28 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def parse(rows: DataFrame, text: Column, name: str) -> DataFrame:
+def parse(rows: DataFrame, text: Column, name: str, whole: str) -> DataFrame:
     """Add `text`, parsed, as column `name`, for use with `root` and `is_well_formed`.
 
     The parser stops at the end of the first value and ignores whatever follows. So the text is put
     into an array with a seal behind it, which comes second only if the text is exactly one value.
+
+    Only a text that may have failed for the parser's own limits leaves the JVM. If it is valid,
+    column `whole` holds what `reread` makes of it, and `name` its outline; elsewhere it is null.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(',{"' + _SEAL + '":{}}]'))
-    return rows.withColumn(name, once(F.try_parse_json(sealed)))
+
+    def sealed(value: Column) -> Column:
+        return F.concat(F.lit("["), value, F.lit(',{"' + _SEAL + '":{}}]'))
+
+    was_refused = F.col(name).isNull() & (F.octet_length(text) > _SMALLEST_LIMIT)
+    true_escapes = F.replace(text, F.lit("\\\\"), F.lit("/"))
+    is_doubtful = was_refused | (text.contains("\\u") & true_escapes.rlike(_LONE_SURROGATE))
+    outline = F.from_json(sealed(F.col(whole)["outline"]), "variant", {"maxStringLen": 2**31 - 1})
+    return (
+        rows.withColumn(name, once(F.try_parse_json(sealed(text))))
+        .withColumn(whole, once(reread(F.when(is_doubtful, text))))
+        .withColumn(name, once(F.coalesce(outline, name)))
+    )
 
 
 def root(name: str) -> Node:

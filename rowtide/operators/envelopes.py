@@ -18,7 +18,9 @@ from rowtide.functions.jsontext import Node, may_contain
 from rowtide.functions.naming import operation_label
 from rowtide.model import FAULTY, HANDLED, SKIP_NON_STRUCT, SKIP_NULL_OP_OR_SOURCE
 
-_PARSED = "_envelope"
+_PARSED, _WHOLE = "_envelope", "_whole"
+# The columns of an event that its images are read from.
+PAYLOAD = ("value", _WHOLE)
 _SIDES = ("before", "after")
 # What classification looks at, read in one step. A field of another type comes out as null: only a
 # JSON string converts to binary, and only an object to a struct.
@@ -33,6 +35,11 @@ def envelope() -> Node:
     return jsontext.root(_PARSED)
 
 
+def with_envelope(records: DataFrame) -> DataFrame:
+    """Parse every record, so that `envelope` can be used on it."""
+    return jsontext.parse(records, F.col("value"), _PARSED, _WHOLE)
+
+
 def classify(records: DataFrame) -> DataFrame:
     """Parse every record once and add its `outcome`.
 
@@ -43,7 +50,7 @@ def classify(records: DataFrame) -> DataFrame:
     head = F.when(jsontext.is_well_formed(_PARSED), envelope().cast(_HEAD))
     texts = {"op": "_head.op", "db": "_head.source.db", "tbl": "_head.source.table"}
     return (
-        jsontext.parse(records, F.col("value"), _PARSED)
+        with_envelope(records)
         .withColumn("_head", jsontext.once(head))
         .withColumn("ts_ms", jsontext.once(Node(F.col("_head.source.ts_ms")).integer()))
         .select("*", F.inline(F.array(_first_finding())))
@@ -70,15 +77,47 @@ def with_image_json(found: DataFrame, sides: Sequence[str] = _SIDES) -> DataFram
     """Add `before_json` and `after_json` to events, with fields and numbers as written."""
 
     def as_written(side: str) -> Column:
-        return jsontext.restore_emoji(jsontext.restore_numbers(F.col("_images")[side]))
+        restored = jsontext.restore_emoji(jsontext.restore_numbers(F.col("_images")[side]))
+        return F.coalesce(F.col(_WHOLE)["members"][side], restored)
 
     parsed = _with_images(found, ", ".join(f"{side} string" for side in sides))
-    return parsed.withColumns({f"{side}_json": as_written(side) for side in sides}).drop("_images")
+    written = parsed.withColumns({f"{side}_json": as_written(side) for side in sides})
+    return written.drop("_images", _WHOLE)
+
+
+def with_field_texts(found: DataFrame) -> DataFrame:
+    """Add `before` and `after` to events as maps of texts, whose numbers are still protected."""
+    parsed = _with_images(found, "before map<string,string>, after map<string,string>")
+    texts = {side: F.coalesce(F.col(_WHOLE)["fields"][side], f"_images.{side}") for side in _SIDES}
+    return parsed.withColumns(texts).drop("_images")
+
+
+def field_text(side: Column, field: Column) -> Column:
+    """One field of an event's image as text. This parses the value, so keep it for rare rows."""
+    images = F.from_json("value", "before map<string,string>, after map<string,string>")
+    image = F.when(side == "before", images["before"]).otherwise(images["after"])
+    return F.coalesce(F.col(_WHOLE)["fields"][side], image)[field]
+
+
+def is_outline() -> Column:
+    """Whether a value was beyond the parser's limits, so that `envelope` may lack parts of it."""
+    return F.col(_WHOLE).isNotNull()
+
+
+def decoded(records: DataFrame) -> DataFrame:
+    """All that a capture needs of its records, from one pass and small enough to cache.
+
+    These are the columns of `classify` and the JSON of both images. Only a faulty record keeps its
+    `value`.
+    """
+    logged = with_image_json(classify(records)).drop(_PARSED)
+    return logged.withColumn("value", F.when(F.col("outcome") == FAULTY, F.col("value")))
 
 
 def log_entries(found: DataFrame) -> DataFrame:
     """One labelled change log entry per event."""
-    return with_image_json(found).select(
+    logged = found if "after_json" in found.columns else with_image_json(found)
+    return logged.select(
         "record_id",
         "topic",
         "topic_partition",
@@ -93,11 +132,6 @@ def log_entries(found: DataFrame) -> DataFrame:
     )
 
 
-def without_parse(classified: DataFrame) -> DataFrame:
-    """Drop the bulky parsed form, ahead of caching or storing."""
-    return classified.drop(_PARSED)
-
-
 def dead_letters(classified: DataFrame) -> DataFrame:
     """The faulty records, unchanged, with the `field` and `problem` that made them fail."""
     faulty = classified.where(F.col("outcome") == FAULTY).withColumnRenamed("reason", "problem")
@@ -125,8 +159,9 @@ def repair_rejected(records: DataFrame) -> DataFrame:
     is_wrapped = root["op"].is_absent() & root["payload"].is_object()
     repair = F.when(root.string().isNotNull(), "unquote").when(is_wrapped, "unwrap")
     payload = F.from_json(jsontext.protect_numbers(F.col("value")), "payload string")["payload"]
+    payload = F.coalesce(F.col(_WHOLE)["members"]["payload"], jsontext.restore_numbers(payload))
     mended = F.when(F.col("repair") == "unquote", root.string()).when(
-        F.col("repair") == "unwrap", jsontext.restore_numbers(payload)
+        F.col("repair") == "unwrap", payload
     )
     attempts = (
         classify(records)
@@ -136,30 +171,28 @@ def repair_rejected(records: DataFrame) -> DataFrame:
         .select(*records.columns, "repair", "original")
     )
     worked = F.col("outcome") == HANDLED
-    decoded = {name: F.when(worked, F.col(name)) for name in ("repair", "op", "db", "tbl", "ts_ms")}
-    return (
-        classify(attempts)
-        .withColumns(
-            decoded | {"value": F.when(worked, F.col("value")).otherwise(F.col("original"))}
-        )
-        .select(*records.columns, *decoded)
-    )
+    head = {name: F.when(worked, F.col(name)) for name in ("repair", "op", "db", "tbl", "ts_ms")}
+    value = F.when(worked, F.col("value")).otherwise(F.col("original"))
+    return classify(attempts).withColumns(head | {"value": value}).select(*records.columns, *head)
 
 
-def field_changes(records: DataFrame) -> DataFrame:
-    """One row per event and image field with its text on both sides; no schema is needed."""
-    images, field = F.col("_images"), F.col("field")
-    names = {side: F.coalesce(F.map_keys(images[side]), F.array()) for side in _SIDES}
+def field_changes(records: DataFrame, *also: str) -> DataFrame:
+    """One row per event and image field with its text on both sides; no schema is needed.
+
+    `also` names further columns of the records to keep.
+    """
+    field = F.col("field")
+    names = {side: F.coalesce(F.map_keys(side), F.array()) for side in _SIDES}
 
     def as_written(side: str) -> Column:
-        text, cell = images[side][field], Node(envelope()[side].fields()[field])
+        text, cell = F.col(side)[field], Node(envelope()[side].fields()[field])
         is_respelled = text.contains("\\u") & cell.string().isNull()
         return jsontext.restore_numbers(
             F.when(is_respelled, jsontext.restore_emoji(text)).otherwise(text)
         )
 
     return (
-        _with_images(events(records), "before map<string,string>, after map<string,string>")
+        with_field_texts(events(records))
         .withColumn("field", F.explode(F.array_union(*names.values())))
         .select(
             "record_id",
@@ -170,6 +203,7 @@ def field_changes(records: DataFrame) -> DataFrame:
             "ts_ms",
             *[F.array_contains(names[side], field).alias(f"in_{side}") for side in _SIDES],
             *[as_written(side).alias(f"{side}_value") for side in _SIDES],
+            *also,
         )
     )
 
@@ -195,8 +229,8 @@ def table_events(records: DataFrame, db: str, table: str, row_schema: str) -> Da
 
 def schema_changes(records: DataFrame) -> DataFrame:
     """The DDL statements in the feed: objects that have a `ddl` string and no `op` key."""
-    value, root = F.col("value"), envelope()
-    parsed = jsontext.parse(records.where(may_contain(value, '"ddl"')), value, _PARSED)
+    root = envelope()
+    parsed = with_envelope(records.where(may_contain(F.col("value"), '"ddl"')))
     is_statement = root["ddl"].string().isNotNull() & root["op"].is_absent()
     return parsed.where(jsontext.is_well_formed(_PARSED) & is_statement).select(
         "record_id",
@@ -246,4 +280,4 @@ def _with_images(found: DataFrame, schema: str) -> DataFrame:
 
 
 def _without_decoded(classified: DataFrame) -> DataFrame:
-    return classified.drop(_PARSED, "op", "db", "tbl", "ts_ms")
+    return classified.drop(_PARSED, _WHOLE, "op", "db", "tbl", "ts_ms")

@@ -7,7 +7,7 @@ from rowtide.functions import jsontext, wire
 from rowtide.functions.jsontext import Node
 from rowtide.model import CREATE, READ, UPDATE
 from rowtide.operators import catalog
-from rowtide.operators.envelopes import envelope, events
+from rowtide.operators.envelopes import envelope, events, is_outline
 from rowtide.toolkit.asof import join_nearest
 from rowtide.toolkit.scratch import materialize, materialize_all
 from rowtide.toolkit.skew import skew_join
@@ -29,7 +29,8 @@ def inferred_fields(records: DataFrame) -> DataFrame:
     value, image = F.col("value"), "map<string,variant>"
     as_parsed = envelope().cast(f"struct<before {image}, after {image}>")
     as_written = F.from_json(jsontext.protect_numbers(value), f"before {image}, after {image}")
-    images = F.when(jsontext.has_fragile_number(value), as_written).otherwise(as_parsed)
+    needs_rereading = ~is_outline() & jsontext.has_fragile_number(value)
+    images = F.when(needs_rereading, as_written).otherwise(as_parsed)
     kind = F.col("kind")
     seen = F.array(*[F.when(F.bool_or(kind == name), name) for name in _JSON_TYPES])
     fields = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.naming import is_shard, logical_table
 from rowtide.model import DELETE, ROW_OPS, TRUNCATE
-from rowtide.operators.envelopes import events, with_image_json
+from rowtide.operators.envelopes import PAYLOAD, events, with_image_json
 from rowtide.toolkit.keyed import latest_by
 from rowtide.toolkit.scratch import materialize
 from rowtide.toolkit.skew import measured, skew_join
@@ -38,20 +38,19 @@ def mirror(records: DataFrame, tables: Column | None = None) -> Mirror:
     keyless = key.isNull() & ~truncates
     # One parse and one shuffle serve all three kinds: the changes of a key and the truncates of a
     # table shrink to their last, while each keyless change is a group of its own.
-    tagged = with_image_json(found, ["after"]).select(
+    tagged = found.select(
         "db",
         "tbl",
         F.when(~truncates, key).alias("record_key"),
         "record_id",
         "pos",
         "op",
-        F.when(~keyless, F.col("after_json")).alias("row_json"),
         F.when(keyless, F.col("record_id")).alias("keyless_id"),
-        F.when(keyless, F.col("value")).alias("value"),
-    )
-    last = materialize(
-        latest_by(tagged, ["db", "tbl", "record_key", "keyless_id"], "pos", "record_id")
+        *PAYLOAD,
     )
+    winners = latest_by(tagged, ["db", "tbl", "record_key", "keyless_id"], "pos", "record_id")
+    imaged = with_image_json(winners, ["after"]).withColumnRenamed("after_json", "row_json")
+    last = materialize(imaged.withColumn("value", F.when(keyless, F.col("value"))))
     rows = surviving(last.where(~keyless).drop("keyless_id", "value"), ["db", "tbl"])
     return Mirror(rows, last.where(keyless).select("db", "tbl", "record_id", "pos", "op", "value"))
 

@@ -28,13 +28,13 @@ class ChangeLog(StreamJob):
         self.skips = Table(spark, f"{output_dir}/skips")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        # Parsing a batch twice takes no longer than caching it, so only its few rejects are cached.
-        classified = envelopes.without_parse(envelopes.classify(rows))
-        entries = envelopes.log_entries(envelopes.handled(classified))
-        run_together(
-            lambda: self.entries.append(entries, batch),
-            lambda: self._set_aside(classified.where(F.col("outcome") != HANDLED), batch),
-        )
+        with cached(envelopes.decoded(rows)) as decoded:
+            entries = envelopes.log_entries(envelopes.handled(decoded))
+            run_together(
+                lambda: self.entries.append(entries, batch),
+                lambda: self.dead_letters.append(envelopes.dead_letters(decoded), batch),
+                lambda: self.skips.append(envelopes.skip_summary(decoded), batch),
+            )
 
     def skipped_by_reason(self) -> DataFrame:
         return self.skips.read().groupBy("reason").agg(F.sum("records").alias("records"))
@@ -43,13 +43,6 @@ class ChangeLog(StreamJob):
         """The DDL statements that passed by. Having no operation, they count as dead letters."""
         return envelopes.schema_changes(self.dead_letters.read())
 
-    def _set_aside(self, rejects: DataFrame, batch: Batch) -> None:
-        with cached(rejects):
-            run_together(
-                lambda: self.dead_letters.append(envelopes.dead_letters(rejects), batch),
-                lambda: self.skips.append(envelopes.skip_summary(rejects), batch),
-            )
-
 
 def start_change_log(
     spark: SparkSession,
@@ -88,22 +81,16 @@ class RunningCaptures(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         table = ["db", "tbl"]
         active = self.running.read().where(is_runnable()).drop("datasource_type")
-        classified = envelopes.classify(rows)
-        events = envelopes.with_image_json(envelopes.handled(classified)).select(
-            *table, "record_id", "pos", "record_key", "op", "ts_ms", "before_json", "after_json"
-        )
-
-        def deliver() -> None:
-            with cached(events):
-                unrouted = skew_join(events, active.select(*table).distinct(), table, "anti")
-                run_together(
-                    lambda: self.events.append(fan_out(events, active, table), batch),
-                    lambda: self.unrouted.append(unrouted, batch),
-                )
-
-        run_together(
-            deliver, lambda: self.dead_letters.append(envelopes.dead_letters(classified), batch)
-        )
+        with cached(envelopes.decoded(rows)) as decoded:
+            events = envelopes.handled(decoded).select(
+                *table, "record_id", "pos", "record_key", "op", "ts_ms", "before_json", "after_json"
+            )
+            unrouted = skew_join(events, active.select(*table).distinct(), table, "anti")
+            run_together(
+                lambda: self.events.append(fan_out(events, active, table), batch),
+                lambda: self.unrouted.append(unrouted, batch),
+                lambda: self.dead_letters.append(envelopes.dead_letters(decoded), batch),
+            )
 
 
 class TableCapture(StreamJob):
@@ -126,6 +113,9 @@ class TableCapture(StreamJob):
         changes = loggable(rows).select(
             self.key, F.lit("change").alias("phase"), "op", "pos", *image
         )
+        if self.log.notes().keys() == {SNAPSHOT.writer}:
+            self.log.append(changes.distinct(), batch)
+            return
         with cached(changes.distinct()) as fresh:
             self.log.append(unseen(fresh, self.log, [self.key, "pos"]), batch)
 

@@ -6,8 +6,8 @@ from functools import partial
 import pytest
 
 from rowtide.operators import envelopes, images
-from rowtide.plans import feed
-from tests.support import envelope, plan_of, records, rows_of, values_of
+from rowtide.plans import capture, feed, replication
+from tests.support import envelope, frame, plan_of, record, records, rows_of, values_of, write_table
 
 GOOD = envelope(after={"id": 1}, ts_ms=5)
 NOT_OBJECT = ("SKIP_NON_STRUCT", "NOT_OBJECT", None)
@@ -145,6 +145,48 @@ def test_deep_nesting_does_not_bring_down_a_task(spark):
     assert values_of(images.inferred_fields(raw), "inferred_type") == ["array", "object"]
 
 
+def test_values_beyond_the_limits_of_the_parser_arrive_whole(spark, tmp_path):
+    cells = [json.dumps("x" * 21_000_000), "[" * 30_000 + "1.50" + "]" * 30_000, "9" * 1001]
+    images_written = [f'{{"cell":{cell}}}' for cell in cells] + ['{"' + "k" * 50_001 + '":null}']
+    rows = [record(n, with_after(image), record_key=str(n)) for n, image in enumerate(images_written)]
+    write_table(tmp_path, "cdc_records", rows)
+
+    log = capture.capture_change_log(spark, str(tmp_path))
+    mirror = replication.mirror_all_tables(spark, str(tmp_path))
+    fields = feed.decode_envelope(spark, str(tmp_path))
+    for result, column, expected in [
+        (log, "after_json", images_written),
+        (mirror, "row_json", images_written),
+        (fields, "after_value", [json.loads(cells[0]), *cells[1:], None]),
+    ]:
+        is_whole = rows_of(result, "record_id", column) == list(enumerate(expected))
+        assert is_whole, column
+
+
+def test_the_rules_also_hold_beyond_the_limits_of_the_parser(spark):
+    def padded(value: str) -> str:
+        return value.replace("{", '{"deep":' + "[" * 1001 + "]" * 1001 + ",", 1)
+
+    cases = {padded(value): found for value, found in FINDINGS.items() if '{"' in (value or "")}
+    broken = ["[1,]", "[1}", '{"a"}', '"\n"', r'"\x"', "1.", "-", "tru", "[1 2]", "{1:2}"]
+    cases |= {padded(with_after(f'{{"a": {cell}}}')): NOT_OBJECT for cell in broken}
+    cases[with_time("9" * 1001)] = ("ERROR", "wrong_type", "source.ts_ms")
+    classified = envelopes.classify(records(spark, *cases))
+    found = [row[1:] for row in rows_of(classified, "record_id", "outcome", "reason", "field")]
+    assert found == list(cases.values())
+
+
+def test_keys_that_are_halves_of_surrogate_pairs_fail_no_job(spark):
+    odd = r'"\ud800": 1, "\ud801": 2'
+    raw = records(spark, with_after(f'{{{odd}, "inner": {{{odd}}}, "day": 1}}'))
+    columns = [{"name": name, "type_name": "DATE"} for name in ("day", "inner")]
+    statement = {"history_id": 1, "db": "shop", "tbl": "item", "pos": 0, "change_type": "CREATE"}
+    history = frame(spark, "schema_history", [statement | {"column_defs": columns}])
+    assert rows_of(images.typed_values(raw, history), "column_name", "ok") == [
+        ("day", True), ("inner", False)
+    ]
+
+
 def test_classification_parses_once_and_reads_two_columns(spark, sample_dir):
     plan = plan_of(feed.classify_event(spark, sample_dir).where("outcome = 'ERROR'"))
     assert plan.count("parseJson") == 1

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.envelopes import classify
 from rowtide.sinks.table import Table
+from rowtide.toolkit.keyed import join_on
+from rowtide.toolkit.scratch import materialize
 
 
 class Archive:
@@ -29,21 +31,23 @@ class Archive:
         if days is not None:
             dated = dated.where(F.col("day").isin(list(days)))
         self.records.replace_partitions(classify(dated).select(*dated.columns, "outcome"))
-        return self.manifest.replace(self.take_stock())
+        # Only new folders are counted, which also catches up on a run that failed at this point.
+        stock = take_stock(self.records.read_beyond(set(self.manifest.notes().get("counted", []))))
+        if self.manifest.exists():
+            stock = materialize(stock)
+            stock = join_on(self.manifest.read(), stock, ["day"], "anti").union(stock)
+        return self.manifest.replace(stock, counted=self.records.folders())
 
-    def take_stock(self) -> DataFrame:
-        """Count what the stored files hold, independently of what was meant to be written."""
-        return (
-            self.records.read()
-            .groupBy("day", "outcome")
-            .agg(
-                F.count("*").alias("records"),
-                F.count_distinct("connector").alias("connectors"),
-                F.min("record_id").alias("min_record_id"),
-                F.max("record_id").alias("max_record_id"),
-                F.sum(F.zeroifnull(F.octet_length("value"))).alias("value_bytes"),
-            )
-        )
+
+def take_stock(stored: DataFrame) -> DataFrame:
+    """Count what an archive's files hold, independently of what was meant to be written."""
+    return stored.groupBy("day", "outcome").agg(
+        F.count("*").alias("records"),
+        F.count_distinct("connector").alias("connectors"),
+        F.min("record_id").alias("min_record_id"),
+        F.max("record_id").alias("max_record_id"),
+        F.sum(F.zeroifnull(F.octet_length("value"))).alias("value_bytes"),
+    )
 
 
 def compacted(records: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ def records_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(raw_records(spark, data_dir))
 
 
-def raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "cdc_records")
+def raw_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return stream_table(spark, data_dir, "cdc_records", **options)
 
 
 def command_log(spark: SparkSession, data_dir: str) -> CommandLog:

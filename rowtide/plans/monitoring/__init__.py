@@ -139,7 +139,7 @@ def silence_alerts_stream(spark: SparkSession, data_dir: str, out: str | None =
     out = output_folder(spark, out)
     monitor = SilenceAlerts(spark, out)
     monitor.catch_up(
-        raw_stream(spark, data_dir).select("connector", "received_at"), f"{out}/progress"
+        raw_stream(spark, data_dir, whole_backlog=True).select("connector", "received_at"), f"{out}/progress"
     )
     return monitor.alerts.read()
 
@@ -180,7 +180,8 @@ def table_workload_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a table's traffic surged, dropped or changed its mix of operations.
 
-    Each table is judged by its own level and daily rhythm, so no thresholds need setting. `score`
-    is roughly the number of standard deviations by which the hour is off.
+    Each table is judged by its own level and daily rhythm, so no thresholds need setting. A silence
+    is one row, however many `hours` it lasts. `score` is roughly the number of standard deviations
+    by which the traffic is off.
     """
     return anomalies.unusual_hours(records_to_parse(spark, data_dir))

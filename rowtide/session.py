@@ -21,8 +21,15 @@ MIN_HOT_KEY_ROWS = "spark.rowtide.minHotKeyRows"
 MAX_TASK_ROWS = "spark.rowtide.maxTaskRows"
 # The most bytes of input files in one micro-batch; 0 takes all that have arrived.
 MAX_BATCH_BYTES = "spark.rowtide.maxBatchBytes"
-
-_TUNING_DEFAULTS = {MIN_HOT_KEY_ROWS: 10_000, MAX_TASK_ROWS: 200_000, MAX_BATCH_BYTES: 0}
+# Into how many folders a new grouped table is divided; 0 means one per core.
+TABLE_BUCKETS = "spark.rowtide.tableBuckets"
+
+_TUNING_DEFAULTS = {
+    MIN_HOT_KEY_ROWS: 10_000,
+    MAX_TASK_ROWS: 200_000,
+    MAX_BATCH_BYTES: 32 << 30,
+    TABLE_BUCKETS: 0,
+}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

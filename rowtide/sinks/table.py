@@ -9,19 +9,24 @@ table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
+from rowtide.session import TABLE_BUCKETS, tuning
 from rowtide.toolkit.folder import Folder
 from rowtide.toolkit.keyed import join_on, latest_by
-from rowtide.toolkit.skew import skew_join
+from rowtide.toolkit.skew import is_broadcast, skew_join
 
-_BUCKET, _MAX_BUCKETS = "group_bucket", 1024
+_BUCKET, _MAX_DEFAULT_BUCKETS = "group_bucket", 1024
+# A longer list of key ranges would cost more to evaluate than it saves.
+_MAX_KEY_RANGES = 64
 _COMMIT = "_commit"
 
 # The folders of a table after a write, given those it held and those just written.
@@ -46,10 +51,10 @@ class Table:
     """A table of Parquet (or text) files.
 
     `partition_by` gives one folder per value, for columns with few values. `group_by` is for
-    columns with many, such as a table name: groups are hashed into one folder per core and sorted,
-    so `read(db=..., tbl=...)` opens one folder and skips most of its row groups. The first write
-    fixes this layout, so a reader only needs the path. Once more than `max_parts` appends have
-    piled up, the small ones are rewritten as one.
+    columns with many, such as a table name: groups are hashed into the session's `TABLE_BUCKETS`
+    folders and sorted, so `read(db=..., tbl=...)` opens one folder and skips most of its row
+    groups. The first write fixes this layout, so a reader only needs the path. Once more than
+    `max_parts` appends have piled up, the small ones are rewritten as one.
     """
 
     def __init__(
@@ -66,7 +71,8 @@ class Table:
         self._folder = Folder(spark, path)
         self._data = f"{self._folder.path}/data"
         self._max_parts = max_parts
-        buckets = min(spark.sparkContext.defaultParallelism, _MAX_BUCKETS)
+        cores = min(spark.sparkContext.defaultParallelism, _MAX_DEFAULT_BUCKETS)
+        buckets = tuning(spark, TABLE_BUCKETS) or cores
         layout = _Layout(file_format, list(partition_by), list(group_by), buckets)
         self._commit = {"number": 0, "parts": [], "notes": {}, "layout": layout._asdict()}
 
@@ -92,11 +98,16 @@ class Table:
 
     def read(self, **group) -> DataFrame:
         """All rows, or those of one group when every `group_by` column is given."""
-        rows = self._stored(group)
+        rows = self._load(self._parts(), self._in_group(group))
         if _COMMIT in rows.columns:
             raise TypeError(f"{self._folder.path} holds upserts; read it through its job's class")
         return rows
 
+    def read_beyond(self, folders: Collection[str]) -> DataFrame:
+        """The rows that were written since the table consisted of these `folders`."""
+        parts = [part for part in self._head()["parts"] if f"{self._data}/{part}" not in folders]
+        return self._load(parts)
+
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make `rows` the table's content and return them as stored."""
         self._store(rows, lambda _, written: written, notes)
@@ -107,11 +118,11 @@ class Table:
         if not self.exists():
             self.replace(rows)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, **notes) -> None:
         """Add rows, unless `batch` was added before."""
         if self.has(batch):
             return
-        notes = {batch.writer: batch.number} if batch else {}
+        notes |= {batch.writer: batch.number} if batch else {}
         self._store(rows, lambda held, written: held + written, notes)
         if len(self._commit["parts"]) > self._max_parts and not self._layout.partition_by:
             self._merge_small_parts()
@@ -133,10 +144,10 @@ class Table:
     def _layout(self) -> _Layout:
         return _Layout(**self._commit["layout"])
 
-    def _stored(self, group: dict) -> DataFrame:
+    def _parts(self) -> list[str]:
         if not self.exists():
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-        return self._load(self._commit["parts"], group)
+        return self._commit["parts"]
 
     def _head(self) -> dict:
         """The newest commit, found in doubling steps so that a long history is never listed."""
@@ -175,21 +186,45 @@ class Table:
             return [run]
         return [f"{run}/{name}" for name in self._folder.names(f"data/{run}")]
 
-    def _load(self, parts: Sequence[str], group: dict) -> DataFrame:
-        schema, group_by = StructType.fromJson(self._commit["schema"]), self._layout.group_by
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._commit["schema"])
+
+    def _load(self, parts: Sequence[str], condition: Column | None = None) -> DataFrame:
+        """The rows of some parts; `condition` may also refer to their bucket."""
+        schema, paths = self._schema(), [f"{self._data}/{part}" for part in parts]
         columns = schema.fieldNames()
-        if group_by:
+        if self._layout.group_by:
             schema = schema.add(_BUCKET, "integer")
-        paths = [f"{self._data}/{part}" for part in parts]
         rows = self.spark.read.load(paths, self._layout.file_format, schema, basePath=self._data)
-        if group:
-            if sorted(group) != sorted(group_by):
-                raise ValueError(f"the table is grouped by {group_by}, not {list(group)}")
-            values = [F.lit(group[name]).cast(schema[name].dataType) for name in group_by]
-            rows = rows.where(F.col(_BUCKET) == self._bucket(values))
-            for name, value in zip(group_by, values):
-                rows = rows.where(F.col(name).eqNullSafe(value))
-        return rows.select(*columns)
+        return (rows if condition is None else rows.where(condition)).select(*columns)
+
+    def _in_group(self, group: dict) -> Column | None:
+        if not group:
+            return None
+        schema, group_by = self._schema(), self._layout.group_by
+        if sorted(group) != sorted(group_by):
+            raise ValueError(f"the table is grouped by {group_by}, not {list(group)}")
+        values = [F.lit(group[name]).cast(schema[name].dataType) for name in group_by]
+        condition = F.col(_BUCKET) == self._bucket(values)
+        for name, value in zip(group_by, values):
+            condition &= F.col(name).eqNullSafe(value)
+        return condition
+
+    def _near(self, wanted: DataFrame) -> Column | None:
+        """Narrows a scan to the buckets of the `wanted` groups and to their range in each."""
+        schema, group_by = self._schema(), self._layout.group_by
+        if not group_by or not set(group_by) <= set(wanted.columns):
+            return None
+        bucket = self._bucket([F.col(name).cast(schema[name].dataType) for name in group_by])
+        key = F.col(group_by[0])
+        spans = wanted.groupBy(bucket).agg(F.min(key), F.max(key), F.max(key.isNull())).collect()
+        in_buckets = F.col(_BUCKET).isin([span[0] for span in spans])
+        is_plain = isinstance(schema[group_by[0]].dataType, (IntegralType, StringType))
+        if not is_plain or len(spans) > _MAX_KEY_RANGES:
+            return in_buckets
+        ranges = [key.between(low, high) for _, low, high, _ in spans if low is not None]
+        nulls = key.isNull() & F.lit(any(has_null for *_, has_null in spans))
+        return in_buckets & reduce(or_, ranges, nulls)
 
     def _bucket(self, values: Sequence[Column | str]) -> Column:
         return F.pmod(F.xxhash64(*values), F.lit(self._layout.buckets)).cast("int")
@@ -201,10 +236,11 @@ class Table:
         start = 0
         while start < len(parts) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
-        merged = self._merged(self._load(parts[start:], {}))
+        merged = self.merged(self._load(parts[start:]))
         self._store(merged, lambda held, written: held[:start] + written, {})
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """What stored rows amount to. In a plain table each stands for itself."""
         return rows
 
 
@@ -212,7 +248,8 @@ class KeyedTable(Table):
     """A table with one row per key that takes upserts without being rewritten.
 
     An upsert only adds files, and reading lets `merge` reduce the rows of a key to one; by default
-    the row written last wins. So the cost of writing a batch follows the batch, not the table.
+    the row written last wins. So the cost of writing a batch follows the batch, not the table. The
+    same holds for `lookup` if the table is grouped by the columns that it is asked for.
     """
 
     def __init__(
@@ -228,32 +265,55 @@ class KeyedTable(Table):
         self._merge = merge
 
     def read(self, **group) -> DataFrame:
-        return self._merged(self.versions(**group))
+        """The current rows. Of a large first part, only those with an upsert are shuffled.
+
+        That holds while the upserts' keys pass Spark's size check for a broadcast. Beyond it all
+        parts are merged, until `compact` makes them one again.
+        """
+        parts = self._parts()
+        condition = self._in_group(group)
+        if len(parts) > 1 and not group:
+            base, upserts = (Table._load(self, some) for some in (parts[:1], parts[1:]))
+            changed = upserts.select(self.keys)
+            if is_broadcast(changed) and not is_broadcast(base):
+                merged = self.merged(join_on(base, changed, self.keys, "semi").union(upserts))
+                return join_on(base, changed, self.keys, "anti").select(merged.columns).union(merged)
+        return self.merged(self._load(parts, condition))
 
     def versions(self, **group) -> DataFrame:
         """Stored rows before merging: a superset of the current rows that costs no shuffle."""
-        return self._stored(group)
+        return self._load(self._parts(), self._in_group(group))
+
+    def candidates(self, wanted: DataFrame) -> DataFrame:
+        """The `versions` in those files and row groups that can hold the `wanted` groups."""
+        return self._load(self._parts(), self._near(wanted))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match `wanted`: distinct values of some or all of the keys."""
         # A whole key has one row per part at most, so only a partial one can be hot.
         join = join_on if set(wanted.columns) == set(self.keys) else skew_join
-        return self._merged(join(self.versions(), wanted, wanted.columns, "semi", match_nulls=True))
+        stored = self.candidates(wanted)
+        return self.merged(join(stored, wanted, wanted.columns, "semi", match_nulls=True))
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, **notes) -> None:
         """Merge in rows that are unique by key, unless `batch` was merged before."""
-        self.append(rows, batch)
+        self.append(rows, batch, **notes)
+
+    def compact(self) -> None:
+        """Rewrite the table as a single part, which is read without any merging."""
+        if len(self._parts()) > 1:
+            self.replace(self.read())
 
     def _store(self, rows: DataFrame, parts_after: _PartsAfter, notes: dict) -> None:
         number = F.lit(self._head()["number"] + 1).cast("bigint")
         super()._store(rows.withColumn(_COMMIT, number), parts_after, notes)
 
-    def _load(self, parts: Sequence[str], group: dict) -> DataFrame:
+    def _load(self, parts: Sequence[str], condition: Column | None = None) -> DataFrame:
         # A single part is unique by key already, so it needs neither commit numbers nor merging.
-        rows = super()._load(parts, group)
+        rows = super()._load(parts, condition)
         return rows.drop(_COMMIT) if len(parts) == 1 else rows
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
+    def merged(self, rows: DataFrame) -> DataFrame:
         if _COMMIT not in rows.columns:
             return rows
         if self._merge:

@@ -21,19 +21,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, data_dir).has(f"{name}.parquet")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    whole_backlog: bool = False,
+    **options,
 ) -> DataFrame:
     """A stream of the files that arrive in a folder, or of a single file.
 
-    `options` go to Spark's file source. Without any, the session's `MAX_BATCH_BYTES` applies.
+    `options` go to Spark's file source. A batch takes at most the session's `MAX_BATCH_BYTES`,
+    unless they limit it themselves. A job whose batches must not overtake each other asks for the
+    `whole_backlog`, since files that wait side by side are in no reliable order.
     """
-    if not options and (limit := tuning(spark, MAX_BATCH_BYTES)):
-        options = {"maxBytesPerTrigger": limit}
+    is_limited = any(name.lower().endswith("pertrigger") for name in options)
+    if not (whole_backlog or is_limited) and (limit := tuning(spark, MAX_BATCH_BYTES)):
+        options["maxBytesPerTrigger"] = limit
     source = _as_pattern(path) if Folder(spark, path).is_file() else path
     return spark.readStream.load(source, file_format, schema, **options)
 

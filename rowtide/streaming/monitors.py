@@ -146,7 +146,7 @@ class StatusTransitions(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, configs: DataFrame):
         self._configs = configs.select("id", "datasource_type", "running_status")
-        self._reached = KeyedTable(spark, f"{output_dir}/statuses", ["id"])
+        self._reached = KeyedTable(spark, f"{output_dir}/statuses", ["id"], group_by=["id"])
         self.transitions = Table(spark, f"{output_dir}/transitions")
         self.quarantine = Table(spark, f"{output_dir}/quarantine")
 

@@ -16,6 +16,7 @@ from rowtide.operators.history import mark_versions
 from rowtide.sinks.table import Batch, KeyedTable
 from rowtide.streaming.job import SNAPSHOT, StreamJob
 from rowtide.toolkit.keyed import join_on, sum_by
+from rowtide.toolkit.parallel import run_together
 from rowtide.toolkit.scratch import cached
 from rowtide.toolkit.skew import skew_join
 
@@ -52,8 +53,10 @@ class LiveTotals(StreamJob):
         counted: Column,
     ):
         self._key, self._groups, self._amount, self._counted = key, list(groups), amount, counted
-        self._rows = KeyedTable(spark, f"{output_dir}/rows", [key], newest)
-        self._amounts = KeyedTable(spark, f"{output_dir}/amounts", [*groups, amount], _net_counts)
+        self._rows = KeyedTable(spark, f"{output_dir}/rows", [key], newest, group_by=[key])
+        self._amounts = KeyedTable(
+            spark, f"{output_dir}/amounts", [*groups, amount], _net_counts, group_by=groups
+        )
         self._summary = KeyedTable(spark, f"{output_dir}/summary", groups)
 
     def totals(self) -> DataFrame:
@@ -105,8 +108,11 @@ class JoinedView(StreamJob):
     ):
         self._key, self._parent_key, self._details = key, parent_key, list(details)
         self._child_columns = [key, parent_key, *columns, "is_deleted", "last_pos"]
-        self._parents = KeyedTable(spark, f"{output_dir}/parents", [parent_key], newest)
-        self._view = KeyedTable(spark, f"{output_dir}/view", [key])
+        parent = [parent_key]
+        self._parents = KeyedTable(spark, f"{output_dir}/parents", parent, newest, group_by=parent)
+        # Every row that has ever referred to each parent.
+        self._links = KeyedTable(spark, f"{output_dir}/links", [*parent, key], group_by=parent)
+        self._view = KeyedTable(spark, f"{output_dir}/view", [key], group_by=[key])
 
     def view(self) -> DataFrame:
         return existing(self._view.read()).drop("last_pos")
@@ -124,7 +130,7 @@ class JoinedView(StreamJob):
         unknown = [F.lit(None).cast(types[name].dataType).alias(name) for name in self._details]
         orphaned = F.lit(False).alias("has_parent")
         rows = snapshot_upserts(snapshot).select(*self._child_columns, orphaned, *unknown)
-        self._view.upsert(rows, SNAPSHOT)
+        self._store(rows, SNAPSHOT)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         if not self._view.has(SNAPSHOT):
@@ -138,9 +144,15 @@ class JoinedView(StreamJob):
         ):
             stored = self._view.lookup(keys).select(*self._child_columns)
             with cached(newest(children.unionByName(stored), [self._key])) as current:
-                self._view.upsert(self._with_details(current, parents), batch)
+                self._store(self._with_details(current, parents), batch, linked=children)
             self._parents.upsert(parents, batch)
 
+    def _store(self, rows: DataFrame, batch: Batch, linked: DataFrame | None = None) -> None:
+        links = (rows if linked is None else linked).select(self._links.keys).dropna()
+        run_together(
+            lambda: self._links.upsert(links, batch), lambda: self._view.upsert(rows, batch)
+        )
+
     def _parent_upserts(self, changes: DataFrame) -> DataFrame:
         upserts = ChangeFeed(changes, self._parent_key).as_upserts()
         return upserts.select(self._parent_key, *self._details, "is_deleted", "last_pos")
@@ -159,8 +171,7 @@ class JoinedView(StreamJob):
 
     def _touched(self, children: DataFrame, altered: DataFrame) -> DataFrame:
         """The keys of the rows that changed themselves or whose parent did."""
-        links = self._view.versions().select(self._key, self._parent_key)
-        reached = skew_join(links, altered, [self._parent_key], "semi")
+        reached = skew_join(self._links.candidates(altered), altered, [self._parent_key], "semi")
         return children.select(self._key).union(reached.select(self._key)).distinct()
 
     def _with_details(self, children: DataFrame, parents: DataFrame) -> DataFrame:
@@ -183,7 +194,9 @@ class DimensionHistory(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, key: str, tracked: Sequence[str]):
         self._key, self._tracked = key, list(tracked)
-        self._changes = KeyedTable(spark, f"{output_dir}/history", [key, "last_pos"])
+        self._changes = KeyedTable(
+            spark, f"{output_dir}/history", [key, "last_pos"], group_by=[key]
+        )
 
     def versions(self) -> DataFrame:
         opened = self._changes.read().where("opens")
@@ -203,11 +216,10 @@ class DimensionHistory(StreamJob):
     def _open_to_revision(self, fresh: DataFrame) -> DataFrame:
         """Per key, the version in force at its earliest fresh change and all changes from there."""
         earliest = fresh.groupBy(self._key).agg(F.min("last_pos").alias("earliest"))
-        stored = self._changes.lookup(earliest.select(self._key))
+        stored = skew_join(self._changes.candidates(fresh), earliest, [self._key])
         ended_before = (F.col("to_pos") < F.col("earliest")).eqNullSafe(True)
         revisable = (F.col("last_pos") >= F.col("earliest")) | (F.col("opens") & ~ended_before)
-        dated = skew_join(stored, earliest, [self._key], like=self._changes.versions())
-        return dated.where(revisable)
+        return self._changes.merged(stored).where(revisable)
 
 
 def _superseding(fresh: DataFrame, table: KeyedTable) -> DataFrame:

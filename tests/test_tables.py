@@ -1,9 +1,13 @@
 """Output tables: all-or-nothing writes, repeated batches, groups and merging."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rowtide.session import TABLE_BUCKETS
 from rowtide.sinks.table import Batch, KeyedTable, Table
 from rowtide.toolkit.folder import Folder
 from rowtide.toolkit.keyed import sum_by
@@ -89,6 +93,38 @@ def test_upserts_merge_the_same_before_and_after_parts_are_rewritten(
     assert rows_of(table.lookup(pairs((None, 0)).select("key"))) == expected[:1]
 
 
+@pytest.mark.parametrize("key", ["7", None])
+def test_a_lookup_of_one_key_opens_only_its_bucket(spark, path, pairs, key):
+    session = spark.newSession()
+    session.conf.set(TABLE_BUCKETS, 16)
+    table = KeyedTable(session, path, ["key"], group_by=["key"])
+    table.upsert(pairs((None, 0), *[(str(n), 0) for n in range(300)]))
+    table.upsert(pairs((key, 1)))
+    assert len(list(Path(table.folders()[0]).glob("group_bucket=*"))) == 16
+    for file in Path(path).rglob("*.parquet"):
+        if key not in pq.ParquetFile(file).read()["key"].to_pylist():
+            file.write_text("deliberately corrupted for the test")
+    found = table.lookup(frame(session, "key string", [(key,)]))
+    assert rows_of(found) == [(key, 1)]
+    assert table.lookup(frame(session, "key string", [])).isEmpty()
+
+
+def test_reading_shuffles_only_the_rows_that_have_upserts(spark, path):
+    def newest_marked(rows, keys):
+        return rows.groupBy(keys).agg(F.max("n").alias("n"), F.lit(True).alias("merged"))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    table = KeyedTable(session, path, ["id"], newest_marked)
+    table.upsert(session.range(50_000).selectExpr("id", "0 AS n", "false AS merged"))
+    table.upsert(session.range(49_999, 50_001, 1, 1).selectExpr("id", "1 AS n", "false AS merged"))
+    for _ in range(2):
+        assert rows_of(table.read().where("merged"), "id", "n") == [(49_999, 1), (50_000, 1)]
+        assert table.read().count() == 50_001 and "SortMergeJoin" not in plan_of(table.read())
+        table.compact()
+    assert "Exchange" not in plan_of(table.read())
+
+
 def test_upserts_cannot_be_mistaken_for_plain_rows(spark, path, pairs):
     KeyedTable(spark, path, ["key"]).upsert(pairs(("a", 1)))
     with pytest.raises(TypeError):

@@ -54,14 +54,14 @@ class ChangeFeed:
         earlier = F.lit(True) if cut is None else F.col("pos") < cut
         return self.where(earlier), self.where(~earlier)
 
-    def as_upserts(self, keep_deleted: bool = False) -> DataFrame:
-        """Each change as the row it leaves, with `is_deleted` and `last_pos`.
+    def as_upserts(self, *also: Column, keep_deleted: bool = False) -> DataFrame:
+        """Each change as the row it leaves, with `is_deleted`, `last_pos` and the columns `also`.
 
         With `keep_deleted` a deleted row keeps its last values; otherwise `before` is never read.
         """
         image = row_image() if keep_deleted else F.when(~is_delete(), F.col("after"))
         marks = is_delete().alias("is_deleted"), F.col("pos").alias("last_pos")
-        return self.changes().select(self.key, *self.unpack(image), *marks)
+        return self.changes().select(self.key, *self.unpack(image), *marks, *also)
 
 
 def is_delete() -> Column:

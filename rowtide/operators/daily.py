@@ -1,7 +1,7 @@
 """A change feed seen by business day: daily loads and closing totals.
 
 All days are worked out in one pass. Changes are first reduced to one per row and day, so no
-window below holds more rows than the calendar has days.
+window or list below holds more rows than the calendar has days.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.search import array_literal, count_at_most
 from rowtide.functions.times import source_day
-from rowtide.operators.change_feed import ChangeFeed, existing, is_delete, newest, snapshot_upserts
-from rowtide.sinks.table import Table
-from rowtide.toolkit.keyed import join_on, latest_by
+from rowtide.operators.change_feed import ChangeFeed, existing, snapshot_upserts
+from rowtide.sinks.table import KeyedTable, Table
+from rowtide.toolkit.keyed import latest_by, sum_by
+from rowtide.toolkit.scratch import cached
 
 # Loads are numbered by their day since 1970. The stored table comes before all of them and the
 # changes without a time after all.
@@ -29,46 +30,57 @@ _OUTCOMES = ("inserted", "updated", "deleted", "absent", "stale")
 class DailyMerge:
     """A table that takes its change feed in one load per business day.
 
-    Deleted rows stay behind as tombstones, so that a change in a later load is recognised as stale.
-    The table, its list of finished loads and their report change in a single commit.
+    Deleted rows stay behind as tombstones, and each row keeps the `steps` that its loads took. A run
+    reads and writes only the rows that it touches, and corrects the report by how their steps
+    changed, so the result is always that of loading everything afresh. The table, its list of
+    finished loads and their report change in a single commit.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self._output_dir = output_dir
-        self._table = Table(spark, f"{output_dir}/table")
+    def __init__(self, spark: SparkSession, output_dir: str, key: str):
+        self._output_dir, self._key = output_dir, key
+        self._table = KeyedTable(spark, f"{output_dir}/table", [key], group_by=[key])
 
     def run(self, snapshot: DataFrame, feed: ChangeFeed, through: date | None = None) -> None:
         """Merge the unfinished loads up to a day, or else all of them and the undated one.
 
-        A finished load is taken up again only if further changes of its day have arrived since.
+        A finished load is taken up again only if its set of changes is no longer the same.
         """
-        resumed = self._table.exists()
-        finished = self._table.notes().get("finished", {})
+        resumed, finished = self._table.exists(), self._table.notes().get("finished", {})
         last = _UNDATED if through is None else (through - date(1970, 1, 1)).days
-        sizes = feed.changes().groupBy(_load_number()).count().collect()
-        pending = {
-            str(load): size
-            for load, size in sizes
-            if load <= last and finished.get(str(load)) != size
-        }
+        digests = _load_digests(feed.where(_load_number() <= last))
+        pending = [int(load) for load, digest in digests.items() if finished.get(load) != digest]
         if resumed and not pending:
             return
-        stored = self._table.read() if resumed else snapshot_upserts(snapshot)
-        is_pending = F.array_contains(array_literal(map(int, pending), "int"), _load_number())
-        due = feed if len(pending) == len(sizes) else feed.where(is_pending)
 
-        report, report_name = _load_report(stored, due), uuid4().hex
+        due = feed.where(F.array_contains(array_literal(pending, "int"), _load_number()))
+        upserts = due.as_upserts(_load_number().alias("load"))
+        rows = _with_step(latest_by(upserts, [self._key, "load"], "last_pos"))
         if resumed:
-            report = join_on(self.report(), report, ["day"], "anti").unionByName(report)
-        self._report_table(report_name).replace(report)
-        merged = newest(stored.unionByName(due.as_upserts()), [feed.key])
-        self._table.replace(merged, finished=finished | pending, report=report_name)
+            stored = self._table.lookup(upserts.select(self._key).distinct())
+            earlier = stored.withColumn("old_steps", F.col("steps"))
+        else:
+            earlier = _with_step(snapshot_upserts(snapshot).withColumn("load", F.lit(_STORED)))
+
+        with cached(_combined(rows.unionByName(earlier), self._key)) as touched:
+            counts, report_name = _outcome_changes(touched), uuid4().hex
+            if resumed:
+                counts = sum_by(counts.union(self._counts()), ["load"])
+            self._report_table(report_name).replace(counts)
+            notes = {"finished": finished | digests, "report": report_name}
+            self._table.upsert(touched.drop("old_steps"), **notes)
 
     def table(self) -> DataFrame:
-        return existing(self._table.read())
+        return existing(self._table.read()).drop("steps")
 
     def report(self) -> DataFrame:
         """What each finished load did, and the size of the table after it."""
+        # There is one row per day, so a window over all of them is harmless.
+        rows_after = F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("load"))
+        loads = self._counts().withColumn("rows_after", rows_after).where(F.col("load") != _STORED)
+        day = F.date_from_unix_date(F.nullif("load", F.lit(_UNDATED)))
+        return loads.select(day.alias("day"), *_OUTCOMES, "rows_after")
+
+    def _counts(self) -> DataFrame:
         return self._report_table(self._table.notes()["report"]).read()
 
     def _report_table(self, name: str) -> Table:
@@ -130,26 +142,42 @@ def _load_number() -> Column:
     return F.coalesce(F.unix_date(source_day(F.col("source.ts_ms"))), F.lit(_UNDATED))
 
 
-def _load_report(stored: DataFrame, feed: ChangeFeed) -> DataFrame:
-    deciding = feed.changes().groupBy(feed.key, _load_number().alias("load"))
-    deciding = deciding.agg(
-        F.max("pos").alias("last_pos"), F.max_by(is_delete(), "pos").alias("is_deleted")
+def _load_digests(feed: ChangeFeed) -> dict[str, str]:
+    """Per load, a digest of its distinct changes that depends on neither order nor repeats."""
+    changes = feed.changes().select(_load_number().alias("load"), feed.key, "pos").distinct()
+    sums = changes.groupBy("load").agg(F.count("*"), F.bit_xor(F.xxhash64(feed.key, "pos")))
+    return {str(load): f"{count}:{checksum}" for load, count, checksum in sums.collect()}
+
+
+def _with_step(upserts: DataFrame) -> DataFrame:
+    steps = F.array(F.struct("load", F.struct("last_pos", "is_deleted").alias("state")))
+    return upserts.withColumns({"steps": steps, "old_steps": F.slice(steps, 1, 0)}).drop("load")
+
+
+def _combined(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's newest row, with the deciding one of its `steps` in every load."""
+    lists = ("steps", "old_steps")
+    row = F.struct(*[column for column in rows.columns if column not in (key, *lists)])
+    combined = rows.groupBy(key).agg(
+        F.max_by(row, F.struct("last_pos")).alias("row"),
+        *[F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in lists],
+    )
+    deciding = F.filter(
+        "steps", lambda step, at: ~step["load"].eqNullSafe(F.get("steps", at + 1)["load"])
     )
-    steps = deciding.unionByName(stored.withColumn("load", F.lit(_STORED)).select(deciding.columns))
+    return combined.select(key, "row.*", deciding.alias("steps"), "old_steps")
+
 
-    by_load = Window.partitionBy(feed.key).orderBy("load")
-    earlier_loads = by_load.rowsBetween(Window.unboundedPreceding, -1)
-    held = F.max(F.struct("last_pos", "is_deleted")).over(earlier_loads)
-    existed = F.col("held.is_deleted").eqNullSafe(False)
+def _outcome_changes(touched: DataFrame) -> DataFrame:
+    """Per load, how many more rows have each outcome by their `steps` than by their `old_steps`."""
+    signed = F.explode(F.create_map(F.lit(1), "steps", F.lit(-1), "old_steps"))
+    steps = touched.select(signed.alias("sign", "steps")).select("*", F.posexplode("steps"))
+    own, held = F.col("col.state"), F.array_max(F.slice("steps.state", 1, F.col("pos")))
+    existed = held["is_deleted"].eqNullSafe(False)
     outcome = (
-        F.when(F.col("held.last_pos") >= F.col("last_pos"), "stale")
-        .when(F.col("is_deleted"), F.when(existed, "deleted").otherwise("absent"))
+        F.when(held["last_pos"] > own["last_pos"], "stale")
+        .when(own["is_deleted"], F.when(existed, "deleted").otherwise("absent"))
         .otherwise(F.when(existed, "updated").otherwise("inserted"))
     )
-    counts = steps.withColumn("held", held).groupBy("load")
-    counts = counts.agg(*[F.count_if(outcome == name).alias(name) for name in _OUTCOMES])
-    # One row per day is left here, so a window over all of them is harmless.
-    rows_after = F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("load"))
-    loads = counts.withColumn("rows_after", rows_after).where(F.col("load") != _STORED)
-    day = F.date_from_unix_date(F.nullif("load", F.lit(_UNDATED)))
-    return loads.select(day.alias("day"), *_OUTCOMES, "rows_after")
+    judged = steps.select("col.load", "sign", outcome.alias("outcome"))
+    return judged.groupBy("load").pivot("outcome", list(_OUTCOMES)).sum("sign").fillna(0)

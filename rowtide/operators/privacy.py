@@ -1,11 +1,13 @@
 """Masking and erasing the personal data in the account and invoice change logs."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.search import array_literal
 from rowtide.functions.text import email_token, mask_phone
 from rowtide.operators.change_feed import ChangeFeed, last_positions
 from rowtide.sinks.table import Table
@@ -13,6 +15,8 @@ from rowtide.toolkit.parallel import run_together
 from rowtide.toolkit.scratch import materialize
 from rowtide.toolkit.skew import skew_join
 
+logger = logging.getLogger(__name__)
+
 PERSONAL_COLUMNS = ("holder", "email", "phone")
 _SIDES = ("before", "after")
 
@@ -55,6 +59,15 @@ def erase_closed(
     )
 
 
+def superseded_copies(*copies: Table) -> DataFrame:
+    """Each `folder` of an earlier copy. An erasure is complete only once these are removed."""
+    folders = [folder for copy in copies for folder in copy.stale_folders()]
+    if folders:
+        logger.warning("earlier copies may still hold erased data: %s", ", ".join(folders))
+    listed = F.explode(array_literal(folders, "string")).alias("folder")
+    return copies[0].spark.range(1, numPartitions=1).select(listed)
+
+
 def verify_erased(closed: DataFrame, accounts: DataFrame, invoices: DataFrame) -> None:
     """Raise if either log still holds a personal value of one of the `closed` accounts."""
     remaining = _traces(accounts, invoices).where("personal_images + notes > 0")

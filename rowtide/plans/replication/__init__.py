@@ -116,7 +116,7 @@ def daily_merge(
     if an earlier load already held a later one. Writes `table`; a rerun continues after the
     finished loads, and `through` stops at a given day.
     """
-    merge = daily.DailyMerge(spark, output_folder(spark, out))
+    merge = daily.DailyMerge(spark, output_folder(spark, out), "invoice_id")
     merge.run(*invoice_log(spark, data_dir), through)
     return merge.report()
 
@@ -198,13 +198,16 @@ def erase_deleted_accounts(spark: SparkSession, data_dir: str, out: str | None =
 
     Deleting an account at the source leaves its details in the retained logs. The copies
     `account_changes` and `invoice_changes` keep every row, without holder, email, phone and invoice
-    notes, and are verified after writing.
+    notes, and are verified after writing. Copies from earlier runs may still hold such data; their
+    folders are listed in `to_purge`.
     """
     out = output_folder(spark, out)
     copies = Table(spark, f"{out}/account_changes"), Table(spark, f"{out}/invoice_changes")
-    return privacy.erase_closed(
+    erased = privacy.erase_closed(
         account_feed(spark, data_dir), invoice_feed(spark, data_dir).rows, *copies
     )
+    Table(spark, f"{out}/to_purge").replace(privacy.superseded_copies(*copies))
+    return erased
 
 
 def replica_upsert_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from rowtide.model import SCHEMAS
 
 MONDAY = datetime(2025, 3, 3)
-MONDAY_MS = 1_740_960_000_000
+MONDAY_MS, DAY_MS = 1_740_960_000_000, 86_400_000
 
 
 def at(**elapsed) -> datetime:

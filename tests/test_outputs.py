@@ -10,18 +10,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowtide.operators import daily, envelopes, mirrors, privacy, retention, snapshots
+from rowtide.operators.change_feed import ChangeFeed
 from rowtide.plans import audits, capture, feed, replication, statements
 from rowtide.plans.common import invoice_log, raw_records
-from rowtide.session import MAX_BATCH_BYTES
+from rowtide.session import MAX_BATCH_BYTES, tuning
 from rowtide.sinks.table import Batch, KeyedTable, Table
-from rowtide.sources.files import read_table
+from rowtide.sources.files import read_table, stream_table
 from rowtide.streaming.capture import ChangeLog, RunningCaptures, TableCapture, start_change_log
 from rowtide.streaming.delivery import DistinctRecords, OutboxRelay
-from rowtide.streaming.job import overlapping
+from rowtide.streaming.job import append_to_parquet, overlapping
 from rowtide.streaming.monitors import MassDeleteAlerts, SilenceAlerts
 from rowtide.streaming.views import JoinedView
 from tests.support import (
+    DAY_MS,
     MONDAY,
+    MONDAY_MS,
     assert_same_rows,
     at,
     envelope,
@@ -67,6 +70,22 @@ def test_the_change_log_accounts_for_every_record(spark, tmp_path, out):
     assert dict(rows_of(log.skipped_by_reason())) == {"TOMBSTONE": 2, "NOT_OBJECT": 1, "NULL_OP": 1}
 
 
+@pytest.mark.parametrize(
+    ("options", "batches"),
+    [({"latestFirst": True}, 3), ({"maxFilesPerTrigger": 2}, 2), ({"whole_backlog": True}, 1)],
+)
+def test_batches_are_bounded_unless_a_job_asks_otherwise(spark, tmp_path, out, options, batches):
+    assert tuning(spark, MAX_BATCH_BYTES) > 0
+    session = spark.newSession()
+    session.conf.set(MAX_BATCH_BYTES, 1)
+    for number in range(3):
+        write_table(tmp_path, "cdc_records", [record(number, None)])
+    stream = stream_table(session, str(tmp_path), "cdc_records", **options)
+    query = append_to_parquet(stream, out, f"{tmp_path}/progress")
+    query.awaitTermination()
+    assert query.lastProgress.batchId == batches - 1
+
+
 def test_recovered_records_complete_the_change_log_once(spark, tmp_path, out):
     values = [envelope(), json.dumps(envelope("u", after={"id": 1})), "{"]
     write_table(tmp_path, "cdc_records", [record(*numbered) for numbered in enumerate(values)])
@@ -232,6 +251,15 @@ def test_archiving_a_day_again_replaces_that_day_only(spark, out):
     assert len(archive.records.read().inputFiles()) == 2
 
 
+def test_archiving_a_day_reads_no_other(spark, out):
+    archive = retention.Archive(spark, out)
+    archive.store(frame(spark, "cdc_records", [record(1, envelope())]))
+    for file in Path(out, "records").rglob("*.parquet"):
+        file.write_text("deliberately corrupted for the test")
+    manifest = archive.store(frame(spark, "cdc_records", [record(2, None, received_at=at(days=1))]))
+    assert rows_of(manifest, "day", "records") == [(date(2025, 3, 3), 1), (date(2025, 3, 4), 1)]
+
+
 def test_compacting_again_removes_nothing(spark, awkward_dir, out):
     feed.compact_topics(spark, awkward_dir, out)
     stored = Table(spark, f"{out}/compacted").read()
@@ -259,8 +287,8 @@ def test_keyless_changes_and_collision_losers_are_kept(spark):
 
 def test_daily_loads_continue_where_they_stopped(spark, awkward_dir, out):
     log = invoice_log(spark, awkward_dir)
-    daily.DailyMerge(spark, out).run(*log, through=date(2025, 3, 12))
-    merge = daily.DailyMerge(spark, out)
+    daily.DailyMerge(spark, out, "invoice_id").run(*log, through=date(2025, 3, 12))
+    merge = daily.DailyMerge(spark, out, "invoice_id")
     assert max(values_of(merge.report(), "day")) == date(2025, 3, 12)
     merge.run(*log)
     assert_same_rows(merge.report(), run_sql(awkward_dir, statements.statement("daily_merge")))
@@ -270,6 +298,26 @@ def test_daily_loads_continue_where_they_stopped(spark, awkward_dir, out):
     assert sorted(Path(out).rglob("*")) == files
 
 
+def test_a_finished_load_ignores_redeliveries_and_takes_up_new_changes(spark, out):
+    def run(*changes):
+        rows = [
+            {"invoice_id": key, "pos": pos, "op": op, "source": {"ts_ms": MONDAY_MS + day * DAY_MS}}
+            for key, pos, op, day in changes
+        ]
+        snapshot = frame(spark, "invoices", [(key,) for key in range(10, 60)])
+        merge.run(snapshot, ChangeFeed(frame(spark, "invoice_changes", rows), "invoice_id"))
+        return [row[1:] for row in rows_of(merge.report())]
+
+    merge = daily.DailyMerge(spark, out, "invoice_id")
+    first = [(1, 1, "c", 0), (2, 2, "c", 0), (3, 9, "u", 1), (10, 10, "d", 1)]
+    assert run(*first) == run(*first, first[0]) == [(2, 0, 0, 0, 0, 52), (1, 0, 1, 0, 0, 52)]
+    # As many changes as before on the first day, but other ones.
+    assert run(first[1], (3, 3, "c", 0)) == [(3, 0, 0, 0, 0, 53), (0, 1, 1, 0, 0, 52)]
+    assert rows_of(merge.table(), "invoice_id", "last_pos")[:4] == [(1, 1), (2, 2), (3, 9), (11, None)]
+    written = spark.read.parquet(Table(spark, f"{out}/table").folders()[-1])
+    assert values_of(written, "invoice_id") == [2, 3]
+
+
 def test_a_healed_replica_needs_no_further_repair(spark, awkward_dir, out):
     replica = KeyedTable(spark, f"{out}/replica", ["invoice_id"])
     repairs = audits.resnapshot_repair(spark, awkward_dir, out).count()
@@ -300,6 +348,15 @@ def test_erasure_touches_only_personal_data_of_closed_accounts(strained, awkward
         assert sorted(map(repr, cleaned)) == sorted(map(repr, expected))
 
 
+def test_a_second_erasure_names_the_earlier_copies(spark, awkward_dir, out):
+    replication.erase_deleted_accounts(spark, awkward_dir, out)
+    to_purge = Table(spark, f"{out}/to_purge")
+    earlier = [Table(spark, f"{out}/{log}_changes").folders()[0] for log in ("account", "invoice")]
+    assert to_purge.read().isEmpty()
+    replication.erase_deleted_accounts(spark, awkward_dir, out)
+    assert values_of(to_purge.read(), "folder") == earlier
+
+
 def test_a_leftover_value_fails_the_verification(spark):
     closed = frame(spark, "account_no string", [("A",)])
     invoices = frame(spark, "invoice_changes", [{"before": {"account_no": "A", "note": ""}}])

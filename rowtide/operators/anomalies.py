@@ -1,6 +1,8 @@
 """Hours in which a table's traffic departs from what is normal for it."""
 
-from pyspark.sql import Column, DataFrame
+from math import pi
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import HOUR_MS, HOUR_US, epoch_micros, floor_div, from_millis
@@ -22,8 +24,9 @@ def unusual_hours(records: DataFrame, threshold: float = 4.0, min_records: int =
 
     Every table learns its hourly level, its rhythm over the day, its burstiness and its operation
     mix, with bursts clipped so that they do not pass for normal. `score` says by roughly how many
-    standard deviations an hour is off. Hours without any record count as well, up to the end of the
-    feed. An hour in which fewer than `min_records` came or were expected is never flagged.
+    standard deviations the traffic is off. A silence is judged as a whole, up to the end of the
+    feed, so even a slow table has a DROP once it lasts for enough `hours`. A SURGE or a MIX takes
+    at least `min_records` in the hour.
     """
     hourly = materialize(
         events(records, EDIT_OPS, _TABLE)
@@ -36,32 +39,50 @@ def unusual_hours(records: DataFrame, threshold: float = 4.0, min_records: int =
     last_hour = F.lit(hourly.agg(F.max("hour")).first()[0]).cast("bigint")
     norms = materialize(_norms(hourly, last_hour))
 
-    busy = norms.where(F.array_max("expected_by_hour") >= min_records)
-    every_hour = busy.select(*_TABLE, F.explode(F.sequence("first_hour", last_hour)).alias("hour"))
-    hours = (
-        hourly.join(every_hour, [*_TABLE, "hour"], "full")
-        .fillna(0)
-        .join(norms, _TABLE)
-        .withColumn("expected", F.col("expected_by_hour")[_hour_of_day()])
+    # A table has at most one row per hour of the calendar here.
+    resumed = F.lead("hour").over(Window.partitionBy(*_TABLE).orderBy("hour"))
+    hours = hourly.withColumn("resumed", F.coalesce(resumed, last_hour + 1)).join(norms, _TABLE)
+    findings = _odd_hours(hours, threshold, min_records).unionByName(_silences(hours))
+    return findings.where(F.col("kind").isNotNull() & (F.col("score") >= threshold)).select(
+        *_TABLE,
+        from_millis(F.col("hour") * HOUR_MS).alias("hour_start"),
+        "hours",
+        "kind",
+        F.round("score", 2).alias("score"),
+        F.round("expected", 2).alias("expected"),
+        "records",
+        *_COUNTS.values(),
     )
-    seen, expected = F.col("records"), F.col("expected")
+
+
+def _odd_hours(hours: DataFrame, threshold: float, min_records: int) -> DataFrame:
+    """Each hour that had records, with the `kind` of its departure and its `score`."""
+    seen, expected = F.col("records"), F.col("expected_by_hour")[_hour_of_day()]
     # The Anscombe transform gives a count of any size a variance of one.
     volume = 2 * (F.sqrt(seen + 3 / 8) - F.sqrt(expected + 3 / 8)) / F.sqrt("dispersion")
     mix = F.sqrt(F.greatest(_mix_deviance(), F.lit(0.0)) / F.col("dispersion"))
-    kind = (
-        F.when(volume >= threshold, "SURGE")
-        .when(volume <= -threshold, "DROP")
-        .when(mix >= threshold, "MIX")
-    )
-    return hours.where((F.greatest(seen, expected) >= min_records) & kind.isNotNull()).select(
-        *_TABLE,
-        from_millis(F.col("hour") * HOUR_MS).alias("hour_start"),
-        kind.alias("kind"),
-        F.round(F.when(kind == "MIX", mix).otherwise(F.abs(volume)), 2).alias("score"),
-        F.round(expected, 2).alias("expected"),
-        seen,
-        *_COUNTS.values(),
+    kind = F.when(volume <= -threshold, "DROP").when(
+        seen >= min_records, F.when(volume >= threshold, "SURGE").otherwise("MIX")
     )
+    score = F.when(kind == "MIX", mix).otherwise(F.abs(volume))
+    return hours.withColumns({"hours": F.lit(1), "kind": kind, "score": score, "expected": expected})
+
+
+def _silences(hours: DataFrame) -> DataFrame:
+    """The stretch without records after each hour that had some, scored as a DROP."""
+
+    def expected_before(hour: Column) -> Column:
+        today = F.slice("expected_by_hour", 1, F.pmod(hour, F.lit(24)).cast("int"))
+        return floor_div(hour, 24) * array_total("expected_by_hour") + array_total(today)
+
+    start, end = F.col("hour") + 1, F.col("resumed")
+    expected = expected_before(end) - expected_before(start)
+    # Where n bursts are expected, none comes with probability exp(-n); this is its normal quantile.
+    bursts = F.greatest(expected / F.col("dispersion"), F.lit(2.0))
+    score = F.sqrt(2 * bursts - F.log(4 * pi * bursts))
+    silence = {"hour": start, "hours": end - start, "kind": F.lit("DROP"), "score": score}
+    nothing = dict.fromkeys(["records", *_COUNTS.values()], F.lit(0))
+    return hours.where(end > start).withColumns(silence | nothing | {"expected": expected})
 
 
 def _usual_traffic(hourly: DataFrame) -> DataFrame:

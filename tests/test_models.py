@@ -125,3 +125,22 @@ def test_planted_anomalies_are_found_and_a_daily_peak_is_not(spark):
     assert rows_of(found, "hour_start", "kind") == [
         (at(hours=100), "SURGE"), (at(hours=200), "DROP"), (at(hours=300), "MIX")
     ]
+
+
+def test_a_slow_table_that_falls_silent_drops_but_its_quiet_nights_do_not(spark):
+    rates = {
+        "steady": lambda hour: 0 if 100 <= hour < 172 else 9,
+        "by_day": lambda hour: 9 if 8 <= hour % 24 < 20 else 0,
+        "ended": lambda hour: int(hour < 250),
+        "rare": lambda hour: int(hour % 100 == 0),
+    }
+    rows = [
+        record(0, envelope(table=table), received_at=at(hours=hour))
+        for table, rate in rates.items()
+        for hour in range(14 * 24)
+        for _ in range(rate(hour))
+    ]
+    found = anomalies.unusual_hours(frame(spark, "cdc_records", rows))
+    assert rows_of(found, "tbl", "hour_start", "hours", "kind") == [
+        ("ended", at(hours=250), 86, "DROP"), ("steady", at(hours=100), 72, "DROP")
+    ]

@@ -8,11 +8,13 @@ from rowtide.functions.text import SECRET_MASK, digest, is_blank
 from rowtide.model import FORM_FIELDS, INIT, LOCATION_FIELDS, SOURCE_TYPES
 from rowtide.sinks.table import Table
 from rowtide.toolkit.claims import granted_claims, numbered_keys
+from rowtide.toolkit.parallel import run_together
 from rowtide.toolkit.scratch import materialize
 from rowtide.toolkit.skew import skew_join
 from rowtide.toolkit.timeline import Timeline, earlier_min, running_count
 
 SAVED = "SAVED"
+_MAX_ID = 2**63 - 1
 
 
 def without_secret(configs: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def conflicts(configs: DataFrame) -> DataFrame:
 
 
 def decide_requests(requests: DataFrame, configs: DataFrame) -> DataFrame:
-    """Add the `verdict` that each request would get if they were saved one by one in id order."""
+    """Each `request_id` with the `verdict` it would get if all were saved one by one in order."""
     keys = digest("name").alias("left"), _location().alias("right")
     valid = requests.where(F.size(_violations()) == 0)
     wanted, held = valid.select(F.col("request_id").alias("id"), *keys), configs.select(*keys)
@@ -69,7 +71,8 @@ def decide_requests(requests: DataFrame, configs: DataFrame) -> DataFrame:
     verdicts = skew_join(claims, holders, ["left"], "left").select(
         request.alias("request_id"), verdict.alias("verdict")
     )
-    return requests.join(verdicts, "request_id", "left").fillna({"verdict": "INVALID"})
+    decided = requests.select("request_id").join(verdicts, "request_id", "left")
+    return decided.fillna({"verdict": "INVALID"})
 
 
 def save_requests(requests: DataFrame, configs: Table, refused: Table) -> DataFrame:
@@ -81,11 +84,15 @@ def save_requests(requests: DataFrame, configs: Table, refused: Table) -> DataFr
     """
     stored = configs.read()
     undecided = requests.join(_verdicts(configs, refused), "request_id", "anti")
-    decided = materialize(decide_requests(undecided, stored))
+    # Only ids and verdicts are stored on the way, so no password lands outside `configs`.
+    verdicts = materialize(decide_requests(undecided, stored))
     is_saved = F.col("verdict") == SAVED
     # Refusals go first: if the run fails in between, what is left is acceptable as it stands.
-    refused.append(decided.where(~is_saved).drop("password"))
-    configs.append(_as_configs(decided.where(is_saved), stored))
+    refusals = requests.drop("password").join(verdicts.where(~is_saved), "request_id")
+    _, ids = run_together(
+        lambda: refused.append(refusals), lambda: _new_ids(verdicts.where(is_saved), stored)
+    )
+    configs.append(_as_configs(requests.join(ids, "request_id")).select(stored.columns))
     return _verdicts(configs, refused).join(requests, "request_id", "semi")
 
 
@@ -105,18 +112,33 @@ def _verdicts(configs: Table, refused: Table) -> DataFrame:
     return verdicts.unionByName(refusals, allowMissingColumns=True)
 
 
-def _as_configs(requests: DataFrame, stored: DataFrame) -> DataFrame:
-    highest_id = stored.agg(F.max("id")).first()[0] or 0
-    numbered = Timeline.of(requests, [], "request_id").scan(requests, number=running_count())
+def _new_ids(saved: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each `request_id` with an unused `id`; they rise in the order of the requests."""
+    numbered = Timeline.of(saved, ["verdict"], "request_id").scan(saved, number=running_count())
+    new_id = F.col("number") + F.lit(_free_after(stored, saved.count())).cast("bigint")
+    return numbered.select("request_id", new_id.alias("id"))
+
+
+def _free_after(stored: DataFrame, count: int) -> int:
+    """An id that is followed by `count` unused ones: the highest, unless that leaves no room."""
+    highest = stored.agg(F.max("id")).first()[0] or 0
+    if highest + count <= _MAX_ID:
+        return highest
+    bits = count.bit_length()
+    used = stored.where(F.col("id") >= 0).select(F.shiftright("id", bits).alias("id")).distinct()
+    following = used.select(F.col("id") + 1).union(stored.sparkSession.range(1)).toDF("id")
+    return following.subtract(used).agg(F.min("id")).first()[0] << bits
+
+
+def _as_configs(requests: DataFrame) -> DataFrame:
     new_columns = {
-        "id": F.col("number") + highest_id,
         "running_status": F.lit(INIT),
         "msg": F.lit(None).cast("string"),
         "created_at": F.col("requested_at"),
         "updated_at": F.col("requested_at"),
         "deleted_at": F.lit(None).cast("timestamp_ntz"),
     }
-    return numbered.withColumns(new_columns).select(stored.columns)
+    return requests.withColumns(new_columns)
 
 
 def _location() -> Column:

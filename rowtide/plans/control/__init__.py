@@ -81,12 +81,11 @@ def run_status(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     """
     out = output_folder(spark, out)
     log = command_log(spark, data_dir)
-    applied = materialize(log.applied())
-    run_together(
-        lambda: Table(spark, f"{out}/configs").replace(applied.select(log.configs.columns)),
+    statuses = log.applied().select("id", "running_status", "msg", "effective", "last_seq")
+    return run_together(
+        lambda: _store_configs(log.configs, statuses, out),
         lambda: Table(spark, f"{out}/unaddressed").replace(log.unaddressed()),
-    )
-    return applied.select("id", "running_status", "msg", "effective", "last_seq")
+    )[0]
 
 
 def status_update(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -97,14 +96,13 @@ def status_update(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """
     out = output_folder(spark, out)
     stored, updates = read_tables(spark, data_dir, "cdc_config", "status_updates")
-    merged = materialize(run_control.merge_reports(stored, updates))
-    run_together(
-        lambda: Table(spark, f"{out}/configs").replace(merged.select(stored.columns)),
-        lambda: Table(spark, f"{out}/unusable").replace(
-            run_control.unusable_reports(stored, updates)
-        ),
-    )
-    return merged.select("id", "running_status", "msg", "updated_at", "updates")
+    merged = run_control.merge_reports(stored, updates)
+    statuses = merged.select("id", "running_status", "msg", "updated_at", "updates")
+    unusable = run_control.unusable_reports(stored, updates)
+    return run_together(
+        lambda: _store_configs(stored, statuses, out),
+        lambda: Table(spark, f"{out}/unusable").replace(unusable),
+    )[0]
 
 
 def command_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,5 +144,14 @@ def status_transitions_stream(
     """
     out = output_folder(spark, out)
     follower = StatusTransitions(spark, out, read_table(spark, data_dir, "cdc_config"))
-    follower.catch_up(stream_table(spark, data_dir, "run_commands"), f"{out}/progress")
+    calls = stream_table(spark, data_dir, "run_commands", whole_backlog=True)
+    follower.catch_up(calls, f"{out}/progress")
     return follower.transitions.read()
+
+
+def _store_configs(stored: DataFrame, statuses: DataFrame, out: str) -> DataFrame:
+    """Write the configurations with new statuses, and return those. Passwords go nowhere else."""
+    statuses = materialize(statuses)
+    updated = stored.drop(*statuses.drop("id").columns).join(statuses, "id")
+    Table(stored.sparkSession, f"{out}/configs").replace(updated.select(stored.columns))
+    return statuses

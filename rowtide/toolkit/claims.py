@@ -3,19 +3,23 @@
 A claim has an `id` that gives its turn, and needs both its `left` and its `right` key to be free.
 """
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.session import MAX_TASK_ROWS, tuning
-from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.components import connected_components
+from rowtide.toolkit.scratch import materialize, new_folder
 from rowtide.toolkit.skew import skew_join
+from rowtide.toolkit.timeline import Timeline, running_count
 
 _SIDES = ["left", "right"]
+_CLAIM = "id bigint, left bigint, right bigint"
+# Granting outright is repeated only while it leaves at most this share of the claims waiting.
+_WORTH_REPEATING = 0.75
 
 
 def numbered_keys(claims: DataFrame) -> DataFrame:
@@ -35,24 +39,32 @@ def numbered_keys(claims: DataFrame) -> DataFrame:
 
 
 def granted_claims(claims: DataFrame) -> DataFrame:
-    """Those of the claims from `numbered_keys` that succeed if they come one at a time.
+    """Those of the claims from `numbered_keys` that succeed if they come one at a time."""
+    return claims.join(materialize(_granted_ids(claims)), "id", "semi")
+
+
+def _granted_ids(claims: DataFrame) -> DataFrame:
+    """The `id` of each claim that succeeds.
 
     A refused claim takes neither key, so one verdict can hang on a long chain of earlier ones.
-    Claims that are first on both keys are granted outright. The contested rest is cut into blocks
-    of bounded size that are walked in parallel; each pass settles the whole first block and
-    whatever else does not depend on an earlier block.
+    Claims that are first on both keys are granted outright, for as long as that thins out the rest
+    quickly. What remains are chains, which have to be walked in order.
     """
     block_rows = tuning(claims.sparkSession, MAX_TASK_ROWS)
-    verdicts = claims.withColumn("granted", F.least(*_SIDES) == F.col("id"))
-    granted = [verdicts.where("granted")]
+    granted, before = [], None
     while True:
+        verdicts = claims.withColumn("granted", F.least(*_SIDES) == F.col("id"))
+        granted.append(verdicts.where("granted").select("id"))
         waiting = materialize(_still_possible(verdicts))
-        blocks = math.ceil(waiting.count() / block_rows)
-        if blocks:
-            verdicts = materialize(_walk_blocks(waiting, blocks))
-            granted.append(verdicts.where("granted"))
-        if blocks <= 1:
-            return reduce(DataFrame.unionByName, granted).drop("granted")
+        count = waiting.count()
+        if count <= block_rows:
+            granted.append(_walk(waiting.withColumn("component", F.lit(""))).select("id"))
+        elif before and count > _WORTH_REPEATING * before:
+            granted.append(_walk_components(waiting, block_rows))
+        else:
+            claims, before = materialize(numbered_keys(waiting)), count
+            continue
+        return reduce(DataFrame.union, granted)
 
 
 def _still_possible(verdicts: DataFrame) -> DataFrame:
@@ -64,29 +76,57 @@ def _still_possible(verdicts: DataFrame) -> DataFrame:
     return waiting.groupBy(*_SIDES).agg(F.min("id").alias("id"))
 
 
-def _walk_blocks(claims: DataFrame, blocks: int) -> DataFrame:
-    """Drop the claims that are certain to fail and mark those that are certain to succeed."""
-    layout = pa.schema({"id": "int64", "left": "int64", "right": "int64", "granted": "bool"})
+def _walk_components(claims: DataFrame, block_rows: int) -> DataFrame:
+    """Walk all connected groups of claims side by side, each in blocks of bounded size.
+
+    Every block is written once and read once. All that passes from a block to later ones is the
+    keys that it took and they still need.
+    """
+    spark, ends = claims.sparkSession, [F.concat(F.lit(side), side) for side in _SIDES]
+    labels = materialize(connected_components(claims.select(F.lit(0), *ends).toDF("scope", *"ab")))
+    grouped = materialize(skew_join(claims.withColumn("node", ends[0]), labels, ["node"]))
+    ranked = Timeline.of(grouped, ["component"], "id").scan(grouped, turn=running_count())
+    block = F.floor((F.col("turn") - 1) / block_rows).alias("block")
+    blocks = materialize(ranked.select("id", *_SIDES, "component", block))
+
+    # One row without an id per key and block says which block needs that key next.
+    next_block = F.lead("block").over(Window.partitionBy("side", "key").orderBy("block"))
+    uses = blocks.unpivot(["component", "block"], _SIDES, "side", "key").distinct()
+    sides = {side: F.when(F.col("side") == side, F.col("key")) for side in _SIDES}
+    needs = uses.withColumns(sides | {"needed_in": next_block}).dropna(subset="needed_in")
+
+    folder, layout = new_folder(spark, "claims"), f"{_CLAIM}, component string, needed_in bigint"
+    inbox = blocks.unionByName(needs.drop("side", "key"), allowMissingColumns=True)
+    inbox.write.partitionBy("block").parquet(folder)
+    for number in range(blocks.agg(F.max("block")).first()[0] + 1):
+        walked = _walk(spark.read.schema(layout).parquet(f"{folder}/block={number}"))
+        onward = walked.withColumn("block", F.coalesce("needed_in", F.lit(-1))).drop("needed_in")
+        onward.write.partitionBy("block").mode("append").parquet(folder)
+    return spark.read.schema("id bigint").parquet(f"{folder}/block=-1")
+
+
+def _walk(rows: DataFrame) -> DataFrame:
+    """The claims that succeed, and those rows with a `needed_in` whose key ends up taken.
+
+    A row with neither an id nor that stands for a key that an earlier block took.
+    """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, in_doubt, block_start = set(), set(), None
+        current = None
         for batch in batches:
             kept = []
-            for claim in batch.to_pylist():
-                if block_start is None:
-                    block_start = claim["id"]
-                keys = {("left", claim["left"]), ("right", claim["right"])}
-                if keys & taken:
-                    continue
-                claim["granted"] = claim["first_rival"] >= block_start and not keys & in_doubt
-                (taken if claim["granted"] else in_doubt).update(keys)
-                kept.append(claim)
-            yield pa.RecordBatch.from_pylist(kept, layout)
-
-    if blocks == 1:
-        claims = claims.withColumn("first_rival", F.col("id"))
-    else:
-        rivals = numbered_keys(claims).select("id", F.least(*_SIDES).alias("first_rival"))
-        claims = claims.join(rivals, "id")
-    ordered = claims.repartitionByRange(blocks, "id").sortWithinPartitions("id")
-    return ordered.mapInArrow(walk, "id bigint, left bigint, right bigint, granted boolean")
+            columns = batch.select(["component", "phase", *_SIDES]).to_pydict().values()
+            for component, phase, left, right in zip(*columns):
+                if component != current:
+                    current, lefts, rights = component, set(), set()
+                is_free = left not in lefts and right not in rights
+                kept.append(phase == (1 if is_free else 2))
+                if is_free and phase < 2:
+                    lefts |= {left} - {None}
+                    rights |= {right} - {None}
+            yield batch.filter(kept).drop_columns("phase")
+
+    is_question = F.col("needed_in").isNotNull() if "needed_in" in rows.columns else F.lit(False)
+    phase = F.when(F.col("id").isNotNull(), 1).when(is_question, 2).otherwise(0)
+    ordered = rows.withColumn("phase", phase).repartition("component")
+    return ordered.sortWithinPartitions("component", "phase", "id").mapInArrow(walk, rows.schema)

@@ -1,5 +1,6 @@
 """Saving configurations and storing their statuses."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from rowtide.model import FORM_FIELDS, LOCATION_FIELDS, SOURCE_TYPES
@@ -8,6 +9,7 @@ from rowtide.plans import control
 from rowtide.sinks.table import Batch, Table
 from rowtide.sources.files import read_table
 from rowtide.streaming.monitors import StatusTransitions
+from rowtide.toolkit import scratch
 from tests.support import assert_same_rows, form, frame, rows_of, run_sql, values_of, write_table
 
 
@@ -66,6 +68,26 @@ def test_saving_again_keeps_every_verdict_and_adds_nothing(spark, tmp_path):
     assert Table(spark, f"{tmp_path}/out/refused").read().count() == 2
 
 
+def test_the_highest_possible_id_leaves_room_for_new_ones(spark, tmp_path):
+    held = [2**63 - 1, -5, 1, 2, 5]
+    write_table(tmp_path, "cdc_config", [form(f"old{number}", id=number) for number in held])
+    write_table(tmp_path, "config_requests", [form(f"new{n}", request_id=n) for n in range(3)])
+    control.config_save(spark, str(tmp_path), f"{tmp_path}/out")
+    assert values_of(Table(spark, f"{tmp_path}/out/configs").read(), "id") == sorted([*held, 9, 10, 11])
+
+
+@pytest.mark.parametrize("job", [control.config_save, control.run_status, control.status_update])
+def test_no_password_is_left_in_the_shared_folder(spark, awkward_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: f"{tmp_path}/shared")
+    job(spark, awkward_dir, f"{tmp_path}/out")
+
+    def holds_secret(folder: str) -> list[bool]:
+        tables = map(pq.read_table, (tmp_path / folder).rglob("*.parquet"))
+        return [form("a")["password"] in repr(table.to_pylist()) for table in tables]
+
+    assert set(holds_secret("shared")) == {False} and any(holds_secret("out/configs"))
+
+
 def test_calls_are_judged_by_the_status_they_meet(spark):
     script = [
         (1, "stop", "INIT", "NOT_STARTED"),

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -185,6 +186,17 @@ def test_claims_are_granted_as_if_one_at_a_time(request, session):
     assert values_of(granted_claims(open_claims), "id") == expected
 
 
+def test_a_chain_over_many_blocks_is_written_only_a_few_times(strained, tmp_path, monkeypatch):
+    def rows_written(length: int) -> int:
+        monkeypatch.setattr(scratch, "shared_root", lambda _: f"{tmp_path}/{length}")
+        chain = [(n, max(n - 1 + n % 2, 0), n - n % 2) for n in range(length)]
+        granted = granted_claims(frame(strained, "id bigint, left bigint, right bigint", chain))
+        assert values_of(granted, "id") == list(range(0, length, 2))
+        return sum(pq.read_metadata(f).num_rows for f in tmp_path.glob(f"{length}/**/*.parquet"))
+
+    assert rows_written(240) < 5 * rows_written(60)
+
+
 def test_range_counts_match_pairwise_counting(strained):
     random = Random(5)
 

@@ -1,10 +1,12 @@
 """Signs of lost records in the raw feed, found without knowing any table's schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.model import DELETE, ROW_OPS, UPDATE
-from rowtide.operators.envelopes import events
+from rowtide.functions.jsontext import restore_numbers
+from rowtide.model import CREATE, DELETE, EDIT_OPS, ROW_OPS, TRUNCATE
+from rowtide.operators.envelopes import events, with_field_texts
+from rowtide.toolkit.asof import join_nearest
 from rowtide.toolkit.keyed import earliest_by
 from rowtide.toolkit.scratch import materialize
 from rowtide.toolkit.timeline import Timeline, previous
@@ -24,33 +26,57 @@ def unpaired_deletes(records: DataFrame) -> DataFrame:
 
 
 def missed_changes(records: DataFrame) -> DataFrame:
-    """Updates and deletes that do not follow from the row's previous event in the same capture.
+    """Changes that do not follow from what the same capture delivered before.
 
-    After a delete that is a MISSED_CREATE. Otherwise it is a MISSED_UPDATE if `before` differs from
-    the previous `after`, in the `fields` named. Only fields that both images have are compared, so
-    adding or dropping a column is no gap; nor is a row's first event, whatever its operation.
+    Updating or deleting a row that a delete or a truncate has removed shows a MISSED_CREATE, and
+    creating one that still exists a MISSED_DELETE. It is a MISSED_UPDATE if `before` differs from
+    the previous `after`, in the `fields` named. Only fields that both images have are compared, and
+    numbers by value, so adding, dropping or retyping a column is no gap. Nor is a row's first
+    event, unless the table is known to have been empty.
     """
-    row = ["connector", "db", "tbl", "record_key"]
-    images = F.array(F.from_json("value", "before map<string,string>, after map<string,string>"))
-    found = events(records, ROW_OPS, row).select("record_id", *row, "pos", "op", F.inline(images))
-    changes = materialize(earliest_by(found, [*row, "pos"], "record_id"))
-    chained = Timeline.of(changes, row, "pos").scan(
-        changes, prior=previous(F.struct("pos", "op", "after"))
-    )
+    table = ["connector", "db", "tbl"]
+    row, op = [*table, "record_key"], F.col("op")
+    is_keyed = op.isin(*ROW_OPS) & F.col("record_key").isNotNull()
+    found = with_field_texts(events(records, having=table).where(is_keyed | (op == TRUNCATE)))
+    found = found.withColumn("record_key", F.when(is_keyed, F.col("record_key")))
+    found = found.select("record_id", *row, "pos", "op", "before", "after")
+    distinct = materialize(earliest_by(found, [*row, "pos"], "record_id"))
 
-    claimed, left = F.col("before"), F.col("prior.after")
+    changes, claimed, left = distinct.where(is_keyed), F.col("before"), F.col("prior.after")
     shared = F.array_intersect(F.map_keys(claimed), F.map_keys(left))
-    differing = F.filter(shared, lambda name: ~claimed[name].eqNullSafe(left[name]))
-    was_deleted = F.col("prior.op") == DELETE
-    return (
-        chained.withColumn("differing", F.sort_array(differing))
-        .where(F.col("op").isin(UPDATE, DELETE) & (was_deleted | (F.array_size("differing") > 0)))
-        .select(
-            "record_id",
-            *row,
-            "pos",
-            F.col("prior.pos").alias("previous_pos"),
-            F.when(was_deleted, "MISSED_CREATE").otherwise("MISSED_UPDATE").alias("problem"),
-            F.when(~was_deleted, F.array_join("differing", ",")).alias("fields"),
-        )
+    differing = F.filter(shared, lambda name: ~_same_value(claimed[name], left[name]))
+    chained = materialize(
+        Timeline.of(changes, row, "pos")
+        .scan(changes, prior=previous(F.struct("pos", "op", "after")))
+        .where(op.isin(*EDIT_OPS))
+        .withColumn("differing", F.sort_array(differing))
+        .withColumn("prior", F.col("prior").dropFields("after"))
+        .select("record_id", *row, "pos", "op", "prior", "differing")
+    )
+
+    truncates = distinct.where(op == TRUNCATE).select(*table, "pos")
+    was_emptied = F.col("match").isNotNull() & (F.struct("match.pos") > F.struct("prior.pos"))
+    is_gone = was_emptied | (F.col("prior.op") == DELETE)
+    problem = (
+        F.when(op == CREATE, F.when(~is_gone, "MISSED_DELETE"))
+        .when(is_gone, "MISSED_CREATE")
+        .when(F.array_size("differing") > 0, "MISSED_UPDATE")
     )
+    gaps = join_nearest(chained, truncates, table, "record_id").where(problem.isNotNull())
+    return gaps.select(
+        "record_id",
+        *row,
+        "pos",
+        F.col("prior.pos").alias("previous_pos"),
+        problem.alias("problem"),
+        F.when(problem == "MISSED_UPDATE", F.array_join("differing", ",")).alias("fields"),
+    )
+
+
+def _same_value(a: Column, b: Column) -> Column:
+    """Whether two field texts are equal, or are one number spelled in two ways."""
+    x, y = restore_numbers(a), restore_numbers(b)
+    # A double has the range and a decimal the digits.
+    same_size = x.try_cast("double") == y.try_cast("double")
+    same_digits = x.try_cast("decimal(38,18)").eqNullSafe(y.try_cast("decimal(38,18)"))
+    return a.eqNullSafe(b) | (((a != x) | (b != y)) & same_size & same_digits).eqNullSafe(True)

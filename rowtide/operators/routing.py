@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.naming import is_capturing
 from rowtide.operators.envelopes import events
-from rowtide.operators.offsets import is_due
 from rowtide.toolkit.scratch import materialize, materialize_all
 from rowtide.toolkit.skew import fan_out, measured, skew_join
 
@@ -73,19 +72,29 @@ def coverage(tables: DataFrame, configs: DataFrame) -> DataFrame:
     return tables.join(counts, _TABLE, "left").fillna(0).withColumn("coverage", verdict)
 
 
-def struck_captures(column_changes: DataFrame, positions: DataFrame) -> DataFrame:
+def struck_captures(
+    column_changes: DataFrame, positions: DataFrame, records: DataFrame
+) -> DataFrame:
     """One row per breaking statement and capture that includes its table.
 
-    `positions` are the captures with their `resume_pos`. `columns` names what the statement broke,
-    and `pending` says that the capture has yet to deliver it.
+    `positions` are the captures with their `connector` and `resume_pos`, and `columns` names what
+    the statement broke. Stored offsets lag and get reset, so `reached_pos` is the higher of a
+    capture's offset and of all that it has delivered. The `state` is PENDING if the statement lies
+    beyond that, REACHED if not, and UNKNOWN for a capture with neither.
     """
     names = F.array_join(F.sort_array(F.collect_list("column_name")), ",").alias("columns")
     breaking = column_changes.where("breaking").groupBy(*_TABLE, "pos").agg(names)
-    breaking, positions = materialize_all(breaking, positions)
+    delivered = records.groupBy("connector").agg(F.max("pos").alias("delivered_pos"))
+    breaking, positions, delivered = materialize_all(breaking, positions, delivered)
+    positions = skew_join(positions, delivered, ["connector"], "left")
+    positions = positions.withColumn("reached_pos", F.greatest("resume_pos", "delivered_pos"))
+
     tables = breaking.select(*_TABLE).distinct()
-    routes = materialize(including_configs(tables, positions, "resume_pos"))
+    routes = materialize(including_configs(tables, positions, "reached_pos"))
+    is_ahead = F.col("pos") > F.col("reached_pos")
+    state = F.when(is_ahead, "PENDING").when(~is_ahead, "REACHED").otherwise("UNKNOWN")
     struck = fan_out(breaking, routes, _TABLE)
-    return struck.select("config_id", *breaking.columns, is_due().alias("pending"))
+    return struck.select("config_id", *breaking.columns, "reached_pos", state.alias("state"))
 
 
 def _full_name() -> Column:

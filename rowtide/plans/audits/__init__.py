@@ -159,8 +159,8 @@ def tombstone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes to any captured table that show that an earlier one never arrived intact.
 
-    Each update and delete is compared with the row's previous event, so neither a schema nor a
-    snapshot is needed. Tables with findings are candidates for a fresh read.
+    Each change is compared with the row's previous event and the table's last truncate, so neither
+    a schema nor a snapshot is needed. Tables with findings are candidates for a fresh read.
     """
     return gaps.missed_changes(records_to_parse(spark, data_dir))
 

@@ -1,5 +1,5 @@
 -- uses: run_status, connector_settings
-SELECT id AS config_id, hostname, port, db, (
+SELECT id AS config_id, uid, hostname, port, db, (
     SELECT CASE WHEN in_snapshot IS NOT TRUE THEN pos END FROM offset_commits
     WHERE connector = uid ORDER BY commit_id DESC LIMIT 1
   ) AS resume_pos

@@ -4,6 +4,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rowtide.cli import jobs
 from rowtide.model import SCHEMAS
@@ -14,6 +15,11 @@ from tests.support import assert_same_rows, plan_of, run_ahead, run_sql, write_t
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows) -> None:
+    plan = plan_of(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, strained, sample_dir, awkward_dir, tmp_path_factory):
     empty_dir = str(tmp_path_factory.mktemp("empty"))
@@ -31,8 +37,7 @@ def comparisons(request, spark, strained, sample_dir, awkward_dir, tmp_path_fact
     def compare(job, tables):
         session, data_dir = settings[tables]
         result = jobs()[job](session, data_dir)
-        plan = plan_of(result)
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_scalable(result)
         if job in statements.names():
             expected = run_sql(data_dir, statements.statement(job))
             assert bool(expected) == (tables != "empty")
@@ -41,8 +46,21 @@ def comparisons(request, spark, strained, sample_dir, awkward_dir, tmp_path_fact
             found = result.collect()
             assert tables == "awkward" or bool(found) == (tables == "sample")
 
-    with run_ahead(request, compare) as outcomes:
-        yield outcomes
+    def checking(write):
+        """A job's result may be a plain read, so what it writes on the way is checked as well."""
+
+        def checked_write(writer, *arguments, **options):
+            if writer._df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+                assert_scalable(writer._df)
+            write(writer, *arguments, **options)
+
+        return checked_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, name, checking(getattr(DataFrameWriter, name)))
+        with run_ahead(request, compare) as outcomes:
+            yield outcomes
 
 
 @pytest.mark.parametrize("job", jobs())

@@ -9,24 +9,37 @@ from rowtide.functions.jsontext import Node
 
 # Source type names by the Spark type that holds them. Any other type is kept as a string.
 _SOURCE_TYPES = {
-    "bigint": ("TINYINT", "SMALLINT", "MEDIUMINT", "INT", "INTEGER", "BIGINT"),
-    "double": ("FLOAT", "DOUBLE"),
+    "bigint": ("BIGINT", "TINYINT", "SMALLINT", "MEDIUMINT", "INT", "INTEGER", "YEAR"),
+    "double": ("DOUBLE", "FLOAT"),
     "boolean": ("BOOLEAN",),
     "decimal": ("DECIMAL", "NUMERIC"),
     "date": ("DATE",),
     "timestamp_ntz": ("DATETIME",),
 }
+# What may follow the name of a number type. Only an unsigned BIGINT needs a wider Spark type.
+_UNSIGNED = (" UNSIGNED", " ZEROFILL", " UNSIGNED ZEROFILL")
+_WIDE_INTEGER = "decimal(20,0)"
 # A decimal is stored with the first of these scales that holds it exactly.
 _DECIMAL_SCALES = (6, 18, 30, 0)
 
 
 def spark_type(column: Column) -> Column:
     """The DDL name of the Spark type for a source column."""
+    names = {name: F.lit(name) for name in (_WIDE_INTEGER, *_SOURCE_TYPES)}
     decimal = F.format_string("decimal(38,%d)", F.zeroifnull(column["scale"]))
-    named = [
-        F.when(_is(column, name), decimal if name == "decimal" else name) for name in _SOURCE_TYPES
-    ]
-    return F.coalesce(*named, F.lit("string"))
+    return _by_type(column, names | {"decimal": decimal}, F.lit("string"))
+
+
+def declaration(field: T.StructField) -> dict:
+    """The definition of a source column that would hold a Spark field."""
+    data_type = field.dataType
+    if isinstance(data_type, T.DecimalType):
+        sizes = {"size": data_type.precision, "scale": data_type.scale}
+        return {"name": field.name, "type_name": "DECIMAL"} | sizes
+    spelled = data_type.simpleString()
+    is_number = isinstance(data_type, T.NumericType)
+    names = [spelled.upper()] if is_number else _SOURCE_TYPES.get(spelled, ["TEXT"])
+    return {"name": field.name, "type_name": names[0]}
 
 
 def decode(raw: Node, column: Column) -> Column:
@@ -39,6 +52,7 @@ def decode(raw: Node, column: Column) -> Column:
         )
 
     readers = {
+        _WIDE_INTEGER: F.when(raw.kind().rlike(r"^BIGINT|,0\)$"), raw.cast(_WIDE_INTEGER)),
         "bigint": raw.integer(),
         "double": raw.typed(T.DoubleType()),
         "boolean": raw.typed(T.BooleanType()),
@@ -46,11 +60,29 @@ def decode(raw: Node, column: Column) -> Column:
         "date": wire.wire_date(raw.integer()),
         "timestamp_ntz": wire.wire_datetime(raw.integer()),
     }
-    value = raw.string().cast("variant")
-    for name, reader in readers.items():
-        value = F.when(_is(column, name), reader.cast("variant")).otherwise(value)
-    return value
+    variants = {name: reader.cast("variant") for name, reader in readers.items()}
+    return _by_type(column, variants, raw.string().cast("variant"))
+
+
+def converted(cell: Node, column: Column) -> Column:
+    """A decoded value as a variant of a column's later type; null if it has no such form."""
+    casts = {name: cell.cast(name).cast("variant") for name in (_WIDE_INTEGER, *_SOURCE_TYPES)}
+    whole_digits = F.length(F.ltrim(cell.cast("decimal(38,0)").cast("string"), F.lit("-0")))
+    number = F.when(cell.kind().rlike("^(DECIMAL|BIGINT)"), cell.variant()).otherwise(
+        F.coalesce(*[cell.cast(f"decimal(38,{scale})").cast("variant") for scale in (18, 0)])
+    )
+    decimal = F.when(whole_digits + F.zeroifnull(column["scale"]) <= 38, number)
+    return _by_type(column, casts | {"decimal": decimal}, cell.cast("string").cast("variant"))
+
+
+def _by_type(column: Column, choices: dict[str, Column], otherwise: Column) -> Column:
+    """The first of the `choices` whose Spark type holds the column."""
+    for name, choice in reversed(choices.items()):
+        otherwise = F.when(column["type_name"].isin(_spellings(name)), choice).otherwise(otherwise)
+    return otherwise
 
 
-def _is(column: Column, spark_name: str) -> Column:
-    return column["type_name"].isin(*_SOURCE_TYPES[spark_name])
+def _spellings(spark_name: str) -> list[str]:
+    if spark_name == _WIDE_INTEGER:
+        return [f"BIGINT{ending}" for ending in _UNSIGNED]
+    return [name + ending for name in _SOURCE_TYPES[spark_name] for ending in ("", *_UNSIGNED)]

@@ -5,6 +5,9 @@ READ, CREATE, UPDATE, DELETE, TRUNCATE = "r", "c", "u", "d", "t"
 EDIT_OPS = (CREATE, UPDATE, DELETE)
 ROW_OPS = (READ, *EDIT_OPS)
 
+# The position of a snapshot that this library takes itself: ahead of every change.
+SNAPSHOT_POS = -(2**63)
+
 # What becomes of a raw record.
 HANDLED = "HANDLED"
 SKIP_NON_STRUCT = "SKIP_NON_STRUCT"
@@ -71,6 +74,9 @@ SCHEMAS = {
         "array<struct<name string, type_name string, size int, scale int, optional boolean>>, "
         "key_columns array<string>"
     ),
+    "column_renames": (
+        "rename_id bigint, db string, tbl string, pos bigint, old_name string, new_name string"
+    ),
     "service_restarts": (
         "restart_id bigint, stopped_at timestamp_ntz, started_at timestamp_ntz, clean boolean"
     ),

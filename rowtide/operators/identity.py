@@ -9,20 +9,19 @@ from rowtide.toolkit.chains import follow_chains
 from rowtide.toolkit.scratch import materialize
 
 
-def identified_versions(history: DataFrame) -> DataFrame:
+def identified_versions(history: DataFrame, renames: DataFrame | None = None) -> DataFrame:
     """The schema versions with a `table_id`, and with an `id` and `spark_type` in all `columns`.
 
     An id names the statement that introduced the table or column, so it does not change as the
     history grows. It is found by linking each to its form in the version before and following the
-    links back.
+    links back. `renames` may give the `old_name` and `new_name` of columns that statements rename.
     """
     details = {
         "columns": catalog.declared_columns(F.col("column_defs")),
         "renames_column": F.col("ddl").rlike(r"(?i)\b(RENAME\s+COLUMN|CHANGE)\s"),
     }
-    versions = materialize(
-        catalog.versions(history.withColumns(details), *details).drop("replaced")
-    )
+    versions = catalog.versions(history.withColumns(details), *details).drop("replaced")
+    versions = materialize(_with_renames(versions, renames))
     by_slot = F.sort_array(F.collect_list(F.struct("node.slot", "id")))
     ids = follow_chains(_links(versions)).groupBy("node.history_id").agg(by_slot["id"].alias("ids"))
 
@@ -41,6 +40,16 @@ def identified_versions(history: DataFrame) -> DataFrame:
     )
 
 
+def _with_renames(versions: DataFrame, renames: DataFrame | None) -> DataFrame:
+    """Add the names that each version's statement is known to have `renamed`, or null."""
+    if renames is None:
+        nothing = F.lit(None).cast("array<struct<new_name string, old_name string>>")
+        return versions.withColumn("renamed", nothing)
+    pairs = F.sort_array(F.collect_set(F.struct("new_name", "old_name"))).alias("renamed")
+    listed = renames.groupBy("db", "tbl", F.col("pos").alias("from_pos")).agg(pairs)
+    return versions.join(listed, ["db", "tbl", "from_pos"], "left")
+
+
 def _links(versions: DataFrame) -> DataFrame:
     """A node per version and slot. Slot 0 stands for the table and slot n for its nth column."""
     kind, slot, parent_slot = F.col("change_type"), F.col("slot"), F.col("parent_slot")
@@ -65,10 +74,20 @@ def _links(versions: DataFrame) -> DataFrame:
 def _parent_slot(slot: Column) -> Column:
     """Where a column stood in the version before, or null if it is new.
 
-    The history lists columns but not renames. A column counts as renamed if the statement renames
-    one and a name that vanished held the same place.
+    A listed rename settles it. Such lists have gaps, so a column also counts as renamed if the
+    statement renames one and a name that vanished held the same place.
     """
     names, parent_names = F.col("columns.name"), F.col("parent.names")
-    same_name = F.nullif(F.array_position(parent_names, F.get(names, slot - 1)), F.lit(0))
-    took_place = F.col("renames_column") & ~F.array_contains(names, F.get(parent_names, slot - 1))
-    return F.coalesce(same_name.cast("int"), F.when((slot == 0) | took_place, slot))
+    name = F.get(names, slot - 1)
+
+    def slot_of(old_name: Column) -> Column:
+        return F.nullif(F.array_position(parent_names, old_name), F.lit(0)).cast("int")
+
+    def was_renamed(old_name: Column) -> Column:
+        return F.array_contains("renamed.old_name", old_name).eqNullSafe(True)
+
+    listed = F.get(F.filter("renamed", lambda pair: pair["new_name"] == name), 0)["old_name"]
+    holder = F.get(parent_names, slot - 1)
+    took_place = F.col("renames_column") & ~F.array_contains(names, holder) & ~was_renamed(holder)
+    same_name = F.when(~was_renamed(name), slot_of(name))
+    return F.coalesce(slot_of(listed), same_name, F.when((slot == 0) | took_place, slot))

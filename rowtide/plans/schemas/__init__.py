@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import catalog, images, offsets, routing
-from rowtide.plans.common import command_log, output_folder, raw_stream, records_to_parse
+from rowtide.plans.common import (
+    command_log,
+    output_folder,
+    raw_records,
+    raw_stream,
+    records_to_parse,
+)
 from rowtide.sinks.table import Table
-from rowtide.sources.files import read_table
+from rowtide.sources.files import has_table, read_table
 from rowtide.streaming.typed_mirror import TypedMirror
 from rowtide.toolkit.scratch import materialize
 
@@ -39,12 +45,14 @@ def schema_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def breaking_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running captures that each breaking schema change has reached or is about to.
 
-    This says whose consumers to warn. A change is `pending` while the capture's stored offset lies
-    before it, so there is still time to stop the capture.
+    This says whose consumers to warn. A change is PENDING while both the capture's stored offset
+    and all its records lie before it, so there is still time to stop the capture. Otherwise it has
+    REACHED the capture, or its `state` is UNKNOWN because the capture has neither.
     """
     configs = command_log(spark, data_dir).applied()
     positions = offsets.active_positions(configs, read_table(spark, data_dir, "offset_commits"))
-    return routing.struck_captures(schema_column_changes(spark, data_dir), positions)
+    changes = schema_column_changes(spark, data_dir)
+    return routing.struck_captures(changes, positions, raw_records(spark, data_dir))
 
 
 def shard_schema_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +113,14 @@ def decode_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolving_typed_mirror(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream all captured tables into typed copies that follow their schemas, and list their rows.
 
-    `TypedMirror(spark, out).table(db, tbl)` then reads any one of them with its own columns.
+    `TypedMirror(spark, out).table(db, tbl)` then reads any one of them with its own columns. The
+    table `column_renames`, where there is one, tells a renamed column from a new one.
     """
     out = output_folder(spark, out)
     mirror = TypedMirror(spark, out)
-    mirror.load_schemas(_history(spark, data_dir))
+    has_renames = has_table(spark, data_dir, "column_renames")
+    renames = read_table(spark, data_dir, "column_renames") if has_renames else None
+    mirror.load_schemas(_history(spark, data_dir), renames)
     mirror.catch_up(raw_stream(spark, data_dir), f"{out}/progress")
     return mirror.all_rows()
 

@@ -7,116 +7,138 @@ and as which types. It also lets one stream and one write serve any number of ta
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions import sqltypes
 from rowtide.functions.jsontext import Node, once
-from rowtide.model import ROW_OPS, TRUNCATE
-from rowtide.operators.envelopes import events
+from rowtide.functions.text import digest
+from rowtide.model import DELETE, READ, ROW_OPS, TRUNCATE, UPDATE
+from rowtide.operators import envelopes
 from rowtide.operators.identity import identified_versions
 from rowtide.operators.images import with_version
-from rowtide.operators.mirrors import surviving
 from rowtide.sinks.table import Batch, KeyedTable, Table
 from rowtide.streaming.job import StreamJob
 from rowtide.toolkit.keyed import latest_by
-from rowtide.toolkit.parallel import run_together
 from rowtide.toolkit.scratch import cached
-from rowtide.toolkit.skew import skew_join
+from rowtide.toolkit.skew import measured, skew_join
+from rowtide.toolkit.timeline import Timeline, earlier_max, running_sum
+
+# A keyed row has its `record_key`, a keyless change its `event`, and a table's last truncate neither.
+_ENTRY = ["table_id", "record_key", "event"]
 
 
 class TypedMirror(StreamJob):
     """Mirrors all tables of the raw feed; `table(db, tbl)` gives one with its present columns.
 
-    Records that have no key, or for which no schema is known, are kept unchanged in `unapplied`, so
-    they can be applied once the history has caught up.
+    A table without a key is a bag of rows, to which each change adds its `after` image and from
+    which it takes one row equal to its `before`. Changes equal in position and value are taken for
+    redeliveries, and a new snapshot replaces the bag.
+
+    Records for which no schema is known wait in `unapplied` until the history has caught up.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.catalog = Table(spark, f"{output_dir}/catalog")
         self.unapplied = Table(spark, f"{output_dir}/unapplied")
-        # A table's last truncate is its row with a null key.
         self._rows = KeyedTable(
-            spark,
-            f"{output_dir}/rows",
-            ["table_id", "record_key"],
-            _last_change,
-            group_by=["table_id"],
+            spark, f"{output_dir}/rows", [*_ENTRY, "side"], _last_change, group_by=["table_id"]
         )
 
-    def load_schemas(self, history: DataFrame) -> None:
-        """Take over the schema history. Call it again as the history grows; ids stay the same."""
-        self.catalog.replace(identified_versions(history))
+    def load_schemas(self, history: DataFrame, renames: DataFrame | None = None) -> None:
+        """Take over the schema history, and apply the waiting records that it now covers.
+
+        Call it again as the history grows; ids stay the same.
+        """
+        self.catalog.replace(identified_versions(history, renames))
+        if self.unapplied.exists():
+            waiting = self.unapplied.read()
+            if not self._versioned(waiting).where("table_id IS NOT NULL").isEmpty():
+                self._absorb(waiting, None, self.unapplied.replace)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        found = events(rows, having=["db", "tbl"]).where(F.col("op").isin(*ROW_OPS, TRUNCATE))
-        is_keyless = F.col("record_key").isNull() & (F.col("op") != TRUNCATE)
-        problem = F.when(F.col("version").isNull(), "NO_SCHEMA").when(is_keyless, "NO_KEY")
-        with (
-            cached(found.select(*rows.columns, "db", "tbl", "op")) as changes,
-            cached(with_version(changes, self.catalog.read().drop("columns"))) as versioned,
-        ):
-            misfits = versioned.where(problem.isNotNull()).select(
-                *rows.columns, problem.alias("problem")
-            )
-            run_together(
-                lambda: self._merge(versioned.where(problem.isNull()), batch),
-                lambda: self.unapplied.append(misfits, batch),
-            )
+        found = envelopes.events(rows, having=["db", "tbl"])
+        found = found.where(F.col("op").isin(*ROW_OPS, TRUNCATE))
+        with cached(found.select(*rows.columns, "db", "tbl", "op")) as changes:
+            self._absorb(changes, batch, lambda rest: self.unapplied.append(rest, batch))
 
     def table(self, db: str, tbl: str) -> DataFrame:
         """One table under its present name, with its present columns and types.
 
-        `_rescued` holds, as JSON, the fields that were undeclared or did not fit their type.
+        `_rescued` holds, as JSON, the fields that were undeclared or do not fit their type, be it
+        the one they were written under or a later one.
         """
-        version = self._present().where((F.col("db") == db) & (F.col("tbl") == tbl)).first()
+        versions = self._present().where((F.col("db") == db) & (F.col("tbl") == tbl))
+        version = versions.first()
         if version is None:
             raise LookupError(f"no table {db}.{tbl} exists at the end of the schema history")
         columns = [
-            Node(F.col("cells")[column.id]).cast(column.spark_type).alias(column.name)
-            for column in version.columns
+            Node(F.col("values")[place]).cast(column.spark_type).alias(column.name)
+            for place, column in enumerate(version.columns)
         ]
-        rows = self._existing(table_id=version.table_id)
-        return rows.select(*columns, F.col("rescued").alias("_rescued"))
+        rows = self._shown(versions, table_id=version.table_id)
+        return rows.select(*columns, F.col("rescued_json").alias("_rescued"))
 
     def all_rows(self) -> DataFrame:
         """The rows of all tables, each with its table's `columns` and its values as JSON."""
-        layout = F.transform(
-            "columns", lambda column: F.concat_ws(" ", column["name"], column["spark_type"])
-        )
-        tables = self._present().select(
-            "table_id",
+        layout = F.transform("columns", lambda c: F.concat_ws(" ", c["name"], c["spark_type"]))
+        return self._shown(self._present()).select(
             "db",
             "tbl",
-            F.col("columns.id").alias("ids"),
-            F.col("columns.name").alias("names"),
+            "record_key",
+            "pos",
             F.array_join(layout, ", ").alias("columns"),
+            F.to_json(F.map_from_arrays("columns.name", "values")).alias("row_json"),
+            "rescued_json",
         )
-        values = F.map_from_arrays("names", F.transform("ids", lambda cell: F.col("cells")[cell]))
-        return skew_join(self._existing(), tables, ["table_id"], like=self._rows.versions()).select(
+
+    def _versioned(self, changes: DataFrame) -> DataFrame:
+        """Each change's `_ENTRY` and schema version, without its payload."""
+        op, key = F.col("op"), F.col("record_key")
+        narrow = changes.select(
+            "record_id",
             "db",
             "tbl",
-            "record_key",
             "pos",
-            "columns",
-            F.to_json(values).alias("row_json"),
-            F.col("rescued").alias("rescued_json"),
-        )
-
-    def _merge(self, versioned: DataFrame, batch: Batch) -> None:
-        """Decode and store the last change of each row; earlier ones are never decoded."""
-        key = F.when(F.col("op") != TRUNCATE, F.col("record_key")).alias("record_key")
-        changes = versioned.select(
-            "version.table_id", key, "version.history_id", "pos", "record_id", "op", "value"
+            F.when(op != TRUNCATE, key).alias("record_key"),
+            F.when((op != TRUNCATE) & key.isNull(), digest("pos", "value")).alias("event"),
         )
-        schemas = self.catalog.read().select("history_id", "columns")
-        last = skew_join(
-            _last_change(changes, self._rows.keys), schemas, ["history_id"], like=changes
+        versioned = with_version(narrow, self.catalog.read().drop("columns"))
+        return versioned.select("version.table_id", "version.history_id", *narrow.columns)
+
+    def _absorb(
+        self, changes: DataFrame, batch: Batch | None, park: Callable[[DataFrame], object]
+    ) -> None:
+        """Store the last change of each row, which alone is decoded, and `park` what has no schema."""
+        with cached(self._versioned(changes)) as versioned:
+            known = versioned.where("table_id IS NOT NULL")
+            payloads = changes.select("record_id", "op", "value")
+            last = _last_change(known, _ENTRY).join(payloads, "record_id")
+            schemas = self.catalog.read().select("history_id", "columns")
+            self._rows.upsert(_typed(skew_join(last, schemas, ["history_id"], like=known)), batch)
+            park(changes.join(versioned.where("table_id IS NULL"), "record_id", "semi"))
+
+    def _shown(self, versions: DataFrame, **group: str) -> DataFrame:
+        """The existing rows of some tables with their `columns`, `values` and `rescued_json`."""
+        op, is_keyless = F.col("op"), F.col("event").isNotNull()
+        stored = self._rows.versions(**group)
+        marks = stored.where(F.col("record_key").isNull()).groupBy("table_id")
+        marks = marks.agg(
+            F.max(F.when(op.isin(TRUNCATE, READ), F.col("pos"))).alias("emptied_at"),
+            F.min_by(F.map_keys("cells"), F.when(is_keyless, F.col("pos"))).alias("first_ids"),
         )
-        self._rows.upsert(_typed(last), batch)
+        tables = versions.select("table_id", "db", "tbl", "columns")
+        tables = measured(tables.join(marks, "table_id", "left"))
 
-    def _existing(self, **group: str) -> DataFrame:
-        return surviving(self._rows.read(**group), ["table_id"], self._rows.versions(**group))
+        def since_emptied(entries: DataFrame) -> DataFrame:
+            placed = skew_join(self._rows.merged(entries), tables, ["table_id"], like=entries)
+            return placed.where(~(F.col("pos") < F.col("emptied_at")).eqNullSafe(True))
+
+        keyed = since_emptied(stored.where(F.col("record_key").isNotNull())).where(op != DELETE)
+        bags = _left_in_bag(measured(since_emptied(stored.where(is_keyless))))
+        return _in_present_types(keyed.unionByName(bags))
 
     def _present(self) -> DataFrame:
         return self.catalog.read().where(F.col("to_pos").isNull())
@@ -126,35 +148,76 @@ def _last_change(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest_by(rows, keys, "pos", "record_id")
 
 
+def _left_in_bag(images: DataFrame) -> DataFrame:
+    """The `after` images that no later `before` image took out again.
+
+    Rows are compared in the columns that the table has had throughout. Going back in time, an added
+    row is still there if it lifts the balance of additions and removals to a new height.
+    """
+    lasting = F.array_intersect("first_ids", "columns.id")
+    content = F.transform(lasting, lambda cell: Node(F.col("cells")[cell]).cast("string"))
+    is_added = F.col("side") == "after"
+    backwards = {"pos_down": F.bitwise_not("pos"), "removes": (~is_added).cast("int")}
+    moves = images.withColumns(backwards | {"content": F.sha2(F.to_json(content), 256)})
+    timeline = Timeline.of(moves, ["table_id", "content"], *backwards, "record_id")
+    moves = timeline.scan(moves, balance=running_sum(F.when(is_added, 1).otherwise(-1)))
+    moves = timeline.scan(moves, height=earlier_max(F.col("balance")))
+    return moves.where(F.col("balance") > F.greatest("height", F.lit(0))).select(images.columns)
+
+
+def _in_present_types(rows: DataFrame) -> DataFrame:
+    """Add the `values` of the present columns, and rescue the cells that do not convert."""
+    cells = F.transform("columns.id", lambda cell: F.col("cells")[cell])
+    values = F.zip_with(cells, "columns", lambda cell, c: sqltypes.converted(Node(cell), c))
+    lost = F.zip_with(cells, "values", lambda cell, value: F.when(value.isNull(), cell))
+    both = F.map_zip_with(
+        F.coalesce("rescued", F.create_map()),
+        F.map_from_arrays("columns.name", lost),
+        lambda _, written, cell: F.coalesce(cell, written),
+    )
+    rescued = F.to_json(F.map_filter(both, lambda _, cell: cell.isNotNull()))
+    return rows.withColumn("values", once(values)).withColumn(
+        "rescued_json", F.nullif(rescued, F.lit("{}"))
+    )
+
+
 def _typed(changes: DataFrame) -> DataFrame:
-    """Replace each record's value by its `cells` by column id and by what had to be `rescued`."""
-    columns, fields, values = F.col("columns"), F.col("fields"), F.col("values")
+    """Replace each record's value by its `cells` by column id and by what had to be `rescued`.
+
+    A keyed change gives its `after` side; a keyless one gives the sides that it adds and removes.
+    """
+    columns, fields, values, side = map(F.col, ("columns", "fields", "values", "side"))
 
     def is_unread(name: Column, raw: Column) -> Column:
         decoded = F.get(values, (F.array_position(columns["name"], name) - 1).cast("int"))
-        return decoded.isNull() & ~F.is_variant_null(raw)
+        is_left_out = envelopes.is_outline() & envelopes.field_text(side, name).isNotNull()
+        return decoded.isNull() & (~F.is_variant_null(raw) | is_left_out)
 
     def flattened(name: Column, raw: Column) -> Column:
         # Printing a deeply nested variant would overflow the stack, so containers are kept as text.
-        text = F.from_json("value", "after map<string,string>")["after"][name]
-        return F.when(Node(raw).kind().isin("OBJECT", "ARRAY"), text.cast("variant")).otherwise(raw)
+        as_text = envelopes.is_outline() | Node(raw).kind().isin("OBJECT", "ARRAY")
+        return F.when(as_text, envelopes.field_text(side, name).cast("variant")).otherwise(raw)
 
-    rescued = F.to_json(F.transform_values("unread", flattened))
-    raw_values = F.transform(columns["name"], lambda name: fields[name])
-    decoded = F.zip_with(
-        raw_values, columns, lambda raw, column: sqltypes.decode(Node(raw), column)
+    is_keyless, op = F.col("event").isNotNull(), F.col("op")
+    sides = F.array(
+        F.when(is_keyless & op.isin(UPDATE, DELETE), "before"),
+        F.when(~is_keyless | (op != DELETE), "after"),
     )
+    before, after = (envelopes.envelope()[name].fields() for name in ("before", "after"))
+    raw_values = F.transform(columns["name"], lambda name: fields[name])
+    decoded = F.zip_with(raw_values, columns, lambda raw, c: sqltypes.decode(Node(raw), c))
     return (
-        changes.withColumn("fields", once(Node(F.try_parse_json("value"))["after"].fields()))
+        envelopes.with_envelope(changes)
+        .withColumn("side", F.explode(F.array_compact(sides)))
+        .withColumn("fields", once(F.when(side == "before", before).otherwise(after)))
         .withColumn("values", decoded)
-        .withColumn("unread", F.map_filter(fields, is_unread))
         .select(
-            "table_id",
-            "record_key",
+            *_ENTRY,
+            "side",
             "pos",
             "record_id",
             "op",
             F.map_from_arrays(columns["id"], values).alias("cells"),
-            F.when(F.size("unread") > 0, rescued).alias("rescued"),
+            F.transform_values(F.map_filter(fields, is_unread), flattened).alias("rescued"),
         )
     )

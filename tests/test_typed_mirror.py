@@ -79,6 +79,7 @@ def test_columns_have_their_present_names_and_types(mirror):
 
 def test_values_follow_renames_but_not_reused_names(mirror):
     assert rows_of(mirror.table("shop", "article")) == [
+        (None, None, "keyless", None, None, None),
         (1, Decimal("-0.01"), "3", None, None, None),
         (3, None, "L", datetime(1969, 12, 31, 16), date(1970, 1, 2), '{"cost":"?","extra":true}'),
     ]
@@ -87,11 +88,57 @@ def test_values_follow_renames_but_not_reused_names(mirror):
 def test_a_new_table_under_an_old_name_starts_empty_and_honours_truncates(mirror):
     assert rows_of(mirror.table("shop", "item")) == [(4, None)]
     assert rows_of(mirror.all_rows(), "tbl", "pos") == [
-        ("article", 11), ("article", 51), ("item", 63)
+        ("article", 11), ("article", 51), ("article", 52), ("item", 63)
     ]
 
 
 def test_records_that_cannot_be_applied_are_kept(mirror):
-    assert rows_of(mirror.unapplied.read(), "pos", "problem") == [(5, "NO_SCHEMA"), (52, "NO_KEY")]
+    assert rows_of(mirror.unapplied.read(), "pos", "value") == [(5, EARLY[0]["value"])]
     with pytest.raises(LookupError):
         mirror.table("shop", "unknown")
+
+
+def mirrored(spark, folder, history, changes, renames=()) -> TypedMirror:
+    typed = TypedMirror(spark, str(folder))
+    typed.load_schemas(frame(spark, "schema_history", history), frame(spark, "column_renames", renames))
+    typed.apply(frame(spark, "cdc_records", changes), Batch("test", 0))
+    return typed
+
+
+def test_a_table_without_a_key_is_a_bag_of_rows(spark, tmp_path):
+    script = [
+        (2, "c", None, {"word": "before the snapshot"}),
+        (3, "r", None, {"word": "read"}),
+        (4, "d", {"word": "again"}, None),
+        (5, "c", None, {"word": "again"}),
+        *[(pos, "c", None, {"word": "thrice"}) for pos in (6, 7, 8, 8)],
+        *[(9, "d", {"word": "thrice"}, None)] * 2,
+        (21, "u", {"word": "read", "n": 0}, {"word": "edited", "n": 1}),
+    ]
+    changes = [record(n, envelope(*event), pos=pos) for n, (pos, *event) in enumerate(script)]
+    history = [
+        statement(1, "CREATE", "item", {"word": "TEXT"}),
+        statement(20, "ALTER", "item", {"word": "TEXT", "n": "INT"}),
+    ]
+    assert rows_of(mirrored(spark, tmp_path, history, changes).table("shop", "item"), "word", "n") == [
+        ("again", None), ("edited", 1), ("thrice", None), ("thrice", None)
+    ]
+
+
+def test_waiting_records_are_applied_and_later_types_lose_nothing(spark, tmp_path):
+    columns = {"id": "INT UNSIGNED", "big": "BIGINT UNSIGNED", "code": "VARCHAR"}
+    changes = [
+        change(2, "item", id=2**32 - 1, big=2**64 - 1, code="abc"),
+        change(3, "item", id=1, big=0, code="12"),
+    ]
+    typed = mirrored(spark, tmp_path, [], changes)
+    assert typed.unapplied.read().count() == 2
+
+    later = {"number": "INT", "id": "INT UNSIGNED", "big": "BIGINT UNSIGNED"}
+    history = [statement(1, "CREATE", "item", columns), statement(9, "ALTER", "item", later)]
+    renames = frame(spark, "column_renames", [(1, "shop", "item", 9, "code", "number")] * 2)
+    typed.load_schemas(frame(spark, "schema_history", history), renames)
+    assert typed.unapplied.read().isEmpty()
+    assert rows_of(typed.table("shop", "item")) == [
+        (None, 2**32 - 1, Decimal(2**64 - 1), '{"number":"abc"}'), (12, 1, Decimal(0), None)
+    ]

@@ -1,12 +1,13 @@
-"""Decoders for the encodings in which connectors put decimals, dates and local times into images.
+"""The encodings in which connectors put decimals, dates and local times into images.
 
-Each returns null for input that is malformed or that its result type cannot hold exactly.
+Each decoder returns null for input that is malformed or that its result type cannot hold exactly.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rowtide.functions.times import HOUR_MS, from_millis
+from rowtide.functions.times import HOUR_MS, epoch_millis, from_millis
 from rowtide.model import SOURCE_UTC_OFFSET_HOURS
 
 # 0001-01-01 and 9999-12-31 in days since 1970.
@@ -15,6 +16,31 @@ _DAY_MS = 24 * HOUR_MS
 
 _HEX_DIGITS = "0123456789ABCDEF"
 _LOW_DIGITS = 35
+# So many decimal digits always fit 64 bits. Wider numbers are spelled in three limbs of 48.
+_LONG_DIGITS, _LIMB_BITS = 18, 48
+# Leading bytes that only repeat the sign.
+_SIGN_PADDING = "^(?:00(?=[0-7]))++|^(?:FF(?=[89A-F]))++"
+
+
+def encoded(
+    value: Column, data_type: T.DataType, utc_offset_hours: int = SOURCE_UTC_OFFSET_HOURS
+) -> Column:
+    """A typed value as it goes into an image. Types without an encoding stay as they are."""
+    if isinstance(data_type, T.DecimalType):
+        shortest = F.regexp_replace(_unscaled_hex(value, data_type), _SIGN_PADDING, "")
+        return F.base64(F.unhex(shortest))
+    if isinstance(data_type, T.DateType):
+        return F.unix_date(value)
+    if isinstance(data_type, T.TimestampNTZType):
+        return epoch_millis(value) + utc_offset_hours * HOUR_MS
+    return value
+
+
+def encoded_row(
+    row: Column, row_type: T.StructType, utc_offset_hours: int = SOURCE_UTC_OFFSET_HOURS
+) -> Column:
+    fields = [encoded(row[f.name], f.dataType, utc_offset_hours).alias(f.name) for f in row_type]
+    return F.struct(*fields)
 
 
 def wire_date(days: Column) -> Column:
@@ -47,6 +73,24 @@ def scaled_decimal(digits: Column, scale: Column, result_scale: int = 6) -> Colu
     return text.try_cast(f"decimal(38,{result_scale})")
 
 
+def _unscaled_hex(value: Column, data_type: T.DecimalType) -> Column:
+    """A decimal without its point, in two's complement of a fixed width."""
+    if data_type.precision <= _LONG_DIGITS:
+        return F.lpad(F.hex((value * 10**data_type.scale).cast("bigint")), 16, "0")
+
+    def spell(unscaled: Column) -> Column:
+        rest, limbs = F.when(unscaled < 0, -1 - unscaled).otherwise(unscaled), []
+        for _ in range(3):
+            limb = rest % (1 << _LIMB_BITS)
+            limbs.insert(0, F.lpad(F.hex(limb.cast("bigint")), _LIMB_BITS // 4, "0"))
+            rest = ((rest - limb) / (1 << _LIMB_BITS)).cast("decimal(38,0)")
+        inverted = F.translate(F.concat(*limbs), _HEX_DIGITS, _HEX_DIGITS[::-1])
+        return F.when(unscaled < 0, inverted).otherwise(F.concat(*limbs))
+
+    digits = F.translate(F.format_number(value, data_type.scale), ",.", "")
+    return F.transform(F.array(digits.cast("decimal(38,0)")), spell)[0]
+
+
 def _signed_digits(hex_digits: Column) -> Column:
     negative = hex_digits >= "8"
     extended = F.lpad(hex_digits, 16, F.when(negative, "F").otherwise("0"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +12,16 @@ from pyspark.sql.types import StructType
 from rowtide.functions.jsontext import LOSSLESS
 from rowtide.functions.search import count_at_most
 from rowtide.model import READ
-from rowtide.sinks.table import Table
+from rowtide.sinks.table import Batch, Table
+from rowtide.toolkit.folder import Folder
 from rowtide.toolkit.parallel import run_together
 
 _MAX_SKETCH_SIZE = 65_535
+_COMPLETE = "load_complete"
 
 
-def to_envelopes(
-    rows: DataFrame, db: str, table: str, ts_ms: int, key: Sequence[str] | None = None
-) -> DataFrame:
-    """One JSON `value` per row: a read event with every key present and no precision lost.
-
-    Given the table's `key` columns, it also adds the `record_key`, which is null if there are none.
-    """
+def to_envelopes(rows: DataFrame, db: str, table: str, ts_ms: int) -> DataFrame:
+    """One JSON `value` per row: a read event with every key present and no precision lost."""
     source = F.struct(
         F.lit(db).alias("db"), F.lit(table).alias("table"), F.lit(ts_ms).alias("ts_ms")
     )
@@ -34,11 +31,7 @@ def to_envelopes(
         source.alias("source"),
         F.lit(READ).alias("op"),
     )
-    value = F.to_json(event, LOSSLESS).alias("value")
-    if key is None:
-        return rows.select(value)
-    record_key = F.to_json(F.struct(*key), LOSSLESS) if key else F.lit(None).cast("string")
-    return rows.select(record_key.alias("record_key"), value)
+    return rows.select(F.to_json(event, LOSSLESS).alias("value"))
 
 
 def from_envelopes(values: DataFrame, row_type: StructType) -> DataFrame:
@@ -48,6 +41,25 @@ def from_envelopes(values: DataFrame, row_type: StructType) -> DataFrame:
     return values.select(F.inline(F.array(F.from_json("value", layout, LOSSLESS))))
 
 
+class TableLoad:
+    """One table's initial load, in parts that an interrupted load need not read again."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.envelopes = Table(spark, f"{output_dir}/envelopes", file_format="text")
+        self._folder = Folder(spark, output_dir)
+
+    def is_complete(self) -> bool:
+        return self._folder.has(_COMPLETE)
+
+    def run(self, parts: Iterable[DataFrame], db: str, table: str, ts_ms: int) -> None:
+        """Add the parts that are missing. They must be the same, in the same order, every time."""
+        if self.is_complete():
+            return
+        for number, rows in enumerate(parts):
+            self.envelopes.append(to_envelopes(rows, db, table, ts_ms), Batch("load", number))
+        self._folder.publish(_COMPLETE, "")
+
+
 class DatabaseSnapshot:
     """The snapshot feed of one database: lines of JSON in a folder per table."""
 

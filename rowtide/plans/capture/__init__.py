@@ -7,12 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.model import SNAPSHOT_POS
 from rowtide.operators import envelopes, offsets, snapshots
-from rowtide.plans.common import command_log, output_folder, raw_records, raw_stream
+from rowtide.operators.wire_feed import WireFeed
+from rowtide.plans.common import (
+    account_feed,
+    command_log,
+    invoice_log,
+    output_folder,
+    raw_records,
+    raw_stream,
+)
 from rowtide.sinks.table import Table
 from rowtide.sources.files import read_table, stream_table
 from rowtide.sources.live import LiveSource, capture_plan
 from rowtide.streaming.capture import ChangeLog, RunningCaptures, TableCapture
+from rowtide.streaming.commanded import CommandedCaptures
 from rowtide.streaming.job import drain_to_parquet
 from rowtide.streaming.live import LiveCapture
 from rowtide.toolkit.parallel import spread
@@ -51,6 +61,22 @@ def capture_running_configs(
     return captures.events.read().select("config_id", "record_id", "uid", "op", "ts_ms")
 
 
+def commanded_capture_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Run all captures from the stream of start and stop calls, and say how each event fared.
+
+    Unlike `capture_running_configs`, this needs no restart when a capture is started or stopped,
+    and honours include lists. An event is delivered LIVE, is CAUGHT_UP at the next start, or is
+    still WAITING. Read one capture's events with `CommandedCaptures.delivered`.
+    """
+    out = output_folder(spark, out)
+    captures = CommandedCaptures(spark, out, read_table(spark, data_dir, "cdc_config"))
+    calls = stream_table(spark, data_dir, "run_commands", whole_backlog=True)
+    captures.catch_up(captures.interleave(calls, raw_stream(spark, data_dir)), f"{out}/progress")
+    return captures.ledger().select("config_id", "record_id", "state", "delivered_at", "start_seq")
+
+
 def snapshot_then_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Capture the invoices from scratch: one log with the full load and then every change.
 
@@ -154,6 +180,31 @@ def snapshot_database(
     return snapshot.profile()
 
 
+def wire_format_feed(
+    spark: SparkSession, data_dir: str, out: str | None = None, ts_ms: int = SNAPSHOT_TIME_MS
+) -> DataFrame:
+    """Publish the billing tables as a raw feed, and show what a consumer reads from it.
+
+    Snapshot and changes use the connectors' encodings alike, so every job on the raw feed can take
+    them. Writes `records` and `schema_history`; a rerun adds only what is new. The result has one
+    row per record and field, with a null `change_pos` for the snapshot.
+    """
+    invoices, invoice_changes = invoice_log(spark, data_dir)
+    changes = {"invoices": invoice_changes, "accounts": account_feed(spark, data_dir)}
+    feed = WireFeed(spark, output_folder(spark, out), "billing")
+    feed.publish({"invoices": invoices}, changes, ts_ms)
+    return envelopes.field_changes(spread(feed.records.read()), "record_key", "pos").select(
+        "tbl",
+        F.map_values(F.from_json("record_key", "map<string,string>"))[0].alias("row_key"),
+        F.nullif("pos", F.lit(SNAPSHOT_POS)).alias("change_pos"),
+        "field",
+        "op",
+        "ts_ms",
+        "before_value",
+        "after_value",
+    )
+
+
 def snapshot_split_points(spark: SparkSession, data_dir: str, chunks: int = 16) -> DataFrame:
     """Key ranges of nearly equal size in which the invoices can be read in parallel.
 

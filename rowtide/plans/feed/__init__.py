@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import envelopes, retention, routing
+from rowtide.operators.consistent_log import ConsistentLog
 from rowtide.plans.common import output_folder, raw_records, raw_stream, records_to_parse
 from rowtide.sinks.table import Table
 from rowtide.sources.files import read_table
@@ -62,9 +63,10 @@ def replay_rejected(spark: SparkSession, data_dir: str, out: str | None = None)
     recovered = Table(spark, f"{out}/recovered")
     with cached(envelopes.repair_rejected(records)) as attempts:
         mended = F.col("repair").isNotNull()
+        events = envelopes.events(attempts.where(mended).select(records.columns))
         outputs = {
             recovered: attempts.where(mended),
-            ChangeLog(spark, out).entries: envelopes.log_entries(attempts.where(mended)),
+            ChangeLog(spark, out).entries: envelopes.log_entries(events),
             Table(spark, f"{out}/quarantine"): attempts.where(~mended).select(records.columns),
         }
         run_together(
@@ -113,6 +115,18 @@ def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_consistent_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge each database's captures into one log that ends where the slowest of them stands.
+
+    Consumers then never see an order line before its order. Each distinct event is `published`
+    with its `event_no`, or held back because it lies beyond the `frontier_pos`. Writes `published`,
+    readable per database, and `held`, which a later run takes up.
+    """
+    log = ConsistentLog(spark, output_folder(spark, out))
+    commits = read_table(spark, data_dir, "offset_commits")
+    return log.advance(records_to_parse(spark, data_dir), commits)
+
+
 def dedupe_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Reduce the raw stream to one row per record, with how often it was delivered.
 

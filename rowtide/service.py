@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from threading import RLock
 
@@ -15,6 +14,7 @@ from rowtide.functions.naming import capture_uid
 from rowtide.functions.times import from_millis
 from rowtide.model import FAILED, RUNNING, SCHEMAS, STATUSES, STOPPED
 from rowtide.operators import configs, run_control
+from rowtide.operators.snapshots import TableLoad
 from rowtide.sinks.table import Batch, Table
 from rowtide.sources.files import stream_files
 from rowtide.sources.live import LiveSource
@@ -22,10 +22,9 @@ from rowtide.streaming.capture import ChangeLog
 from rowtide.streaming.lifecycle import Captures, CaptureStatus, NotStarted
 from rowtide.streaming.live import LiveCapture
 
-logger = logging.getLogger(__name__)
-
-# Starts the capture of one configuration, given all configurations, its id and its folder.
-Handler = Callable[[DataFrame, int, str], StreamingQuery]
+# Loads one configuration's tables and starts its stream, given all configurations, its id and its
+# folder. A capture that only loads has no stream.
+Handler = Callable[[DataFrame, int, str], StreamingQuery | None]
 
 _STATUS_WRITER = "service"
 
@@ -42,6 +41,10 @@ class UnsupportedSource(RuntimeError):
     """No handler is registered for a configuration's source type."""
 
 
+class TooManyCaptures(RuntimeError):
+    """More captures were asked for than one service runs."""
+
+
 def from_live_source(brokers: str, every: str = "10 seconds") -> Handler:
     """A handler that reads the configured tables in full and then follows their topics."""
 
@@ -64,11 +67,21 @@ def from_feed(input_dir: str, every: str = "10 seconds") -> Handler:
     return launch
 
 
+def from_tables(read_parts: Callable[[str], Iterable[DataFrame]], ts_ms: int) -> Handler:
+    """A handler that only loads the configured table, given in parts by name, as a `TableLoad`."""
+
+    def launch(stored: DataFrame, config_id: int, folder: str) -> None:
+        config, load = _find(stored, config_id), TableLoad(stored.sparkSession, folder)
+        load.run(read_parts(config.tbl), config.db, config.tbl, ts_ms)
+
+    return launch
+
+
 class CaptureService:
-    """Keeps a table of configurations and runs one streaming query per started one.
+    """Keeps a table of configurations and runs each started one in the background.
 
-    `handlers` says how to capture each source type. This suits tens of captures with lives of their
-    own; `RunningCaptures` serves any number of them from a single query.
+    `handlers` says how to capture each source type. This suits up to `max_captures` with lives of
+    their own; `CommandedCaptures` serves any number of them from a single query.
     """
 
     def __init__(
@@ -77,13 +90,14 @@ class CaptureService:
         root_dir: str,
         handlers: Mapping[str, Handler],
         existing: DataFrame | None = None,
+        max_captures: int = 200,
     ):
         """Open the service's folder. A new one starts with the `existing` configurations."""
-        self._spark, self._handlers = spark, dict(handlers)
+        self._spark, self._handlers, self._max_captures = spark, dict(handlers), max_captures
         self._configs = Table(spark, f"{root_dir}/configs")
         self._refused = Table(spark, f"{root_dir}/refused")
         self._reports = Table(spark, f"{root_dir}/status_updates")
-        self.captures = Captures(f"{root_dir}/captures")
+        self.captures = Captures(spark, f"{root_dir}/captures")
         self._started: dict[int, str] = {}
         self._lock = RLock()
         if existing is None:
@@ -116,15 +130,18 @@ class CaptureService:
         wanted = self._configs.read().where(F.col("id") == config_id)
         return configs.editable_forms(wanted).first()
 
+    def folder(self, config_id: int) -> str:
+        """Where a configuration's capture keeps its output."""
+        return self.captures.folder(_find(self._configs.read(), config_id).uid)
+
     def log(self, config_id: int) -> ChangeLog:
         """What a configuration's capture has written so far."""
-        uid = _find(self._configs.read(), config_id).uid
-        return ChangeLog(self._spark, self.captures.folder(uid))
+        return ChangeLog(self._spark, self.folder(config_id))
 
     def start(self, config_id: int) -> CaptureStatus:
-        """Start or resume a capture. A start that is let through but fails gives ERROR.
+        """Start or resume a capture, without waiting for its initial load.
 
-        The call returns once the stream runs, which for a live source is after its full read.
+        It is RUNNING from now on. Should it fail, ERROR and the message are stored then.
         """
         with self._lock:
             self._record_endings()
@@ -134,19 +151,26 @@ class CaptureService:
                 raise AlreadyRunning(f"configuration {config_id} is running")
             if config.datasource_type not in self._handlers:
                 raise UnsupportedSource(f"cannot capture from {config.datasource_type}")
+            self._require_room(len(self._started) + 1)
+            status = self.update_status(config_id, RUNNING)
             launch = partial(self._handlers[config.datasource_type], stored, config_id)
-            try:
-                self.captures.start(config.uid, launch)
-            except Exception as failure:
-                logger.exception("configuration %s failed to start", config_id)
-                return self.update_status(config_id, FAILED, str(failure))
+            self.captures.start(config.uid, launch, self._record_endings)
             self._started[config_id] = config.uid
-            return self.update_status(config_id, RUNNING)
+            return status
+
+    def await_load(self, config_id: int) -> CaptureStatus:
+        """Wait until a started capture's initial load has ended, and say how it stands then."""
+        uid = _find(self._configs.read(), config_id).uid
+        if uid not in self.captures.statuses():
+            raise NotStarted(f"configuration {config_id} was never started")
+        self.captures.await_launch(uid)
+        return self.captures.statuses()[uid]
 
     def stop(self, config_id: int) -> None:
         """Stop a capture, or clear the RUNNING mark that an earlier process left on it.
 
-        If there is neither to do, this raises `NotStarted` and changes nothing.
+        An unfinished load is cancelled, and goes on at the next start. If there is nothing to do,
+        this raises `NotStarted` and changes nothing.
         """
         with self._lock:
             uid = _find(self._configs.read(), config_id).uid
@@ -158,6 +182,12 @@ class CaptureService:
             self.update_status(config_id, STOPPED)
             self._record_endings()
 
+    def stop_all(self) -> None:
+        """Stop every running capture and mark it so."""
+        with self._lock:
+            self.captures.stop_all()
+            self._record_endings()
+
     def update_status(self, config_id: int, status: str, msg: str | None = None) -> CaptureStatus:
         """Record a status. The message is always replaced, so a recovery clears an old error."""
         if status not in STATUSES:
@@ -186,8 +216,9 @@ class CaptureService:
         """After a shutdown or a crash, start every supported capture that is marked RUNNING."""
         supported = F.col("datasource_type").isin(list(self._handlers))
         with self._lock:
-            marked = {config.id for config in self._marked_running().where(supported).collect()}
-            idle = sorted(marked - self._started.keys())
+            marked = self._marked_running().where(supported).select("id")
+            idle = sorted({n for (n,) in marked.take(self._max_captures + 1)} - set(self._started))
+            self._require_room(len(self._started) + len(idle))
             return {config_id: self.start(config_id) for config_id in idle}
 
     def _marked_running(self) -> DataFrame:
@@ -195,16 +226,21 @@ class CaptureService:
 
     def _record_endings(self) -> None:
         """Store the status of every started capture that has stopped or died since."""
-        statuses = self.captures.statuses()
-        for config_id, uid in list(self._started.items()):
-            if statuses[uid].status != RUNNING:
-                self.update_status(config_id, *statuses[uid])
-                del self._started[config_id]
+        with self._lock:
+            statuses = self.captures.statuses()
+            for config_id, uid in list(self._started.items()):
+                if statuses[uid].status != RUNNING:
+                    self.update_status(config_id, *statuses[uid])
+                    del self._started[config_id]
+
+    def _require_room(self, captures: int) -> None:
+        if captures > self._max_captures:
+            raise TooManyCaptures(f"one service runs at most {self._max_captures} captures")
 
 
 def _find(stored: DataFrame, config_id: int) -> Row:
     wanted = stored.where(F.col("id") == config_id)
-    config = wanted.select("datasource_type", capture_uid().alias("uid")).first()
+    config = wanted.select("datasource_type", "db", "tbl", capture_uid().alias("uid")).first()
     if config is None:
         raise ConfigNotFound(f"there is no configuration {config_id}")
     return config

@@ -6,10 +6,11 @@ The session needs the MySQL JDBC jar and Spark's Kafka connector on its class pa
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field, fields
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -19,9 +20,8 @@ from rowtide.functions.times import from_millis
 from rowtide.model import FORM_FIELDS, SOURCE_ZONE
 from rowtide.operators.routing import including_configs
 from rowtide.operators.snapshots import split_ranges
+from rowtide.toolkit.skew import skew_join
 
-# The low bits of a record id hold the broker's offset, the bits above them its partition.
-_OFFSET_BITS = 48
 _JDBC_URL = f"jdbc:mysql://%s:%s/?useCursorFetch=true&connectionTimeZone={SOURCE_ZONE}"
 _JDBC_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
@@ -47,13 +47,13 @@ class LiveSource:
             raise ValueError(f"configuration {config_id} cannot be captured: {found.obstacle}")
         return cls(*[found[part.name] for part in fields(cls)])
 
-    def tables(self, spark: SparkSession) -> list[str]:
-        """The names of the existing tables that the configuration includes."""
+    def tables(self, spark: SparkSession) -> Iterator[str]:
+        """The names of the existing tables that the configuration includes, a few at a time."""
         listed = self.query(spark, "information_schema.tables")
         ours = (F.col("table_schema") == self.db) & (F.col("table_type") == "BASE TABLE")
         existing = listed.where(ours).select("table_schema", "table_name").toDF("db", "tbl")
         config = spark.range(1).withColumns({"db": F.lit(self.db), "tbl": F.lit(self.tbl)})
-        return sorted(table.tbl for table in including_configs(existing, config).collect())
+        return (table.tbl for table in including_configs(existing, config).toLocalIterator())
 
     def primary_key(self, spark: SparkSession, table: str) -> list[str]:
         """The columns of a table's primary key; none for a keyless table."""
@@ -116,16 +116,14 @@ def capture_plan(configs: DataFrame) -> DataFrame:
 
 
 def as_records(messages: DataFrame, connector: str) -> DataFrame:
-    """Kafka messages as raw records, with ids that are unique within a topic.
+    """Kafka messages as raw records, except for the `record_id`, which `numbered` adds.
 
     A key stays in one partition, so offsets serve as the positions that order its changes.
     """
-    partition = F.col("partition")
     return messages.select(
-        (F.shiftleft(partition.cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("record_id"),
         F.lit(connector).alias("connector"),
         "topic",
-        partition.alias("topic_partition"),
+        F.col("partition").alias("topic_partition"),
         F.col("offset").alias("pos"),
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string"),
@@ -133,6 +131,23 @@ def as_records(messages: DataFrame, connector: str) -> DataFrame:
     )
 
 
+def numbered(records: DataFrame, first_id: int) -> tuple[DataFrame, int]:
+    """A batch of messages with ids from `first_id` on, and the first id that is still free.
+
+    Each partition of each topic gets a range as long as its stretch of offsets, so the same batch
+    always gets the same ids.
+    """
+    source = ["topic", "topic_partition"]
+    length = F.max("pos") - F.min("pos") + 1
+    spans = records.groupBy(source).agg(F.max("pos").alias("last"), length.alias("length"))
+    # There is one row per partition of a topic here.
+    end = first_id + F.sum("length").over(Window.orderBy(source))
+    ranges = spans.select(*source, "last", end.alias("end")).toArrow()
+    placed = skew_join(records, records.sparkSession.createDataFrame(ranges), source)
+    record_id = (F.col("end") - 1 - (F.col("last") - F.col("pos"))).alias("record_id")
+    return placed.select(record_id, *records.columns), max([first_id, *ranges["end"].to_pylist()])
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

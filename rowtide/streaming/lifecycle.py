@@ -6,17 +6,20 @@ import logging
 import re
 from collections.abc import Callable
 from hashlib import sha256
-from threading import RLock
+from threading import RLock, Thread
 from typing import NamedTuple
+from uuid import uuid4
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.model import FAILED, RUNNING, STOPPED
 
 logger = logging.getLogger(__name__)
 
-# Starts a streaming query that keeps its output and its progress in the given folder.
-Launcher = Callable[[str], StreamingQuery]
+# Does a capture's initial load, if it has one, and then starts its stream, if it has one. Both keep
+# their output and their progress in the given folder.
+Launcher = Callable[[str], StreamingQuery | None]
 
 
 class NotStarted(RuntimeError):
@@ -28,16 +31,76 @@ class CaptureStatus(NamedTuple):
     msg: str | None = None
 
 
+class _Run(Thread):
+    """One capture from a start to its end. The thread lasts only as long as the launch."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        launch: Callable[[], StreamingQuery | None],
+        on_failure: Callable[[], object],
+        previous: _Run | None,
+    ):
+        super().__init__(name=f"capture-{uuid4().hex}", daemon=True)
+        self._spark, self._launch, self._on_failure = spark, launch, on_failure
+        self._previous, self._lock = previous, RLock()
+        self._ending: CaptureStatus | None = None
+        self.query: StreamingQuery | None = None
+
+    def run(self) -> None:
+        # A folder has one writer, so a cancelled load must have wound down first.
+        if self._previous:
+            self._previous.join()
+            self._previous = None
+        try:
+            self._spark.sparkContext.setJobGroup(self.name, "initial load", interruptOnCancel=True)
+            query = None if self._ending else self._launch()
+        except Exception as failure:
+            if self._end(CaptureStatus(FAILED, str(failure) or repr(failure))):
+                logger.exception("a capture failed to start")
+                # The failure is recorded by Spark jobs that a stop must not cancel.
+                self._spark.sparkContext.setJobGroup(f"{self.name}-failure", "status")
+                self._on_failure()
+            return
+        with self._lock:
+            self.query = query
+            if query and self._ending:
+                query.stop()
+
+    def halt(self) -> None:
+        """Stop the stream, or cancel the jobs of the load and any that it has yet to submit."""
+        with self._lock:
+            self._end(CaptureStatus(STOPPED))
+            if self.query:
+                self.query.stop()
+            else:
+                self._spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs(self.name)
+
+    def status(self) -> CaptureStatus:
+        # Stopping interrupts the batch under way, which Spark may record as a failure.
+        if self._ending:
+            return self._ending
+        if self.query is None or self.query.isActive:
+            return CaptureStatus(RUNNING)
+        failure = self.query.exception()
+        return CaptureStatus(FAILED, str(failure)) if failure else CaptureStatus(STOPPED)
+
+    def _end(self, ending: CaptureStatus) -> bool:
+        """Note how the run ended, unless it has ended already."""
+        with self._lock:
+            self._ending = self._ending or ending
+            return self._ending is ending
+
+
 class Captures:
-    """Independent captures, each a streaming query with its own log and its own stored progress.
+    """Independent captures, each with its own log and its own stored progress.
 
     Used as a context manager, it stops them all on the way out.
     """
 
-    def __init__(self, root_dir: str):
-        self._root_dir = root_dir.rstrip("/")
-        self._queries: dict[str, StreamingQuery] = {}
-        self._stopped: set[str] = set()
+    def __init__(self, spark: SparkSession, root_dir: str):
+        self._spark, self._root_dir = spark, root_dir.rstrip("/")
+        self._runs: dict[str, _Run] = {}
         self._lock = RLock()
 
     def __enter__(self) -> Captures:
@@ -46,56 +109,58 @@ class Captures:
     def __exit__(self, *failure) -> None:
         self.stop_all()
 
-    def start(self, name: str, launch: Launcher) -> bool:
-        """Start or resume a capture. Does nothing, and returns False, if it is live."""
+    def start(
+        self, name: str, launch: Launcher, on_failure: Callable[[], object] = lambda: None
+    ) -> bool:
+        """Start or resume a capture in the background. Returns False if it is live already.
+
+        `on_failure` is called if the launch fails, once the capture's status says so.
+        """
         with self._lock:
             if self.is_live(name):
                 logger.info("capture %s is already running", name)
                 return False
-            self._queries[name] = launch(self.folder(name))
-            self._stopped.discard(name)
+            previous, folder = self._runs.get(name), self.folder(name)
+            self._runs[name] = _Run(self._spark, lambda: launch(folder), on_failure, previous)
+            self._runs[name].start()
             return True
 
     def stop(self, name: str) -> None:
+        """Stop a capture; an unfinished initial load is cancelled."""
         with self._lock:
             if not self.is_live(name):
                 raise NotStarted(f"capture {name} is not running")
-            self._halt(name)
+            self._runs[name].halt()
 
     def stop_all(self) -> None:
         with self._lock:
-            for name in filter(self.is_live, self._queries):
-                self._halt(name)
+            for name in filter(self.is_live, self._runs):
+                self._runs[name].halt()
+
+    def await_launch(self, name: str) -> None:
+        """Wait until a started capture's initial load has ended, one way or another."""
+        self._runs[name].join()
 
     def catch_up(self) -> None:
-        """Wait until every live capture has logged all that has arrived."""
+        """Wait until every live capture is loaded and has logged all that has arrived."""
         with self._lock:
-            live = [query for query in self._queries.values() if query.isActive]
-        for query in live:
-            # The first wait may be ended by a look for input that began before this call.
-            query.processAllAvailable()
-            query.processAllAvailable()
+            runs = list(self._runs.values())
+        for run in runs:
+            run.join()
+            if run.query and run.query.isActive:
+                # The first wait may be ended by a look for input that began before this call.
+                run.query.processAllAvailable()
+                run.query.processAllAvailable()
 
     def is_live(self, name: str) -> bool:
-        return name in self._queries and self._queries[name].isActive
+        return name in self._runs and self._runs[name].status().status == RUNNING
 
     def statuses(self) -> dict[str, CaptureStatus]:
-        """The state of each query itself, so a capture that died later shows as ERROR."""
+        """The state of each capture itself, so one that died later shows as ERROR."""
         with self._lock:
-            return {name: self._status(name) for name in self._queries}
+            return {name: run.status() for name, run in self._runs.items()}
 
     def folder(self, name: str) -> str:
         """Where a capture keeps its files. Any name gives a short, safe folder of its own."""
         label = re.sub(r"[^A-Za-z0-9_.-]", "_", name)[:80]
         return f"{self._root_dir}/capture-{label}-{sha256(name.encode()).hexdigest()[:16]}"
-
-    def _halt(self, name: str) -> None:
-        self._queries[name].stop()
-        self._stopped.add(name)
-
-    def _status(self, name: str) -> CaptureStatus:
-        if self.is_live(name):
-            return CaptureStatus(RUNNING)
-        # Stopping interrupts the batch under way, which Spark may record as a failure.
-        failure = None if name in self._stopped else self._queries[name].exception()
-        return CaptureStatus(FAILED, str(failure)) if failure else CaptureStatus(STOPPED)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import time
+from functools import partial
+from hashlib import sha256
+from itertools import batched, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +13,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.naming import legal_topic
 from rowtide.functions.times import from_millis
-from rowtide.operators.snapshots import to_envelopes
+from rowtide.operators.wire_feed import snapshot_records
 from rowtide.sinks.table import Batch
-from rowtide.sources.live import LiveSource, as_records
+from rowtide.sources.live import LiveSource, as_records, numbered
 from rowtide.streaming.capture import ChangeLog
+from rowtide.streaming.job import StreamJob
 from rowtide.toolkit.folder import Folder
+from rowtide.toolkit.parallel import run_together
 from rowtide.toolkit.scratch import materialize
 
 _FIRST_START = "first_start_ms"
+_TABLES_AT_ONCE = 4
+# A snapshot's record id has the row in its low 33 bits, the connection in the next 10, and above
+# them the table.
+_MAX_CONNECTIONS, _TABLE_SHIFT = 1 << 10, 43
 
 
 class LiveCapture:
@@ -25,6 +34,7 @@ class LiveCapture:
 
     The stream begins a little before the first read did, so the two overlap and leave no gap.
     Replaying a change that the snapshot already shows does no harm, since it carries the whole row.
+    Both are in the connector's encoding, and no two records of a capture share an id.
     """
 
     def __init__(
@@ -38,31 +48,60 @@ class LiveCapture:
         self, brokers: str, progress_dir: str, connections: int = 16, every: str | None = None
     ) -> StreamingQuery:
         """Read the tables that no earlier start has finished reading, then follow the topics."""
-        if not self._folder.has(_FIRST_START):
-            self._folder.publish(_FIRST_START, str(_now_ms()))
-        for table in self._source.tables(self._spark):
-            snapshot = Batch(f"snapshot:{table}", 0)
-            if not self.log.entries.has(snapshot):
-                self.log.apply(materialize(self._full_read(table, connections)), snapshot)
-        since_ms = int(self._folder.read(_FIRST_START)) - self._clock_skew_ms
-        messages = self._source.messages(self._spark, brokers, since_ms)
-        return self.log.start(as_records(messages, self._source.uid), progress_dir, every)
-
-    def _full_read(self, table: str, connections: int) -> DataFrame:
-        """A table as raw records. Negative ids and positions put them before every message."""
+        if connections > _MAX_CONNECTIONS:
+            raise ValueError(f"a table is read over at most {_MAX_CONNECTIONS} connections")
+        since_ms = int(self._folder.remember(_FIRST_START, _now_ms)) - self._clock_skew_ms
+        self._load(connections)
+        records = as_records(self._source.messages(self._spark, brokers, since_ms), self._source.uid)
+        return _NumberedLog(self.log, self._folder).start(records, progress_dir, every)
+
+    def _load(self, connections: int) -> None:
+        def delivery(table: str) -> Batch:
+            return Batch(f"snapshot:{table}", 0)
+
+        def number(table: str) -> int:
+            name = f"tables/{sha256(table.encode()).hexdigest()}"
+            return int(self._folder.remember(name, unused.__next__))
+
+        unused = count(len(self._folder.names("tables")))
+        tables = self._source.tables(self._spark)
+        unread = (table for table in tables if not self.log.entries.has(delivery(table)))
+        for some in batched(unread, _TABLES_AT_ONCE):
+            reads = [partial(self._full_read, table, number(table), connections) for table in some]
+            for table, records in zip(some, run_together(*reads)):
+                self.log.apply(records, delivery(table))
+
+    def _full_read(self, table: str, number: int, connections: int) -> DataFrame:
+        """A table as stored raw records. Negative ids and positions put them before all messages."""
         source, ts_ms = self._source, _now_ms()
         key = source.primary_key(self._spark, table)
         rows = source.read(self._spark, table, key, connections)
-        return to_envelopes(rows, source.db, table, ts_ms, key).select(
-            F.bitwise_not(F.monotonically_increasing_id()).alias("record_id"),
+        row_id = F.monotonically_increasing_id() + (number << _TABLE_SHIFT)
+        # Zone-less times come from the database as its wall clock shows them.
+        records = snapshot_records(rows, source.db, table, key, ts_ms, utc_offset_hours=0).select(
+            F.bitwise_not(row_id).alias("record_id"),
             F.lit(source.uid).alias("connector"),
             legal_topic(F.lit(f"{source.topic_prefix}.{source.db}.{table}")).alias("topic"),
             F.lit(None).cast("int").alias("topic_partition"),
-            F.lit(-1).cast("bigint").alias("pos"),
+            "pos",
             "record_key",
             "value",
-            from_millis(F.lit(ts_ms)).alias("received_at"),
+            from_millis(F.col("ts_ms")).alias("received_at"),
         )
+        return materialize(records)
+
+
+class _NumberedLog(StreamJob):
+    """Logs each batch of messages under ids that go on from those of the batch before."""
+
+    def __init__(self, log: ChangeLog, folder: Folder):
+        self._log, self._folder = log, folder
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        first_id = int(self._folder.read(f"ids/{batch.number - 1}")) if batch.number else 0
+        records, free_id = numbered(rows, first_id)
+        self._folder.remember(f"ids/{batch.number}", lambda: free_id)
+        self._log.apply(records, batch)
 
 
 def _now_ms() -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,12 @@ class Folder:
         finally:
             stream.close()
 
+    def remember(self, name: str, make: Callable[[], object]) -> str:
+        """A file's text. If there is no such file yet, it is written from what `make` returns."""
+        if not self.has(name):
+            self.publish(name, str(make()))
+        return self.read(name)
+
     def publish(self, name: str, text: str) -> None:
         """Make a new file appear complete or not at all; refuse a name that is taken."""
         target = self._child(name)

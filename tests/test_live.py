@@ -1,5 +1,7 @@
 """Live capture, with Spark views standing in for the database and files for the broker."""
 
+from datetime import date
+from decimal import Decimal
 from functools import reduce
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame
 from rowtide.plans import capture
 from rowtide.sources.live import LiveSource, capture_plan
 from rowtide.streaming.capture import ChangeLog
-from tests.support import MONDAY, envelope, form, frame, rows_of, values_of, write_table
+from tests.support import MONDAY, MONDAY_MS, envelope, form, frame, rows_of, values_of, write_table
 
 TABLES = "table_schema string, table_name string, table_type string"
 KEY_USAGE = (
@@ -16,6 +18,7 @@ KEY_USAGE = (
     "column_name string, ordinal_position int"
 )
 MESSAGE = "value binary, topic string, partition int, offset long, timestamp timestamp, key binary"
+NOTE = "text string, fee decimal(5,2), day date, seen timestamp_ntz"
 UNEVEN_ROWS = [(n**4, f"code{n}" if n else None) for n in range(40)]
 
 
@@ -41,7 +44,7 @@ def shares(spark, monkeypatch, tmp_path):
         "tables": frame(spark, TABLES, [*listed, ("shop", "note_view", "VIEW")]),
         "key_column_usage": frame(spark, KEY_USAGE, keys),
         "item": frame(spark, "id bigint, code string", UNEVEN_ROWS),
-        "note_1": frame(spark, "text string", [("twice",), ("twice",)]),
+        "note_1": frame(spark, NOTE, [("twice", Decimal("-0.01"), date(1970, 1, 2), MONDAY)] * 2),
     }
     for name, rows in views.items():
         rows.coalesce(1).createOrReplaceTempView(name)
@@ -68,18 +71,23 @@ def test_other_tables_are_shared_out_by_checksum(spark, source, shares, key):
 
 def test_included_tables_are_logged_once_and_their_topics_follow(spark, shares, tmp_path):
     write_table(tmp_path, "cdc_config", [form("shop", id=1, tbl="item, shop.note_.*")])
-    for partition, value in enumerate([envelope("u"), '{"ddl": "DROP TABLE note_1"}']):
-        message = (value.encode(), "topic", partition, 0, MONDAY)
-        frame(spark, MESSAGE, [message]).write.mode("append").parquet(f"{tmp_path}/topics")
+    first = [(envelope("u"), "a", 0, 7), (envelope("u"), "b", 0, 7), (envelope("u"), "b", 1, 7)]
+    second = [(envelope("u"), "c", 0, 7), ('{"ddl": "DROP TABLE note_1"}', "a", 0, 9)]
+    for wave in (first, second):
+        messages = [(value.encode(), *place, MONDAY) for value, *place in wave]
+        frame(spark, MESSAGE, messages).write.mode("append").parquet(f"{tmp_path}/topics")
         log = capture.live_source_capture(
             spark, str(tmp_path), f"{tmp_path}/out", 1, "broker.invalid:9092"
         )
     assert rows_of(log.groupBy("tbl", "op_desc").count()) == [
         ("item", "快照（SNAPSHOT）", 40),
-        ("item", "更新（UPDATE）", 1),
+        ("item", "更新（UPDATE）", 4),
         ("note_1", "快照（SNAPSHOT）", 2),
     ]
-    assert len(set(rows_of(log, "topic", "record_id"))) == 43 and sum(shares) == 42
+    assert len(set(values_of(log, "record_id"))) == 46 and sum(shares) == 42
+    assert set(values_of(log.where("tbl = 'note_1'"), "after_json")) == {
+        f'{{"text":"twice","fee":"/w==","day":1,"seen":{MONDAY_MS}}}'
+    }
     statements = ChangeLog(spark, f"{tmp_path}/out").schema_changes()
     assert values_of(statements, "ddl") == ["DROP TABLE note_1"]
 

@@ -13,12 +13,15 @@ from tests.support import assert_same_rows, run_ahead, run_sql, write_table
 STREAMS = [
     "capture_change_log",
     "capture_running_configs",
+    "commanded_capture_stream",
+    "wire_format_feed",
     "snapshot_then_changes",
     "resume_from_offset",
     "schema_change_feed",
     "dedupe_stream",
     "outbox_relay_stream",
     "status_transitions_stream",
+    "daily_merge",
     "replica_upsert_stream",
     "dimension_history_stream",
     "live_totals_stream",
@@ -38,7 +41,10 @@ def waves_of_input(job):
     """All tables, the streamed ones in parts. Changes are shuffled; records and calls in order."""
     tables = awkward.tables()
     tables["cdc_records"].sort(key=lambda row: row["received_at"])
-    streamed = ["run_commands"] if job == "status_transitions_stream" else FEEDS
+    streamed = {
+        "status_transitions_stream": ["run_commands"],
+        "commanded_capture_stream": ["run_commands", "cdc_records"],
+    }.get(job, FEEDS)
     waves = [{} for _ in range(WAVES)]
     for name, rows in tables.items():
         parts = WAVES if name in streamed else 1

@@ -1,16 +1,22 @@
 """Starting, stopping and recovering captures."""
 
+from threading import Event
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from rowtide.operators.snapshots import TableLoad
 from rowtide.service import (
     AlreadyRunning,
     CaptureService,
     ConfigNotFound,
+    TooManyCaptures,
     UnsupportedSource,
     from_feed,
+    from_tables,
 )
+from rowtide.sinks.table import Table
 from rowtide.sources.files import stream_table
 from rowtide.streaming.capture import TypedLog
 from rowtide.streaming.job import append_to_parquet
@@ -38,7 +44,7 @@ def test_captures_stop_and_resume_independently(spark, tmp_path):
     def logged(name):
         return values_of(TypedLog(spark, captures.folder(name)).read(), "pos")
 
-    with Captures(f"{tmp_path}/out") as captures:
+    with Captures(spark, f"{tmp_path}/out") as captures:
         arrive(1)
         assert [captures.start(name, launch) for name in ("a/*", "a/?", "a/*")] == [
             True, True, False
@@ -126,9 +132,41 @@ def test_failures_at_and_after_the_start_both_show_as_errors(spark, tmp_path):
     write_table(tmp_path, "cdc_records", [record(1, None)])
     existing = frame(spark, "cdc_config", [form("a", id=1), form("b", id=2)])
     with CaptureService(spark, f"{tmp_path}/out", {"MYSQL": launch}, existing) as service:
-        assert service.start(1) == CaptureStatus("ERROR", "no route to host")
-        assert service.start(2).status == "RUNNING"
+        assert service.start(1) == service.start(2) == CaptureStatus("RUNNING")
+        assert service.await_load(1) == CaptureStatus("ERROR", "no route to host")
+        stored = Table(spark, f"{tmp_path}/out/status_updates").read().where("config_id = 1")
+        assert values_of(stored, "msg") == [None, "no route to host"]
+        service.await_load(2)
         with pytest.raises(StreamingQueryException):
             queries[0].awaitTermination(60)
         assert statuses(service) == {1: "ERROR", 2: "ERROR"}
         assert "log purged" in dict(rows_of(service.list_configs(), "id", "msg"))[2]
+
+
+def test_a_stop_cancels_an_unfinished_load_and_a_start_completes_it(spark, tmp_path):
+    def read_parts(name):
+        yield spark.range(3)
+        under_way[name].set()
+        if name == "b":
+            released.wait(120)
+        # Until it is released, this part takes hours to scan.
+        yield spark.range(3, 5 if released.is_set() else 10**15, 1, 1).where("id < 5")
+
+    released, under_way = Event(), {"a": Event(), "b": Event()}
+    existing = frame(spark, "cdc_config", [form(name, id=n) for n, name in enumerate("abc", 1)])
+    handlers = {"MYSQL": from_tables(read_parts, 0)}
+    with CaptureService(spark, str(tmp_path), handlers, existing, max_captures=2) as service:
+        loads = [TableLoad(spark, service.folder(config_id)) for config_id in (1, 2)]
+        assert service.start(1) == service.start(2) == CaptureStatus("RUNNING")
+        with pytest.raises(TooManyCaptures):
+            service.start(3)
+        assert all(event.wait(120) for event in under_way.values())
+        service.stop(1)
+        assert service.await_load(1) == CaptureStatus("STOP")
+        assert statuses(service) == {1: "STOP", 2: "RUNNING", 3: "INIT"}
+        assert not any(load.is_complete() for load in loads)
+
+        released.set()
+        service.start(1)
+        assert service.await_load(1) == service.await_load(2) == CaptureStatus("RUNNING")
+        assert [(load.is_complete(), load.envelopes.read().count()) for load in loads] == [(True, 5)] * 2

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from rowtide.plans import audits, capture, control, feed, monitoring, replication, schemas
 from rowtide.session import build_session
 
+_AREAS = (capture, feed, control, replication, audits, schemas, monitoring)
 # How to read a job parameter of each type from the command line.
 _READERS = {
     str: {},
@@ -26,21 +28,21 @@ _READERS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every ready-made job by name."""
+def jobs(areas: Sequence[ModuleType] = _AREAS) -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made job of these modules by name."""
     return {
         name: job
-        for area in (capture, feed, control, replication, audits, schemas, monitoring)
+        for area in areas
         for name, job in vars(area).items()
         if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(areas: Sequence[ModuleType] = _AREAS) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword parameters as its options."""
     parser = argparse.ArgumentParser(prog="rowtide", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(areas).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder that holds <table>.parquet")
@@ -58,11 +60,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, areas: Sequence[ModuleType] = _AREAS) -> None:
+    options = vars(build_parser(areas).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
-    job, result_dir = jobs()[options.pop("job")], options.pop("result")
+    job, result_dir = jobs(areas)[options.pop("job")], options.pop("result")
     result = job(build_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)

@@ -65,7 +65,8 @@ def _odd_hours(hours: DataFrame, threshold: float, min_records: int) -> DataFram
         seen >= min_records, F.when(volume >= threshold, "SURGE").otherwise("MIX")
     )
     score = F.when(kind == "MIX", mix).otherwise(F.abs(volume))
-    return hours.withColumns({"hours": F.lit(1), "kind": kind, "score": score, "expected": expected})
+    judged = {"hours": F.lit(1), "kind": kind, "score": score, "expected": expected}
+    return hours.withColumns(judged)
 
 
 def _silences(hours: DataFrame) -> DataFrame:

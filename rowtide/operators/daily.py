@@ -30,8 +30,8 @@ _OUTCOMES = ("inserted", "updated", "deleted", "absent", "stale")
 class DailyMerge:
     """A table that takes its change feed in one load per business day.
 
-    Deleted rows stay behind as tombstones, and each row keeps the `steps` that its loads took. A run
-    reads and writes only the rows that it touches, and corrects the report by how their steps
+    Deleted rows stay behind as tombstones, and each row keeps the `steps` that its loads took. A
+    run reads and writes only the rows that it touches, and corrects the report by how their steps
     changed, so the result is always that of loading everything afresh. The table, its list of
     finished loads and their report change in a single commit.
     """

@@ -55,7 +55,8 @@ def change_records(feed: ChangeFeed, db: str, table: str) -> DataFrame:
         row = F.struct(feed.key, *feed.unpack(F.col(side)))
         return F.when(F.col(side).isNotNull(), wire.encoded_row(row, _row_type(feed)))
 
-    value = _envelope(image("before"), image("after"), db, table, F.col("source.ts_ms"), F.col("op"))
+    images = image("before"), image("after")
+    value = _envelope(*images, db, table, F.col("source.ts_ms"), F.col("op"))
     record_key = F.to_json(F.struct(key), LOSSLESS).alias("record_key")
     return feed.changes().select("pos", record_key, value.alias("value"), "source.ts_ms")
 

@@ -138,9 +138,8 @@ def silence_alerts_stream(spark: SparkSession, data_dir: str, out: str | None =
     """
     out = output_folder(spark, out)
     monitor = SilenceAlerts(spark, out)
-    monitor.catch_up(
-        raw_stream(spark, data_dir, whole_backlog=True).select("connector", "received_at"), f"{out}/progress"
-    )
+    arrivals = raw_stream(spark, data_dir, whole_backlog=True).select("connector", "received_at")
+    monitor.catch_up(arrivals, f"{out}/progress")
     return monitor.alerts.read()
 
 

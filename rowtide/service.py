@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.naming import capture_uid
 from rowtide.functions.times import from_millis
-from rowtide.model import FAILED, RUNNING, SCHEMAS, STATUSES, STOPPED
+from rowtide.model import RUNNING, SCHEMAS, STATUSES, STOPPED
 from rowtide.operators import configs, run_control
 from rowtide.operators.snapshots import TableLoad
 from rowtide.sinks.table import Batch, Table

@@ -265,7 +265,7 @@ class KeyedTable(Table):
         self._merge = merge
 
     def read(self, **group) -> DataFrame:
-        """The current rows. Of a large first part, only those with an upsert are shuffled.
+        """The current rows. Of the first part, only those with an upsert are shuffled.
 
         That holds while the upserts' keys pass Spark's size check for a broadcast. Beyond it all
         parts are merged, until `compact` makes them one again.
@@ -275,9 +275,10 @@ class KeyedTable(Table):
         if len(parts) > 1 and not group:
             base, upserts = (Table._load(self, some) for some in (parts[:1], parts[1:]))
             changed = upserts.select(self.keys)
-            if is_broadcast(changed) and not is_broadcast(base):
+            if is_broadcast(changed):
                 merged = self.merged(join_on(base, changed, self.keys, "semi").union(upserts))
-                return join_on(base, changed, self.keys, "anti").select(merged.columns).union(merged)
+                untouched = join_on(base, changed, self.keys, "anti")
+                return untouched.select(merged.columns).union(merged)
         return self.merged(self._load(parts, condition))
 
     def versions(self, **group) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.naming import capture_uid, is_runnable
-from rowtide.model import HANDLED, READ, RUNNING, SCHEMAS
+from rowtide.model import READ, RUNNING, SCHEMAS
 from rowtide.operators import envelopes
 from rowtide.operators.change_feed import ChangeFeed, row_image
 from rowtide.sinks.table import Batch, Table

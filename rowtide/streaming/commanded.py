@@ -88,7 +88,7 @@ class CommandedCaptures(StreamJob):
         return moves.unionByName(stored, allowMissingColumns=True)
 
     def _with_revisable(self, fresh: DataFrame, moves: DataFrame) -> DataFrame:
-        """Add the stored events that a new call can concern: those since the stop it follows or is."""
+        """Add the stored events that a new call can concern: all since the last stop up to it."""
         if not self._events.exists():
             return fresh
         firsts = moves.where("is_new").groupBy(_CONFIG).agg(F.min("seq").alias("first_new"))
@@ -97,13 +97,14 @@ class CommandedCaptures(StreamJob):
         called = called.agg(F.max(F.when(is_stop, F.col("at"))).alias("since"))
         stored = skew_join(self._events.candidates(firsts), called, _CONFIG)
         recent = stored.where(~(F.col("received_at") < F.col("since")).eqNullSafe(True))
-        return fresh.unionByName(self._events.merged(recent.drop("since")), allowMissingColumns=True)
+        revisable = self._events.merged(recent.drop("since"))
+        return fresh.unionByName(revisable, allowMissingColumns=True)
 
 
 def _rejudged(due: DataFrame, moves: DataFrame) -> DataFrame:
     """The events with their `_FATE`, except those that are stored with the same one already."""
-    move = F.struct("seq", "to_status", "at")
-    marks = moves.select(*_CONFIG, epoch_micros(F.col("at")).alias("time"), "seq", move.alias("move"))
+    move = F.struct("seq", "to_status", "at").alias("move")
+    marks = moves.select(*_CONFIG, epoch_micros(F.col("at")).alias("time"), "seq", move)
     timed = due.withColumn("time", epoch_micros(F.col("received_at")))
     # Having no record id puts a call ahead of the events of its own instant.
     mixed = timed.unionByName(marks, allowMissingColumns=True)

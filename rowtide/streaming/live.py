@@ -52,7 +52,8 @@ class LiveCapture:
             raise ValueError(f"a table is read over at most {_MAX_CONNECTIONS} connections")
         since_ms = int(self._folder.remember(_FIRST_START, _now_ms)) - self._clock_skew_ms
         self._load(connections)
-        records = as_records(self._source.messages(self._spark, brokers, since_ms), self._source.uid)
+        messages = self._source.messages(self._spark, brokers, since_ms)
+        records = as_records(messages, self._source.uid)
         return _NumberedLog(self.log, self._folder).start(records, progress_dir, every)
 
     def _load(self, connections: int) -> None:
@@ -72,7 +73,7 @@ class LiveCapture:
                 self.log.apply(records, delivery(table))
 
     def _full_read(self, table: str, number: int, connections: int) -> DataFrame:
-        """A table as stored raw records. Negative ids and positions put them before all messages."""
+        """A table as stored raw records, whose negative ids and positions precede all messages."""
         source, ts_ms = self._source, _now_ms()
         key = source.primary_key(self._spark, table)
         rows = source.read(self._spark, table, key, connections)

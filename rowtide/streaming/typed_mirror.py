@@ -26,7 +26,7 @@ from rowtide.toolkit.scratch import cached
 from rowtide.toolkit.skew import measured, skew_join
 from rowtide.toolkit.timeline import Timeline, earlier_max, running_sum
 
-# A keyed row has its `record_key`, a keyless change its `event`, and a table's last truncate neither.
+# A keyed row has its `record_key`, a keyless change its `event`, and a truncate neither.
 _ENTRY = ["table_id", "record_key", "event"]
 
 
@@ -111,7 +111,7 @@ class TypedMirror(StreamJob):
     def _absorb(
         self, changes: DataFrame, batch: Batch | None, park: Callable[[DataFrame], object]
     ) -> None:
-        """Store the last change of each row, which alone is decoded, and `park` what has no schema."""
+        """Decode and store only the last change of each row, and `park` what has no schema."""
         with cached(self._versioned(changes)) as versioned:
             known = versioned.where("table_id IS NOT NULL")
             payloads = changes.select("record_id", "op", "value")

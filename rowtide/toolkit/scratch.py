@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:
-    """Materialize `rows` and have Spark free their shuffles at once, not at some later collection."""
+    """Materialize `rows`, and have Spark free their shuffles at once rather than much later."""
     conf = rows.sparkSession.conf
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")

@@ -148,8 +148,8 @@ CASES = {
     "schema_column_changes": (
         {
             "schema_history": [
-                statement(1, "CREATE", ("a", "INT"), ("b", "CHAR", 5), ("c", "CHAR", 5), ("d", "INT")),
-                statement(2, "ALTER", ("a", "BIGINT"), ("b", "CHAR", 9), ("c", "CHAR", 2), ("e", "INT")),
+                statement(1, "CREATE", ("a", "INT"), ("b", "CHAR", 5), ("c", "CHAR", 5), ("d",)),
+                statement(2, "ALTER", ("a", "BIGINT"), ("b", "CHAR", 9), ("c", "CHAR", 2), ("e",)),
             ]
         },
         "column_name change breaking",
@@ -163,7 +163,7 @@ CASES = {
     ),
     "schema_drift": (
         {
-            "schema_history": [statement(2, "CREATE", ("id", "INT", None, False), ("note", "TEXT"))],
+            "schema_history": [statement(2, "CREATE", ("id", "INT", None, False), ("note",))],
             "cdc_records": [
                 event(1, "a", "c", None, {"id": 1}),
                 event(2, "a", "c", None, {"id": None, "note": None}),
@@ -249,8 +249,10 @@ CASES = {
     "breaking_change_impact": (
         {
             "schema_history": [statement(1, "CREATE", ("a", "INT")), statement(5, "ALTER")],
-            "cdc_config": [form("off", id=9, tbl="item")]
-            + [running(name, n, tbl="item") for n, name in enumerate(["at", "lags", "early", "new"])],
+            "cdc_config": [
+                form(name, id=n, tbl="item", running_status="STOP" if name == "off" else "RUNNING")
+                for n, name in enumerate(["at", "lags", "early", "new", "off"])
+            ],
             "offset_commits": [(1, uid("at", "item"), 5), (2, uid("lags", "item"), 2)],
             "cdc_records": [
                 record(6, None, connector=uid("lags", "item")),
@@ -280,8 +282,12 @@ CASES = {
     ),
     "log_retention_horizon": (
         {
-            "cdc_config": [running("a", 1), running("b", 2), form("c", id=3), running("d", 4, port="1")],
-            "offset_commits": [(1, uid("a"), 9), (2, uid("b"), 20), (3, uid("b"), 7), (4, uid("c"), 1)],
+            "cdc_config": [
+                running("a", 1), running("b", 2), form("c", id=3), running("d", 4, port="1")
+            ],
+            "offset_commits": [
+                (1, uid("a"), 9), (2, uid("b"), 20), (3, uid("b"), 7), (4, uid("c"), 1)
+            ],
         },
         "port captures purge_through_pos held_by",
         [("1", 1, None, 4), ("3306", 2, 7, 2)],

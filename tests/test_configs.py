@@ -73,7 +73,8 @@ def test_the_highest_possible_id_leaves_room_for_new_ones(spark, tmp_path):
     write_table(tmp_path, "cdc_config", [form(f"old{number}", id=number) for number in held])
     write_table(tmp_path, "config_requests", [form(f"new{n}", request_id=n) for n in range(3)])
     control.config_save(spark, str(tmp_path), f"{tmp_path}/out")
-    assert values_of(Table(spark, f"{tmp_path}/out/configs").read(), "id") == sorted([*held, 9, 10, 11])
+    stored = Table(spark, f"{tmp_path}/out/configs").read()
+    assert values_of(stored, "id") == sorted([*held, 9, 10, 11])
 
 
 @pytest.mark.parametrize("job", [control.config_save, control.run_status, control.status_update])

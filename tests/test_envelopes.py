@@ -148,7 +148,8 @@ def test_deep_nesting_does_not_bring_down_a_task(spark):
 def test_values_beyond_the_limits_of_the_parser_arrive_whole(spark, tmp_path):
     cells = [json.dumps("x" * 21_000_000), "[" * 30_000 + "1.50" + "]" * 30_000, "9" * 1001]
     images_written = [f'{{"cell":{cell}}}' for cell in cells] + ['{"' + "k" * 50_001 + '":null}']
-    rows = [record(n, with_after(image), record_key=str(n)) for n, image in enumerate(images_written)]
+    values = map(with_after, images_written)
+    rows = [record(number, value, record_key=str(number)) for number, value in enumerate(values)]
     write_table(tmp_path, "cdc_records", rows)
 
     log = capture.capture_change_log(spark, str(tmp_path))

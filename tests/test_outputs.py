@@ -313,7 +313,8 @@ def test_a_finished_load_ignores_redeliveries_and_takes_up_new_changes(spark, ou
     assert run(*first) == run(*first, first[0]) == [(2, 0, 0, 0, 0, 52), (1, 0, 1, 0, 0, 52)]
     # As many changes as before on the first day, but other ones.
     assert run(first[1], (3, 3, "c", 0)) == [(3, 0, 0, 0, 0, 53), (0, 1, 1, 0, 0, 52)]
-    assert rows_of(merge.table(), "invoice_id", "last_pos")[:4] == [(1, 1), (2, 2), (3, 9), (11, None)]
+    table = rows_of(merge.table(), "invoice_id", "last_pos")
+    assert table[:4] == [(1, 1), (2, 2), (3, 9), (11, None)]
     written = spark.read.parquet(Table(spark, f"{out}/table").folders()[-1])
     assert values_of(written, "invoice_id") == [2, 3]
 

@@ -3,6 +3,7 @@
 from base64 import b64encode
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql.types import DecimalType
@@ -22,9 +23,8 @@ def test_a_decimal_is_written_in_its_fewest_bytes(spark, precision, scale):
     edges = [sign * 2**bits + step for bits in range(127) for sign in (1, -1) for step in (-1, 0)]
     numbers = [n for n in [*edges, 10**precision - 1, 1 - 10**precision] if abs(n) < 10**precision]
     data_type, values = DecimalType(precision, scale), [Decimal(f"{n}E-{scale}") for n in numbers]
-    found = evaluate(
-        spark, lambda value: wire.encoded(value, data_type), data_type.simpleString(), [*values, None]
-    )
+    encode = partial(wire.encoded, data_type=data_type)
+    found = evaluate(spark, encode, data_type.simpleString(), [*values, None])
     shortest = [n.to_bytes(max(n, ~n).bit_length() // 8 + 1, signed=True) for n in numbers]
     assert found == [*(b64encode(data).decode() for data in shortest), None]
 

@@ -169,4 +169,4 @@ def test_a_stop_cancels_an_unfinished_load_and_a_start_completes_it(spark, tmp_p
         released.set()
         service.start(1)
         assert service.await_load(1) == service.await_load(2) == CaptureStatus("RUNNING")
-        assert [(load.is_complete(), load.envelopes.read().count()) for load in loads] == [(True, 5)] * 2
+        assert all(load.is_complete() and load.envelopes.read().count() == 5 for load in loads)

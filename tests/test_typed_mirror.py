@@ -98,9 +98,9 @@ def test_records_that_cannot_be_applied_are_kept(mirror):
         mirror.table("shop", "unknown")
 
 
-def mirrored(spark, folder, history, changes, renames=()) -> TypedMirror:
+def mirrored(spark, folder, history, changes) -> TypedMirror:
     typed = TypedMirror(spark, str(folder))
-    typed.load_schemas(frame(spark, "schema_history", history), frame(spark, "column_renames", renames))
+    typed.load_schemas(frame(spark, "schema_history", history))
     typed.apply(frame(spark, "cdc_records", changes), Batch("test", 0))
     return typed
 
@@ -120,7 +120,8 @@ def test_a_table_without_a_key_is_a_bag_of_rows(spark, tmp_path):
         statement(1, "CREATE", "item", {"word": "TEXT"}),
         statement(20, "ALTER", "item", {"word": "TEXT", "n": "INT"}),
     ]
-    assert rows_of(mirrored(spark, tmp_path, history, changes).table("shop", "item"), "word", "n") == [
+    bag = mirrored(spark, tmp_path, history, changes).table("shop", "item")
+    assert rows_of(bag, "word", "n") == [
         ("again", None), ("edited", 1), ("thrice", None), ("thrice", None)
     ]
 

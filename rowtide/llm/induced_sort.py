@@ -12,8 +12,9 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow.compute as pc
 
-from rowtide.llm.arrays import changes, expand
+from rowtide.llm.arrays import binary_array, changes, expand
 from rowtide.llm.external import PagedQueue, Workspace
 
 # A suffix tuple is one number: the suffix's position, and in its low bits the length of the prefix
@@ -21,6 +22,8 @@ from rowtide.llm.external import PagedQueue, Workspace
 COMMON_BITS = 16
 MAX_DEPTH = (1 << COMMON_BITS) - 1
 MAX_SYMBOLS = (1 << 30) - 1
+# A level is named in memory if it has at most so many symbols per item that memory holds.
+_SYMBOLS_PER_ITEM = 4
 
 Blocks = Iterator[np.ndarray]
 
@@ -72,13 +75,26 @@ class _Level:
 
     def name_valleys(self) -> tuple[np.ndarray, int]:
         """Number the stretches from valley to valley by their order; equal ones share a name."""
+        if not len(self.valleys):
+            return self.valleys, 0
+        fits = len(self.text) <= _SYMBOLS_PER_ITEM * self.space.memory_items
+        return self._name_in_memory() if fits else self._name_by_induction()
+
+    def _name_in_memory(self) -> tuple[np.ndarray, int]:
+        """Spell each stretch as the buckets of its suffixes, and sort the distinct spellings."""
+        spelled = np.insert(self.bucket, self.valleys, self.bucket[self.valleys]).byteswap(True)
+        starts = self.valleys + np.arange(1, len(self.valleys) + 1)
+        stretches = binary_array(spelled, np.append(starts, len(spelled))).dictionary_encode()
+        ranks = pc.rank(stretches.dictionary).to_numpy().astype(np.int32) - 1
+        return ranks[stretches.indices.to_numpy()], len(ranks)
+
+    def _name_by_induction(self) -> tuple[np.ndarray, int]:
+        """Inducing from the valleys in any order sorts them by their stretches."""
         valleys, space = self.valleys, self.space
         number_at = space.zeros(len(self.text) // 2 + 1, np.int32)
         for block in space.blocks(len(valleys)):
             number_at[valleys[block] >> 1] = np.arange(block.start, block.stop)
         names, distinct, previous = space.zeros(len(valleys), np.int32), 0, len(valleys) - 1
-        if not len(valleys):
-            return names, distinct
 
         seeds = (valleys[b].astype(np.int64) << COMMON_BITS for b in space.blocks(len(valleys)))
         for tuples in self.induce(seeds, 0):
@@ -120,12 +136,12 @@ class _Level:
         queue = PagedQueue(int(free[-1]), self.space)
         prefixes = _Prefixes(len(sizes), depth, self.space)
 
-        def line_up(positions: np.ndarray) -> tuple[np.ndarray, ...]:
+        def line_up(positions: np.ndarray, nearly_sorted: bool = False) -> tuple[np.ndarray, ...]:
             """A stable order by bucket, and in it the buckets, their firsts and the priorities."""
             buckets = self.bucket[positions].astype(np.int64)
             turn = np.arange(len(positions))
             keys = (buckets if forwards else len(sizes) - 1 - buckets) << 32 | turn
-            keys.sort()
+            keys.sort(kind="stable" if nearly_sorted else None)
             buckets = keys >> 32
             is_first = changes(buckets)
             priorities = free[buckets] + turn - np.maximum.accumulate(turn * is_first)
@@ -133,7 +149,7 @@ class _Level:
             return keys & 0xFFFFFFFF, buckets, is_first, priorities
 
         for tuples in seeds:
-            order, _, _, priorities = line_up(tuples >> COMMON_BITS)
+            order, _, _, priorities = line_up(tuples >> COMMON_BITS, nearly_sorted=True)
             queue.push(priorities, tuples[order])
 
         empty_suffix = [np.array([len(self.text) << COMMON_BITS])] if forwards else []

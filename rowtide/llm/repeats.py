@@ -31,9 +31,9 @@ _REMAINDER = (
     "doc_id bigint, n_units bigint, n_removed bigint,"
     " spans array<struct<start: bigint, end: bigint>>, kept binary"
 )
-# Frequent minimisers are looked for in this share of the passages, where they must occur so many
-# times. That only balances the work.
-_SAMPLED, _MIN_SIGHTINGS = 0.05, 16
+# Frequent minimisers are looked for in this share of the documents, and later among all winners.
+# One with fewer runs than this is never split. Both only balance the work.
+_SAMPLED, _MIN_HOT_RUNS = 0.05, 256
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,7 @@ class Heat:
     window: int
     gram: int
     may_split: bool
+    sampled: float
 
     def runs(self) -> tuple[DataFrame, WindowSpec, Column]:
         """All runs of windows, the groups in which they meet, and whether a group is only a part.
@@ -53,8 +54,9 @@ class Heat:
         """
         runs = self._runs_of(self.passages)
         if self.may_split:
-            sample = self._runs_of(self.passages.sample(_SAMPLED, seed=0)).select("minimiser")
-            if hot := HotKeys.of(materialize(sample), ["minimiser"], smallest=_MIN_SIGHTINGS):
+            sample = self._runs_of(self.passages.sample(self.sampled, seed=0)).select("minimiser")
+            smallest = round(_MIN_HOT_RUNS * self.sampled)
+            if hot := HotKeys.of(materialize(sample), ["minimiser"], smallest=smallest):
                 part = F.pmod(F.xxhash64("doc_id"), hot.slice_count())
                 return runs, Window.partitionBy("minimiser", part), hot.is_hot()
         return runs, Window.partitionBy("minimiser"), F.lit(False)
@@ -112,7 +114,8 @@ def remove_repeats(
     grams = [max(window // 3, 1), window - window // 6, window, window]
     repeats = []
     for number, gram in enumerate(grams, 1):
-        heat = Heat(passages, units, window, gram, may_split=number < len(grams))
+        may_split, sampled = number < len(grams), _SAMPLED if number == 1 else 1.0
+        heat = Heat(passages, units, window, gram, may_split, sampled)
         verdicts = materialize_and_release(judge(heat))
         repeats.append(verdicts.where("data IS NULL"))
         passages = verdicts.where("data IS NOT NULL").drop("count")

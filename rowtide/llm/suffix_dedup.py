@@ -8,6 +8,7 @@ throughout, so it travels in one piece.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 from math import ceil
 from urllib.parse import unquote, urlparse
 
@@ -21,7 +22,7 @@ from rowtide.llm.corpus import shuffle_partitions
 from rowtide.llm.external import Workspace
 from rowtide.llm.induced_sort import COMMON_BITS, MAX_DEPTH, Blocks, sort_suffixes
 from rowtide.llm.repeats import VERDICT, Heat, remove_repeats, verdicts_of
-from rowtide.toolkit.scratch import materialize, shared_root
+from rowtide.toolkit.scratch import materialize, materialize_and_release, shared_root
 from rowtide.toolkit.skew import skew_join
 
 WINDOW_BYTES = 100
@@ -62,7 +63,7 @@ def remove_repeated_bytes(
 
 
 def _judge(heat: Heat, shard_bytes: int, space: Workspace) -> DataFrame:
-    pieces, window = materialize(_pieces(heat)), heat.window
+    pieces, window = materialize_and_release(_pieces(heat)), heat.window
     size = F.sum(F.col("count") + window - 1)
     total = pieces.agg(size).first()[0] or 1
     shards = max(
@@ -81,11 +82,14 @@ def _judge(heat: Heat, shard_bytes: int, space: Workspace) -> DataFrame:
     # Repeated rows give the same piece twice, which must not count as its own repeat.
     packed = heat.pack(routed).repartition(shards, "bucket")
     packed = packed.groupBy("doc_id", "start", "bucket", "split").agg(F.min("data").alias("data"))
+    turn = F.row_number().over(Window.partitionBy("bucket", "data").orderBy("doc_id", "start"))
+    packed = packed.withColumn("is_copy", turn > 1)
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _sort_shard(small_batches(batches, "data"), window, space)
 
-    return packed.sortWithinPartitions("doc_id", "start").mapInArrow(sort_shard, VERDICT)
+    ordered = packed.sortWithinPartitions("is_copy", "doc_id", "start")
+    return ordered.mapInArrow(sort_shard, VERDICT)
 
 
 def _pieces(heat: Heat) -> DataFrame:
@@ -109,15 +113,20 @@ def _pieces(heat: Heat) -> DataFrame:
 def _sort_shard(
     batches: Iterator[pa.RecordBatch], window: int, space: Workspace
 ) -> Iterator[pa.RecordBatch]:
-    """Judge pieces that arrive in corpus order, so that earlier in the shard means earlier."""
-    arrived = []
+    """Judge pieces that arrive in corpus order, so that earlier in the shard means earlier.
+
+    Copies of a whole piece come last and add no suffixes, since they lose to it throughout.
+    """
+    arrived, copies = [], []
 
     def contents() -> Iterator[np.ndarray]:
-        for packed in batches:
-            pieces = Bytes(packed["data"])
-            # A copy, since a view would keep the batch's text in memory.
-            heads = packed.drop_columns("data").take(np.arange(len(packed)))
-            arrived.append((heads, pieces.bounds))
+        while not copies and (packed := next(batches, None)):
+            originals = packed["is_copy"].false_count
+            if originals < len(packed):
+                copies.append(packed.slice(originals))
+            pieces = Bytes(packed["data"][:originals])
+            # Taken rather than sliced, since a view would keep the batch's text in memory.
+            arrived.append((packed.drop_columns("data").take(np.arange(originals)), pieces.bounds))
             yield pieces.data
 
     text = space.join(contents(), np.uint8)
@@ -133,6 +142,10 @@ def _sort_shard(
     for (packed, bounds), data, state in zip(arrived, np.split(text, ends), np.split(states, ends)):
         repeated = state[state != _NO_WINDOW] == _REPEAT
         yield verdicts_of(packed, Bytes(binary_array(data, bounds)), window, repeated)
+    for packed in chain(copies, batches):
+        pieces = Bytes(packed["data"])
+        windows = len(pieces.data) - len(packed) * (window - 1)
+        yield verdicts_of(packed, pieces, window, np.ones(windows, bool))
 
 
 def _mark_firsts(suffixes: Blocks, states: np.ndarray, window: int) -> None:

@@ -1,7 +1,7 @@
 """Finding documents that hold a benchmark item, verbatim or slightly edited.
 
-Windows about as long as the items are looked up in a CGK index at every word of every text, and each
-collision is then checked by exact edit distance. The corpus is never shuffled.
+Windows about as long as the items are looked up in a CGK index at every word of every text, and
+each collision is then checked by exact edit distance. The corpus is never shuffled.
 """
 
 from collections import defaultdict
@@ -12,7 +12,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import Words, changes, expand, small_batches
@@ -47,8 +47,8 @@ def find_contamination(
     exact distance of the best passage found, the first on a tie, which ends before word `end_word`.
 
     Verbatim items are always found. Those at the largest distance are found with about the
-    probability `target_recall` or more. Items are searched for in blocks of about `block_bytes`,
-    each in one pass over the documents, which bounds what is broadcast.
+    probability `target_recall` or more. Items are searched for in blocks, each in one pass over the
+    documents. A block has at most `block_bytes` plus one item, which bounds what is broadcast.
 
     Items with fewer than `min_words` words, null ones included, are no evidence and never match.
     Neither do null or empty texts. Rows and items with null or repeated ids are each matched by
@@ -125,10 +125,14 @@ class _ItemIndex:
     def search(self, texts: pa.Array) -> dict[tuple[int, int], tuple[int, int]]:
         """By text and item: the distance of the best passage, and its end."""
         words, best = _normalized(texts), {}
-        row, item, start, stop = self._suspects(words)
-        passages = words.strings(start, stop)
-        for row, item, start, passage in zip(row.tolist(), item.tolist(), start, passages):
-            edits, end = best_passage(self._spelled[item].split(), passage.split())
+        rows, items, starts, stops = self._suspects(words)
+        passages = map(bytes.split, words.strings(starts, stops))
+        for row, item, start, passage in zip(rows.tolist(), items.tolist(), starts, passages):
+            wanted = self._spelled[item].split()
+            # Each word that the passage lacks takes an edit, which settles most chance collisions.
+            if len(set(wanted).difference(passage)) > self.allowed[item]:
+                continue
+            edits, end = best_passage(wanted, passage)
             if edits <= self.allowed[item]:
                 found = edits, int(start - words.bounds[row]) + end
                 best[row, item] = min(best.get((row, item), found), found)
@@ -158,11 +162,12 @@ class _ItemIndex:
 def _hits(docs: DataFrame, benchmark: DataFrame, block_bytes: int, settings: tuple) -> DataFrame:
     valid_text = F.make_valid_utf8("text").alias("text")
     texts = texts_of(docs).select(*ROW_KEY, valid_text)
-    items = benchmark.select(F.col("item_id").cast("bigint"), valid_text).dropna(subset="text")
-    blocks = ceil((items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / block_bytes)
+    items = benchmark.select(F.col("item_id").cast("bigint"), valid_text)
+    items = items.dropna(subset="text").distinct()
+    blocks = _count_blocks(items, block_bytes)
 
     def search_for(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()
+        own = items.where(_block(blocks) == block)
         shared = share(docs.sparkSession, _ItemIndex(own.toArrow(), *settings))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,6 +187,20 @@ def _hits(docs: DataFrame, benchmark: DataFrame, block_bytes: int, settings: tup
     return reduce(DataFrame.union, map(search_for, range(blocks)))
 
 
+def _count_blocks(items: DataFrame, block_bytes: int) -> int:
+    size, blocks = F.octet_length("text") + 1, 1
+    while True:
+        loads = items.groupBy(_block(blocks)).agg((F.sum(size) - F.max(size)).alias("load"))
+        fullest = loads.agg(F.max("load")).first()[0] or 0
+        if fullest <= block_bytes:
+            return blocks
+        blocks = ceil(blocks * fullest / block_bytes)
+
+
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+
+
 def _normalized(texts: pa.Array) -> Words:
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
     return Words(pc.replace_substring_regex(texts, _UNSPACED_SCRIPTS, r" \0 "), _SEPARATORS)

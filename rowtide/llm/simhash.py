@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from rowtide.llm.arrays import Words, expand, small_batches
+from rowtide.llm.arrays import Words, bounds_of, small_batches
 from rowtide.llm.corpus import ROW_KEY, join_rows, texts_of
 from rowtide.llm.vantage_tree import link_close
 from rowtide.toolkit.components import connected_components
@@ -24,6 +24,8 @@ from rowtide.toolkit.skew import skew_join
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE, SEED = 4, 4, 42
 
+_ROWS_AT_ONCE, _SHINGLES_AT_ONCE = 1024, 1 << 18
+
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     """Each row's `ROW_KEY` and its `fingerprint` as a signed 64-bit number.
@@ -35,8 +37,8 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            for low in range(0, len(batch), 1024):
-                rows = batch.slice(low, 1024)
+            for low in range(0, len(batch), _ROWS_AT_ONCE):
+                rows = batch.slice(low, _ROWS_AT_ONCE)
                 found = _fingerprints(Words(pc.ascii_lower(rows["text"])), shingle)
                 yield rows.drop_columns("text").append_column("fingerprint", pa.array(found))
 
@@ -100,16 +102,18 @@ def _groups(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
 def _fingerprints(words: Words, shingle: int) -> np.ndarray:
     sizes = np.diff(words.bounds)
     counts = np.maximum(sizes - shingle + 1, sizes > 0)
-    row, offset = expand(counts)
-    starts = words.bounds[row] + offset
-    shingles = words.strings(starts, starts + np.minimum(sizes, shingle)[row])
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(row))
-
+    firsts = bounds_of(counts)
     # Counting byte values first and bits afterwards takes 8 passes over the hashes instead of 64.
-    bits_of_byte = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
-    votes = [
-        np.bincount(256 * row + byte, minlength=256 * len(sizes)).reshape(-1, 256) @ bits_of_byte
-        for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
-    majority = 2 * np.hstack(votes) > counts[:, None]
+    tallies = np.zeros((8, len(sizes) * 256))
+    for low in range(0, firsts[-1], _SHINGLES_AT_ONCE):
+        number = np.arange(low, min(low + _SHINGLES_AT_ONCE, firsts[-1]))
+        row = np.searchsorted(firsts, number, "right") - 1
+        starts = words.bounds[row] + number - firsts[row]
+        shingles = words.strings(starts, starts + np.minimum(sizes, shingle)[row])
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(row))
+        for tally, byte in zip(tallies, hashes.view(np.uint8).reshape(-1, 8).T):
+            tally += np.bincount(256 * row + byte, minlength=len(tally))
+
+    bits_of_byte = np.arange(256)[:, None] >> np.arange(8) & 1
+    majority = 2 * np.hstack(tallies.reshape(8, -1, 256) @ bits_of_byte) > counts[:, None]
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()

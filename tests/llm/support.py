@@ -19,7 +19,8 @@ CLASHING = (
 
 def prose(seed: int, count: int) -> str:
     random = Random(seed)
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(2, 4))) for _ in range(count))
+    words = (random.choices(_SYLLABLES, k=random.randint(2, 4)) for _ in range(count))
+    return " ".join(map("".join, words))
 
 
 def words_of(text: str | None) -> list[str]:

@@ -30,7 +30,8 @@ def brute_force(item: list, words: list) -> tuple[int, int]:
 def edited(text: str, edits: int, random: Random) -> str:
     words = text.split()
     for number in range(edits):
-        place, (dropped, added) = random.randrange(len(words)), random.choice([(1, 1), (1, 0), (0, 1)])
+        place = random.randrange(len(words))
+        dropped, added = random.choice([(1, 1), (1, 0), (0, 1)])
         words[place : place + dropped] = [f"edit{number}"] * added
     return " ".join(words)
 
@@ -77,7 +78,8 @@ def test_edited_items_are_found_at_the_target_recall_and_nothing_else_is(spark):
 
 def test_case_punctuation_and_odd_rows_do_not_hide_an_item(spark):
     question, chinese = "Which ferry leaves Ærø first, and why?", "今天下午三点在图书馆见面"
-    items = [(1, question), (1, question), (2, chinese), (None, prose(1, 12)), (3, None), (4, "one")]
+    items = [(1, question), (1, question), (2, chinese), (None, prose(1, 12))]
+    items += [(3, None), (4, "one")]
     leaks = [
         (1, "«WHICH ferry\nleaves ærø first — and why»"),
         (2, f"他说：{chinese}吧。"),
@@ -90,7 +92,7 @@ def test_case_punctuation_and_odd_rows_do_not_hide_an_item(spark):
     clean = [(4, "no leak"), (5, "Which ferry leaves"), (6, "Ærø first, and why?"), *odd_rows()]
     docs, benchmark = corpus(spark, leaks + clean), frame(spark, ITEMS, items)
 
-    found = find_contamination(docs, benchmark, block_bytes=80)
+    found = find_contamination(docs, benchmark, block_bytes=45)
     assert tally(found, "doc_id", "item_id", "edits") == Counter(
         [(1, 1, 0), (2, 2, 0), (3, None, 0), (None, 1, 0), (4, 1, 0), (4, 1, 0)]
     )
@@ -99,7 +101,8 @@ def test_case_punctuation_and_odd_rows_do_not_hide_an_item(spark):
 
 def test_empty_tables_give_no_hits(spark):
     assert not find_contamination(corpus(spark, odd_rows()), frame(spark, ITEMS, [])).collect()
-    assert not find_contamination(corpus(spark, []), frame(spark, ITEMS, [(1, prose(1, 9))])).count()
+    benchmark = frame(spark, ITEMS, [(1, prose(1, 9))])
+    assert not find_contamination(corpus(spark, []), benchmark).collect()
 
 
 def test_the_job_finds_every_verbatim_item(spark, sample_dir):

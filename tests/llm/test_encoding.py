@@ -11,7 +11,8 @@ from rowtide.llm.encoding import DEFAULT_TOKENIZER, Encoder
 
 _TRICKY = [*" \n\t\r\x1c\x85\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "  ", "\n\n", "'s", "'"]
 _VISIBLE = ["the", "É", "à", "42", "?!", "😀", "漢", "<|endoftext|>", "x" * 50]
-_TEXTS = st.lists(st.sampled_from(_TRICKY + _VISIBLE) | st.text(max_size=3), max_size=20).map("".join)
+_PARTS = st.sampled_from(_TRICKY + _VISIBLE) | st.text(max_size=3)
+_TEXTS = st.lists(_PARTS, max_size=20).map("".join)
 
 
 @pytest.fixture(scope="module", params=[DEFAULT_TOKENIZER, "word_bpe_49k.json"])

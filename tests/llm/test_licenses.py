@@ -16,7 +16,8 @@ def scanned(spark, texts: list[str], catalog=None) -> list[tuple[str, bool]]:
 
 
 def test_every_known_wording_names_its_own_licence_and_no_other(spark):
-    assert scanned(spark, [text for _, text in wordings()]) == [(spdx, True) for spdx, _ in wordings()]
+    licenses, texts = zip(*wordings())
+    assert scanned(spark, texts) == [(spdx, True) for spdx in licenses]
 
 
 def test_layout_spelling_and_copyright_lines_do_not_matter(spark):
@@ -53,9 +54,9 @@ def test_a_catalog_may_hold_ties_repeats_and_nulls(strained):
 
 def test_odd_rows_get_the_digest_of_their_letters_and_digits(spark, assert_native):
     result = scan_licenses(corpus(spark, odd_rows()))
-    letters = {(n, text): "".join(filter(str.isalnum, text or "")).lower() for n, text in odd_rows()}
+    letters = [(n, "".join(filter(str.isalnum, text or ""))) for n, text in set(odd_rows())]
     assert tally(result) == Counter(
-        (doc_id, sha256(kept.encode()).hexdigest(), (), False) for (doc_id, _), kept in letters.items()
+        (doc_id, sha256(kept.lower().encode()).hexdigest(), (), False) for doc_id, kept in letters
     )
     assert_native(result)
 

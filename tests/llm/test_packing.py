@@ -89,5 +89,6 @@ def test_the_job_comes_within_a_hundredth_of_the_fewest_sequences(spark, sample_
     table = pq.read_table(f"{sample_dir}/documents.parquet")
     pieces = pieces_of(tokenizer, zip(table["doc_id"].to_pylist(), table["text"].to_pylist()), 1024)
     placed = jobs.best_fit_packing(spark, sample_dir).collect()
-    assert Counter(row[:5] for row in placed) == Counter((*head, crc32(ids)) for *head, ids in pieces)
+    expected = Counter((*head, crc32(ids)) for *head, ids in pieces)
+    assert Counter(row[:5] for row in placed) == expected
     assert len(sequences_of(placed, 1024)) <= 1.01 * sum(row.length for row in placed) / 1024

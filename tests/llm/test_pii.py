@@ -46,8 +46,8 @@ def inferred(spark, texts: list[str], **settings) -> set[tuple[str, str]]:
 
 
 def test_the_seed_rules_match_their_plain_form(strained, assert_native):
-    parts = [*"@.+- ()_é😀\n", "a", "b.c", "7", "25", "256", "0001", "1.2.3.4", "4111 1111 1111 1111"]
-    parts += ["a@b.c", "+1 (555) 010-9999", "99999999999"]
+    parts = [*"@.+- ()_é😀\n", "a", "b.c", "7", "25", "256", "0001", "1.2.3.4"]
+    parts += ["4111 1111 1111 1111", "a@b.c", "+1 (555) 010-9999", "99999999999"]
     scrambled = [(n, "".join(Random(n).choices(parts, k=30))) for n in range(400)]
     rows = [*scrambled, (500, "a@b.c_d@e.f 1.2.3.4.5.6.7.8 +4111111111119"), *odd_rows()]
     rows += [(None, "x@y.z"), (None, " x@y.z"), (501, "x@y.z"), (501, "x@y.z"), (501, "- x@y.z")]
@@ -70,7 +70,7 @@ def test_very_long_runs_neither_stall_nor_overflow_the_search(spark):
 
 def test_contexts_of_seeds_lead_to_identifiers_that_lead_to_further_contexts(strained):
     local = [f"020 7946 {n:04}" for n in range(30)]
-    texts = [f"{prose(n, 3)} please ring +44 20 7946 {n:04} {prose(n + 500, 3)}" for n in range(200)]
+    texts = [f"{prose(n, 3)} please ring +44 20 7946 {n:04} {prose(n + 1, 3)}" for n in range(200)]
     texts += [f"{prose(n, 3)} please ring {number} {prose(n, 2)}" for n, number in enumerate(local)]
     texts += [f"{prose(n, 3)} my mobile: {number}" for n, number in enumerate(local)]
     texts += ["my mobile: 07700-900123", "please ring twice", "please ring 12 times"]

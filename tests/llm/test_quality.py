@@ -6,7 +6,6 @@ from math import comb
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowtide.llm.quality import (
     BASE_COUNTS,
@@ -26,7 +25,7 @@ def base_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(5)}
     return (
         len(words),
         len("".join(words)),

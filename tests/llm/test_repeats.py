@@ -83,7 +83,7 @@ def test_equal_windows_have_one_minimiser_and_every_window_is_in_one_run():
     runs = minimiser_runs(np.concatenate(texts), bounds_of(list(map(len, texts))), 12, 4)
     seen, names = [], {}
     for text, minimiser, first, count, places in zip(*(part.tolist() for part in runs.values())):
-        windows = [texts[text][start : start + 12].tobytes() for start in range(first, first + count)]
+        windows = [texts[text][at : at + 12].tobytes() for at in range(first, first + count)]
         assert all(names.setdefault(window, minimiser) == minimiser for window in windows)
         assert places > 1 or len(set(windows)) == count
         seen += [(text, start) for start in range(first, first + count)]

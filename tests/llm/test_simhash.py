@@ -61,8 +61,8 @@ def planted_rows() -> list[tuple]:
     long = prose(1, 2000)
     near = [(20 - n, f"{long} {prose(n, n)}") for n in range(1, 6)]
     copies = [(n, prose(2, 50)) for n in range(100, 160)]
-    short = [(30, "Two WORDS"), (31, "two\n\nwords"), (32, "Ébène"), (33, "ébène"), (34, "a b c d e")]
-    return [*near, *copies, *short, *odd_rows()]
+    short = [(30, "Two WORDS"), (31, "two\n\nwords"), (32, "Ébène"), (33, "ébène")]
+    return [*near, *copies, *short, (34, "a b c d e"), *odd_rows()]
 
 
 def test_a_tree_finds_every_close_pair_and_skips_most_of_the_others():

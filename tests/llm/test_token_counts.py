@@ -70,9 +70,8 @@ def test_sections_are_cut_off_or_extended_to_fit_the_text(spark):
 
 
 def test_fields_are_counted_within_the_text_that_joins_them(spark):
-    records = frame(spark, "doc_id bigint, title string, note string, body string", [
-        (1, "Good news", None, "It works again")
-    ])
+    layout = "doc_id bigint, title string, note string, body string"
+    records = frame(spark, layout, [(1, "Good news", None, "It works again")])
     text, fields = joined_fields("title", "note", "body", separator=" ")
     counts = count_tokens(records.withColumn("text", text), fields)
     assert rows_of(counts, "section", "name", "n_tokens", "n_crossing") == (

@@ -17,7 +17,8 @@ def day(number: int | None):
 
 
 def lists(spark, entries):
-    return frame(spark, ENTRIES, [(*head, day(since), day(until)) for *head, since, until in entries])
+    dated = [(*head, day(since), day(until)) for *head, since, until in entries]
+    return frame(spark, ENTRIES, dated)
 
 
 def judged(spark, captures, entries):
@@ -84,11 +85,12 @@ def test_the_most_specific_entry_at_fetch_time_decides(spark):
 
 def test_a_hot_host_with_a_long_history_is_judged_as_by_brute_force(strained):
     random = Random(0)
-    hosts, paths = ["hot.test"] * 6 + ["m.hot.test", "a.test", "b.test"], ["", "", "/x", "/x/y", "/z"]
+    hosts = ["hot.test"] * 6 + ["m.hot.test", "a.test", "b.test"]
+    paths = ["", "", "/x", "/x/y", "/z"]
     entries = [
         (random.choice("pq"), random.choice(hosts) + random.choice(paths), random.choice(ACTIONS))
         + (since, random.choice([None, since + 9]))
-        for since in random.sample(range(400), 300)
+        for since in sorted(random.sample(range(400), 300))
     ]
     captures = [
         (page, random.choice(hosts) + random.choice(paths), random.randrange(420))
@@ -97,7 +99,7 @@ def test_a_hot_host_with_a_long_history_is_judged_as_by_brute_force(strained):
 
     def decisive(url: str, time: int) -> tuple:
         host, *path = url.split("/")
-        standing = {entry[:2]: entry for entry in sorted(entries, key=lambda e: e[3]) if entry[3] <= time}
+        standing = {entry[:2]: entry for entry in entries if entry[3] <= time}
         options = [(0, 0, False, None, None)]
         for name, rule, action, _, until in standing.values():
             domain, *prefix = rule.split("/")

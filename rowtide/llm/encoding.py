@@ -2,11 +2,13 @@
 
 import json
 import os
-from itertools import chain
+from collections.abc import Sequence
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -19,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 
 # Together these bound what one Python worker remembers, to about 100 MB.
 _MEMO_WORDS, _MEMO_WORD_BYTES = 600_000, 40
-_WORDS_PER_CALL = 4096
+_WORDS_PER_PHRASE, _PHRASES_PER_CALL = 8, 16
 
 
 def share_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -50,10 +52,11 @@ class Encoder:
         if not self._by_word:
             return _flatten([found.ids for found in self._encode(texts.to_pylist())], ID_TYPE)
         flat = Bytes(texts)
-        cuts = self._word_cuts(flat)
+        is_cut = self._word_edges(flat.data)
+        is_cut[flat.bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = binary_array(flat.data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = Bytes(pa.array(self._word_ids(distinct), pa.large_binary()).take(words.indices))
+        encoded = Bytes(self._word_ids(words.dictionary).take(words.indices))
         bounds = encoded.bounds[np.searchsorted(cuts, flat.bounds)] // ID_TYPE.itemsize
         return encoded.data.view(ID_TYPE), bounds
 
@@ -72,27 +75,33 @@ class Encoder:
         begun = np.cumsum((Bytes(texts).data & 0xC0) != 0x80, dtype=np.int32)
         return begun[edges[:-1]] - 1, begun[edges[1:] - 1]
 
-    def _word_cuts(self, flat: Bytes) -> np.ndarray:
-        spaces = np.flatnonzero((flat.data[2:] == ord(" ")) | (flat.data[2:] == ord("\n"))) + 2
-        is_cut = np.zeros(len(flat.data) + 1, bool)
-        is_cut[spaces] = ~self._ends_in_space[flat.data[spaces - 2], flat.data[spaces - 1]]
-        is_cut[flat.bounds] = True
-        return np.flatnonzero(is_cut)
-
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self._memo) > _MEMO_WORDS:
-            self._memo.clear()
-        ids = list(map(self._memo.get, words))
-        unknown = [place for place, known in enumerate(ids) if known is None]
-        for low in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[low : low + _WORDS_PER_CALL]
-            for place, found in zip(places, self._encode([words[p].decode() for p in places])):
-                ids[place] = np.array(found.ids, ID_TYPE).tobytes()
-                if len(words[place]) <= _MEMO_WORD_BYTES:
-                    self._memo[words[place]] = ids[place]
-        return ids
-
-    def _encode(self, texts: list[str]) -> list:
+    def _word_edges(self, data: np.ndarray) -> np.ndarray:
+        """For each place in some text: does white space follow a visible character there?"""
+        spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[spaces + 2] = ~self._ends_in_space[data[spaces], data[spaces + 1]]
+        return is_edge
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        known = pa.array(list(map(self._memo.get, np.asarray(words))), pa.binary())
+        new_words = words.filter(known.is_null())
+        new_ids = self._encode_words(Bytes(new_words))
+        # Frequent words come early, so a full memo is simply left as it is.
+        if len(self._memo) < _MEMO_WORDS:
+            is_short = pc.binary_length(new_words).to_numpy() <= _MEMO_WORD_BYTES
+            self._memo.update(zip(np.asarray(new_words)[is_short], np.asarray(new_ids)[is_short]))
+        return pc.replace_with_mask(known, known.is_null(), new_ids)
+
+    def _encode_words(self, words: Bytes) -> pa.Array:
+        """Each word's ids. Words that cannot merge share a phrase, and are told apart by length."""
+        is_break = ~self._word_edges(words.data)[words.bounds]
+        is_break[::_WORDS_PER_PHRASE] = True
+        phrases = np.asarray(binary_array(words.data, words.bounds[is_break]).cast(pa.string()))
+        encoded = chain.from_iterable(map(self._encode, batched(phrases, _PHRASES_PER_CALL)))
+        ids, _ = _flatten([found.ids for found in encoded], ID_TYPE)
+        return binary_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), words.bounds))
+
+    def _encode(self, texts: Sequence[str]) -> list:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -13,6 +13,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording a Python call site per column expression dominates the planning of wide jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams run in copies of the session and repeat the same plans, so compiled code is shared.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With the web page off, nobody reads the detailed plan that Spark would print for every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # A key with fewer rows than this is never spread over several tasks.

@@ -20,6 +20,8 @@ _SIDES = ["left", "right"]
 _CLAIM = "id bigint, left bigint, right bigint"
 # Granting outright is repeated only while it leaves at most this share of the claims waiting.
 _WORTH_REPEATING = 0.75
+# What a walk meets in turn: keys that earlier blocks took, claims, and keys that later blocks need.
+_INHERITED, _CLAIMED, _NEEDED = range(3)
 
 
 def numbered_keys(claims: DataFrame) -> DataFrame:
@@ -83,7 +85,8 @@ def _walk_components(claims: DataFrame, block_rows: int) -> DataFrame:
     keys that it took and they still need.
     """
     spark, ends = claims.sparkSession, [F.concat(F.lit(side), side) for side in _SIDES]
-    labels = materialize(connected_components(claims.select(F.lit(0), *ends).toDF("scope", *"ab")))
+    edges = claims.select(F.lit(0), *ends).toDF("scope", "a", "b")
+    labels = materialize(connected_components(edges))
     grouped = materialize(skew_join(claims.withColumn("node", ends[0]), labels, ["node"]))
     ranked = Timeline.of(grouped, ["component"], "id").scan(grouped, turn=running_count())
     block = F.floor((F.col("turn") - 1) / block_rows).alias("block")
@@ -120,13 +123,13 @@ def _walk(rows: DataFrame) -> DataFrame:
                 if component != current:
                     current, lefts, rights = component, set(), set()
                 is_free = left not in lefts and right not in rights
-                kept.append(phase == (1 if is_free else 2))
-                if is_free and phase < 2:
+                kept.append(phase == (_CLAIMED if is_free else _NEEDED))
+                if is_free and phase != _NEEDED:
                     lefts |= {left} - {None}
                     rights |= {right} - {None}
             yield batch.filter(kept).drop_columns("phase")
 
-    is_question = F.col("needed_in").isNotNull() if "needed_in" in rows.columns else F.lit(False)
-    phase = F.when(F.col("id").isNotNull(), 1).when(is_question, 2).otherwise(0)
+    is_needed = F.col("needed_in").isNotNull() if "needed_in" in rows.columns else F.lit(False)
+    phase = F.when(F.isnotnull("id"), _CLAIMED).when(is_needed, _NEEDED).otherwise(_INHERITED)
     ordered = rows.withColumn("phase", phase).repartition("component")
     return ordered.sortWithinPartitions("component", "phase", "id").mapInArrow(walk, rows.schema)

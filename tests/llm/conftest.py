@@ -1,5 +1,7 @@
+import inspect
 import os
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,6 +10,37 @@ from tokenizers import Tokenizer
 from rowtide.llm.encoding import DEFAULT_TOKENIZER
 from tests.support import plan_of
 
+_SHARED_FIXTURES = {"spark", "strained", "sample_dir", "tokenizer"}
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Run the Spark tests that need no fixture of their own side by side, when the first is due.
+
+    Small jobs spend most of their time planning on one core, so this saves minutes.
+    """
+
+    def parameters(item) -> dict:
+        return item.callspec.params if hasattr(item, "callspec") else {}
+
+    def fixtures(item) -> set[str]:
+        return set(inspect.signature(item.obj).parameters) - set(parameters(item))
+
+    def can_share(item) -> bool:
+        is_neighbour = item.path.parent == pyfuncitem.path.parent
+        return is_neighbour and set() < fixtures(item) <= _SHARED_FIXTURES
+
+    if not can_share(pyfuncitem):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        shared = {name: pyfuncitem._request.getfixturevalue(name) for name in _SHARED_FIXTURES}
+        with ThreadPoolExecutor(5) as pool:
+            for item in filter(can_share, pyfuncitem.session.items):
+                arguments = parameters(item) | {name: shared[name] for name in fixtures(item)}
+                item.stash[_OUTCOME] = pool.submit(item.obj, **arguments)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def tokenizer():

@@ -1,6 +1,6 @@
 """Quality rules whose cutoffs come with a guarantee on the share of good documents they reject.
 
-One part of the labelled documents proposes a cutoff per rule. The other part, the holdout, then
+One part of the labelled documents proposes rules and cutoffs. The other part, the holdout, then
 tests for each stratum how far these must be loosened (Angelopoulos et al., "Learn then test",
 2021). Everything runs in DataFrame functions.
 """
@@ -32,6 +32,8 @@ LOOSENINGS = (1.0, 1.1, 1.25, 1.5, 2.0, 3.0, 5.0, 10.0)
 _SPACE = r"\x20\x09-\x0D"
 _CUTOFF_STEPS = 200
 _FOLDS = 3
+# A proposed cutoff must catch so many bad documents for each good one that it costs.
+_BAD_PER_GOOD = 10
 
 
 def judge_quality(
@@ -97,24 +99,18 @@ def text_counts(texts: DataFrame) -> DataFrame:
 
 
 def propose_cutoffs(labelled: DataFrame) -> dict[str, float]:
-    """For each rule that helps at all, the cutoff that misjudges the fewest labelled documents.
+    """Rules and their cutoffs, each the best one for what those before it let through.
 
-    It lies midway in the gap between the shares that it rejects and those that it accepts.
+    So a rule that only repeats another's catch is left out, and costs no good documents.
     """
-    steps = F.create_map(
-        *[part for rule in RULES for part in (F.lit(rule), F.ceil(_share(rule) * _CUTOFF_STEPS))]
-    )
-    gains = (
-        labelled.select(F.explode(steps).alias("rule", "step"), "good")
-        .groupBy("rule", "step")
-        .agg(F.sum(F.when(F.col("good"), -1).otherwise(1)).alias("gain"))
-    )
-    downwards = Window.partitionBy("rule").orderBy(F.desc("step"))
-    midway = (F.col("step") - 1 + F.lead("step").over(downwards)) / (2 * _CUTOFF_STEPS)
-    options = gains.select(
-        "rule", F.sum("gain").over(downwards).alias("gain"), midway.alias("cutoff")
-    ).where("gain > 0 AND cutoff IS NOT NULL")
-    return dict(options.groupBy("rule").agg(F.max(F.struct("gain", "cutoff"))["cutoff"]).collect())
+    cutoffs = {}
+    while unused := [rule for rule in RULES if rule not in cutoffs]:
+        passing = labelled.where(F.size(_failed_rules(cutoffs, F.lit(1))) == 0)
+        best = _worthwhile_cutoffs(passing, unused).sort(F.desc("gain"), F.desc("cutoff"), "rule")
+        if (choice := best.first()) is None:
+            break
+        cutoffs[choice.rule] = choice.cutoff
+    return cutoffs
 
 
 def certify_cutoffs(
@@ -189,6 +185,18 @@ def _labelled(counts: DataFrame, labels: DataFrame) -> DataFrame:
     return counts.join(marks, "doc_id").groupBy(text).agg((F.max("quality") == 1).alias("good"))
 
 
+def _worthwhile_cutoffs(labelled: DataFrame, rules: list[str]) -> DataFrame:
+    """Each `rule` and `cutoff` with a `gain`; a cutoff lies midway between two shares that occur."""
+    steps = F.array(*[F.ceil(_share(rule) * _CUTOFF_STEPS) for rule in rules])
+    by_rule = F.explode(F.map_from_arrays(F.lit(rules), steps)).alias("rule", "step")
+    gain = F.sum(F.when(F.col("good"), -_BAD_PER_GOOD).otherwise(1))
+    gains = labelled.select(by_rule, "good").groupBy("rule", "step").agg(gain.alias("gain"))
+    downwards = Window.partitionBy("rule").orderBy(F.desc("step"))
+    midway = (F.col("step") - 1 + F.lead("step").over(downwards)) / (2 * _CUTOFF_STEPS)
+    options = gains.withColumns({"gain": F.sum("gain").over(downwards), "cutoff": midway})
+    return options.where("gain > 0 AND cutoff IS NOT NULL")
+
+
 def _share(rule: str) -> Column:
     part, whole = RULES[rule]
     return F.col(part) / F.greatest(whole, F.lit(1))

@@ -13,6 +13,8 @@ from rowtide.llm.quality import (
     certify_cutoffs,
     drop_low_quality,
     judge_quality,
+    propose_cutoffs,
+    text_counts,
 )
 from tests.llm.support import corpus, odd_rows, prose, tally, words_of
 from tests.support import frame
@@ -60,6 +62,13 @@ def test_the_binomial_tail_is_exact(spark):
     assert found == pytest.approx(exact, rel=1e-9) and 0.07 < far < 0.08
 
 
+def test_a_rule_that_only_repeats_the_catch_of_another_is_not_proposed(spark):
+    rows = [(prose(n, 20), True) for n in range(30)] + [(f"{prose(1, 5)} 0123456789" * 2, True)]
+    rows += [(prose(n, 20).replace(" ", "# "), False) for n in range(30)]
+    cutoffs = propose_cutoffs(text_counts(frame(spark, "text string, good boolean", rows)))
+    assert list(cutoffs) == ["symbols"] and 0.05 < cutoffs["symbols"] < 0.08
+
+
 def test_each_stratum_gets_the_strictest_cutoffs_that_its_holdout_proves_safe(spark):
     def certified(**strata: list[int]) -> dict:
         rows = [(name, symbols, 100) for name, counts in strata.items() for symbols in counts]

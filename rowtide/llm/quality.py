@@ -32,8 +32,8 @@ LOOSENINGS = (1.0, 1.1, 1.25, 1.5, 2.0, 3.0, 5.0, 10.0)
 _SPACE = r"\x20\x09-\x0D"
 _CUTOFF_STEPS = 200
 _FOLDS = 3
-# A proposed cutoff must catch so many bad documents for each good one that it costs.
-_BAD_PER_GOOD = 10
+# A cutoff must catch so many bad documents for each good one that it costs, and a few more.
+_BAD_PER_GOOD, _MIN_GAIN = 10, 3
 
 
 def judge_quality(
@@ -186,7 +186,7 @@ def _labelled(counts: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _worthwhile_cutoffs(labelled: DataFrame, rules: list[str]) -> DataFrame:
-    """Each `rule` and `cutoff` with a `gain`; a cutoff lies midway between two shares that occur."""
+    """Each `rule` and `cutoff` with its `gain`; a cutoff lies midway between two shares seen."""
     steps = F.array(*[F.ceil(_share(rule) * _CUTOFF_STEPS) for rule in rules])
     by_rule = F.explode(F.map_from_arrays(F.lit(rules), steps)).alias("rule", "step")
     gain = F.sum(F.when(F.col("good"), -_BAD_PER_GOOD).otherwise(1))
@@ -194,7 +194,7 @@ def _worthwhile_cutoffs(labelled: DataFrame, rules: list[str]) -> DataFrame:
     downwards = Window.partitionBy("rule").orderBy(F.desc("step"))
     midway = (F.col("step") - 1 + F.lead("step").over(downwards)) / (2 * _CUTOFF_STEPS)
     options = gains.withColumns({"gain": F.sum("gain").over(downwards), "cutoff": midway})
-    return options.where("gain > 0 AND cutoff IS NOT NULL")
+    return options.where(F.col("gain") >= _MIN_GAIN).dropna()
 
 
 def _share(rule: str) -> Column:

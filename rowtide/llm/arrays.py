@@ -1,7 +1,7 @@
 """Batches of texts as flat arrays, so that Python tasks need no loop over bytes or words."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,13 @@ def small_batches(
     """The same rows in batches that hold at most `size` bytes of `column`, plus one row."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        for low, high in pairwise([*np.flatnonzero(changes(ends // size)), len(batch)]):
-            yield batch.slice(low, high - low)
+        yield from _split(batch, ends // size)
+
+
+def batches_by(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For each value of the number `key`, by which the rows are sorted, the batches of its rows."""
+    parts = (part for batch in batches for part in _split(batch, batch[key].to_numpy()))
+    return (group for _, group in groupby(parts, lambda part: part[key][0].as_py()))
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:
@@ -121,5 +126,10 @@ class Words:
         return pc.binary_replace_slice(closed, -1, len(self._data), b"")
 
 
+def _split(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for low, high in pairwise([*np.flatnonzero(changes(keys)), len(batch)]):
+        yield batch.slice(low, high - low)
+
+
 def _slices(data: bytes, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:
     return [data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]

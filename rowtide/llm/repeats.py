@@ -34,6 +34,8 @@ _REMAINDER = (
 # Frequent minimisers are looked for in this share of the documents, and later among all winners.
 # One with fewer runs than this is never split. Both only balance the work.
 _SAMPLED, _MIN_HOT_RUNS = 0.05, 256
+# Winners that one task could hold need no more splitting and go straight to the final.
+_FINAL_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -111,16 +113,18 @@ def remove_repeats(
     texts = texts_of(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
     named = texts.where("doc_id IS NOT NULL")
     passages = named.withColumn("start", F.lit(0).cast("bigint"))
-    grams = [max(window // 3, 1), window - window // 6, window, window]
-    repeats = []
-    for number, gram in enumerate(grams, 1):
-        may_split, sampled = number < len(grams), _SAMPLED if number == 1 else 1.0
-        heat = Heat(passages, units, window, gram, may_split, sampled)
+    heat = Heat(passages, units, window, max(window // 3, 1), may_split=True, sampled=_SAMPLED)
+    repeats, later_grams = [], [window - window // 6, window]
+    while True:
         verdicts = materialize_and_release(judge(heat))
         repeats.append(verdicts.where("data IS NULL"))
-        passages = verdicts.where("data IS NOT NULL").drop("count")
-        if passages.isEmpty():
+        winners = verdicts.where("data IS NOT NULL").drop("count")
+        size = winners.agg(F.sum(F.length("data"))).first()[0]
+        if not size:
             break
+        may_split = bool(later_grams) and size > _FINAL_BYTES
+        gram = later_grams.pop(0) if may_split else window
+        heat = Heat(winners, units, window, gram, may_split, sampled=1.0)
 
     span = F.struct("start", (F.col("start") + F.col("count") + window - 1).alias("end"))
     cuts = reduce(DataFrame.union, repeats).groupBy("doc_id")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import Bytes, binary_array, expand, small_batches
+from rowtide.llm.arrays import Bytes, batches_by, binary_array, expand, small_batches
 from rowtide.llm.corpus import shuffle_partitions
 from rowtide.llm.external import Workspace
 from rowtide.llm.induced_sort import COMMON_BITS, MAX_DEPTH, Blocks, sort_suffixes
@@ -27,9 +27,9 @@ from rowtide.toolkit.skew import skew_join
 
 WINDOW_BYTES = 100
 
-# A home, and a piece that travels to it, is at most about so much of one document.
-_PIECE_BYTES = 1 << 14
-_HOMES_PER_SHARD = 4
+# A home, and a piece that travels to it, is a stretch of one document with about so many runs.
+_RUNS_PER_PLACE = 256
+_SMALLEST_SHARD, _HOMES_PER_SHARD = 1 << 16, 4
 _NO_WINDOW, _REPEAT, _FIRST = range(3)
 
 
@@ -47,7 +47,7 @@ def remove_repeated_bytes(
     `n_bytes`, `n_removed`, the removed `spans` and the `kept` bytes, whose cuts may fall inside a
     character.
 
-    A task sorts about `shard_bytes`, at most a gigabyte. Arrays and queues of over `memory_items`
+    A shard has about `shard_bytes`, at most a gigabyte. Arrays and queues of over `memory_items`
     items go to `spill_dir`, a path that the executors have mounted. The default is the session's
     checkpoint folder if that is such a path; if it is not, shards are sorted in memory.
 
@@ -66,42 +66,42 @@ def _judge(heat: Heat, shard_bytes: int, space: Workspace) -> DataFrame:
     pieces, window = materialize_and_release(_pieces(heat)), heat.window
     size = F.sum(F.col("count") + window - 1)
     total = pieces.agg(size).first()[0] or 1
-    shards = max(
-        ceil(total / shard_bytes),
-        min(ceil(total / _PIECE_BYTES), shuffle_partitions(pieces.sparkSession)),
-    )
+    tasks = min(ceil(total / _SMALLEST_SHARD), shuffle_partitions(pieces.sparkSession))
+    shards_per_task = ceil(total / tasks / shard_bytes)
 
-    share = max(total / shards / _HOMES_PER_SHARD, min(4 * _PIECE_BYTES, shard_bytes))
-    homes = pieces.groupBy("home").agg(F.ceil(size / share).alias("slices"))
+    fair_share = total / tasks / shards_per_task / _HOMES_PER_SHARD
+    slices = F.ceil(size / max(fair_share, min(_SMALLEST_SHARD, shard_bytes)))
+    homes = pieces.groupBy("home").agg(slices.alias("slices"))
     crowded = materialize(homes.where(F.lit(heat.may_split) & (F.col("slices") > 1)))
     lot = F.pmod(F.xxhash64("home", "doc_id", "first"), "slices")
     routed = skew_join(pieces, crowded, ["home"], "left").withColumns(
         {"bucket": F.xxhash64("home", lot), "split": F.col("split") | F.col("slices").isNotNull()}
     )
 
-    # Repeated rows give the same piece twice, which must not count as its own repeat.
-    packed = heat.pack(routed).repartition(shards, "bucket")
-    packed = packed.groupBy("doc_id", "start", "bucket", "split").agg(F.min("data").alias("data"))
-    turn = F.row_number().over(Window.partitionBy("bucket", "data").orderBy("doc_id", "start"))
-    packed = packed.withColumn("is_copy", turn > 1)
-
-    def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sort_shard(small_batches(batches, "data"), window, space)
+    def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in batches_by(small_batches(batches, "data"), "shard"):
+            yield from _sort_shard(shard, window, space)
 
-    ordered = packed.sortWithinPartitions("is_copy", "doc_id", "start")
-    return ordered.mapInArrow(sort_shard, VERDICT)
+    return (
+        _with_copies_marked(heat.pack(routed).repartition(tasks, "bucket"))
+        .withColumn("shard", F.pmod("bucket", F.lit(shards_per_task)))
+        .sortWithinPartitions("shard", "is_copy", "doc_id", "start")
+        .mapInArrow(sort_shards, VERDICT)
+    )
 
 
 def _pieces(heat: Heat) -> DataFrame:
     """The runs whose minimiser occurs again, joined where they are adjacent and share a `home`."""
     runs, group, is_part = heat.runs()
-    place = F.xxhash64("doc_id", F.floor(F.col("first") / _PIECE_BYTES))
+    usual_run = (heat.window - heat.gram + 2) / 2
+    place = F.xxhash64("doc_id", F.floor(F.col("first") / (_RUNS_PER_PLACE * usual_run)))
     homed = runs.withColumn("split", is_part).withColumns(
         {"home": F.min(place).over(group), "places": F.sum("places").over(group)}
     )
     shared = homed.where(F.col("split") | (F.col("places") > 1)).withColumn("place", place)
 
     alike = ["doc_id", "start", "place", "home", "split"]
+    # Adjacent runs have skipped equally many windows of their document so far.
     ends = F.col("first") + F.col("count")
     skipped = ends - F.sum("count").over(Window.partitionBy(alike).orderBy("first"))
     distinct = shared.select(*alike, "first", "count").repartition("place").distinct()
@@ -110,6 +110,14 @@ def _pieces(heat: Heat) -> DataFrame:
     return pieces.drop("place", "skipped")
 
 
+def _with_copies_marked(packed: DataFrame) -> DataFrame:
+    """Say of each piece whether it `is_copy` of an earlier one in its bucket."""
+    # Repeated rows give the very same piece twice, which must not count as its own repeat.
+    once = packed.groupBy("doc_id", "start", "bucket", "split").agg(F.min("data").alias("data"))
+    turn = F.row_number().over(Window.partitionBy("bucket", "data").orderBy("doc_id", "start"))
+    return once.withColumn("is_copy", turn > 1)
+
+
 def _sort_shard(
     batches: Iterator[pa.RecordBatch], window: int, space: Workspace
 ) -> Iterator[pa.RecordBatch]:
@@ -130,8 +138,6 @@ def _sort_shard(
             yield pieces.data
 
     text = space.join(contents(), np.uint8)
-    if not arrived:
-        return
     ends = np.cumsum([bounds[-1] for _, bounds in arrived])
     states = space.zeros(len(text), np.uint8)
     for (_, bounds), state in zip(arrived, np.split(states, ends)):

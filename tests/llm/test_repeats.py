@@ -77,6 +77,14 @@ def crowded_rows() -> list[tuple]:
     return list(zip(Random(0).sample(range(10_000), len(texts)), texts))
 
 
+@pytest.fixture(params=["one heat, nothing sampled", "every heat, everything sampled"])
+def splitting(request, monkeypatch):
+    is_thorough = request.param.startswith("every")
+    monkeypatch.setattr(repeats, "_SAMPLED", float(is_thorough))
+    if is_thorough:
+        monkeypatch.setattr(repeats, "_FINAL_BYTES", 0)
+
+
 def test_equal_windows_have_one_minimiser_and_every_window_is_in_one_run():
     random = np.random.default_rng(0)
     texts = [random.integers(0, 2, size, np.uint8) for size in (0, 11, 12, 40_000, 3, 30_000, 0)]
@@ -108,9 +116,7 @@ def test_bytes_that_occur_earlier_are_removed(spark):
     assert [removed[doc_id] for doc_id in (3, 13, 15, 19, 9007)] == [0, 8997, 19_999, 0, 0]
 
 
-@pytest.mark.parametrize("sampled", [0.0, 1.0])
-def test_split_buckets_lose_no_passage(strained, monkeypatch, sampled):
-    monkeypatch.setattr(repeats, "_SAMPLED", sampled)
+def test_split_buckets_lose_no_passage(strained, splitting):
     rows = crowded_rows() + [(n, "la " * 12) for n in range(10_000, 12_000)]
     found = remove_repeated_passages(corpus(strained, rows), window=8, bucket_size=6)
     assert tally(found) == without_passages(rows, 8)
@@ -121,9 +127,7 @@ def test_a_bucket_larger_than_a_batch_remembers_its_first_occurrences(spark):
     assert tally(remove_repeated_passages(corpus(spark, rows), 3)) == without_passages(rows, 3)
 
 
-@pytest.mark.parametrize("sampled", [0.0, 1.0])
-def test_split_and_spilled_shards_lose_no_bytes(strained, monkeypatch, tmp_path, sampled):
-    monkeypatch.setattr(repeats, "_SAMPLED", sampled)
+def test_split_and_spilled_shards_lose_no_bytes(strained, splitting, tmp_path):
     rows = crowded_rows() + [(n, "=" * 45) for n in range(10_000, 12_000)]
     found = remove_repeated_bytes(corpus(strained, rows), 40, 8000, 2000, str(tmp_path))
     assert tally(found) == without_bytes(rows, 40)

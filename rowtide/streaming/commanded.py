@@ -57,48 +57,45 @@ class CommandedCaptures(StreamJob):
         return self._events.read()
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        if self._calls.has(batch):
-            return
         calls, records = (rows.dropna(subset=side).select(f"{side}.*") for side in rows.columns)
         found = with_image_json(events(records, having=_TABLE))
         with (
-            cached(calls),
+            cached(calls.groupBy(_CONFIG).agg(F.min("seq").alias("first_new"))) as called,
             cached(found.select(*_EVENT, "before_json", "after_json")) as found,
             cached(including_configs(found.select(_TABLE).distinct(), self._configs)) as routes,
-            cached(self._moves(calls, routes)) as moves,
-            cached(self._with_revisable(fan_out(found, routes, _TABLE), moves)) as due,
         ):
-            self._events.upsert(_rejudged(due, moves), batch)
-            self._calls.upsert(moves.where("is_new").select(_CALL), batch)
-
-    def _moves(self, calls: DataFrame, routes: DataFrame) -> DataFrame:
-        """Each `to_status` of the configurations in a batch, and the time `at` which it began.
-
-        The stored status comes first, with neither a time nor a `seq`.
-        """
-        involved = calls.select(_CONFIG).union(routes.select(_CONFIG)).distinct()
-        calls = calls.withColumn("is_new", F.lit(True))
+            if not self._calls.has(batch):
+                self._calls.upsert(self._effective(calls, called.select(_CONFIG)), batch)
+            due = fan_out(found, routes, _TABLE)
+            if self._events.exists():
+                due = due.unionByName(self._revisable(called), allowMissingColumns=True)
+            involved = called.select(_CONFIG).union(routes.select(_CONFIG)).distinct()
+            self._events.upsert(_rejudged(due, self._moves(involved)), batch)
+
+    def _effective(self, calls: DataFrame, called: DataFrame) -> DataFrame:
+        """The new calls that are let through, each leading to `to_status` `at` some time."""
+        calls = calls.withColumns({"is_new": F.lit(True), "msg": F.lit(None)})
         if self._calls.exists():
-            calls = calls.unionByName(self._calls.lookup(involved), allowMissingColumns=True)
-        configs = self._configs.join(involved.toDF("id"), "id", "semi")
-        log = CommandLog(calls.withColumn("msg", F.lit(None)), configs)
-        moves = log.timeline.scan(log.effective(), at=running_max(F.col("issued_at")))
-        stored = configs.select("id", "running_status").toDF("config_id", "to_status")
-        moves = moves.select(*_CALL, "is_new", "to_status", "at")
-        return moves.unionByName(stored, allowMissingColumns=True)
-
-    def _with_revisable(self, fresh: DataFrame, moves: DataFrame) -> DataFrame:
-        """Add the stored events that a new call can concern: all since the last stop up to it."""
-        if not self._events.exists():
-            return fresh
-        firsts = moves.where("is_new").groupBy(_CONFIG).agg(F.min("seq").alias("first_new"))
+            earlier = self._calls.lookup(called).select(_CALL)
+            calls = calls.unionByName(earlier, allowMissingColumns=True)
+        log = CommandLog(calls, self._configs.join(called.toDF("id"), "id", "semi"))
+        timed = log.timeline.scan(log.effective(), at=running_max(F.col("issued_at")))
+        return timed.where("is_new").select(*_CALL, "to_status", "at")
+
+    def _moves(self, involved: DataFrame) -> DataFrame:
+        """Each `to_status` of some configurations. The stored one has no time and no `seq`."""
+        stored = self._configs.select("id", "running_status").toDF("config_id", "to_status")
+        moves = self._calls.candidates(involved).unionByName(stored, allowMissingColumns=True)
+        return skew_join(moves, involved, _CONFIG, "semi")
+
+    def _revisable(self, called: DataFrame) -> DataFrame:
+        """The stored events that new calls can concern: all since the last stop up to the first."""
         is_stop = (F.col("to_status") == STOPPED) & (F.col("seq") <= F.col("first_new"))
-        called = skew_join(moves, firsts, _CONFIG).groupBy(_CONFIG)
-        called = called.agg(F.max(F.when(is_stop, F.col("at"))).alias("since"))
-        stored = skew_join(self._events.candidates(firsts), called, _CONFIG)
+        calls = skew_join(self._calls.candidates(called), called, _CONFIG)
+        stops = calls.groupBy(_CONFIG).agg(F.max(F.when(is_stop, F.col("at"))).alias("since"))
+        stored = skew_join(self._events.candidates(called), stops, _CONFIG)
         recent = stored.where(~(F.col("received_at") < F.col("since")).eqNullSafe(True))
-        revisable = self._events.merged(recent.drop("since"))
-        return fresh.unionByName(revisable, allowMissingColumns=True)
+        return self._events.merged(recent.drop("since"))
 
 
 def _rejudged(due: DataFrame, moves: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Tells rows apart even where their ids are null or repeated.
 ROW_KEY = ["doc_id", "text_hash"]
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """The `ROW_KEY` and a `text` that is never null."""
@@ -26,6 +28,21 @@ def join_rows(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return docs.join(findings, same, how)
 
 
+def beside_text(findings: DataFrame) -> DataFrame:
+    """Mark findings that grow with the corpus: a join neither broadcasts them nor sorts texts."""
+    return findings.hint("shuffle_hash")
+
+
+def map_texts(rows: DataFrame, function: Callable, layout: str) -> DataFrame:
+    """`mapInArrow` for rows with texts. Unless the session has a batch size, it gets a small one.
+
+    A task holds several copies of a batch outside the heap, which at Spark's default is too much.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")
+    return rows.mapInArrow(function, layout)
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute `value` once per row, however often `use` reads it, also inside lambdas."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import Words, changes, expand, small_batches
 from rowtide.llm.cgk import Walks, WindowIndex, word_pairs
-from rowtide.llm.corpus import ROW_KEY, join_rows, share, texts_of
+from rowtide.llm.corpus import ROW_KEY, join_rows, map_texts, share, texts_of
 from rowtide.toolkit.scratch import materialize
 
 # A window is the longest of these that fits into its item. Longer items are indexed in parts, one
@@ -180,7 +180,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, block_bytes: int, settings: tup
                     names = [*ROW_KEY, "item_id", "item_words", "edits", "end_word"]
                     yield pa.record_batch([*keys, *figures], names)
 
-        hits = materialize(texts.mapInArrow(search, _HIT))
+        hits = materialize(map_texts(texts, search, _HIT))
         shared.destroy()
         return hits
 

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import binary_array, bounds_of, expand, small_batches
-from rowtide.llm.corpus import shuffle_partitions, texts_of
+from rowtide.llm.corpus import map_texts, shuffle_partitions, texts_of
 from rowtide.llm.encoding import share_encoder
 from rowtide.toolkit.scratch import materialize
 
 CAPACITY, END_OF_DOCUMENT = 1024, 2
 
+_LOTS_PER_TASK = 8
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SLOT = ("length", "first_rank", "sequences", "first_sequence", "offset")
 
@@ -58,7 +59,7 @@ def cut_pieces(
             )
 
     texts = texts_of(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(cut, _PIECE)
+    return map_texts(texts, cut, _PIECE)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -70,7 +71,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     spark = pieces.sparkSession
     carried = [column for column in pieces.columns if column not in ("sequence_id", "offset")]
     # The lot is stored, so a task that is run again sees the same one.
-    lot = F.pmod(F.monotonically_increasing_id(), F.lit(shuffle_partitions(spark)))
+    lots = _LOTS_PER_TASK * shuffle_partitions(spark)
+    lot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(lots))
     dealt = materialize(pieces.select("length", lot.alias("lot"), F.struct(*carried).alias("row")))
 
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))

@@ -11,7 +11,7 @@ from codecs import BOM_UTF32_BE
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.corpus import ROW_KEY, bind, join_rows, texts_of
+from rowtide.llm.corpus import ROW_KEY, beside_text, bind, join_rows, texts_of
 from rowtide.toolkit.keyed import join_on, latest_by
 from rowtide.toolkit.scratch import materialize, materialize_all
 from rowtide.toolkit.skew import skew_join
@@ -107,7 +107,7 @@ def redact_pii(
         new = F.when(edits["tail"].isNull(), old).otherwise(updates.get(name))
         return new.alias(name) if name in updates else old
 
-    return join_rows(docs, edits, "left").select(*map(updated, docs.columns))
+    return join_rows(docs, beside_text(edits), "left").select(*map(updated, docs.columns))
 
 
 def bootstrap(edges: DataFrame, known: DataFrame, min_confidence: float, passes: int) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.corpus import ROW_KEY, bind, join_rows, texts_of
+from rowtide.llm.corpus import ROW_KEY, beside_text, bind, join_rows, texts_of
 from rowtide.toolkit.scratch import materialize
 from rowtide.toolkit.skew import skew_join
 
@@ -67,7 +67,8 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of `docs`, unchanged, but for those whose id and text `judge_quality` rejects."""
     verdicts = _verdicts(docs, labels, stratum, max_false_rejection, confidence)
-    return join_rows(docs, materialize(verdicts.where("NOT kept").select(ROW_KEY)), "left_anti")
+    rejected = materialize(verdicts.where("NOT kept").select(ROW_KEY))
+    return join_rows(docs, beside_text(rejected), "left_anti")
 
 
 def text_counts(texts: DataFrame) -> DataFrame:

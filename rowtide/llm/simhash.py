@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rowtide.llm.arrays import Words, bounds_of, small_batches
-from rowtide.llm.corpus import ROW_KEY, join_rows, texts_of
+from rowtide.llm.corpus import ROW_KEY, beside_text, join_rows, map_texts, texts_of
 from rowtide.llm.vantage_tree import link_close
 from rowtide.toolkit.components import connected_components
 from rowtide.toolkit.keyed import join_on
@@ -43,7 +43,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
                 yield rows.drop_columns("text").append_column("fingerprint", pa.array(found))
 
     layout = "doc_id bigint, text_hash bigint, fingerprint bigint"
-    return texts_of(docs).mapInArrow(fingerprint, layout)
+    return map_texts(texts_of(docs), fingerprint, layout)
 
 
 def near_duplicate_groups(
@@ -69,7 +69,7 @@ def drop_near_duplicates(
     groups = _groups(docs, shingle, max_distance)
     is_keeper = F.struct(*ROW_KEY) == F.struct(*[f"keeper.{name}" for name in ROW_KEY])
     keepers = materialize(groups.where(is_keeper).groupBy(ROW_KEY).count())
-    kept = join_rows(docs, keepers.where("count = 1"), "left_semi")
+    kept = join_rows(docs, beside_text(keepers.where("count = 1")), "left_semi")
     repeated = keepers.where("count > 1")
     if repeated.isEmpty():
         return kept

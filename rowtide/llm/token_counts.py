@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import bounds_of, changes, expand, small_batches
-from rowtide.llm.corpus import texts_of
+from rowtide.llm.corpus import map_texts, texts_of
 from rowtide.llm.encoding import share_encoder
 
 # Which section gets a token that touches several.
@@ -90,7 +90,7 @@ def count_tokens(
     wanted = line_sections(docs["text"]) if sections is None else sections
     texts = texts_of(docs, wanted.cast(_SECTIONS).alias("sections"))
     texts = texts.withColumn("text", F.make_valid_utf8("text"))
-    return _covering(texts).select("doc_id", "text", "sections").mapInArrow(count, _COUNTS)
+    return map_texts(_covering(texts).select("doc_id", "text", "sections"), count, _COUNTS)
 
 
 def _section(name: Column, length: Column) -> Column:

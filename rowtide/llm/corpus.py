@@ -7,10 +7,23 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.sources.files import read_table
+from rowtide.toolkit.parallel import estimated_bytes
+
 # Tells rows apart even where their ids are null or repeated.
 ROW_KEY = ["doc_id", "text_hash"]
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_MIN_TASK_BYTES, _SMALL_FILE_BYTES = 1 << 18, 1 << 27
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `documents`. One that is a single small file is shared out over the cores."""
+    docs = read_table(spark, data_dir, "documents")
+    size = estimated_bytes(docs)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    is_one_split = size < _SMALL_FILE_BYTES and len(docs.inputFiles()) == 1
+    return docs.repartition(tasks) if is_one_split and tasks > 1 else docs
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import pii
+from rowtide.llm.corpus import read_documents
 from rowtide.llm.decontamination import find_contamination
 from rowtide.llm.licenses import scan_licenses
 from rowtide.llm.packing import cut_pieces, pack
@@ -17,31 +18,30 @@ from rowtide.llm.substring_dedup import remove_repeated_passages
 from rowtide.llm.suffix_dedup import remove_repeated_bytes
 from rowtide.llm.token_counts import count_tokens
 from rowtide.sources.files import read_table
-from rowtide.toolkit.parallel import spread
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages of earlier ones."""
-    remainder = remove_repeated_passages(_documents(spark, data_dir))
+    remainder = remove_repeated_passages(read_documents(spark, data_dir))
     digest = F.sha2("text", 256).alias("kept_sha256")
     return remainder.select("doc_id", "n_words", "n_removed", digest)
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near copies."""
-    groups = near_duplicate_groups(_documents(spark, data_dir))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
-    pieces = cut_pieces(_documents(spark, data_dir))
+    pieces = cut_pieces(read_documents(spark, data_dir))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's tokens fall to its title and to each paragraph."""
-    return count_tokens(_documents(spark, data_dir))
+    return count_tokens(read_documents(spark, data_dir))
 
 
 def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spelled, ",")
 
     base = list(pii.SEED_PATTERNS)
-    return pii.find_pii(_documents(spark, data_dir)).select(
+    return pii.find_pii(read_documents(spark, data_dir)).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in base],
         F.sha2(listed(base), 256).alias("base_sha256"),
@@ -69,7 +69,7 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occur earlier."""
-    remainder = remove_repeated_bytes(_documents(spark, data_dir))
+    remainder = remove_repeated_bytes(read_documents(spark, data_dir))
     spans = F.size("spans").cast("bigint").alias("n_spans")
     digest = F.sha2("kept", 256).alias("kept_sha256")
     return remainder.select("doc_id", "n_bytes", "n_removed", spans, digest)
@@ -77,20 +77,17 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether the rules calibrated on `labels` keep it."""
-    verdicts = judge_quality(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    verdicts = judge_quality(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
     return verdicts.withColumn("failed_rules", F.array_join("failed_rules", ","))
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold an item of `benchmark`, with one row per item."""
-    return find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(read_documents(spark, data_dir), benchmark)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences that each document is or states."""
-    scanned = scan_licenses(_documents(spark, data_dir))
+    scanned = scan_licenses(read_documents(spark, data_dir))
     return scanned.withColumn("licenses", F.array_join("licenses", ","))
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import Bytes, Words, bounds_of, changes, small_batches
-from rowtide.llm.corpus import texts_of
+from rowtide.llm.corpus import beside_text, map_texts, texts_of
 from rowtide.llm.minimisers import minimiser_runs
 from rowtide.toolkit.scratch import materialize, materialize_and_release
 from rowtide.toolkit.skew import HotKeys
@@ -27,6 +27,7 @@ from rowtide.toolkit.skew import HotKeys
 VERDICT = "doc_id bigint, start bigint, count bigint, data binary"
 
 _RUN = "doc_id bigint, start bigint, minimiser bigint, first bigint, count bigint, places bigint"
+_PACKED = "bucket bigint, split boolean, doc_id bigint, start bigint, data binary"
 _REMAINDER = (
     "doc_id bigint, n_units bigint, n_removed bigint,"
     " spans array<struct<start: bigint, end: bigint>>, kept binary"
@@ -82,9 +83,8 @@ class Heat:
 
         run = F.struct("first", "count", "bucket", "split")
         wanted = runs.groupBy("doc_id", "start").agg(F.collect_set(run).alias("runs"))
-        return self.passages.join(_beside_text(wanted), ["doc_id", "start"]).mapInArrow(
-            cut, "bucket bigint, split boolean, doc_id bigint, start bigint, data binary"
-        )
+        marked = self.passages.join(beside_text(wanted), ["doc_id", "start"])
+        return map_texts(marked, cut, _PACKED)
 
     def _runs_of(self, passages: DataFrame) -> DataFrame:
         units, window, gram = self.units, self.window, self.gram
@@ -98,7 +98,7 @@ class Heat:
                     runs["first"] += rows["start"].to_numpy()
                     yield pa.record_batch({"doc_id": rows["doc_id"], "start": rows["start"]} | runs)
 
-        return passages.mapInArrow(find, _RUN)
+        return map_texts(passages, find, _RUN)
 
 
 def remove_repeats(
@@ -129,14 +129,14 @@ def remove_repeats(
     span = F.struct("start", (F.col("start") + F.col("count") + window - 1).alias("end"))
     cuts = reduce(DataFrame.union, repeats).groupBy("doc_id")
     cuts = cuts.agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    marked = named.join(_beside_text(cuts), "doc_id", "left")
+    marked = named.join(beside_text(cuts), "doc_id", "left")
     marked = marked.unionByName(texts.where("doc_id IS NULL"), allowMissingColumns=True)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "data"):
             yield _remainder(batch, units(batch["data"]))
 
-    return marked.mapInArrow(cut_out, _REMAINDER)
+    return map_texts(marked, cut_out, _REMAINDER)
 
 
 def verdicts_of(
@@ -162,11 +162,6 @@ def verdicts_of(
     return pa.record_batch(verdicts).filter(repeated[heads] | goes_on)
 
 
-def _beside_text(lists: DataFrame) -> DataFrame:
-    """Lists per document grow with the corpus, so they are never broadcast; nor is text sorted."""
-    return lists.hint("shuffle_hash")
-
-
 def _remainder(batch: pa.RecordBatch, text: Bytes | Words) -> pa.RecordBatch:
     """Merge each text's sorted `spans` where they touch, and remove them."""
     row = pc.list_parent_indices(batch["spans"]).to_numpy()

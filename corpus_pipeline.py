@@ -8,13 +8,13 @@ given. An empty table stays empty, and each operator states what it does with od
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm.corpus import read_documents
 from rowtide.llm.decontamination import drop_contaminated
 from rowtide.llm.packing import cut_pieces, pack
 from rowtide.llm.pii import redact_pii
 from rowtide.llm.quality import drop_low_quality
 from rowtide.llm.simhash import drop_near_duplicates
 from rowtide.sources.files import read_table
-from rowtide.toolkit.parallel import spread
 from rowtide.toolkit.scratch import materialize
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`; each reads the Parquet files that the one before wrote."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, spread(docs), sf_dir))
+        docs = materialize(stage(spark, docs, sf_dir))
     return docs

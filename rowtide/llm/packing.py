@@ -8,12 +8,14 @@ one-dimensional bin-packing problem", 1999; longest piece first as in Fleszar an
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.search import array_literal
 from rowtide.llm.arrays import binary_array, bounds_of, expand, small_batches
 from rowtide.llm.corpus import map_texts, shuffle_partitions, texts_of
 from rowtide.llm.encoding import share_encoder
@@ -70,10 +72,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     carried = [column for column in pieces.columns if column not in ("sequence_id", "offset")]
-    # The lot is stored, so a task that is run again sees the same one.
-    lots = _LOTS_PER_TASK * shuffle_partitions(spark)
-    lot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(lots))
-    dealt = materialize(pieces.select("length", lot.alias("lot"), F.struct(*carried).alias("row")))
+    # The draw is stored, so a task that is run again sees the same one.
+    draw = F.hash(F.monotonically_increasing_id()).alias("draw")
+    dealt = materialize(pieces.select("length", draw, F.struct(*carried).alias("row")))
 
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(dealt.groupBy(fitting).count().collect())
@@ -84,7 +85,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     # The plan's size is bounded by the capacity; see `plan_sequences`.
     turn = F.col("rank") - F.col("first_rank")
-    placed = _rank_by_length(dealt).join(F.broadcast(slots), "length")
+    placed = _rank_by_length(dealt, histogram).join(F.broadcast(slots), "length")
     placed = placed.where((turn >= 0) & (turn < F.col("sequences")))
     return placed.select("row.*", (F.col("first_sequence") + turn).alias("sequence_id"), "offset")
 
@@ -150,8 +151,13 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> list[dict]:
     return slots
 
 
-def _rank_by_length(dealt: DataFrame) -> DataFrame:
+def _rank_by_length(dealt: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0, lot by lot, as one length may hold most of them."""
+    per_lot = sum(histogram.values()) / (_LOTS_PER_TASK * shuffle_partitions(dealt.sparkSession))
+    lengths = range(1, max(histogram, default=0) + 1)
+    lot_counts = array_literal([ceil(histogram.get(n, 0) / per_lot) for n in lengths], "int")
+    dealt = dealt.withColumn("lot", F.pmod("draw", lot_counts[F.col("length") - 1]))
+
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
     lots = dealt.groupBy("length", "lot").count().select("length", "lot", earlier.alias("earlier"))
     in_lot = F.row_number().over(Window.partitionBy("length", "lot").orderBy("row")) - 1

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from rowtide.plans import audits, capture, control, feed, monitoring, replication, schemas
 from rowtide.session import build_session
+from rowtide.toolkit.scratch import temporary_stages
 
 _AREAS = (capture, feed, control, replication, audits, schemas, monitoring)
 # How to read a job parameter of each type from the command line.
@@ -65,8 +66,10 @@ def main(argv: Sequence[str] | None = None, areas: Sequence[ModuleType] = _AREAS
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
     job, result_dir = jobs(areas)[options.pop("job")], options.pop("result")
-    result = job(build_session(), **options)
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show()
+    spark = build_session()
+    with temporary_stages(spark):
+        result = job(spark, **options)
+        if result_dir:
+            result.write.parquet(result_dir)
+        else:
+            result.show()

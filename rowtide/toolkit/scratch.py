@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache, partial
 from tempfile import TemporaryDirectory
@@ -14,6 +14,9 @@ from rowtide.toolkit.parallel import run_together
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A property of the thread, which those started by `run_together` inherit.
+_SCOPE = "rowtide.stageScope"
+_stages_by_scope: dict[str, list[str]] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,10 +41,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, Parquet files let later steps read single columns, and they tell the
     optimizer their true size rather than an estimate that squares with every self-join.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _new_stage(rows.sparkSession))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove all that it materialized on the way."""
+    path = _new_stage(spark)
+    with temporary_stages(spark):
+        return _stored(build(), path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what this block materializes once it ends, also if it fails.
+
+    Write or collect the block's results inside it. Output tables stay, and so does whatever was
+    materialized before the block or by another job at the same time.
+    """
+    context, scope = spark.sparkContext, uuid4().hex
+    outer, _stages_by_scope[scope] = context.getLocalProperty(_SCOPE), []
+    context.setLocalProperty(_SCOPE, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, _stages_by_scope.pop(scope)):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:
@@ -75,6 +100,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_stage(spark: SparkSession) -> str:
+    path = new_folder(spark, "stage")
+    _stages_by_scope.get(spark.sparkContext.getLocalProperty(_SCOPE), []).append(path)
+    return path
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _process_folder() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="rowtide-", ignore_cleanup_errors=True)

@@ -17,6 +17,8 @@ _COUNTS = {CREATE: "creates", UPDATE: "updates", DELETE: "deletes"}
 _BURST_FACTOR, _BURST_SLACK = 4, 4
 # How many records' worth of belief in the fleet's daily rhythm a table starts with.
 _RHYTHM_PRIOR_RECORDS = 200
+# Days differ by more than chance, so only one below this share of its usual traffic can be slow.
+_SLOW_DAY_SHARE = 0.5
 
 
 def unusual_hours(records: DataFrame, threshold: float = 4.0, min_records: int = 10) -> DataFrame:
@@ -25,8 +27,9 @@ def unusual_hours(records: DataFrame, threshold: float = 4.0, min_records: int =
     Every table learns its hourly level, its rhythm over the day, its burstiness and its operation
     mix, with bursts clipped so that they do not pass for normal. `score` says by roughly how many
     standard deviations the traffic is off. A silence is judged as a whole, up to the end of the
-    feed, so even a slow table has a DROP once it lasts for enough `hours`. A SURGE or a MIX takes
-    at least `min_records` in the hour.
+    feed, so even a slow table has a DROP once it lasts for enough `hours`. Likewise, the hours of a
+    day that are unremarkable one by one are a DROP together if they bring less than half of what is
+    usual for the weekday. A SURGE or a MIX takes at least `min_records` in the hour.
     """
     hourly = materialize(
         events(records, EDIT_OPS, _TABLE)
@@ -42,7 +45,9 @@ def unusual_hours(records: DataFrame, threshold: float = 4.0, min_records: int =
     # A table has at most one row per hour of the calendar here.
     resumed = F.lead("hour").over(Window.partitionBy(*_TABLE).orderBy("hour"))
     hours = hourly.withColumn("resumed", F.coalesce(resumed, last_hour + 1)).join(norms, _TABLE)
-    findings = _odd_hours(hours, threshold, min_records).unionByName(_silences(hours))
+    judged = _odd_hours(hours, threshold, min_records)
+    findings = judged.unionByName(_silences(hours))
+    findings = findings.unionByName(_slow_days(judged, threshold), allowMissingColumns=True)
     return findings.where(F.col("kind").isNotNull() & (F.col("score") >= threshold)).select(
         *_TABLE,
         from_millis(F.col("hour") * HOUR_MS).alias("hour_start"),
@@ -58,8 +63,7 @@ def unusual_hours(records: DataFrame, threshold: float = 4.0, min_records: int =
 def _odd_hours(hours: DataFrame, threshold: float, min_records: int) -> DataFrame:
     """Each hour that had records, with the `kind` of its departure and its `score`."""
     seen, expected = F.col("records"), F.col("expected_by_hour")[_hour_of_day()]
-    # The Anscombe transform gives a count of any size a variance of one.
-    volume = 2 * (F.sqrt(seen + 3 / 8) - F.sqrt(expected + 3 / 8)) / F.sqrt("dispersion")
+    volume = _volume_score(expected)
     mix = F.sqrt(F.greatest(_mix_deviance(), F.lit(0.0)) / F.col("dispersion"))
     kind = F.when(volume <= -threshold, "DROP").when(
         seen >= min_records, F.when(volume >= threshold, "SURGE").otherwise("MIX")
@@ -71,19 +75,50 @@ def _odd_hours(hours: DataFrame, threshold: float, min_records: int) -> DataFram
 
 def _silences(hours: DataFrame) -> DataFrame:
     """The stretch without records after each hour that had some, scored as a DROP."""
+    start, end, (expected, score) = F.col("hour") + 1, F.col("resumed"), _following_silence()
+    silence = {"hour": start, "hours": end - start, "kind": F.lit("DROP"), "score": score}
+    nothing = dict.fromkeys(["records", *_COUNTS.values()], F.lit(0))
+    return hours.where(end > start).withColumns(silence | nothing | {"expected": expected})
+
+
+def _slow_days(judged: DataFrame, threshold: float) -> DataFrame:
+    """Each slow day, from its first record on, without the hours that are a DROP by themselves."""
+    missed, silence_score = _following_silence()
+    is_pause = silence_score < threshold
+    end = F.when(is_pause, F.col("resumed")).otherwise(F.col("hour") + 1)
+    days = (
+        judged.where("kind IS DISTINCT FROM 'DROP'")
+        .groupBy(*_TABLE, "dispersion", floor_div(F.col("hour"), 24).alias("day"))
+        .agg(
+            F.min("hour").alias("hour"),
+            (F.max(end) - F.min("hour")).alias("hours"),
+            F.sum(F.col("expected") + F.when(is_pause, missed).otherwise(0)).alias("expected"),
+            *[F.sum(name).alias(name) for name in ("records", *_COUNTS.values())],
+        )
+    )
+    same_weekday = Window.partitionBy(*_TABLE, F.pmod("day", F.lit(7)))
+    usual_share = F.median(F.try_divide("records", "expected")).over(same_weekday)
+    days = days.withColumn("expected", F.col("expected") * F.least(usual_share, F.lit(1.0)))
+    slow = days.where(F.col("records") < _SLOW_DAY_SHARE * F.col("expected"))
+    return slow.withColumns({"kind": F.lit("DROP"), "score": -_volume_score(F.col("expected"))})
+
+
+def _volume_score(expected: Column) -> Column:
+    # The Anscombe transform gives a count of any size a variance of one.
+    return 2 * (F.sqrt(F.col("records") + 3 / 8) - F.sqrt(expected + 3 / 8)) / F.sqrt("dispersion")
+
+
+def _following_silence() -> tuple[Column, Column]:
+    """How many records were expected between an hour and the next that had any, and the score."""
 
     def expected_before(hour: Column) -> Column:
         today = F.slice("expected_by_hour", 1, F.pmod(hour, F.lit(24)).cast("int"))
         return floor_div(hour, 24) * array_total("expected_by_hour") + array_total(today)
 
-    start, end = F.col("hour") + 1, F.col("resumed")
-    expected = expected_before(end) - expected_before(start)
+    expected = expected_before(F.col("resumed")) - expected_before(F.col("hour") + 1)
     # Where n bursts are expected, none comes with probability exp(-n); this is its normal quantile.
     bursts = F.greatest(expected / F.col("dispersion"), F.lit(2.0))
-    score = F.sqrt(2 * bursts - F.log(4 * pi * bursts))
-    silence = {"hour": start, "hours": end - start, "kind": F.lit("DROP"), "score": score}
-    nothing = dict.fromkeys(["records", *_COUNTS.values()], F.lit(0))
-    return hours.where(end > start).withColumns(silence | nothing | {"expected": expected})
+    return expected, F.sqrt(2 * bursts - F.log(4 * pi * bursts))
 
 
 def _usual_traffic(hourly: DataFrame) -> DataFrame:

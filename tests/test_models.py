@@ -144,3 +144,20 @@ def test_a_slow_table_that_falls_silent_drops_but_its_quiet_nights_do_not(spark)
     assert rows_of(found, "tbl", "hour_start", "hours", "kind") == [
         ("ended", at(hours=250), 86, "DROP"), ("steady", at(hours=100), 72, "DROP")
     ]
+
+
+def test_a_table_that_only_slows_down_drops_but_its_quiet_weekends_do_not(spark):
+    rates = {
+        "throttled": lambda hour: 2 if 48 <= hour < 96 else 9,
+        "weekdays": lambda hour: 9 if hour // 24 % 7 < 5 else 2,
+    }
+    rows = [
+        record(0, envelope(table=table), received_at=at(hours=hour))
+        for table, rate in rates.items()
+        for hour in range(21 * 24)
+        for _ in range(rate(hour))
+    ]
+    found = anomalies.unusual_hours(frame(spark, "cdc_records", rows))
+    assert rows_of(found, "tbl", "hour_start", "hours", "kind", "records") == [
+        ("throttled", at(days=2), 24, "DROP", 48), ("throttled", at(days=3), 24, "DROP", 48)
+    ]

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.envelopes import classify
 from rowtide.sinks.table import Table
-from rowtide.toolkit.keyed import join_on
+from rowtide.toolkit.keyed import join_on, latest_by
 from rowtide.toolkit.scratch import materialize
 
+_TOPIC_KEY = ["topic", "record_key"]
+
 
 class Archive:
     """Raw records in one folder per UTC day of arrival and outcome, with a manifest."""
@@ -51,19 +53,20 @@ def take_stock(stored: DataFrame) -> DataFrame:
 
 
 def compacted(records: DataFrame) -> DataFrame:
-    """The last record of each topic and key, with how many it `superseded`.
+    """The last record of each topic and key.
 
     A key whose last record is a tombstone vanishes. Records without a key all stay and are not
     shuffled.
     """
-    keys = ["topic", "record_key"]
-    others = F.struct(*[column for column in records.columns if column not in keys])
-    survivors = (
-        records.where(F.col("record_key").isNotNull())
-        .groupBy(*keys)
-        .agg(F.max_by(others, "record_id").alias("last"), (F.count("*") - 1).alias("superseded"))
-        .where(F.col("last.value").isNotNull())
-        .select(*keys, "last.*", "superseded")
-    )
-    keyless = records.where(F.col("record_key").isNull()).withColumn("superseded", F.lit(0))
-    return keyless.unionByName(survivors)
+    last = latest_by(records.where("record_key IS NOT NULL"), _TOPIC_KEY, "record_id")
+    return records.where("record_key IS NULL").union(last.where("value IS NOT NULL"))
+
+
+def with_superseded(survivors: DataFrame, records: DataFrame) -> DataFrame:
+    """Add how many of the `records` each survivor `superseded`, reading only their keys."""
+    others = (F.count("*") - 1).alias("superseded")
+    counts = records.where("record_key IS NOT NULL").groupBy(_TOPIC_KEY).agg(others)
+    keyed = survivors.where("record_key IS NOT NULL")
+    keyed = keyed.join(counts.where("superseded > 0"), _TOPIC_KEY, "left")
+    counted = survivors.where("record_key IS NULL").unionByName(keyed, allowMissingColumns=True)
+    return counted.fillna({"superseded": 0})

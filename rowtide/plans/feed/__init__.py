@@ -16,7 +16,7 @@ from rowtide.sources.files import read_table
 from rowtide.streaming.capture import ChangeLog
 from rowtide.streaming.delivery import DistinctRecords, OutboxRelay
 from rowtide.toolkit.parallel import run_together
-from rowtide.toolkit.scratch import cached, materialize
+from rowtide.toolkit.scratch import cached
 
 PARCEL_SCHEMA = "id bigint, stage string, weight_g bigint"
 
@@ -174,8 +174,6 @@ def compact_topics(spark: SparkSession, data_dir: str, out: str | None = None) -
     inspected, and records without a key all stay. Writes `compacted`.
     """
     records = raw_records(spark, data_dir)
-    survivors = materialize(retention.compacted(records))
-    Table(spark, f"{output_folder(spark, out)}/compacted").replace(
-        survivors.select(records.columns)
-    )
+    table = Table(spark, f"{output_folder(spark, out)}/compacted")
+    survivors = retention.with_superseded(table.replace(retention.compacted(records)), records)
     return survivors.select("record_id", "topic", "record_key", "pos", "value", "superseded")

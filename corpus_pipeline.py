@@ -15,7 +15,7 @@ from rowtide.llm.pii import redact_pii
 from rowtide.llm.quality import drop_low_quality
 from rowtide.llm.simhash import drop_near_duplicates
 from rowtide.sources.files import read_table
-from rowtide.toolkit.scratch import materialize
+from rowtide.toolkit.scratch import materialize_only
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`; each reads the Parquet files that the one before wrote."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`; each reads the Parquet files that the one before wrote.
+
+    Those files go once the stage has written its own. So the shared folder never holds more than
+    two versions of the corpus, and in the end none with personal data.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_documents(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        return materialize_only(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from rowtide.toolkit.scratch import CHECKPOINT_DIR
 from tests.llm.support import corpus, odd_rows, prose, tally
 from tests.support import arrow_table
 
@@ -43,6 +44,14 @@ def test_the_sequences_hold_exactly_the_clean_and_the_redacted_texts(spark, data
     assert texts == CLEAN | {304: f"{prose(304, 30)} write to [EMAIL]"}
 
 
+def test_only_the_packed_pieces_stay_in_the_shared_folder(spark, data_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set(CHECKPOINT_DIR, str(tmp_path))
+    pieces = corpus_pipeline.run(session, data_dir)
+    assert {file.as_uri() for file in tmp_path.rglob("*.parquet")} == set(pieces.inputFiles())
+
+
 @pytest.mark.parametrize(
     "name, dropped",
     [

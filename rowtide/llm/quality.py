@@ -25,6 +25,7 @@ RULES = {
     "short_words": ("n_words", "word_chars"),
     "duplicate_lines": ("n_dup_lines", "n_lines"),
     "repeated_words": ("n_repeat_words", "n_words"),
+    "stutters": ("n_stutters", "n_words"),
 }
 # The factors by which a stratum may loosen the proposed cutoffs.
 LOOSENINGS = (1.0, 1.1, 1.25, 1.5, 2.0, 3.0, 5.0, 10.0)
@@ -94,6 +95,7 @@ def text_counts(texts: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": bind(F.col("words"), _repeated_words),
+        "n_stutters": bind(F.col("words"), _stutters),
     }
     counted = split.withColumns({name: count.cast("bigint") for name, count in counts.items()})
     return counted.drop("text", "words", "lines", "rest")
@@ -208,6 +210,11 @@ def _failed_rules(cutoffs: Mapping[str, float], loosening: Column) -> Column:
     return F.array_compact(F.array(*failed).cast("array<string>"))
 
 
+def _stutters(words: Column) -> Column:
+    """How many words equal the one before them."""
+    return F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1)))
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that the text holds more than once."""
     firsts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)

@@ -69,6 +69,15 @@ def test_a_rule_that_only_repeats_the_catch_of_another_is_not_proposed(spark):
     assert list(cutoffs) == ["symbols"] and 0.05 < cutoffs["symbols"] < 0.08
 
 
+def test_stuttering_is_caught_although_no_window_repeats(spark):
+    rows = [(prose(n, 20), True) for n in range(30)] + [(f"{prose(1, 18)} had had", True)]
+    rows += [(re.sub(r"(\S+)", r"\1 \1", prose(n, 10)), False) for n in range(5)]
+    counts = text_counts(frame(spark, "text string, good boolean", rows))
+    assert tally(counts.where("NOT good"), "n_stutters", "n_repeat_words") == {(10, 0): 5}
+    cutoffs = propose_cutoffs(counts)
+    assert list(cutoffs) == ["stutters"] and 0.2 < cutoffs["stutters"] < 0.3
+
+
 def test_each_stratum_gets_the_strictest_cutoffs_that_its_holdout_proves_safe(spark):
     def certified(**strata: list[int]) -> dict:
         rows = [(name, symbols, 100) for name, counts in strata.items() for symbols in counts]

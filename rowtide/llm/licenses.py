@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.corpus import ROW_KEY, texts_of
-from rowtide.llm.known_licenses import wordings
+from rowtide.llm.known_licenses import DIGESTS, wordings
 from rowtide.toolkit.scratch import materialize
 
 # Spellings that mean the same, each with the one that stands for it.
@@ -42,12 +42,21 @@ _LIST_MARK = r"\(?(?:[0-9]{1,2}[.)]|[a-z]\))\x20"
 
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
-    """The `license` and `text` of each wording in `known_licenses`."""
-    entries = json.dumps([{"license": spdx, "text": text} for spdx, text in wordings()])
-    parsed = F.from_json(F.lit(entries), "array<struct<license: string, text: string>>")
+    """Each `license` in `known_licenses`, with a `text` or else with its `digest`."""
+    entries = [{"license": spdx, "text": text} for spdx, text in wordings()]
+    entries += [{"license": spdx, "digest": digest} for digest, spdx in DIGESTS.items()]
+    layout = "array<struct<license: string, text: string, digest: string>>"
+    parsed = F.from_json(F.lit(json.dumps(entries)), layout)
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalog from files named `<license>.txt`, which is how the SPDX list is published."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    spdx = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return files.select(spdx.alias("license"), F.col("value").alias("text"))
+
+
 def canonical_lines(text: Column) -> Column:
     """The letters and digits that carry a text's meaning, with only its line breaks between."""
     text = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_MARK})", "")
@@ -61,15 +70,14 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
     The digest is the SHA-256 of the entire canonical text. That text, each of its paragraphs and
     each of its lines are looked up in the `catalog` of (`license`, `text`), by default the built-in
-    one. A wording that several licences share names them all; null and empty ones are ignored.
+    one. An entry may give a `digest` in place of its text. A wording that several licences share
+    names them all; null and empty ones are ignored.
 
     A null or empty text has the digest of the empty string and no licence. Rows with null or
     repeated ids are scanned by their own text, and rows equal in id and text give one result.
     """
     catalog = builtin_catalog(docs.sparkSession) if catalog is None else catalog
-    known = catalog.select("license", _unbroken(canonical_lines(catalog["text"])).alias("unit"))
-    known = known.where("unit != '' AND license IS NOT NULL")
-    known = materialize(known.select("license", F.sha2("unit", 256).alias("digest")).distinct())
+    known = materialize(_digests(catalog))
 
     texts = texts_of(docs).select(*ROW_KEY, canonical_lines(F.col("text")).alias("lines"))
     paragraphs = F.transform(F.split("lines", r"\n\n++"), lambda lines: _unbroken(lines))
@@ -89,5 +97,12 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     ).drop("text_hash")
 
 
+def _digests(catalog: DataFrame) -> DataFrame:
+    wording = F.nullif(_unbroken(canonical_lines(catalog["text"])), F.lit(""))
+    given = [catalog["digest"].cast("string")] if "digest" in catalog.columns else []
+    digest = F.coalesce(F.sha2(wording, 256), *given)
+    return catalog.select("license", digest.alias("digest")).dropna().distinct()
+
+
 def _unbroken(lines: Column) -> Column:
     return F.replace(lines, F.lit("\n"))

@@ -2,13 +2,18 @@
 
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 from textwrap import fill, indent
 
-from rowtide.llm.known_licenses import TEXTS, wordings
-from rowtide.llm.licenses import scan_licenses
+import pytest
+
+from rowtide.llm.known_licenses import DIGESTS, TEXTS, wordings
+from rowtide.llm.licenses import read_catalog, scan_licenses
 from tests.llm.support import corpus, odd_rows, prose, tally
 from tests.support import frame
 
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def scanned(spark, texts: list[str], catalog=None) -> list[tuple[str, bool]]:
     rows = sorted(scan_licenses(corpus(spark, list(enumerate(texts))), catalog).collect())
@@ -20,6 +25,29 @@ def test_every_known_wording_names_its_own_licence_and_no_other(spark):
     assert scanned(spark, texts) == [(spdx, True) for spdx in licenses]
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system ships no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    apache, gpl = ((PUBLISHED / name).read_text() for name in ("Apache-2.0", "GPL-3"))
+    texts = [
+        apache.replace("[yyyy] [name of copyright owner]", "2021 Nobody Ltd."),
+        indent(apache.split("APPENDIX")[0], "# "),
+        gpl.replace("https:", "http:").upper(),
+        gpl.replace("no charge", "some charge"),
+    ]
+    expected = [("Apache-2.0", True), ("Apache-2.0", True), ("GPL-3.0-only", True), ("", False)]
+    assert scanned(spark, texts) == expected
+    texts += [file.read_text() for file in PUBLISHED.iterdir()]
+    named = {name for names, whole in scanned(spark, texts) if whole for name in names.split(",")}
+    assert named >= set(DIGESTS.values())
+
+
+def test_a_catalog_is_read_from_one_file_per_licence(spark, tmp_path):
+    (tmp_path / "Own-1.0.txt").write_text("Share it,\n\nbut name us.\n")
+    (tmp_path / "index.json").write_text("[1]")
+    found = scanned(spark, ["SHARE IT BUT NAME US", "[1]"], read_catalog(spark, str(tmp_path)))
+    assert found == [("Own-1.0", True), ("", False)]
+
+
 def test_layout_spelling_and_copyright_lines_do_not_matter(spark):
     mit = " ".join(TEXTS["MIT"].split())
     same = [

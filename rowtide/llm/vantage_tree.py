@@ -4,6 +4,10 @@ A node splits its points by their Hamming distance from one of them. By the tria
 search enters only the sides that its ball reaches (Yianilos, "Data structures and algorithms for
 nearest neighbor search in general metric spaces", 1993). The top of the tree, grown from a sample,
 cuts the fingerprints into shards; each shard grows the rest from its own members.
+
+Among evenly spread bits a search enters about n^0.75 of a tree's n leaves, so trees are kept small.
+Points at most r bits apart agree in one of any r + 1 disjoint blocks of bits. Where one tree would
+grow large, each value of each block therefore gets its own, which loses no pair.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, count, groupby
 from math import ceil, log2
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +29,13 @@ from rowtide.llm.corpus import share, shuffle_partitions
 MAX_SAMPLE = 1_000_000
 _SAMPLES_PER_SHARD, _SMALLEST_SHARD = 32, 512
 _LEAF_POINTS, _QUERIES_AT_ONCE = 128, 512
-_ROUTED_BATCHES, _PROBE_PARCELS = 256, 32
-_LARGEST_SINGLE_TREE, _KEYED_TREE = 1 << 24, 1 << 20
+_ROUTED_BATCHES, _PROBES_AT_ONCE = 256, 1 << 21
+# The size that the trees of a forest aim at: in shards for the top, in points within a shard.
+_TREE_SHARDS, _TREE_POINTS = 2, 1024
+# A forest holds each point once per block, which only pays for a tree so many times too large.
+_OVERSIZE = 16
+_ALL_BITS = (1 << 64) - 1
+_PARCEL = "block bigint, shard string, is_probe boolean, points binary"
 
 
 @dataclass
@@ -44,6 +54,9 @@ class Fork:
     outer: Fork | Leaf
 
 
+_NO_TREE = Leaf(0, np.zeros(0, np.uint64))
+
+
 def grow(points: np.ndarray, leaf_points: float, numbers: Iterator[int]) -> Fork | Leaf:
     """A tree over distinct points, split near the median distance until its leaves are small."""
     if len(points) <= max(leaf_points, 1):
@@ -85,6 +98,32 @@ def close_pairs(
                 yield asking[hits // len(leaf.points)], leaf.points[hits % len(leaf.points)]
 
 
+class Forest:
+    """Trees of about `size` points that find at least the close pairs equal in `agreed` bits."""
+
+    def __init__(self, points: np.ndarray, reach: int, agreed: int = 0, size: int = _TREE_POINTS):
+        varying = int(np.bitwise_or.reduce(points ^ points[:1]))
+        # Agreed bits divide the points without copying them, so they are used up first.
+        common = _lowest_bits(varying & agreed, (len(points) // size).bit_length())
+        width = _key_bits(len(points) >> common.bit_count(), size)
+        masks = [common | block for block in _blocks(varying & ~common, reach + 1, width)]
+        self._reach = reach
+        self._trees = {
+            mask: {key: grow(own, _LEAF_POINTS, count()) for key, own in _by_key(points, mask)}
+            for mask in masks
+        }
+
+    def close_pairs(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each query with each point in its reach, from the first block in which they agree."""
+        masks = np.array(list(self._trees), np.uint64)
+        for block, (mask, trees) in enumerate(self._trees.items()):
+            for key, own in _by_key(queries, mask):
+                for a, b in close_pairs(trees.get(key, _NO_TREE), own, self._reach):
+                    is_new = ((a ^ b)[:, None] & masks[:block]).all(axis=1)
+                    if is_new.any():
+                        yield a[is_new], b[is_new]
+
+
 def link_close(
     fingerprints: DataFrame, reach: int, shard_size: int = 1 << 21, key_bits: int | None = None
 ) -> DataFrame:
@@ -93,18 +132,17 @@ def link_close(
     `fingerprints` has one row per distinct `fingerprint` and is read three times. Every close pair
     is found, but a shard reports only enough links to connect them, so a dense cluster gives few.
 
-    Trees prune weakly among evenly spread bits: the work grows with about the power 1.75 of a
-    tree's size. Beyond 16 million fingerprints a forest is grown instead. Close fingerprints agree
-    in one of `reach` + 1 blocks of `key_bits` bits, so each value of each block gets its own tree.
-    Neither this nor `shard_size` changes the groups.
+    Each value of the first `key_bits` bits of each block has its own top tree. By default there are
+    enough of them that a fingerprint probes only a few shards, however many the cluster asks for.
+    Neither `key_bits` nor `shard_size` changes the groups.
     """
     spark, total = fingerprints.sparkSession, max(fingerprints.count(), 1)
+    members = min(shard_size, max(total / shuffle_partitions(spark), _SMALLEST_SHARD))
     if key_bits is None:
-        key_bits = ceil(log2(total / _KEYED_TREE)) if total > _LARGEST_SINGLE_TREE else 0
-    key_bits = min(key_bits, 64 // (reach + 1))
-    masks = {(1 << key_bits) - 1 << block * key_bits for block in range(reach + 1)}
+        key_bits = _key_bits(total / members, _TREE_SHARDS)
+    blocks = _blocks(_ALL_BITS, reach + 1, 64 if key_bits else 0)
+    masks = [_lowest_bits(block, key_bits) for block in blocks]
 
-    members = min(shard_size, max(total / shuffle_partitions(spark), _SMALLEST_SHARD))
     fraction = min(_SAMPLES_PER_SHARD / members, MAX_SAMPLE / total, 1.0)
     sample = np.sort(_numbers(fingerprints.sample(fraction, seed=0).toArrow()))
     shard_numbers = count()
@@ -117,20 +155,37 @@ def link_close(
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(batches, _ROUTED_BATCHES):
-            for mask in masks:
-                for key, points in _by_key(_numbers(pa.Table.from_batches(some)), mask):
-                    top = tops.value.get((mask, key), Leaf(0, points[:0]))
-                    yield from _parcels(top, f"{mask:x}/{key:x}", points, reach)
+            arrived = _numbers(pa.Table.from_batches(some))
+            for block, mask in enumerate(masks):
+                for key, points in _by_key(arrived, mask):
+                    top = tops.value.get((mask, key), _NO_TREE)
+                    yield from _parcels(top, block, key, points, reach)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for _, parcels in groupby(rows, lambda row: row["shard"]):
-            for a, b in _link_shard(parcels, reach):
+        for (block, _), parcels in groupby(rows, itemgetter("block", "shard")):
+            for a, b in _link_shard(parcels, reach, blocks[block]):
                 yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    routed = fingerprints.mapInArrow(route, "shard string, is_probe boolean, points binary")
-    shards = routed.repartition(shuffle_partitions(spark), "shard")
-    return shards.sortWithinPartitions("shard", "is_probe").mapInArrow(search, "a bigint, b bigint")
+    routed = fingerprints.mapInArrow(route, _PARCEL)
+    shards = routed.repartition(shuffle_partitions(spark), "block", "shard")
+    in_order = shards.sortWithinPartitions("block", "shard", "is_probe")
+    return in_order.mapInArrow(search, "a bigint, b bigint")
+
+
+def _key_bits(size: float, tree_size: int) -> int:
+    return ceil(log2(size / tree_size)) if size > _OVERSIZE * tree_size else 0
+
+
+def _blocks(usable: int, blocks: int, width: int) -> list[int]:
+    """Disjoint blocks of up to `width` of the `usable` bits. Blocks without bits are all one."""
+    bits = [1 << place for place in range(64) if usable >> place & 1]
+    width = min(width, len(bits) // blocks)
+    return sorted({sum(bits[block * width : (block + 1) * width]) for block in range(blocks)})
+
+
+def _lowest_bits(usable: int, width: int) -> int:
+    return _blocks(usable, 1, width)[0]
 
 
 def _numbers(table: pa.Table) -> np.ndarray:
@@ -145,7 +200,7 @@ def _by_key(points: np.ndarray, mask: int) -> Iterable[tuple[int, np.ndarray]]:
 
 
 def _parcels(
-    top: Fork | Leaf, name: str, points: np.ndarray, reach: int
+    top: Fork | Leaf, block: int, key: int, points: np.ndarray, reach: int
 ) -> Iterator[pa.RecordBatch]:
     """Send each point to its own shard, and as a probe to the lower ones that its ball overlaps.
 
@@ -153,8 +208,8 @@ def _parcels(
     """
 
     def parcel(shard: Leaf, is_probe: bool, places: np.ndarray) -> pa.RecordBatch:
-        columns = [f"{name}/{shard.number}"], [is_probe], [points[places].tobytes()]
-        return pa.record_batch(list(columns), ["shard", "is_probe", "points"])
+        columns = [block], [f"{key:x}/{shard.number}"], [is_probe], [points[places].tobytes()]
+        return pa.record_batch(list(columns), ["block", "shard", "is_probe", "points"])
 
     homes = np.zeros(len(points), np.int64)
     for shard, places in descend(top, points, 0):
@@ -165,27 +220,42 @@ def _parcels(
             yield parcel(shard, True, probes)
 
 
-def _link_shard(parcels: Iterable[dict], reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _link_shard(
+    parcels: Iterable[dict], reach: int, agreed: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Link each member to the smallest of its group here, and each probe to the groups it hits."""
     members = None
     for is_probe, rows in groupby(parcels, lambda row: row["is_probe"]):
         points = (np.frombuffer(row["points"], np.uint64) for row in rows)
         if not is_probe:
             members = np.sort(np.concatenate(list(points)))
-            tree, parent = grow(members, _LEAF_POINTS, count()), np.arange(len(members))
-            for a, b in close_pairs(tree, members, reach):
+            forest, parent = Forest(members, reach, agreed), np.arange(len(members))
+            for a, b in forest.close_pairs(members):
                 _unite(parent, members.searchsorted(a[a < b]), members.searchsorted(b[a < b]))
             leaders = members[_roots(parent, np.arange(len(members)))]
             yield members[members != leaders], leaders[members != leaders]
         elif members is not None:
-            for probes in batched(points, _PROBE_PARCELS):
-                for a, b in close_pairs(tree, np.concatenate(probes), reach):
+            for probes in _gathered(points, _PROBES_AT_ONCE):
+                for a, b in forest.close_pairs(probes):
                     b = leaders[members.searchsorted(b)]
                     order = np.lexsort((a, b))
                     order = order[changes(a[order], b[order])]
                     yield a[order], b[order]
 
 
+def _gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The parts, joined into arrays that have just reached `size`, and what is left at the end."""
+    waiting, total = [], 0
+    for part in parts:
+        waiting.append(part)
+        total += len(part)
+        if total >= size:
+            yield np.concatenate(waiting)
+            waiting, total = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
 def _roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     roots = parent[nodes]
     while ((above := parent[roots]) != roots).any():

@@ -3,13 +3,14 @@ from itertools import combinations, count
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from xxhash import xxh64_intdigest
 
 from rowtide.llm import jobs
 from rowtide.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from rowtide.llm.vantage_tree import close_pairs, descend, grow, link_close
+from rowtide.llm.vantage_tree import Forest, close_pairs, descend, grow, link_close
 from tests.llm.support import corpus, odd_rows, prose, tally, words_of
 from tests.support import frame
 
@@ -74,6 +75,38 @@ def test_a_tree_finds_every_close_pair_and_skips_most_of_the_others():
     assert compared < len(points) ** 2 / 3
 
 
+@pytest.mark.parametrize("tree_points", [1, 20, 10_000])
+@pytest.mark.parametrize("members", [slice(None), slice(None, None, 2), slice(40), slice(1)])
+def test_a_forest_finds_every_close_pair_exactly_once(members, tree_points):
+    queries = np.array(clustered_points(), np.uint64)
+    points = queries[members]
+    pairs = Forest(points, 4, size=tree_points).close_pairs(queries)
+    found = [pair for a, b in pairs for pair in zip(a, b)]
+    query, point = np.nonzero(np.bitwise_count(queries[:, None] ^ points) <= 4)
+    assert sorted(found) == list(zip(queries[query], points[point]))
+
+
+@pytest.mark.parametrize("agreed", [0b11, 0xFFF << 52])
+def test_a_forest_finds_the_close_pairs_that_share_its_agreed_bits(agreed):
+    points = np.array(clustered_points(), np.uint64)
+    pairs = Forest(points, 4, agreed, size=2).close_pairs(points)
+    found = {(a, b) for ends in pairs for a, b in np.transpose(ends).tolist() if a < b}
+    close = set(all_close(points.tolist()))
+    assert {(a, b) for a, b in close if not (a ^ b) & agreed} <= found <= close
+
+
+@pytest.mark.parametrize("shard_size", [4000, 1 << 21])
+def test_pairs_planted_among_many_fingerprints_are_all_linked(spark, shard_size):
+    random = np.random.default_rng(0)
+    points = random.integers(1 << 64, size=150_000, dtype=np.uint64)
+    places = random.random((2000, 64)).argsort()[:, :4].astype(np.uint64)
+    twins = points[:2000] ^ (np.uint64(1) << places).sum(axis=1)
+    table = pa.table({"fingerprint": np.append(points, twins).view(np.int64)})
+    links = link_close(spark.createDataFrame(table), 4, shard_size).collect()
+    planted = set(map(frozenset, zip(points.tolist(), twins.tolist())))
+    assert {frozenset(end % 2**64 for end in link) for link in links} == planted
+
+
 @pytest.mark.parametrize("shard_size, key_bits", [(10_000, 0), (40, 0), (40, 3), (10_000, 9)])
 def test_links_connect_the_same_groups_however_the_shards_fall(spark, shard_size, key_bits):
     points = clustered_points()

@@ -75,7 +75,8 @@ def _odd_hours(hours: DataFrame, threshold: float, min_records: int) -> DataFram
 
 def _silences(hours: DataFrame) -> DataFrame:
     """The stretch without records after each hour that had some, scored as a DROP."""
-    start, end, (expected, score) = F.col("hour") + 1, F.col("resumed"), _following_silence()
+    start, end = F.col("hour") + 1, F.col("resumed")
+    expected, score = _expected_until(end), _silence_score()
     silence = {"hour": start, "hours": end - start, "kind": F.lit("DROP"), "score": score}
     nothing = dict.fromkeys(["records", *_COUNTS.values()], F.lit(0))
     return hours.where(end > start).withColumns(silence | nothing | {"expected": expected})
@@ -83,16 +84,15 @@ def _silences(hours: DataFrame) -> DataFrame:
 
 def _slow_days(judged: DataFrame, threshold: float) -> DataFrame:
     """Each slow day, from its first record on, without the hours that are a DROP by themselves."""
-    missed, silence_score = _following_silence()
-    is_pause = silence_score < threshold
-    end = F.when(is_pause, F.col("resumed")).otherwise(F.col("hour") + 1)
+    pause_end = F.least("resumed", F.col("hour") - _hour_of_day() + 24)
+    end = F.when(_silence_score() < threshold, pause_end).otherwise(F.col("hour") + 1)
     days = (
         judged.where("kind IS DISTINCT FROM 'DROP'")
         .groupBy(*_TABLE, "dispersion", floor_div(F.col("hour"), 24).alias("day"))
         .agg(
             F.min("hour").alias("hour"),
             (F.max(end) - F.min("hour")).alias("hours"),
-            F.sum(F.col("expected") + F.when(is_pause, missed).otherwise(0)).alias("expected"),
+            F.sum(F.col("expected") + _expected_until(end)).alias("expected"),
             *[F.sum(name).alias(name) for name in ("records", *_COUNTS.values())],
         )
     )
@@ -108,17 +108,20 @@ def _volume_score(expected: Column) -> Column:
     return 2 * (F.sqrt(F.col("records") + 3 / 8) - F.sqrt(expected + 3 / 8)) / F.sqrt("dispersion")
 
 
-def _following_silence() -> tuple[Column, Column]:
-    """How many records were expected between an hour and the next that had any, and the score."""
+def _expected_until(end: Column) -> Column:
+    """How many records were expected after a row's hour and before the hour `end`."""
 
     def expected_before(hour: Column) -> Column:
         today = F.slice("expected_by_hour", 1, F.pmod(hour, F.lit(24)).cast("int"))
         return floor_div(hour, 24) * array_total("expected_by_hour") + array_total(today)
 
-    expected = expected_before(F.col("resumed")) - expected_before(F.col("hour") + 1)
+    return expected_before(end) - expected_before(F.col("hour") + 1)
+
+
+def _silence_score() -> Column:
     # Where n bursts are expected, none comes with probability exp(-n); this is its normal quantile.
-    bursts = F.greatest(expected / F.col("dispersion"), F.lit(2.0))
-    return expected, F.sqrt(2 * bursts - F.log(4 * pi * bursts))
+    bursts = F.greatest(_expected_until(F.col("resumed")) / F.col("dispersion"), F.lit(2.0))
+    return F.sqrt(2 * bursts - F.log(4 * pi * bursts))
 
 
 def _usual_traffic(hourly: DataFrame) -> DataFrame:

@@ -28,6 +28,14 @@ _BUCKET, _MAX_DEFAULT_BUCKETS = "group_bucket", 1024
 # A longer list of key ranges would cost more to evaluate than it saves.
 _MAX_KEY_RANGES = 64
 _COMMIT = "_commit"
+# Unlike Parquet, text is not compressed by default. Gzip cannot be split, so files stay small.
+_WRITE_OPTIONS = {
+    "text": {
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+        "maxRecordsPerFile": 250_000,
+    }
+}
 
 # The folders of a table after a write, given those it held and those just written.
 _PartsAfter = Callable[[list[str], list[str]], list[str]]
@@ -48,7 +56,7 @@ class _Layout(NamedTuple):
 
 
 class Table:
-    """A table of Parquet (or text) files.
+    """A table of Parquet (or gzipped text) files.
 
     `partition_by` gives one folder per value, for columns with few values. `group_by` is for
     columns with many, such as a table name: groups are hashed into the session's `TABLE_BUCKETS`
@@ -178,7 +186,8 @@ class Table:
         if folders:
             # Rebalancing gathers a small partition into one file and splits a large one.
             rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *group_by)
-        rows.write.save(f"{self._data}/{run}", file_format, partitionBy=folders or None)
+        writer = rows.write.options(**_WRITE_OPTIONS.get(file_format, {}))
+        writer.save(f"{self._data}/{run}", file_format, partitionBy=folders or None)
         return self._parts_of(run)
 
     def _parts_of(self, run: str) -> list[str]:

@@ -1,5 +1,6 @@
 """What jobs store besides their result, and what happens when they run again."""
 
+import gzip
 import json
 from datetime import date, datetime
 from decimal import Decimal
@@ -156,6 +157,16 @@ def test_an_interrupted_database_snapshot_redoes_only_unfinished_tables(spark, o
     assert rows_of(snapshot.profile()) == [("a", "id", 9, 0), ("b", "id", 9, 0)]
 
 
+def test_a_database_snapshot_is_compressed_in_files_that_tasks_can_share(spark, out):
+    snapshot = snapshots.DatabaseSnapshot(spark, out, "shop", ["a"])
+    snapshot.take(lambda name: spark.range(300_000, numPartitions=1), 1)
+    files = list(Path(out).rglob("part-*"))
+    plain_bytes = snapshot.read().agg(F.sum(F.octet_length("value"))).first()[0]
+    assert len(files) > 1 and sum(file.stat().st_size for file in files) < plain_bytes / 5
+    lines = [line for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
+    assert sorted(json.loads(line)["after"]["id"] for line in lines) == list(range(300_000))
+
+
 def test_a_redelivery_is_counted_but_not_written_again(spark, out, deliver):
     deliver(DistinctRecords(spark, out), 0, record(5, "x", pos=1), record(6, None, pos=1))
     distinct = DistinctRecords(spark, out)

@@ -42,7 +42,7 @@ def from_envelopes(values: DataFrame, row_type: StructType) -> DataFrame:
 
 
 class TableLoad:
-    """One table's initial load, in parts that an interrupted load need not read again."""
+    """One table's initial load, in gzipped parts that an interrupted load need not read again."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.envelopes = Table(spark, f"{output_dir}/envelopes", file_format="text")
@@ -61,7 +61,7 @@ class TableLoad:
 
 
 class DatabaseSnapshot:
-    """The snapshot feed of one database: lines of JSON in a folder per table."""
+    """The snapshot feed of one database: gzipped lines of JSON in a folder per table."""
 
     def __init__(self, spark: SparkSession, output_dir: str, db: str, tables: Sequence[str]):
         self.db = db

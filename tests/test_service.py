@@ -170,3 +170,14 @@ def test_a_stop_cancels_an_unfinished_load_and_a_start_completes_it(spark, tmp_p
         service.start(1)
         assert service.await_load(1) == service.await_load(2) == CaptureStatus("RUNNING")
         assert all(load.is_complete() and load.envelopes.read().count() == 5 for load in loads)
+
+
+def test_the_log_of_a_background_load_is_compressed(spark, tmp_path):
+    existing = frame(spark, "cdc_config", [form("a", id=1)])
+    handlers = {"MYSQL": from_tables(lambda _: [spark.range(5000), spark.range(5000)], 0)}
+    with CaptureService(spark, str(tmp_path), handlers, existing) as service:
+        service.start(1)
+        assert service.await_load(1) == CaptureStatus("RUNNING")
+        lines = values_of(TableLoad(spark, service.folder(1)).envelopes.read(), "value")
+    stored_bytes = sum(file.stat().st_size for file in tmp_path.rglob("envelopes/**/part-*"))
+    assert len(lines) == 10_000 and 0 < stored_bytes < sum(map(len, lines)) / 5

@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.llm import jobs, repeats
 from rowtide.llm.arrays import bounds_of
@@ -133,6 +134,22 @@ def test_split_and_spilled_shards_lose_no_bytes(strained, splitting, tmp_path):
     assert tally(found) == without_bytes(rows, 40)
 
 
+@pytest.mark.parametrize(
+    ("operator", "expected", "window"),
+    [(remove_repeated_passages, without_passages, 50), (remove_repeated_bytes, without_bytes, 100)],
+)
+def test_near_copies_meet_again_in_runs_of_windows(spark, monkeypatch, operator, expected, window):
+    heats, runs_of = [], repeats.Heat.runs
+    monkeypatch.setattr(repeats.Heat, "runs", lambda heat: heats.append(heat) or runs_of(heat))
+    words = prose(0, 100).split()
+    rows = [(n, " ".join([*words[: n % 100], f"edit{n}", *words[n % 100 :]])) for n in range(900)]
+    assert tally(operator(corpus(spark, rows))) == expected(rows, window)
+    assert len(heats) > 1
+    for heat in heats:
+        runs, windows = runs_of(heat)[0].agg(F.count("*"), F.sum("count")).first()
+        assert runs < windows / 3
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_bytes])
 def test_texts_that_share_an_id_lose_the_same_places(spark, operator):
     rows = [(1, "a b c d"), (2, "a b c d"), (2, "x")]

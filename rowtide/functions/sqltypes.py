@@ -1,5 +1,9 @@
 """Source column types as Spark types. `column` is a definition with `type_name` and `scale`."""
 
+from collections.abc import Callable
+from functools import reduce
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,12 +60,13 @@ def decode(raw: Node, column: Column) -> Column:
         "bigint": raw.integer(),
         "double": raw.typed(T.DoubleType()),
         "boolean": raw.typed(T.BooleanType()),
-        "decimal": F.transform(F.array(wire.unscaled_digits(raw.string())), exact_decimal)[0],
-        "date": wire.wire_date(raw.integer()),
-        "timestamp_ntz": wire.wire_datetime(raw.integer()),
+        "decimal": _through(raw.string(), wire.unscaled_digits, exact_decimal),
+        "date": _through(raw.integer(), wire.wire_date),
+        "timestamp_ntz": _through(raw.integer(), lambda millis: wire.wire_datetime(millis)),
     }
     variants = {name: reader.cast("variant") for name, reader in readers.items()}
-    return _by_type(column, variants, raw.string().cast("variant"))
+    decoded = _by_type(column, variants, raw.string().cast("variant"))
+    return F.when(_has_type(raw, column), raw.variant()).otherwise(decoded)
 
 
 def converted(cell: Node, column: Column) -> Column:
@@ -72,14 +77,29 @@ def converted(cell: Node, column: Column) -> Column:
         F.coalesce(*[cell.cast(f"decimal(38,{scale})").cast("variant") for scale in (18, 0)])
     )
     decimal = F.when(whole_digits + F.zeroifnull(column["scale"]) <= 38, number)
-    return _by_type(column, casts | {"decimal": decimal}, cell.cast("string").cast("variant"))
+    changed = _by_type(column, casts | {"decimal": decimal}, cell.cast("string").cast("variant"))
+    return F.when(_has_type(cell, column), cell.variant()).otherwise(changed)
+
+
+def _has_type(value: Node, column: Column) -> Column:
+    """Whether a value needs no cast. Never true of a decimal, whose kind includes its digits."""
+    kinds = {name: F.lit(name.upper()) for name in _SOURCE_TYPES}
+    kinds = {_WIDE_INTEGER: kinds["decimal"]} | kinds
+    return value.kind() == _by_type(column, kinds, F.lit("STRING"))
+
+
+def _through(value: Column, *steps: Callable[[Column], Column]) -> Column:
+    """Apply the steps in turn, computing each one's input once however often it is mentioned."""
+    return reduce(F.transform, steps, F.array(value))[0]
 
 
 def _by_type(column: Column, choices: dict[str, Column], otherwise: Column) -> Column:
     """The first of the `choices` whose Spark type holds the column."""
-    for name, choice in reversed(choices.items()):
-        otherwise = F.when(column["type_name"].isin(_spellings(name)), choice).otherwise(otherwise)
-    return otherwise
+    type_name = column["type_name"]
+    chosen = F.when(~type_name.isin(*chain(*map(_spellings, choices))).eqNullSafe(True), otherwise)
+    for name, choice in choices.items():
+        chosen = chosen.when(type_name.isin(_spellings(name)), choice)
+    return chosen
 
 
 def _spellings(spark_name: str) -> list[str]:

@@ -53,7 +53,9 @@ def _with_renames(versions: DataFrame, renames: DataFrame | None) -> DataFrame:
 def _links(versions: DataFrame) -> DataFrame:
     """A node per version and slot. Slot 0 stands for the table and slot n for its nth column."""
     kind, slot, parent_slot = F.col("change_type"), F.col("slot"), F.col("parent_slot")
-    parent = F.struct("history_id", F.col("columns.name").alias("names"))
+    # Every slot gets a copy of its version's row, so the definitions are cut down to their names.
+    versions = versions.withColumn("names", F.col("columns.name")).drop("columns")
+    parent = F.struct("history_id", "names")
     ended = versions.select("db", "tbl", "to_pos", parent).toDF("db", "was", "from_pos", "parent")
     was = F.when(kind == catalog.RENAME, F.col("previous_tbl")).otherwise(F.col("tbl"))
     continues = F.col("parent").isNotNull() & (kind != catalog.CREATE)
@@ -61,7 +63,7 @@ def _links(versions: DataFrame) -> DataFrame:
     return (
         versions.withColumn("was", was)
         .join(ended, ["db", "was", "from_pos"], "left")
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.size("columns"))))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.size("names"))))
         .withColumn("parent_slot", F.when(continues, _parent_slot(slot)))
         .select(
             F.struct("history_id", slot).alias("node"),
@@ -77,7 +79,7 @@ def _parent_slot(slot: Column) -> Column:
     A listed rename settles it. Such lists have gaps, so a column also counts as renamed if the
     statement renames one and a name that vanished held the same place.
     """
-    names, parent_names = F.col("columns.name"), F.col("parent.names")
+    names, parent_names = F.col("names"), F.col("parent.names")
     name = F.get(names, slot - 1)
 
     def slot_of(old_name: Column) -> Column:

@@ -28,6 +28,8 @@ from rowtide.toolkit.timeline import Timeline, earlier_max, running_sum
 
 # A keyed row has its `record_key`, a keyless change its `event`, and a truncate neither.
 _ENTRY = ["table_id", "record_key", "event"]
+# Leads from a change back to the record that holds its payload.
+_RECORD = ["record_id", "value_hash"]
 
 
 class TypedMirror(StreamJob):
@@ -55,14 +57,15 @@ class TypedMirror(StreamJob):
         self.catalog.replace(identified_versions(history, renames))
         if self.unapplied.exists():
             waiting = self.unapplied.read()
-            if not self._versioned(waiting).where("table_id IS NOT NULL").isEmpty():
-                self._absorb(waiting, None, self.unapplied.replace)
+            changes = _without_payload(waiting)
+            if not self._versioned(changes).where("table_id IS NOT NULL").isEmpty():
+                self._absorb(waiting.drop("db", "tbl", "op"), changes, None, self.unapplied.replace)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         found = envelopes.events(rows, having=["db", "tbl"])
         found = found.where(F.col("op").isin(*ROW_OPS, TRUNCATE))
-        with cached(found.select(*rows.columns, "db", "tbl", "op")) as changes:
-            self._absorb(changes, batch, lambda rest: self.unapplied.append(rest, batch))
+        with cached(_without_payload(found)) as changes:
+            self._absorb(rows, changes, batch, lambda rest: self.unapplied.append(rest, batch))
 
     def table(self, db: str, tbl: str) -> DataFrame:
         """One table under its present name, with its present columns and types.
@@ -84,41 +87,56 @@ class TypedMirror(StreamJob):
     def all_rows(self) -> DataFrame:
         """The rows of all tables, each with its table's `columns` and its values as JSON."""
         layout = F.transform("columns", lambda c: F.concat_ws(" ", c["name"], c["spark_type"]))
-        return self._shown(self._present()).select(
+        versions = self._present().withColumn("layout", F.array_join(layout, ", "))
+        return self._shown(versions).select(
             "db",
             "tbl",
             "record_key",
             "pos",
-            F.array_join(layout, ", ").alias("columns"),
+            F.col("layout").alias("columns"),
             F.to_json(F.map_from_arrays("columns.name", "values")).alias("row_json"),
             "rescued_json",
         )
 
     def _versioned(self, changes: DataFrame) -> DataFrame:
-        """Each change's `_ENTRY` and schema version, without its payload."""
-        op, key = F.col("op"), F.col("record_key")
-        narrow = changes.select(
-            "record_id",
-            "db",
-            "tbl",
-            "pos",
-            F.when(op != TRUNCATE, key).alias("record_key"),
-            F.when((op != TRUNCATE) & key.isNull(), digest("pos", "value")).alias("event"),
-        )
-        versioned = with_version(narrow, self.catalog.read().drop("columns"))
-        return versioned.select("version.table_id", "version.history_id", *narrow.columns)
+        """Add each change's `table_id` and the `history_id` of its schema version."""
+        versioned = with_version(changes, self.catalog.read().drop("columns"))
+        return versioned.select("version.table_id", "version.history_id", *changes.columns)
 
     def _absorb(
-        self, changes: DataFrame, batch: Batch | None, park: Callable[[DataFrame], object]
+        self,
+        records: DataFrame,
+        changes: DataFrame,
+        batch: Batch | None,
+        park: Callable[[DataFrame], object],
     ) -> None:
-        """Decode and store only the last change of each row, and `park` what has no schema."""
+        """Decode and store only the last change of each row, and `park` what has no schema.
+
+        Payloads are read again from `records`, which costs less than caching them.
+        """
+        hashed = records.withColumn("value_hash", F.xxhash64("value"))
         with cached(self._versioned(changes)) as versioned:
-            known = versioned.where("table_id IS NOT NULL")
-            payloads = changes.select("record_id", "op", "value")
-            last = _last_change(known, _ENTRY).join(payloads, "record_id")
-            schemas = self.catalog.read().select("history_id", "columns")
-            self._rows.upsert(_typed(skew_join(last, schemas, ["history_id"], like=known)), batch)
-            park(changes.join(versioned.where("table_id IS NULL"), "record_id", "semi"))
+            known = versioned.where("table_id IS NOT NULL").drop("db", "tbl")
+            # With a number as its first key, the aggregation's sort seldom has to compare texts.
+            numbered = known.withColumn("entry_hash", F.xxhash64(*_ENTRY))
+            last = _last_change(numbered, ["entry_hash", *_ENTRY]).drop("entry_hash")
+            last = last.join(hashed.select(*_RECORD, "value"), _RECORD)
+            declared = skew_join(last, self._layouts(), ["history_id"], like=known)
+            self._rows.upsert(_typed(declared), batch)
+
+            unknown = versioned.where("table_id IS NULL").select(*_RECORD, "db", "tbl", "op")
+            with cached(unknown.distinct()) as waiting:
+                park(hashed.join(waiting, _RECORD).select(*records.columns, "db", "tbl", "op"))
+
+    def _layouts(self) -> DataFrame:
+        """What decoding needs of each version: its columns' `ids`, `names` and `types`."""
+        types = F.arrays_zip("columns.type_name", "columns.scale")
+        return self.catalog.read().select(
+            "history_id",
+            F.col("columns.id").alias("ids"),
+            F.col("columns.name").alias("names"),
+            types.alias("types"),
+        )
 
     def _shown(self, versions: DataFrame, **group: str) -> DataFrame:
         """The existing rows of some tables with their `columns`, `values` and `rescued_json`."""
@@ -129,7 +147,8 @@ class TypedMirror(StreamJob):
             F.max(F.when(op.isin(TRUNCATE, READ), F.col("pos"))).alias("emptied_at"),
             F.min_by(F.map_keys("cells"), F.when(is_keyless, F.col("pos"))).alias("first_ids"),
         )
-        tables = versions.select("table_id", "db", "tbl", "columns")
+        needed = F.arrays_zip("columns.id", "columns.name", "columns.type_name", "columns.scale")
+        tables = versions.drop("history_id", "from_pos", "to_pos").withColumn("columns", needed)
         tables = measured(tables.join(marks, "table_id", "left"))
 
         def since_emptied(entries: DataFrame) -> DataFrame:
@@ -144,6 +163,21 @@ class TypedMirror(StreamJob):
         return self.catalog.read().where(F.col("to_pos").isNull())
 
 
+def _without_payload(found: DataFrame) -> DataFrame:
+    """Of each event, what says which row it changes, when and how."""
+    op, key = F.col("op"), F.col("record_key")
+    return found.select(
+        "record_id",
+        F.xxhash64("value").alias("value_hash"),
+        "db",
+        "tbl",
+        "pos",
+        "op",
+        F.when(op != TRUNCATE, key).alias("record_key"),
+        F.when((op != TRUNCATE) & key.isNull(), digest("pos", "value")).alias("event"),
+    )
+
+
 def _last_change(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest_by(rows, keys, "pos", "record_id")
 
@@ -169,15 +203,18 @@ def _in_present_types(rows: DataFrame) -> DataFrame:
     """Add the `values` of the present columns, and rescue the cells that do not convert."""
     cells = F.transform("columns.id", lambda cell: F.col("cells")[cell])
     values = F.zip_with(cells, "columns", lambda cell, c: sqltypes.converted(Node(cell), c))
-    lost = F.zip_with(cells, "values", lambda cell, value: F.when(value.isNull(), cell))
+    lost = F.zip_with(
+        "columns.id", "values", lambda cell, value: F.when(value.isNull(), F.col("cells")[cell])
+    )
     both = F.map_zip_with(
         F.coalesce("rescued", F.create_map()),
         F.map_from_arrays("columns.name", lost),
         lambda _, written, cell: F.coalesce(cell, written),
     )
     rescued = F.to_json(F.map_filter(both, lambda _, cell: cell.isNotNull()))
+    has_rescued = F.exists(F.map_values("rescued"), F.isnotnull) | F.exists(lost, F.isnotnull)
     return rows.withColumn("values", once(values)).withColumn(
-        "rescued_json", F.nullif(rescued, F.lit("{}"))
+        "rescued_json", F.when(has_rescued, rescued)
     )
 
 
@@ -186,10 +223,10 @@ def _typed(changes: DataFrame) -> DataFrame:
 
     A keyed change gives its `after` side; a keyless one gives the sides that it adds and removes.
     """
-    columns, fields, values, side = map(F.col, ("columns", "fields", "values", "side"))
+    names, fields, values, side = map(F.col, ("names", "fields", "values", "side"))
 
     def is_unread(name: Column, raw: Column) -> Column:
-        decoded = F.get(values, (F.array_position(columns["name"], name) - 1).cast("int"))
+        decoded = F.get(values, (F.array_position(names, name) - 1).cast("int"))
         is_left_out = envelopes.is_outline() & envelopes.field_text(side, name).isNotNull()
         return decoded.isNull() & (~F.is_variant_null(raw) | is_left_out)
 
@@ -199,16 +236,17 @@ def _typed(changes: DataFrame) -> DataFrame:
         return F.when(as_text, envelopes.field_text(side, name).cast("variant")).otherwise(raw)
 
     is_keyless, op = F.col("event").isNotNull(), F.col("op")
-    sides = F.array(
-        F.when(is_keyless & op.isin(UPDATE, DELETE), "before"),
-        F.when(~is_keyless | (op != DELETE), "after"),
+    sides = (
+        F.when(is_keyless & (op == UPDATE), F.lit(["before", "after"]))
+        .when(is_keyless & (op == DELETE), F.lit(["before"]))
+        .otherwise(F.lit(["after"]))
     )
     before, after = (envelopes.envelope()[name].fields() for name in ("before", "after"))
-    raw_values = F.transform(columns["name"], lambda name: fields[name])
-    decoded = F.zip_with(raw_values, columns, lambda raw, c: sqltypes.decode(Node(raw), c))
+    raw_values = F.transform(names, lambda name: fields[name])
+    decoded = F.zip_with(raw_values, "types", lambda raw, c: sqltypes.decode(Node(raw), c))
     return (
         envelopes.with_envelope(changes)
-        .withColumn("side", F.explode(F.array_compact(sides)))
+        .withColumn("side", F.explode(sides))
         .withColumn("fields", once(F.when(side == "before", before).otherwise(after)))
         .withColumn("values", decoded)
         .select(
@@ -217,7 +255,7 @@ def _typed(changes: DataFrame) -> DataFrame:
             "pos",
             "record_id",
             "op",
-            F.map_from_arrays(columns["id"], values).alias("cells"),
+            F.map_from_arrays("ids", values).alias("cells"),
             F.transform_values(F.map_filter(fields, is_unread), flattened).alias("rescued"),
         )
     )

@@ -1,13 +1,17 @@
 """A typed copy follows its source table through every kind of schema change."""
 
 import json
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from rowtide.sinks.table import Batch
+from rowtide.streaming import typed_mirror
 from rowtide.streaming.typed_mirror import TypedMirror
+from rowtide.toolkit.parallel import estimated_bytes
+from rowtide.toolkit.scratch import cached
 from tests.support import envelope, frame, record, rows_of
 
 
@@ -143,3 +147,22 @@ def test_waiting_records_are_applied_and_later_types_lose_nothing(spark, tmp_pat
     assert rows_of(typed.table("shop", "item")) == [
         (None, 2**32 - 1, Decimal(2**64 - 1), '{"number":"abc"}'), (12, 1, Decimal(0), None)
     ]
+
+
+def test_what_a_batch_caches_does_not_grow_with_its_payloads(spark, tmp_path, monkeypatch):
+    @contextmanager
+    def weighed(rows):
+        with cached(rows):
+            sizes.append(estimated_bytes(rows.select("*")))
+            yield rows
+
+    sizes = []
+    monkeypatch.setattr(typed_mirror, "cached", weighed)
+    changes = [change(pos, "item", id=pos % 2, note=f"{pos} " * 10_000) for pos in range(1, 21)]
+    history = [statement(2, "CREATE", "item", {"id": "INT", "note": "TEXT"})]
+    typed = mirrored(spark, tmp_path, history, changes)
+    assert rows_of(typed.table("shop", "item")) == [
+        (0, "20 " * 10_000, None), (1, "19 " * 10_000, None)
+    ]
+    assert rows_of(typed.unapplied.read(), "tbl", "value") == [("item", changes[0]["value"])]
+    assert 0 < sum(sizes) < len(changes[0]["value"])
